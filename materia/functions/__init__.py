@@ -1,5 +1,33 @@
 """Column expressions. All of them run in the JVM and accept a column or a column name."""
 
+from collections.abc import Callable, Hashable
+from functools import lru_cache, wraps
+from typing import TypeVar
+
+from pyspark import SparkContext
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+
+Built = TypeVar("Built")
+
+
+def expression(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Let a function of a column take that column's name instead, and build it once per name.
+
+    Every step of an expression is a call into the JVM, so a parser takes a tenth of a second to
+    build. Expressions are immutable, and the same few serve job after job and batch after batch.
+    """
+
+    @lru_cache(maxsize=256)
+    def of_name(context: SparkContext, name: str, *options: Hashable) -> Built:
+        return build(F.col(name), *options)
+
+    @wraps(build)
+    def of(column: ColumnOrName, *options: Hashable) -> Built:
+        if isinstance(column, str):
+            return of_name(SparkContext.getOrCreate(), column, *options)
+        return build(column, *options)
+
+    return of

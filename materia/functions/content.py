@@ -5,7 +5,7 @@ import codecs
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import expression
 from materia.functions.text import SPACE
 
 # The bytes that files of each format start with.
@@ -24,41 +24,48 @@ _WINDOWS_RANGE = bytes(range(0x80, 0xA0))
 _FILLED_LINE = rf"(?<![^\r\n])[{SPACE}&&[^\r\n]]*+[^\r\n]++"
 
 
-def _as_latin1(content: ColumnOrName) -> Column:
+def _as_latin1(content: Column) -> Column:
     """One character per byte, which lets regular expressions look at bytes."""
     return F.decode(content, "ISO-8859-1")
 
 
-def starts_with(content: ColumnOrName, signature: bytes) -> Column:
+@expression
+def starts_with(content: Column, signature: bytes) -> Column:
     return F.startswith(content, F.lit(signature))
 
 
-def looks_zipped(content: ColumnOrName) -> Column:
+@expression
+def looks_zipped(content: Column) -> Column:
     """Whether the bytes claim to be a ZIP archive, even an empty or broken one."""
     return starts_with(content, b"PK")
 
 
-def head_matches(content: ColumnOrName, size: int, pattern: str) -> Column:
+@expression
+def head_matches(content: Column, size: int, pattern: str) -> Column:
     """Whether `pattern` occurs in the first `size` bytes, ignoring ASCII case."""
     return _as_latin1(F.substring(content, 1, size)).rlike(f"(?i){pattern}")
 
 
-def content_kind(content: ColumnOrName) -> Column:
+@expression
+def content_kind(content: Column) -> Column:
     """A key of SIGNATURES, 'html' for a web page, or 'text' for everything else."""
     by_signature = [F.when(starts_with(content, mark), kind) for kind, mark in SIGNATURES.items()]
     is_page = head_matches(content, 256, r"^\s*(<!doctype html|<html)")
     return F.coalesce(*by_signature, F.when(is_page, "html"), F.lit("text"))
 
 
+@expression
 def as_utf8(content: Column) -> Column:
     """The bytes as text, unchecked. Test it with `is_valid_utf8` before trusting it."""
     return content.cast("string")
 
 
+@expression
 def drop_byte_order_mark(text: Column) -> Column:
     return F.regexp_replace(text, r"^\x{FEFF}", "")
 
 
+@expression
 def decode_utf8(content: Column) -> Column:
     """UTF-8 text without its byte-order mark, with U+FFFD for invalid sequences."""
     return drop_byte_order_mark(F.make_valid_utf8(as_utf8(content)))
@@ -100,17 +107,20 @@ def _encodings(content: Column) -> list[tuple[Column, str, Column]]:
     ]
 
 
+@expression
 def detect_encoding(content: Column) -> Column:
     """'utf-16', 'utf-16-le', 'utf-8' or 'cp1252'."""
     return F.coalesce(*[F.when(test, name) for test, name, _ in _encodings(content)])
 
 
+@expression
 def decode_text(content: Column) -> Column:
     """The text in the detected encoding, without byte-order mark. Never fails on bad bytes."""
     decoded = F.coalesce(*[F.when(test, text) for test, _, text in _encodings(content)])
     return drop_byte_order_mark(decoded)
 
 
+@expression
 def text_lines(content: Column) -> Column:
     """The non-blank lines of a text file, untrimmed, without NULs and no-break spaces."""
     text = F.replace(decode_text(content), F.lit("\x00"), F.lit(""))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import ColumnOrName, expression
 from materia.functions.text import SPACE
 
 # The spellings that the sources use, each with the shape that announces it. Slashed dates are
@@ -20,6 +20,7 @@ DATE_FORMATS = {
 APPROVAL_PREFIX = rf"(?i)^approved{SPACE}+prior{SPACE}+to{SPACE}+"
 
 
+@expression
 def parse_date(text: Column) -> Column:
     """The date in a trimmed cell; null for other text and for days that don't exist.
 
@@ -31,7 +32,8 @@ def parse_date(text: Column) -> Column:
     return parsed
 
 
-def drop_approval_prefix(text: ColumnOrName) -> Column:
+@expression
+def drop_approval_prefix(text: Column) -> Column:
     """Turn 'Approved Prior to Jan 1, 1982' into 'Jan 1, 1982'."""
     return F.regexp_replace(text, APPROVAL_PREFIX, "")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import expression
 from materia.functions.text import SPACE, non_empty
 
 # Marketing types of a product that is on sale: by prescription or over the counter.
@@ -16,41 +16,49 @@ CODE_PATTERN = rf"[^,;{SPACE}]+"
 STRENGTH_PATTERN = rf"(?i)\d+(?:\.\d+)?{SPACE}*(?:mg|mcg|g|units|ml|%)"
 
 
-def is_marketed(marketing_type: ColumnOrName) -> Column:
+@expression
+def is_marketed(marketing_type: Column) -> Column:
     """Whether a trimmed marketing type means that the product is on sale; never null."""
     return F.coalesce(F.upper(marketing_type).isin(*MARKETED_TYPES), F.lit(False))
 
 
-def is_innovator(appl_type: ColumnOrName) -> Column:
+@expression
+def is_innovator(appl_type: Column) -> Column:
     """Whether a trimmed application type is that of a new drug; never null."""
     return F.upper(appl_type).eqNullSafe("N")
 
 
-def is_generic(appl_type: ColumnOrName) -> Column:
+@expression
+def is_generic(appl_type: Column) -> Column:
     """Whether a trimmed application type is that of a generic copy; never null."""
     return F.upper(appl_type).eqNullSafe("A")
 
 
-def split_codes(codes: ColumnOrName) -> Column:
+@expression
+def split_codes(codes: Column) -> Column:
     """The codes of a cell such as 'AB1, AB2;AB3', in order."""
     return F.regexp_extract_all(codes, F.lit(CODE_PATTERN), 0)
 
 
-def first_code(codes: ColumnOrName) -> Column:
+@expression
+def first_code(codes: Column) -> Column:
     """The first code of such a cell, or null."""
     return F.regexp_substr(codes, F.lit(CODE_PATTERN))
 
 
-def extract_strength(description: ColumnOrName) -> Column:
+@expression
+def extract_strength(description: Column) -> Column:
     """The leftmost amount with a unit, as written, or null."""
     return F.regexp_substr(description, F.lit(STRENGTH_PATTERN))
 
 
-def compact_pack_code(code: ColumnOrName) -> Column:
+@expression
+def compact_pack_code(code: Column) -> Column:
     """A pack code without its dashes."""
     return F.replace(code, F.lit("-"), F.lit(""))
 
 
-def base_patent(patent_no: ColumnOrName) -> Column:
+@expression
+def base_patent(patent_no: Column) -> Column:
     """A trimmed patent number in upper case, without the mark of a pediatric extension."""
     return non_empty(F.regexp_replace(F.upper(patent_no), r"\*PED\z", ""))

@@ -3,34 +3,38 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import expression
 
 # The spellings of yes and no. Anything else, even T or F, is no flag.
 YES_WORDS = ("Y", "YES", "TRUE", "1")
 NO_WORDS = ("N", "NO", "FALSE", "0")
 
 
-def _choose(text: ColumnOrName, yes: object, no: object) -> Column:
+def _choose(text: Column, yes: object, no: object) -> Column:
     word = F.upper(text)
     return F.when(word.isin(*YES_WORDS), yes).when(word.isin(*NO_WORDS), no)
 
 
-def to_yes_no(text: ColumnOrName) -> Column:
+@expression
+def to_yes_no(text: Column) -> Column:
     """'Y', 'N' or null."""
     return _choose(text, "Y", "N")
 
 
-def to_boolean(text: ColumnOrName) -> Column:
+@expression
+def to_boolean(text: Column) -> Column:
     """True, false or null."""
     return _choose(text, True, False)
 
 
-def is_yes(text: ColumnOrName) -> Column:
+@expression
+def is_yes(text: Column) -> Column:
     """Whether the cell says yes; never null."""
     return F.coalesce(F.upper(text).isin(*YES_WORDS), F.lit(False))
 
 
-def is_flag(text: ColumnOrName) -> Column:
+@expression
+def is_flag(text: Column) -> Column:
     """Whether the cell says yes or no; null for a null cell."""
     return F.upper(text).isin(*YES_WORDS, *NO_WORDS)
 

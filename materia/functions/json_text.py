@@ -5,9 +5,12 @@ import json
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from materia.functions import expression
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+@expression
 def is_valid_json(text: Column) -> Column:
     """Whether `text` is exactly one complete JSON value; never null.
 
@@ -20,6 +23,7 @@ def is_valid_json(text: Column) -> Column:
     return F.get(F.from_json(stamped, "array<string>", _STRICT), 1).eqNullSafe(stamp)
 
 
+@expression
 def parse_json(text: Column, schema: str) -> Column:
     """`text` read with `schema`, or null if it isn't valid JSON."""
     return F.when(is_valid_json(text), F.from_json(text, schema, _STRICT))

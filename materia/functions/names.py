@@ -7,7 +7,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import expression
 from materia.functions.text import non_empty
 
 # A run of ASCII letters and digits, or one character of a script that can decompose into those.
@@ -26,11 +26,12 @@ def _folds() -> str:
     return ",".join(f"{character}:{fold}" for character, fold in folds.items() if fold)
 
 
-def name_key(name: ColumnOrName) -> Column:
-    """The NFKD form of a name in lower case, with only a-z and 0-9 kept; null if that is empty.
+@expression
+def normalise(name: Column) -> Column:
+    """The NFKD form of a name in lower case, with only a-z and 0-9 kept.
 
     Spark has no Unicode normalisation. Since only ASCII survives, a constant lookup of what each
-    character decomposes into gives the same key without leaving the JVM.
+    character decomposes into gives the same text without leaving the JVM.
     """
     folds = F.str_to_map(F.lit(_folds()))
 
@@ -38,4 +39,10 @@ def name_key(name: ColumnOrName) -> Column:
         return F.when(F.ascii(piece) < 128, F.lower(piece)).otherwise(folds[piece])
 
     pieces = F.regexp_extract_all(name, F.lit(_PIECE), 0)
-    return non_empty(F.array_join(F.transform(pieces, fold), ""))
+    return F.array_join(F.transform(pieces, fold), "")
+
+
+@expression
+def name_key(name: Column) -> Column:
+    """A name normalised, or null if nothing is left of it."""
+    return non_empty(normalise(name))

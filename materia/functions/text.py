@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from materia.functions import ColumnOrName
+from materia.functions import ColumnOrName, expression
 
 # The characters with the Unicode White_Space property, as text and as a regular expression.
 ASCII_WHITESPACE = " \t\n\x0b\x0c\r"
@@ -18,11 +18,14 @@ DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
 
 
-def strip(text: ColumnOrName) -> Column:
+@expression
+def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
-    # Trimming costs in proportion to the characters to look for, and most cells are ASCII.
-    is_ascii = F.length(text) == F.octet_length(text)
-    return F.btrim(text, F.when(is_ascii, ASCII_WHITESPACE).otherwise(WHITESPACE))
+    # Trimming costs in proportion to the characters to look for, and most cells are ASCII. The
+    # characters are given as bytes, or their line breaks would tear up every printed plan.
+    wanted = WHITESPACE.encode()
+    size = F.when(F.length(text) == F.octet_length(text), len(ASCII_WHITESPACE))
+    return F.btrim(text, F.substring(F.lit(wanted), 1, size.otherwise(len(wanted))).cast("string"))
 
 
 def non_empty(text: ColumnOrName) -> Column:
@@ -30,17 +33,26 @@ def non_empty(text: ColumnOrName) -> Column:
     return F.nullif(text, F.lit(""))
 
 
-def clean(text: ColumnOrName) -> Column:
+@expression
+def clean(text: Column) -> Column:
     """The trimmed text, or null if nothing is left."""
     return non_empty(strip(text))
 
 
+@expression
+def clean_each(cells: Column) -> Column:
+    """`clean` for every element of an array. In one pass Spark would trim each element twice."""
+    return F.transform(F.transform(cells, strip), non_empty)
+
+
+@expression
 def applicable(text: Column) -> Column:
     """A trimmed cell, or null if it says N/A in any case."""
     return F.when(F.upper(text) != "N/A", text)
 
 
-def split_once(text: ColumnOrName, separator: str) -> tuple[Column, Column]:
+@expression
+def split_once(text: Column, separator: str) -> tuple[Column, Column]:
     """The cleaned parts before and after the first `separator`; the second is null without one."""
     parts = F.split(text, separator, 2)
     return clean(F.get(parts, 0)), clean(F.get(parts, 1))

@@ -1,6 +1,6 @@
 """Cleaning and shaping the columns of a table."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,10 @@ def evaluate_once(frame: DataFrame, **columns: Column) -> DataFrame:
     it, so a parsed value that is then filtered on is parsed again for each mention. Filters stop
     at a generator, and this one yields exactly one row per input row.
     """
-    others = [name for name in frame.columns if name not in columns]
+    replaced = ", ".join(name for name in frame.columns if name in columns)
+    others = F.expr(f"* EXCEPT ({replaced})" if replaced else "*")
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
-    return frame.select(*others, F.inline(F.array(values)))
+    return frame.select(others, F.inline(F.array(values)))
 
 
 def text_columns(frame: DataFrame) -> list[str]:
@@ -37,14 +38,14 @@ def parse_dates(frame: DataFrame, *columns: str, approval_prefix: bool = False)
     """Turn cleaned text columns into dates, optionally allowing 'Approved prior to' before them."""
     if approval_prefix:
         frame = frame.withColumns({name: drop_approval_prefix(name) for name in columns})
-    parsed = evaluate_once(frame, **{name: parse_date(F.col(name)) for name in columns})
-    return parsed.select(*frame.columns)
+    parsed = evaluate_once(frame, **{name: parse_date(name) for name in columns})
+    return parsed.selectExpr(*frame.columns)
 
 
 def flags_to_booleans(frame: DataFrame) -> DataFrame:
     """Make every column with 'flag' in its name a boolean."""
     flags = [name for name in frame.columns if "flag" in name.lower()]
-    return frame.withColumns({name: to_boolean(F.col(name).cast("string")) for name in flags})
+    return frame.withColumns({name: to_boolean(name) for name in flags})
 
 
 def null_column(name: str, data_type: str = "string") -> Column:
@@ -55,4 +56,14 @@ def null_column(name: str, data_type: str = "string") -> Column:
 def conform(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Exactly `columns`, in that order; those that `frame` lacks are null text."""
     present = set(frame.columns)
-    return frame.select(*[name if name in present else null_column(name) for name in columns])
+    return frame.selectExpr(
+        *[name if name in present else f"string(NULL) AS {name}" for name in columns]
+    )
+
+
+def spread_array(
+    frame: DataFrame, array: str, columns: Iterable[str], keep: Sequence[str] = ()
+) -> DataFrame:
+    """`keep`, and then the elements of the column `array` as `columns`."""
+    elements = [f"{array}[{index}] AS `{name}`" for index, name in enumerate(columns)]
+    return frame.selectExpr(*keep, *elements)

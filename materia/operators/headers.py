@@ -10,14 +10,15 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
 from materia.functions.json_text import constant
-from materia.functions.names import name_key
-from materia.operators.cells import evaluate_once
+from materia.functions.names import normalise
+from materia.operators.cells import evaluate_once, spread_array
 
 
 @dataclass(frozen=True)
 class HeaderRule:
-    """How to find one column. Spellings are name keys, as `name_key` makes them.
+    """How to find one column. Spellings are as `normalise` leaves them.
 
     All headers that equal one of the `aliases` are sources of the column. Only without any are
     the `fallbacks` tried in order, each first as a whole header and then as part of one.
@@ -34,9 +35,14 @@ def rules_column(rules: Sequence[HeaderRule]) -> Column:
     return constant([asdict(rule) for rule in rules], rule_type)
 
 
+@expression
+def _normalised(header: Column) -> Column:
+    return F.transform(header, normalise)
+
+
 def with_header_keys(files: DataFrame) -> DataFrame:
-    """Add `header_keys`, the name key of each cell of `header`."""
-    return evaluate_once(files, header_keys=F.transform("header", name_key))
+    """Add `header_keys`, the cells of `header` normalised."""
+    return evaluate_once(files, header_keys=_normalised("header"))
 
 
 def _indexes(keys: Column, matches: Callable[[Column], Column]) -> Column:
@@ -64,15 +70,27 @@ def match_header(keys: Column, rule: Column) -> Column:
     )
 
 
+@expression
+def _sources(keys: Column, *rules: HeaderRule) -> Column:
+    return F.transform(rules_column(rules), lambda rule: match_header(keys, rule)["sources"])
+
+
 def with_sources(
     files: DataFrame, rules: Sequence[HeaderRule], targets: Sequence[str]
 ) -> DataFrame:
     """Add `sources`: for each of `targets`, in order, the header indexes that feed it."""
     by_target = {rule.target: rule for rule in rules}
-    wanted = rules_column([by_target.get(target, HeaderRule(target)) for target in targets])
-    keys = F.col("header_keys")
-    sources = F.transform(wanted, lambda rule: match_header(keys, rule)["sources"])
-    return evaluate_once(with_header_keys(files), sources=sources).drop("header_keys")
+    wanted = [by_target.get(target, HeaderRule(target)) for target in targets]
+    return evaluate_once(with_header_keys(files), sources=_sources("header_keys", *wanted))
+
+
+@expression
+def _leftmost_cells(sources: Column) -> Column:
+    def leftmost(indexes: Column) -> Column:
+        nothing = F.lit(None).cast("string")
+        return F.aggregate(indexes, nothing, lambda got, at: F.coalesce(got, F.get("cells", at)))
+
+    return F.transform(sources, leftmost)
 
 
 def pick_columns(rows: DataFrame, targets: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
@@ -80,14 +98,8 @@ def pick_columns(rows: DataFrame, targets: Sequence[str], keep: Sequence[str] =
 
     Two headers that mean the same are thereby merged, never renamed onto each other.
     """
-
-    def leftmost(indexes: Column) -> Column:
-        nothing = F.lit(None).cast("string")
-        return F.aggregate(indexes, nothing, lambda got, at: F.coalesce(got, F.get("cells", at)))
-
-    picked = rows.select(*keep, F.transform("sources", leftmost).alias("picked"))
-    columns = [F.get("picked", index).alias(target) for index, target in enumerate(targets)]
-    return picked.select(*keep, *columns)
+    picked = rows.withColumn("picked", _leftmost_cells("sources"))
+    return spread_array(picked, "picked", targets, keep)
 
 
 def literal_indexes(header: Column, names: Column) -> Column:
@@ -95,6 +107,7 @@ def literal_indexes(header: Column, names: Column) -> Column:
     return F.transform(names, lambda name: F.array_position(header, name).cast("int") - 1)
 
 
+@expression
 def repeated_names(header: Column) -> Column:
     """The distinct names that a header holds more than once."""
     again = F.filter(header, lambda name, index: F.array_position(header, name) <= index)

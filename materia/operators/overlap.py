@@ -29,7 +29,9 @@ def _by_shared_tag(
 ) -> DataFrame:
     """Each set with each of `others` that it overlaps, once: at their smallest shared tag."""
     own = sets.select(*group, tags, F.explode(tags).alias("tag"))
-    theirs = others.select(*group, *counts, F.col(tags).alias("other"), F.explode(tags).alias("tag"))
+    theirs = others.select(
+        *group, *counts, F.col(tags).alias("other"), F.explode(tags).alias("tag")
+    )
     met = own.join(theirs, [*group, "tag"])
     once = met.where(F.col("tag") == F.array_min(F.array_intersect(tags, "other")))
     return once.select(*group, tags, *counts)

@@ -31,6 +31,7 @@ PRODUCT_HEADERS = {
 
 # Kinds of file whose headers vary. A file's name starts with its kind.
 MATCHED_KINDS = ("patent", "exclusivity", "application")
+FACT_COLUMNS = {"patent": star.PATENT_COLUMNS, "exclusivity": star.EXCLUSIVITY_COLUMNS}
 
 # With fewer headers a file isn't tilde-delimited at all.
 MIN_FACT_HEADERS = 3
@@ -43,35 +44,35 @@ def read_products(files: DataFrame) -> DataFrame:
 
 def incomplete_product_files(files: DataFrame) -> DataFrame:
     """The files that `read_products` leaves out, with the headers that each lacks."""
-    absent = delimited.absent_headers(list(PRODUCT_HEADERS)).alias("absent_headers")
+    absent = delimited.absent_headers("header", *PRODUCT_HEADERS).alias("absent_headers")
     checked = delimited.with_header(files).select("file_id", "file_name", absent)
     return checked.where(F.array_size("absent_headers") > 0)
 
 
-def _tilde_files(files: DataFrame) -> DataFrame:
-    return delimited.with_header(files).where(F.array_size("header") >= MIN_FACT_HEADERS)
+def read_fact_lines(
+    files: DataFrame, rules: HeaderRules, kind: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """The lines of patent or exclusivity files as text, under the columns of their fact."""
+    headed = delimited.with_header(files).where(F.array_size("header") >= MIN_FACT_HEADERS)
+    return delimited.read_matched_columns(headed, rules[kind], FACT_COLUMNS[kind], keep)
 
 
 def read_patents(files: DataFrame, rules: HeaderRules, scope: Sequence[str] = ()) -> DataFrame:
     """The patent fact of the files."""
-    lines = delimited.read_matched_columns(
-        _tilde_files(files), rules["patent"], star.PATENT_COLUMNS, scope
-    )
-    return star.patent_fact(lines, scope)
+    return star.patent_fact(read_fact_lines(files, rules, "patent", scope), scope)
 
 
 def read_exclusivities(
     files: DataFrame, rules: HeaderRules, scope: Sequence[str] = ()
 ) -> DataFrame:
     """The exclusivity fact of the files."""
-    lines = delimited.read_matched_columns(
-        _tilde_files(files), rules["exclusivity"], star.EXCLUSIVITY_COLUMNS, scope
-    )
-    return star.exclusivity_fact(lines, scope)
+    return star.exclusivity_fact(read_fact_lines(files, rules, "exclusivity", scope), scope)
 
 
 def _application_files(files: DataFrame) -> DataFrame:
-    return delimited.with_header(files.where(F.array_size("lines") > 0), delimited.detected_delimiter())
+    return delimited.with_header(
+        files.where(F.array_size("lines") > 0), delimited.detected_delimiter("lines")
+    )
 
 
 def read_applications(files: DataFrame, rules: HeaderRules) -> DataFrame:
@@ -85,9 +86,8 @@ def read_applications(files: DataFrame, rules: HeaderRules) -> DataFrame:
 
 def describe_delimiters(files: DataFrame) -> DataFrame:
     """Each file's delimiter and width, and how many of its lines fit them."""
-    fitting = F.filter(
-        delimited.body_lines(), lambda line: delimited.fits_header(delimited.split_line(line))
-    )
+    body = delimited.body_lines("lines")
+    fitting = F.filter(body, lambda line: delimited.fits_header(delimited.split_line(line)))
     counted = _application_files(files).withColumn("lines_kept", F.array_size(fitting).cast("long"))
     return counted.select(
         "file_id",
@@ -107,10 +107,12 @@ def explain_headers(files: DataFrame, rules: HeaderRules) -> DataFrame:
     own_rules = F.coalesce(
         *[F.when(is_kind(kind), rules_column(rules[kind])) for kind in MATCHED_KINDS]
     )
-    delimiter = F.when(is_kind("application"), delimited.detected_delimiter()).otherwise(
+    delimiter = F.when(is_kind("application"), delimited.detected_delimiter("lines")).otherwise(
         delimited.TILDE
     )
-    headed = with_header_keys(delimited.with_header(files.where(F.array_size("lines") > 0), delimiter))
+    headed = with_header_keys(
+        delimited.with_header(files.where(F.array_size("lines") > 0), delimiter)
+    )
     matched = evaluate_once(
         headed.withColumn("rule", F.explode(own_rules)),
         match=match_header(F.col("header_keys"), F.col("rule")),

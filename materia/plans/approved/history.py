@@ -41,7 +41,9 @@ def current_products(products: DataFrame, *cells: str) -> DataFrame:
     """Each product once, with the cleaned `cells` of its last row in its latest release."""
     rows = keyed_rows(products.select(*PRODUCT_KEY, *cells, "release_date", "row_id"))
     newest = first_rows(rows, PRODUCT_KEY, newest_first())
-    return evaluate_once(newest.select(*PRODUCT_KEY, *cells), **{cell: clean(cell) for cell in cells})
+    return evaluate_once(
+        newest.select(*PRODUCT_KEY, *cells), **{cell: clean(cell) for cell in cells}
+    )
 
 
 def status_history(products: DataFrame) -> DataFrame:
@@ -104,10 +106,11 @@ class ProductStore:
             F.col("release_date").alias("first_release"),
             F.col("release_date").alias("last_release"),
         )
+        newest, keyless = _newest_per_product(updates), rows.where(~has_product_key())
         run_all(
             batch.sparkSession,
-            lambda: self.current.merge(updates, _newest_per_product, self.current.next_version()),
-            lambda: self.rejects.upsert(rows.where(~has_product_key()), self.rejects.next_version()),
+            lambda: self.current.merge(newest, _newest_per_product, self.current.next_version()),
+            lambda: self.rejects.upsert(keyless, self.rejects.next_version()),
         )
 
 

@@ -37,12 +37,15 @@ def open_releases(landed: DataFrame) -> DataFrame:
     archives = landed.where((F.col("folder") == "approved") & F.col("file_name").ilike("%.zip"))
     contents = F.array(*[_last_member(name) for name in MEMBERS])
     opened = evaluate_once(
-        with_members(archives), unreadable=F.isnull("members"), texts=F.transform(contents, text_lines)
+        with_members(archives),
+        unreadable=F.isnull("members"),
+        texts=F.transform(contents, text_lines),
     )
+    absent = delimited.absent_headers("header", *files.PRODUCT_HEADERS)
     status = (
         F.when(F.col("unreadable"), "bad_archive")
         .when(F.exists("texts", F.isnull), "missing_member")
-        .when(F.array_size(delimited.absent_headers(list(files.PRODUCT_HEADERS))) > 0, "bad_products")
+        .when(F.array_size(absent) > 0, "bad_products")
         .otherwise("ok")
     )
     products = opened.withColumn("lines", F.get("texts", MEMBERS.index("products")))
@@ -52,18 +55,20 @@ def open_releases(landed: DataFrame) -> DataFrame:
     return judged.select("file_id", "status", *lines)
 
 
+def member_lines(releases: DataFrame, member: str) -> DataFrame:
+    """One member of each good release, as a file with `lines`."""
+    return releases.where(F.col("status") == "ok").select("file_id", F.col(member).alias("lines"))
+
+
 def release_tables(releases: DataFrame, rules: HeaderRules) -> dict[str, DataFrame]:
     """The six star tables of all good releases, each led by the release's `file_id`."""
     scope = ["file_id"]
-
-    def member(name: str) -> DataFrame:
-        return releases.where(F.col("status") == "ok").select(*scope, F.col(name).alias("lines"))
-
-    products = files.read_products(member("products")).withColumnRenamed("line_no", "row_id")
+    products, patents, exclusivities = (member_lines(releases, member) for member in MEMBERS)
+    product_rows = files.read_products(products).withColumnRenamed("line_no", "row_id")
     return {
-        **star.dimensions(products, scope),
-        "ob_fact_patent": files.read_patents(member("patent"), rules, scope),
-        "ob_fact_exclusivity": files.read_exclusivities(member("exclusivity"), rules, scope),
+        **star.dimensions(product_rows, scope),
+        "ob_fact_patent": files.read_patents(patents, rules, scope),
+        "ob_fact_exclusivity": files.read_exclusivities(exclusivities, rules, scope),
     }
 
 
@@ -80,24 +85,10 @@ def ingest_releases(landed: DataFrame, rules: HeaderRules, out_dir: str) -> Data
     def write(name: str) -> DataFrame:
         rows = checkpoint(tables[name])
         write_csv(rows.hint("rebalance", "file_id"), out_dir, name, partition_by="file_id")
-        return rows.select("file_id", F.lit(name).alias("table_name"))
+        return rows.select("file_id", F.lit(1).alias(COUNT_COLUMNS[name]))
 
-    written = run_each(spark, write, tables)
+    written = run_each(spark, write, tables).values()
     status = F.max("status")
-    return (
-        union_all([releases.select("file_id", "status"), *written.values()])
-        .groupBy("file_id", "status", "table_name")
-        .count()
-        .groupBy("file_id")
-        .agg(
-            status.alias("status"),
-            *[
-                F.when(status == "ok", _rows_of(table)).alias(column)
-                for table, column in COUNT_COLUMNS.items()
-            ],
-        )
-    )
-
-
-def _rows_of(table: str) -> Column:
-    return F.sum(F.when(F.col("table_name") == table, F.col("count")).otherwise(0))
+    counts = [F.when(status == "ok", F.count(name)).alias(name) for name in COUNT_COLUMNS.values()]
+    marks = union_all([releases.select("file_id", "status"), *written])
+    return marks.groupBy("file_id").agg(status.alias("status"), *counts)

@@ -33,9 +33,13 @@ def _name_uses(listings: DataFrame) -> DataFrame:
         column = f"ref_product_{kind}_name"
         return F.when(F.isnotnull(column), F.array(use(kind, column, True)))
 
-    own = F.array(use("proprietary", "proprietary_name", False), use("proper", "proper_name", False))
+    own = F.array(
+        use("proprietary", "proprietary_name", False), use("proper", "proper_name", False)
+    )
     return (
-        rows.select("bla_number", F.inline(F.coalesce(citing("proprietary"), citing("proper"), own)))
+        rows.select(
+            "bla_number", F.inline(F.coalesce(citing("proprietary"), citing("proper"), own))
+        )
         .where(F.isnotnull("reference_name"))
         .groupBy(*NAME, "bla_number")
         .agg(F.bool_or("cites").alias("cites"), F.bool_or(~F.col("cites")).alias("bears"))

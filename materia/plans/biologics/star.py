@@ -53,8 +53,8 @@ def product_dimension(listings: DataFrame) -> DataFrame:
 def biosimilar_dimension(listings: DataFrame) -> DataFrame:
     """The distinct products that name a reference product, by brand or else by proper name."""
     reference = F.coalesce(
-        applicable(F.col("ref_product_proprietary_name")),
-        applicable(F.col("ref_product_proper_name")),
+        applicable("ref_product_proprietary_name"),
+        applicable("ref_product_proper_name"),
     )
     interchangeable = F.isnotnull("first_interchangeable_exclusivity_exp_date")
     rows = clean_cells(listings).select(
@@ -74,13 +74,13 @@ def exclusivity_fact(listings: DataFrame) -> DataFrame:
     """One row per filled exclusivity cell. A remark in place of a date keeps its row, undated."""
     wide = clean_cells(listings).select(
         "bla_number",
-        applicable(F.col("ref_product_proprietary_name")).alias("reference_product_name"),
+        applicable("ref_product_proprietary_name").alias("reference_product_name"),
         F.create_map(
             *[part for column, kind in EXCLUSIVITY_TYPES.items() for part in (F.lit(kind), column)]
         ).alias("ends"),
     )
     long = wide.select("*", F.explode("ends").alias("exclusivity_type", "exclusivity_end_date"))
-    filled = long.drop("ends").where(applicable(F.col("exclusivity_end_date")).isNotNull())
+    filled = long.drop("ends").where(applicable("exclusivity_end_date").isNotNull())
     return parse_dates(filled, "exclusivity_end_date").distinct().select("*", null_column("notes"))
 
 

@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions.arrays import or_empty
 from materia.functions.text import non_empty
 from materia.operators.cells import clean_cells
 from materia.operators.combine import lookup
@@ -51,7 +52,7 @@ def resolved_spellings(names: DataFrame, responses: DataFrame) -> DataFrame:
     return resolved.where(F.isnotnull("ingredient_rxcui"))
 
 
-def searched_brands(entries: Column) -> Column:
+def searched_brands(entries: str) -> Column:
     """The names of the first brands among an ingredient's related entries."""
     return F.slice(service.of_type(entries, service.BRAND_TYPE)["name"], 1, SEARCHED_BRANDS)
 
@@ -62,7 +63,7 @@ def _search(frame: DataFrame, terms: Mapping[str, Column], searches: DataFrame)
 
     def found(term_no: int) -> Column:
         products = F.when(F.col("term_no") == term_no, F.col("products"))
-        return F.coalesce(F.first(products, ignorenulls=True), F.array())
+        return or_empty(F.first(products, ignorenulls=True))
 
     answered = lookup(asked, searches, "term").groupBy(*frame.columns)
     return answered.agg(*[found(term_no).alias(name) for term_no, name in enumerate(terms)])
@@ -90,13 +91,13 @@ def product_lists(names: DataFrame, responses: DataFrame) -> ProductLists:
     own_terms = {"search": name, "lower": F.lower(name), "upper": F.upper(name)}
 
     ingredients = spellings.groupBy("ingredient_rxcui").agg(F.min("name_id").alias("first_name_id"))
-    entries = F.col("entries")
+    prescribable = service.of_type("entries", *service.PRESCRIBABLE_TYPES)
     neighbours = service.with_answers(
         ingredients, responses, "ingredient_rxcui", entries="allrelated"
     ).select(
         *ingredients.columns,
-        service.distinct_ids(service.of_type(entries, *service.PRESCRIBABLE_TYPES)).alias("related"),
-        searched_brands(entries).alias("brands"),
+        service.distinct_ids(prescribable).alias("related"),
+        searched_brands("entries").alias("brands"),
     )
     brand_terms = {f"brand_{index}": F.get("brands", index) for index in range(SEARCHED_BRANDS)}
     by_ingredient = _search(neighbours, brand_terms, searches).select(
@@ -109,10 +110,14 @@ def _in_order(*lists: Column | str) -> Column:
     return F.array_distinct(F.concat(*lists))
 
 
+def found_directly() -> Column:
+    """On `ProductLists.joined`: whether a spelling needs no fallback to another case."""
+    return F.array_size("search") + F.array_size("related") + F.array_size("brand") > 0
+
+
 def _found(*lists: Column | str) -> Column:
     """The products of `lists`, or those of the case fallbacks if the main ways found nothing."""
-    found_any = F.array_size("search") + F.array_size("related") + F.array_size("brand") > 0
-    return F.when(found_any, _in_order(*lists)).otherwise(_in_order("lower", "upper"))
+    return F.when(found_directly(), _in_order(*lists)).otherwise(_in_order("lower", "upper"))
 
 
 def _way_of_finding(ways: Sequence[str], index: Column) -> Column:
@@ -165,4 +170,5 @@ def first_findings(lists: ProductLists) -> DataFrame:
         F.posexplode(_found("search", shared)).alias("place", "product_rxcui"),
     )
     first = F.min(F.struct("name_id", "place", "ingredient_rxcui"))
-    return rows.groupBy("product_rxcui").agg(first.alias("first")).select("product_rxcui", "first.*")
+    firsts = rows.groupBy("product_rxcui").agg(first.alias("first"))
+    return firsts.select("product_rxcui", "first.*")

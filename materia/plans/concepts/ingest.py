@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from materia.operators.combine import lookup
 from materia.plans.concepts import expansion, star
-from materia.sinks.files import read_csv, report_problems, write_csv, write_csv_tables
+from materia.sinks.files import report_problems, write_csv_tables
 from materia.workspace import checkpoint, checkpoint_all, run_all
 
 
@@ -48,16 +48,14 @@ def ingest_concepts(names: DataFrame, responses: DataFrame, out_dir: str) -> Dat
 
     A name adds the ingredient, products and packs that no earlier name has already brought in.
     """
-    spark = names.sparkSession
     build = build_tables(names, responses)
-    write_csv_tables(build.tables, out_dir)
-    pack_table = "rxnorm_dim_productpack"
-    packs = read_csv(spark, out_dir, pack_table, build.tables[pack_table].schema)
+    packs = checkpoint(build.tables["rxnorm_dim_productpack"])
     listed = lookup(expansion.listed_names(names), expansion.found_counts(build.lists), "drug_name")
     summary = star.product_summary(build.findings, packs, responses)
+    tables = {**build.tables, "rxnorm_dim_productpack": packs, "rxnorm_summary": summary}
     run_all(
-        spark,
-        lambda: write_csv(summary, out_dir, "rxnorm_summary"),
+        names.sparkSession,
+        lambda: write_csv_tables(tables, out_dir),
         lambda: report_unresolved(listed, "ingredient_rxcui", out_dir),
     )
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from materia.plans.concepts import catalogue, expansion, ingest, star
+from materia.plans.concepts import catalogue, expansion, fetch, ingest, star
 from materia.sinks.files import write_csv
 from materia.sources import service
 from materia.sources.tables import read_table, read_tables
@@ -95,6 +95,11 @@ def concept_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.ingest_concepts(*_inputs(spark, data_dir), run_folder(spark, "concept_ingest"))
 
 
+def unanswered_concept_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that the concept tables lack an answer to, which is why they have gaps."""
+    return fetch.unanswered_requests(*_inputs(spark, data_dir))
+
+
 def concept_graph_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every concept that can be reached from the drug names, with its distance and nearest name."""
     names, responses = _inputs(spark, data_dir)

@@ -189,6 +189,28 @@ USING (product_rxcui)
 GROUP BY name_id, rxcui
 """
 
+UNANSWERED_REQUESTS = f"""
+WITH names AS MATERIALIZED ({NAME_RESOLUTION}), found AS MATERIALIZED ({NAME_EXPANSION}),
+resolved AS (FROM names WHERE rxcui IS NOT NULL),
+needed (endpoint, request) AS (
+    SELECT 'rxcui', drug_name FROM names
+    UNION SELECT 'drugs', drug_name FROM resolved
+    UNION SELECT unnest(['properties', 'allrelated']), rxcui FROM resolved
+    UNION (
+        SELECT 'drugs', name FROM {_RELATED} SEMI JOIN resolved ON rxcui = request WHERE tty = 'BN'
+        QUALIFY row_number() OVER (PARTITION BY request ORDER BY place) <= 3
+    )
+    UNION SELECT 'drugs', unnest([lower(drug_name), upper(drug_name)]) FROM resolved
+    ANTI JOIN (FROM found WHERE found_by NOT IN ('lower', 'upper')) USING (name_id)
+    UNION SELECT unnest(['properties', 'allrelated', 'ndcs', 'allndcs']), product_rxcui FROM found
+)
+SELECT endpoint, request, count(DISTINCT response_id) AS calls,
+       last(http_status ORDER BY response_id) AS last_status,
+       coalesce(last_status IN (429, 500, 502, 503, 504), true) AS worth_asking
+FROM needed LEFT JOIN service_responses USING (endpoint, request)
+WHERE request IS NOT NULL GROUP BY endpoint, request HAVING count(*) FILTER (http_status = 200) = 0
+"""
+
 REACHABLE_CONCEPTS = f"""
 WITH RECURSIVE links AS MATERIALIZED (
     SELECT DISTINCT request, id FROM {_RELATED} WHERE id <> '' AND tty IS DISTINCT FROM 'DF'

@@ -36,12 +36,14 @@ def with_description(concepts: DataFrame) -> DataFrame:
 
 def _described(concepts: DataFrame, responses: DataFrame, key: str) -> DataFrame:
     return with_description(
-        service.with_answers(concepts, responses, key, properties="properties", entries="allrelated")
+        service.with_answers(
+            concepts, responses, key, properties="properties", entries="allrelated"
+        )
     )
 
 
 def _related_names(*term_types: str) -> Column:
-    return F.transform(service.of_type(F.col("entries"), *term_types)["name"], clean)
+    return F.transform(service.of_type("entries", *term_types)["name"], clean)
 
 
 def _first_or_own_name(names: Column) -> Column:
@@ -71,7 +73,9 @@ def _describe_products(findings: DataFrame, responses: DataFrame) -> DataFrame:
         {
             "rx_tty": F.col("tty"),
             "preferred_name": F.col("concept_name"),
-            "brand_name": F.when(is_branded, _first_or_own_name(_related_names(service.BRAND_TYPE))),
+            "brand_name": F.when(
+                is_branded, _first_or_own_name(_related_names(service.BRAND_TYPE))
+            ),
             "generic_name": generic_name.otherwise(F.col("concept_name")),
             "dosage_form": F.get(_related_names(service.DOSE_FORM_TYPE), 0),
             "route": null_column("route"),
@@ -86,10 +90,11 @@ def product_dimension(findings: DataFrame, responses: DataFrame) -> DataFrame:
 
 def pack_code_rows(products: DataFrame) -> DataFrame:
     """Replace the answers `current` and `ever` by one row per code: `ndc11` and `is_current`."""
+    current_first = F.concat("current", F.array_except("ever", "current"))
     codes = products.select(
         *[name for name in products.columns if name not in ("current", "ever")],
         F.array_size("current").alias("current_codes"),
-        F.posexplode(F.concat("current", F.array_except("ever", "current"))).alias("index", "ndc11"),
+        F.posexplode(current_first).alias("index", "ndc11"),
     )
     is_current = (F.col("index") < F.col("current_codes")).cast("int")
     return codes.withColumn("is_current", is_current).drop("index", "current_codes")

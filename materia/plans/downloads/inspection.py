@@ -18,7 +18,9 @@ PREVIEW_LINES = 3
 
 
 def _fingerprint(content: Column) -> list[Column]:
-    return [F.length(content).cast("long").alias("size_bytes"), F.sha2(content, 256).alias("sha256")]
+    return [
+        F.length(content).cast("long").alias("size_bytes"), F.sha2(content, 256).alias("sha256")
+    ]
 
 
 def scan_downloads(landed: DataFrame) -> DataFrame:
@@ -80,7 +82,7 @@ def unwrap_text_downloads(landed: DataFrame) -> DataFrame:
 
 def numbered_lines(files: DataFrame) -> DataFrame:
     """One row per line of the text downloads, with the encoding of its file."""
-    known = evaluate_once(files, encoding=detect_encoding(F.col("content")))
+    known = evaluate_once(files, encoding=detect_encoding("content"))
     lines = known.select("file_id", "encoding", F.posexplode("lines").alias("index", "line_text"))
     return lines.select("file_id", (F.col("index") + 1).alias("line_no"), "encoding", "line_text")
 

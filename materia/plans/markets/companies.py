@@ -19,7 +19,7 @@ MAX_TYPOS = 2
 
 
 def portfolios(products: DataFrame, listings: DataFrame) -> DataFrame:
-    """Per company: its current products, applications and licences, under its commonest spelling."""
+    """Per company: its products, applications and licences, under its commonest spelling."""
     drugs = current_products(products, "applicant_full_name", "marketing_type").select(
         F.col("applicant_full_name").alias("holder"),
         "appl_no",
@@ -78,8 +78,8 @@ def company_groups(products: DataFrame) -> DataFrame:
 
 def likely_misspellings(products: DataFrame, listings: DataFrame) -> DataFrame:
     """All pairs of company name keys, from either source, that are one or two edits apart."""
-    spellings = products.select("applicant_full_name").union(listings.select("applicant")).distinct()
-    keyed = evaluate_once(spellings, key=name_key("applicant_full_name"))
+    spellings = products.select("applicant_full_name").union(listings.select("applicant"))
+    keyed = evaluate_once(spellings.distinct(), key=name_key("applicant_full_name"))
     keys = checkpoint(keyed.where(F.length("key") >= MIN_COMPARED_LENGTH).select("key").distinct())
     pairs = close_pairs(keys, keys, MAX_TYPOS).toDF("key_a", "key_b", "distance")
     return pairs.where(F.col("key_a") < F.col("key_b"))

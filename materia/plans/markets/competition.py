@@ -48,7 +48,9 @@ def substitutes(products: DataFrame) -> DataFrame:
 
     Those are the marketed products of the same formulation that share one of its A-codes.
     """
-    current = _upper_cased_products(products, *FORMULATION, "appl_type", "marketing_type", "te_code")
+    current = _upper_cased_products(
+        products, *FORMULATION, "appl_type", "marketing_type", "te_code"
+    )
     a_codes = F.filter(split_codes("te_code"), lambda code: code.startswith("A"))
     rated = evaluate_once(
         current.where(is_marketed("marketing_type")).dropna(subset=FORMULATION),

@@ -25,7 +25,7 @@ from materia.plans.approved.star import PRODUCT_KEY
 from materia.plans.markets.competition import MARKET
 from materia.sinks.files import save
 from materia.sources.tables import small_table
-from materia.workspace import checkpoint, measured, run_all
+from materia.workspace import checkpoint, measured
 
 log = logging.getLogger(__name__)
 
@@ -55,9 +55,14 @@ def _form_and_age_features(approval_date: str) -> dict[str, Column]:
     }
 
 
-def _fit(estimator: Estimator, training: DataFrame, features: list[str]) -> PipelineModel:
+def _train(
+    estimator: Estimator, training: DataFrame, features: list[str], out_dir: str
+) -> PipelineModel:
+    """Fit and save a model. The saved copy is returned, so what is reported is what ships."""
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
-    return Pipeline(stages=[hasher, estimator]).fit(training)
+    path = f"{out_dir}/model"
+    Pipeline(stages=[hasher, estimator]).fit(training).write().overwrite().save(path)
+    return PipelineModel.load(path)
 
 
 def _report(scored: DataFrame, quality: dict[str, float | None], out_dir: str) -> None:
@@ -95,25 +100,20 @@ def score_discontinuation_risk(products: DataFrame, out_dir: str) -> DataFrame:
     )
     baseline = F.lit(training["rate"])
     scored = examples.where(held_out).withColumn("risk", baseline)
-    jobs = []
     if training["rows"]:
         regression = LogisticRegression(
             maxIter=MAX_ITERATIONS, regParam=PRIOR_ROWS / training["rows"], standardization=False
         )
-        model = _fit(regression, examples.where(~held_out), list(features))
+        model = _train(regression, examples.where(~held_out), list(features), out_dir)
         scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
-        jobs.append(lambda: model.write().overwrite().save(f"{out_dir}/model"))
-    scored = scored.select(*PRODUCT_KEY, "label", "risk")
-
-    def evaluate() -> None:
-        losses = scored.agg(
-            _log_loss(F.col("risk")).alias("log_loss"),
-            _log_loss(baseline).alias("baseline_log_loss"),
-        ).first()
-        area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
-        _report(scored, {"area_under_roc": area, **losses.asDict()}, out_dir)
-
-    run_all(products.sparkSession, evaluate, *jobs)
+    scored, losses = measured(
+        checkpoint,
+        scored.select(*PRODUCT_KEY, "label", "risk"),
+        log_loss=_log_loss(F.col("risk")),
+        baseline_log_loss=_log_loss(baseline),
+    )
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scored)
+    _report(scored, {"area_under_roc": area, **losses}, out_dir)
     return scored
 
 
@@ -139,7 +139,6 @@ def forecast_generic_entry(markets: DataFrame, out_dir: str) -> DataFrame:
     )
     baseline = F.lit(training["median"])
     scored = examples.where(~is_training).withColumn("predicted_days", baseline)
-    jobs = []
     if training["rows"]:
         regression = LinearRegression(
             labelCol="lag_days",
@@ -147,17 +146,13 @@ def forecast_generic_entry(markets: DataFrame, out_dir: str) -> DataFrame:
             regParam=PRIOR_ROWS / training["rows"],
             standardization=False,
         )
-        model = _fit(regression, examples.where(is_training), list(features))
+        model = _train(regression, examples.where(is_training), list(features), out_dir)
         scored = model.transform(scored).withColumn("predicted_days", F.col("prediction"))
-        jobs.append(lambda: model.write().overwrite().save(f"{out_dir}/model"))
-    scored = scored.select(*MARKET, "role", "lag_days", "predicted_days")
-
-    def evaluate() -> None:
-        errors = scored.agg(
-            F.avg(F.abs(F.col("lag_days") - F.col("predicted_days"))).alias("mean_absolute_error"),
-            F.avg(F.abs(F.col("lag_days") - baseline)).alias("baseline_mean_absolute_error"),
-        ).first()
-        _report(scored, errors.asDict(), out_dir)
-
-    run_all(markets.sparkSession, evaluate, *jobs)
+    scored, errors = measured(
+        checkpoint,
+        scored.select(*MARKET, "role", "lag_days", "predicted_days"),
+        mean_absolute_error=F.avg(F.abs(F.col("lag_days") - F.col("predicted_days"))),
+        baseline_mean_absolute_error=F.avg(F.abs(F.col("lag_days") - baseline)),
+    )
+    _report(scored, errors, out_dir)
     return scored

@@ -39,7 +39,8 @@ def in_force_by_month(lines: DataFrame) -> DataFrame:
     lives = dated.groupBy("patent").agg(
         F.min("submission_date").alias("start"), F.max(_EXPIRY).alias("end")
     )
-    events = lives.where(F.col("start") <= F.col("end")).unpivot([], ["start", "end"], "kind", "day")
+    possible = lives.where(F.col("start") <= F.col("end"))
+    events = possible.unpivot([], ["start", "end"], "kind", "day")
     is_start = F.col("kind") == "start"
     eventful = events.groupBy(F.trunc("day", "month").alias("month")).agg(
         F.count_if(is_start).alias("started"),
@@ -105,7 +106,9 @@ def estimate_patent_counts(summaries: DataFrame) -> DataFrame:
 
 def remaining_life_quantiles(lines: DataFrame) -> DataFrame:
     """Approximate quantiles of the days that listed patents have left, by release and claim."""
-    cleaned = clean_cells(lines, "release_date", _EXPIRY, "drug_substance_flag", "drug_product_flag")
+    cleaned = clean_cells(
+        lines, "release_date", _EXPIRY, "drug_substance_flag", "drug_product_flag"
+    )
     dated = parse_dates(cleaned, _EXPIRY, approval_prefix=True).where(F.isnotnull(_EXPIRY))
     claim_kind = (
         F.when(is_yes("drug_substance_flag"), "substance")

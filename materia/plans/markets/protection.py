@@ -70,7 +70,7 @@ def _is_marketed_innovator() -> Column:
 def cliff_calendar(
     products: DataFrame, patents: DataFrame, exclusivities: DataFrame, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Per holder and year, the marketed innovator products whose protection ends from `as_of` on."""
+    """Per holder and year, the marketed innovator products that lose protection from `as_of` on."""
     current = current_products(products, "appl_type", "marketing_type", "applicant_full_name")
     protected = with_protection(current.where(_is_marketed_innovator()), patents, exclusivities)
     ahead = evaluate_once(

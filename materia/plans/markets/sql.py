@@ -17,7 +17,7 @@ _EXPIRY = approval_date("patent_expire_date_text")
 
 _UPPER_CASED_PRODUCTS = f"""(
 SELECT appl_no, product_no, trade_name,
-       upper(COLUMNS('^(ingredient|df_route|strength|applicant|appl_type|marketing_type|te_code)$')),
+       upper(COLUMNS('ingredient|df_route|strength|applicant$|appl_type|marketing_type|te_code')),
        {approval_date("approval_date")} AS approved
 FROM {CURRENT_PRODUCTS}
 )"""

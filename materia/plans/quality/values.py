@@ -41,7 +41,7 @@ def unparsed_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     values = counted.join(F.broadcast(columns), "column_id").withColumn(
         "day", F.when(is_plain, F.col("raw_value")).otherwise(drop_approval_prefix("raw_value"))
     )
-    is_lost = F.when(wants_date, parse_date(F.col("day")).isNull()).otherwise(~is_flag("raw_value"))
+    is_lost = F.when(wants_date, parse_date("day").isNull()).otherwise(~is_flag("raw_value"))
     return (
         evaluate_once(values, is_lost=F.isnotnull("raw_value") & is_lost)
         .where("is_lost")

@@ -52,7 +52,14 @@ def load_dimensions_and_facts(
                 **{f"longest {name}": F.max(F.length(name)) for name in rows.columns},
             )
             return [
-                (target.name, table, name, seen["rows"], seen[f"filled {name}"], seen[f"longest {name}"])
+                (
+                    target.name,
+                    table,
+                    name,
+                    seen["rows"],
+                    seen[f"filled {name}"],
+                    seen[f"longest {name}"],
+                )
                 for name in rows.columns
             ]
 

@@ -43,7 +43,9 @@ def open_staged(spark: SparkSession, folder: str, rules: Sequence[TableRule]) ->
     return StagedTables(tables, frozenset(opened.keys() - tables.keys()))
 
 
-def check_staged(spark: SparkSession, staged: StagedTables, rules: Sequence[TableRule]) -> DataFrame:
+def check_staged(
+    spark: SparkSession, staged: StagedTables, rules: Sequence[TableRule]
+) -> DataFrame:
     """`run_checks` for every rule. Each table is scanned once, and only its key columns."""
     structure, scans = [], []
     for rule in rules:

@@ -32,10 +32,11 @@ def _loadable_rows(files: DataFrame, rule: TableRule) -> DataFrame:
 
 
 def _cell_counts(rows: DataFrame) -> dict[str, Column]:
-    flags = [name for name, kind in rows.dtypes if kind == "boolean"]
+    nulls = [f"int({name} IS NULL)" for name in rows.columns]
+    trues = [f"int({name} IS TRUE)" for name, kind in rows.dtypes if kind == "boolean"]
     return {
-        "null_cells": sum(F.count_if(F.isnull(name)) for name in rows.columns),
-        "true_flags": sum((F.count_if(name) for name in flags), F.count_if(F.lit(False))),
+        "null_cells": F.expr(f"sum({' + '.join(nulls)})"),
+        "true_flags": F.expr(f"sum({' + '.join(['0', *trues])})"),
     }
 
 
@@ -102,7 +103,9 @@ class GatedAppend:
         for number in numbers:
             if not is_complete(self.spark, f"{self.ledger_dir}/done/load={number}"):
                 log.warning("finishing interrupted load %d", number)
-                self._append(self._parse(staged.join(self._loaded([number]), BATCH, "semi")), number)
+                self._append(
+                    self._parse(staged.join(self._loaded([number]), BATCH, "semi")), number
+                )
 
         pending = staged.join(self._loaded(numbers), BATCH, "anti") if numbers else staged
         number = max(numbers, default=-1) + 1

@@ -134,7 +134,9 @@ def load_concept_tables(staged: DataFrame, target: Schema, append: bool = False)
             target.write(table.name, _laid_out(rows.where(fits), table), append, types)
 
     target.create()
-    run_all(staged.sparkSession, load_in_order, lambda: target.write(REJECTS_TABLE, rejects, append))
+    run_all(
+        staged.sparkSession, load_in_order, lambda: target.write(REJECTS_TABLE, rejects, append)
+    )
 
 
 def storable_names(names: Iterable[str]) -> dict[str, str]:
@@ -142,7 +144,9 @@ def storable_names(names: Iterable[str]) -> dict[str, str]:
 
     Names that are identifiers already keep themselves.
     """
-    plain = {name: re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") or "unnamed" for name in names}
+    plain = {
+        name: re.sub("[^a-z0-9]+", "_", name.lower()).strip("_") or "unnamed" for name in names
+    }
     taken = {name for name in plain if plain[name] == name}
     for name in plain:
         if plain[name] != name:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from materia.storage import qualified_uri
-from materia.workspace import measured, run_each
+from materia.workspace import checkpoint, measured, run_each
 
 log = logging.getLogger(__name__)
 
@@ -99,4 +99,4 @@ def publish_files(files: DataFrame, folder: str) -> DataFrame:
             yield pa.array(copies, receipt)
 
     copied = files.withColumn("copy", copy.asNondeterministic()("relative_path", "content"))
-    return save(copied.select("*", "copy.*").drop("content", "copy"), folder, "manifest")
+    return checkpoint(copied.select("*", "copy.*").drop("content", "copy"))

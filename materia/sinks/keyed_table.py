@@ -52,16 +52,19 @@ class KeyedTable:
         version: int,
         on: Sequence[str] | None = None,
     ) -> None:
-        """Upsert `combine` of a batch and the stored rows that match it on `on` (the key).
+        """Upsert `combine` of a batch and the stored rows that match it in `on`, or in the key.
 
         The batch is kept while it is in use, so that its input is read and parsed only once.
         """
-        batch = batch.select(*self.schema.names).persist()
+        batch = batch.select(*self.schema.names)
+        if version == 0:
+            self.upsert(combine(batch), version)
+            return
+        batch.persist()
         try:
-            names = list(on or self.key)
-            touched = batch.select(F.struct(*names).alias("touched")).distinct()
-            history = self._history(version).withColumn("touched", F.struct(*names))
-            stored = self._latest(history.join(touched, "touched", "left_semi"))
+            touched = F.struct(*(on or self.key)).alias("touched")
+            history = self._history(version).select("*", touched)
+            stored = self._latest(history.join(batch.select(touched), "touched", "left_semi"))
             self.upsert(combine(stored.unionByName(batch)), version)
         finally:
             batch.unpersist()
@@ -71,8 +74,10 @@ class KeyedTable:
         versions = [version for version in self.versions() if version < before]
         snapshot = max((v for v in versions if v % SNAPSHOT_INTERVAL == 0), default=0)
         folders = [f"{self.path}/version={v}" for v in versions if v >= snapshot]
-        reader = self.spark.read.schema(StructType(list(self.schema)).add("version", "long"))
-        return reader.option("basePath", self.path).parquet(*folders) if folders else reader.parquet()
+        schema = StructType(list(self.schema)).add("version", "long")
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         return first_rows(history, self.key, [F.desc("version")]).select(*self.schema.names)

@@ -9,9 +9,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
+from materia.functions.arrays import or_empty
 from materia.functions.content import content_kind, text_lines
-from materia.functions.text import SPACE, clean, strip
-from materia.operators.cells import evaluate_once
+from materia.functions.text import SPACE, clean, clean_each, strip
+from materia.operators.cells import evaluate_once, spread_array
 from materia.operators.headers import HeaderRule, literal_indexes, pick_columns, with_sources
 
 TILDE = "~"
@@ -30,12 +32,13 @@ def text_downloads(landed: DataFrame, *kinds: str) -> DataFrame:
         & F.col("file_name").rlike(rf"(?is)^({'|'.join(kinds)}).*\.txt\z")
         & (content_kind("content") == "text")
     )
-    return evaluate_once(files, lines=text_lines(F.col("content")))
+    return evaluate_once(files, lines=text_lines("content"))
 
 
-def detected_delimiter() -> Column:
+@expression
+def detected_delimiter(lines: Column) -> Column:
     """The commonest candidate in the first of `lines`, ties to the first seen; null if none."""
-    line = F.get("lines", 0)
+    line = F.get(lines, 0)
 
     def rank(character: Column, seen: Column) -> Column:
         rest = F.length(F.replace(line, character, F.lit("")))
@@ -45,12 +48,14 @@ def detected_delimiter() -> Column:
     return F.array_min(F.transform(candidates, rank))["character"]
 
 
+@expression
 def split_line(line: Column) -> Column:
     """The cells of a line: between each `delimiter` or, if that is null, runs of white space."""
     delimited = F.split(line, F.concat(F.lit("\\"), F.col("delimiter")))
     return F.coalesce(delimited, F.split(strip(line), f"{SPACE}+"))
 
 
+@expression
 def fits_header(cells: Column) -> Column:
     """Whether the cells of a line can be put under `header`.
 
@@ -62,41 +67,45 @@ def fits_header(cells: Column) -> Column:
     return F.when(F.isnotnull("delimiter"), spare >= 0).otherwise((spare == 0) & (width >= 2))
 
 
+@expression
+def _header_cells(lines: Column) -> Column:
+    return F.transform(split_line(F.get(lines, 0)), strip)
+
+
 def with_header(files: DataFrame, delimiter: Column | str = TILDE) -> DataFrame:
     """Add `delimiter` and the trimmed cells of the first line as `header`, null without lines."""
     files = evaluate_once(files, delimiter=F.lit(delimiter))
-    return evaluate_once(files, header=F.transform(split_line(F.get("lines", 0)), strip))
+    return evaluate_once(files, header=_header_cells("lines"))
 
 
-def body_lines() -> Column:
-    """The `lines` after the header."""
-    return F.slice("lines", 2, F.array_size("lines"))
+@expression
+def body_lines(lines: Column) -> Column:
+    """The lines after the header."""
+    return F.slice(lines, 2, F.array_size(lines))
 
 
 def _fitting_lines(files: DataFrame) -> DataFrame:
     """One row per line that fits the header, with its `line_no` and untrimmed `cells`."""
-    lines = files.select("*", F.posexplode(body_lines()).alias("index", "line")).drop("lines")
-    split = evaluate_once(lines, line_no=F.col("index") + 2, cells=split_line(F.col("line")))
-    return split.where(fits_header(F.col("cells")))
+    lines = files.select("*", F.posexplode(body_lines("lines")).alias("index", "line"))
+    split = evaluate_once(lines, line_no=F.col("index") + 2, cells=split_line("line"))
+    return split.where(fits_header("cells"))
 
 
-def absent_headers(required: Sequence[str]) -> Column:
+@expression
+def absent_headers(header: Column, *required: str) -> Column:
     """Those of `required` that `header` lacks."""
-    return F.array_except(F.lit(list(required)), F.coalesce("header", F.array()))
+    return F.array_except(F.lit(list(required)), or_empty(header))
 
 
 def read_known_columns(
     files: DataFrame, columns: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
     """Cleaned rows of the files that have every header in `columns` (header to column name)."""
-    complete = files.where(F.array_size(absent_headers(list(columns))) == 0)
+    complete = files.where(F.array_size(absent_headers("header", *columns)) == 0)
     indexes = literal_indexes(F.col("header"), F.lit(list(columns)))
     rows = _fitting_lines(complete.withColumn("indexes", indexes))
-    cells = [
-        clean(F.get("cells", F.get("indexes", place))).alias(name)
-        for place, name in enumerate(columns.values())
-    ]
-    return rows.select(*keep, "line_no", *cells)
+    picked = rows.withColumn("picked", F.transform("indexes", lambda at: clean(F.get("cells", at))))
+    return spread_array(picked, "picked", columns.values(), [*keep, "line_no"])
 
 
 def read_matched_columns(
@@ -104,4 +113,4 @@ def read_matched_columns(
 ) -> DataFrame:
     """Cleaned rows with the columns `targets`, found in each file's header by `rules`."""
     rows = _fitting_lines(with_sources(files, rules, targets))
-    return pick_columns(evaluate_once(rows, cells=F.transform("cells", clean)), targets, keep)
+    return pick_columns(evaluate_once(rows, cells=clean_each("cells")), targets, keep)

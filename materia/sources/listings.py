@@ -3,14 +3,18 @@
 Records are classified and numbered inside their file's row, so reading needs no shuffle.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
+from materia.functions.arrays import occurrences
 from materia.functions.content import decode_utf8, head_matches, looks_zipped
 from materia.functions.csv_text import all_records, record_cells
-from materia.functions.text import clean, split_once
+from materia.functions.text import clean_each, split_once
 from materia.operators.cells import evaluate_once
 from materia.operators.headers import HeaderRule, pick_columns, with_sources
 from materia.sources.archives import members_like, with_members
@@ -28,7 +32,9 @@ CURATED_FILES = (
 MIN_LISTING_BYTES = 1024
 
 # Words that together tell the header from the title rows above it.
-CHANGE_MARK, LICENCE_NUMBER, APPLICANT = HEADER_MARKERS = ("n/r/u", "bla number", "applicant")
+CHANGE_MARK = "n/r/u"
+LICENCE_NUMBER = "bla number"
+HEADER_MARKERS = (CHANGE_MARK, LICENCE_NUMBER, "applicant")
 
 DROPPED_FATES = ("blank", "repeated_headers", "too_short")
 KEPT_FATES = ("padded", "cut", "whole")
@@ -78,27 +84,26 @@ def _mentions(cells: Column, word: str) -> Column:
     return F.lower(F.concat_ws(",", cells)).contains(word)
 
 
+@expression
+def _header_position(records: Column) -> Column:
+    """The position, from 1, of the first record with all markers; 0 if there is none."""
+
+    def is_header(cells: Column) -> Column:
+        return reduce(operator.and_, [_mentions(cells, marker) for marker in HEADER_MARKERS])
+
+    return F.array_position(F.transform(records, is_header), True).cast("int")
+
+
 def split_at_header(tables: DataFrame) -> DataFrame:
     """Replace `records` (arrays of cleaned cells) by `header` and the `body` after it.
 
     `marker_found` tells whether the header was recognised rather than assumed to come first, and
     `preamble` counts the records before it.
     """
-
-    def is_header(cells: Column) -> Column:
-        return (
-            _mentions(cells, CHANGE_MARK)
-            & _mentions(cells, LICENCE_NUMBER)
-            & _mentions(cells, APPLICANT)
-        )
-
     marked = F.col("marked")
-    located = evaluate_once(
-        tables, marked=F.array_position(F.transform("records", is_header), True).cast("int")
-    )
     preamble = F.greatest(marked - 1, F.lit(0))
     return evaluate_once(
-        located,
+        tables.withColumn("marked", _header_position("records")),
         marker_found=marked > 0,
         preamble=preamble,
         header=F.get("records", preamble),
@@ -106,13 +111,16 @@ def split_at_header(tables: DataFrame) -> DataFrame:
     ).drop("records", "marked")
 
 
+@expression
+def _cleaned_records(content: Column) -> Column:
+    records = all_records(decode_utf8(content))
+    return F.transform(records, lambda record: clean_each(record_cells(record)))
+
+
 def with_records(tables: DataFrame) -> DataFrame:
     """Parse CSV `content` into the columns of `split_at_header`."""
-    records = F.transform(
-        all_records(decode_utf8(F.col("content"))),
-        lambda record: F.transform(record_cells(record), clean),
-    )
-    return split_at_header(evaluate_once(tables, records=records).drop("content"))
+    parsed = tables.withColumn("records", _cleaned_records("content"))
+    return split_at_header(parsed.drop("content"))
 
 
 def record_fate(cells: Column) -> Column:
@@ -129,24 +137,25 @@ def record_fate(cells: Column) -> Column:
     )
 
 
-def kept_records() -> Column:
+@expression
+def kept_records(body: Column) -> Column:
     """The records of `body` that are data."""
-    return F.filter("body", lambda cells: record_fate(cells).isin(*KEPT_FATES))
+    return F.filter(body, lambda cells: record_fate(cells).isin(*KEPT_FATES))
 
 
 def count_fates(tables: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Account for every record but the header: the preamble, and one count per fate."""
     judged = evaluate_once(tables, fates=F.transform("body", record_fate))
-    counts = [
-        (F.array_size("fates") - F.array_size(F.array_remove("fates", fate))).cast("long").alias(fate)
-        for fate in (*DROPPED_FATES, *KEPT_FATES)
-    ]
+    fates = (*DROPPED_FATES, *KEPT_FATES)
+    counts = [occurrences("fates", fate).cast("long").alias(fate) for fate in fates]
     return judged.select(*keep, "marker_found", F.col("preamble").cast("long"), *counts)
 
 
 def table_cells(tables: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per cell of every kept record, padded or cut to the width of `header`."""
-    records = tables.select(*keep, "header", F.posexplode(kept_records()).alias("row", "cells"))
+    records = tables.select(
+        *keep, "header", F.posexplode(kept_records("body")).alias("row", "cells")
+    )
     cells = records.select("*", F.posexplode("header").alias("column", "column_name"))
     return cells.select(
         *keep,
@@ -184,7 +193,7 @@ def align_listings(
         *keep,
         "why_empty",
         "sources",
-        F.posexplode_outer(F.when(is_listing, kept_records())).alias("index", "cells"),
+        F.posexplode_outer(F.when(is_listing, kept_records("body"))).alias("index", "cells"),
     )
     place = {
         "row_no": F.col("index") + 1,

@@ -1,12 +1,14 @@
 """The two configuration tables, which shape plans and so are read into Python objects."""
 
 from collections import defaultdict
+from dataclasses import astuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from materia.operators.headers import HeaderRule
 from materia.operators.integrity import TableRule
-from materia.sources.tables import read_table
+from materia.sources import standard_rules
+from materia.sources.tables import SCHEMAS, read_table, small_table, table_path
 
 MAX_CONFIGURATION_ROWS = 100_000
 
@@ -39,3 +41,21 @@ def read_header_rules(spark: SparkSession, data_dir: str) -> HeaderRules:
     for (kind, target), found in spellings.items():
         rules[kind].append(HeaderRule(target, found["alias"], found["fallback"]))
     return rules
+
+
+def write_standard_rules(spark: SparkSession, data_dir: str) -> None:
+    """Give a data folder the standard configuration tables, unless it has its own."""
+    spellings = [
+        (kind, rule.target, match_rule, spelling)
+        for kind, rules in standard_rules.HEADER_RULES.items()
+        for rule in rules
+        for match_rule, found in (("alias", rule.aliases), ("fallback", rule.fallbacks))
+        for spelling in found
+    ]
+    tables = {
+        "table_rules": map(astuple, standard_rules.TABLE_RULES),
+        "header_aliases": [(number, *row) for number, row in enumerate(spellings, start=1)],
+    }
+    for name, rows in tables.items():
+        table = small_table(spark, rows, SCHEMAS[name]).coalesce(1)
+        table.write.parquet(table_path(data_dir, name), mode="ignore")

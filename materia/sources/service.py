@@ -8,14 +8,12 @@ Bodies are chosen first and parsed afterwards, so superseded ones are never pars
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
+from materia.functions.arrays import or_empty
 from materia.functions.drugs import compact_pack_code
 from materia.functions.json_text import parse_json
 from materia.operators.cells import evaluate_once
-
-HTTP_OK = 200
-
-# Statuses after which a call is worth making again: throttling and server trouble.
-RETRYABLE_STATUSES = (429, 500, 502, 503, 504)
+from materia.sources.http import HTTP_OK
 
 # Term types: ingredients and their salts; clinical and branded drugs; brand; dose form.
 INGREDIENT_TYPES = ("IN", "PIN")
@@ -29,14 +27,11 @@ _CONCEPT_GROUPS = (
 )
 
 
-def _or_empty(values: Column) -> Column:
-    return F.coalesce(values, F.array())
-
-
 def _entries(groups: Column) -> Column:
-    return _or_empty(F.flatten(F.array_compact(groups["conceptProperties"])))
+    return or_empty(F.flatten(F.array_compact(groups["conceptProperties"])))
 
 
+@expression
 def of_type(items: Column, *term_types: str) -> Column:
     """The entries, or groups, whose own `tty` is one of `term_types`."""
     return F.filter(items, lambda item: item["tty"].isin(*term_types))
@@ -47,35 +42,40 @@ def distinct_ids(entries: Column) -> Column:
     return F.array_distinct(F.filter(entries["rxcui"], lambda rxcui: rxcui != ""))
 
 
+@expression
 def matched_ids(body: Column) -> Column:
     """Endpoint 'rxcui': the ids that match a name, best first."""
     answer = parse_json(body, "idGroup struct<rxnormId: array<string>>")
-    return _or_empty(answer["idGroup"]["rxnormId"])
+    return or_empty(answer["idGroup"]["rxnormId"])
 
 
+@expression
 def properties(body: Column) -> Column:
     """Endpoint 'properties': a struct of `name`, `tty` and `rxstring`, or null."""
     schema = "properties struct<name: string, tty: string, rxstring: string>"
     return parse_json(body, schema)["properties"]
 
 
+@expression
 def related_entries(body: Column) -> Column:
     """Endpoint 'allrelated': structs of `rxcui`, `name` and `tty`, in document order."""
     answer = parse_json(body, f"allRelatedGroup {_CONCEPT_GROUPS}")
     return _entries(answer["allRelatedGroup"]["conceptGroup"])
 
 
+@expression
 def searched_products(body: Column) -> Column:
     """Endpoint 'drugs': the distinct ids in its prescribable groups, in document order."""
     groups = parse_json(body, f"drugGroup {_CONCEPT_GROUPS}")["drugGroup"]["conceptGroup"]
     return distinct_ids(_entries(of_type(groups, *PRESCRIBABLE_TYPES)))
 
 
+@expression
 def pack_codes(body: Column) -> Column:
     """Endpoints 'ndcs' and 'allndcs': the distinct pack codes, without dashes."""
     answer = parse_json(body, "ndcGroup struct<ndcList: struct<ndc: array<string>>>")
     listed = F.array_compact(answer["ndcGroup"]["ndcList"]["ndc"])
-    return _or_empty(F.array_distinct(F.transform(listed, compact_pack_code)))
+    return or_empty(F.array_distinct(F.transform(listed, compact_pack_code)))
 
 
 PARSERS = {
@@ -88,19 +88,21 @@ PARSERS = {
 }
 
 
-def _latest_bodies(responses: DataFrame, key: str, endpoints: dict[str, str]) -> DataFrame:
-    def latest(endpoint: str) -> Column:
-        counts = (F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK)
-        return F.max_by("body", F.when(counts, F.col("response_id")))
+@expression
+def _latest(body: Column, endpoint: str) -> Column:
+    counts = (F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK)
+    return F.max_by(body, F.when(counts, F.col("response_id")))
+
 
+def _latest_bodies(responses: DataFrame, key: str, endpoints: dict[str, str]) -> DataFrame:
     calls = responses.where(F.col("endpoint").isin(*endpoints.values()) & F.isnotnull("request"))
     return calls.groupBy(F.col("request").alias(key)).agg(
-        *[latest(endpoint).alias(name) for name, endpoint in endpoints.items()]
+        *[_latest("body", endpoint).alias(name) for name, endpoint in endpoints.items()]
     )
 
 
 def _parse(bodies: DataFrame, endpoints: dict[str, str]) -> DataFrame:
-    parsed = {name: PARSERS[endpoint](F.col(name)) for name, endpoint in endpoints.items()}
+    parsed = {name: PARSERS[endpoint](name) for name, endpoint in endpoints.items()}
     return evaluate_once(bodies, **parsed)
 
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
+from materia.functions.arrays import occurrences
 from materia.functions.content import as_utf8, decode_utf8, drop_byte_order_mark
 from materia.functions.csv_text import (
     ends_inside_quotes,
@@ -12,8 +14,9 @@ from materia.functions.csv_text import (
     first_filled_record,
     record_cells,
 )
+from materia.functions.json_text import constant
 from materia.functions.text import strip
-from materia.operators.cells import evaluate_once
+from materia.operators.cells import evaluate_once, spread_array
 from materia.operators.headers import literal_indexes, repeated_names
 
 # What exporting tools write for a missing value. Case matters: 'NONE' and 'Na' are data.
@@ -31,35 +34,40 @@ def values_at(cells: Column, indexes: Column) -> Column:
     return F.transform(indexes, lambda index: staged_value(F.get(cells, index)))
 
 
+@expression
+def _records(content: Column) -> Column:
+    return filled_records(drop_byte_order_mark(as_utf8(content)))
+
+
+@expression
+def _split_records(records: Column) -> Column:
+    return F.transform(records, record_cells)
+
+
+@expression
+def _fault(table: Column) -> Column:
+    width = F.array_size(F.get(table, 0))
+    return (
+        F.when(~F.is_valid_utf8(as_utf8("content")), "not_utf8")
+        .when(width.isNull(), "no_record")
+        .when(ends_inside_quotes(F.try_element_at("records", F.lit(-1))), "ends_inside_quotes")
+        .when(F.exists(table, lambda cells: F.array_size(cells) > width), "record_too_long")
+    )
+
+
 def parse_files(staged: DataFrame) -> DataFrame:
     """Replace `content` by `fault`, `header`, `row_count` and `rows` (arrays of raw cells).
 
     `fault` says why a file is unreadable. The other three are then null, because loading the part
     before the damage would hide it.
     """
-    text = as_utf8(F.col("content"))
-    split = evaluate_once(
-        staged, is_utf8=F.is_valid_utf8(text), records=filled_records(drop_byte_order_mark(text))
-    )
-    parsed = evaluate_once(
-        split,
-        is_open=ends_inside_quotes(F.try_element_at("records", F.lit(-1))),
-        records=F.transform("records", record_cells),
-    )
-    header = F.get("records", 0)
-    fault = (
-        F.when(~F.col("is_utf8"), "not_utf8")
-        .when(header.isNull(), "no_record")
-        .when(F.col("is_open"), "ends_inside_quotes")
-        .when(F.exists("records", lambda cells: F.array_size(cells) > F.array_size(header)), "record_too_long")
-    )
-    readable = F.isnull("fault")
-    return evaluate_once(parsed, fault=fault).select(
-        *[name for name in staged.columns if name != "content"],
-        "fault",
-        F.when(readable, header).alias("header"),
-        F.when(readable, F.array_size("records") - 1).alias("row_count"),
-        F.when(readable, F.slice("records", 2, F.array_size("records"))).alias("rows"),
+    split = staged.withColumn("records", _records("content"))
+    parsed = split.withColumn("parsed", _split_records("records"))
+    return evaluate_once(parsed, fault=_fault("parsed")).selectExpr(
+        "* EXCEPT (content, records, parsed)",
+        "if(fault IS NULL, parsed[0], NULL) AS header",
+        "if(fault IS NULL, size(parsed) - 1, NULL) AS row_count",
+        "if(fault IS NULL, slice(parsed, 2, size(parsed)), NULL) AS rows",
     )
 
 
@@ -84,6 +92,11 @@ def file_cells(files: DataFrame) -> DataFrame:
     )
 
 
+@expression
+def _indexed_values(cells: Column) -> Column:
+    return values_at(cells, F.col("indexes"))
+
+
 def table_rows(
     files: DataFrame, table_name: str, columns: Mapping[str, str], keep: Sequence[str] = ()
 ) -> DataFrame:
@@ -92,27 +105,26 @@ def table_rows(
     Of a repeated header the leftmost counts, and an absent one gives nulls. `keep` may name
     columns of the files, and `row_no`.
     """
-    indexes = literal_indexes(F.col("header"), F.lit(list(columns)))
+    indexes = literal_indexes(F.col("header"), constant(list(columns), "array<string>"))
     own = files.where(F.col("table_name") == table_name).withColumn("indexes", indexes)
     rows = own.select("*", F.posexplode("rows").alias("row", "cells")).withColumns(
-        {"row_no": F.col("row") + 1, "values": values_at(F.col("cells"), F.col("indexes"))}
+        {"row_no": F.col("row") + 1, "picked": _indexed_values("cells")}
     )
-    values = [F.get("values", place).alias(name) for place, name in enumerate(columns.values())]
-    return rows.select(*keep, *values)
+    return spread_array(rows, "picked", columns.values(), keep)
 
 
 def repeated_headers(staged: DataFrame) -> DataFrame:
     """The names that a file's header holds more than once, however damaged the rest of it is."""
-    first = evaluate_once(staged, record=first_filled_record(decode_utf8(F.col("content"))))
-    headers = evaluate_once(first, header=record_cells(F.col("record")))
+    first = evaluate_once(staged, record=first_filled_record(decode_utf8("content")))
+    headers = evaluate_once(first, header=record_cells("record"))
     name = F.col("column_name")
     from_end = F.array_position(F.reverse("header"), name).cast("int")
-    return headers.withColumn("column_name", F.explode(repeated_names(F.col("header")))).select(
+    return headers.withColumn("column_name", F.explode(repeated_names("header"))).select(
         "file_id",
         "column_name",
         "batch_id",
         "table_name",
-        (F.array_size("header") - F.array_size(F.array_remove("header", name))).alias("occurrences"),
+        occurrences("header", name).alias("occurrences"),
         F.array_position("header", name).cast("int").alias("first_position"),
         (F.array_size("header") + 1 - from_end).alias("last_position"),
     )

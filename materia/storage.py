@@ -14,6 +14,12 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The entries of `folder` that Spark doesn't hide; 0 if it is a file or isn't there."""
+    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
+    return len(file_system.globStatus(pattern) or [])
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")

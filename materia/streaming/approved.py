@@ -8,24 +8,15 @@ from pyspark.sql import functions as F
 from materia.operators.combine import union_all
 from materia.plans.approved import star
 from materia.plans.approved.history import keyed_rows
-from materia.streaming.runner import append_stream, upsert_stream
+from materia.streaming.runner import append_stream, first_sightings, upsert_stream
 
 # How long after its first patent a product may arrive without being called late.
 PRODUCT_GRACE = timedelta(days=7)
 
 
 def append_patents(lines: DataFrame, folder: str) -> DataFrame:
-    """Append each distinct patent fact once, however long after it comes again.
-
-    A fact is new in the one batch in which its first and last sighting coincide. Unlike
-    `dropDuplicates`, the aggregation folds copies before the shuffle, so a line that repeats
-    without end doesn't pile up on one task. A repeated batch keeps its timestamp.
-    """
-    sightings = star.typed_patent_lines(lines).withColumn("batch_time", F.current_timestamp())
-    facts = sightings.groupBy(*star.PATENT_COLUMNS).agg(
-        (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    )
-    return append_stream(facts.where("is_new").drop("is_new"), folder)
+    """Append each distinct patent fact once, even if it is listed again releases later."""
+    return append_stream(first_sightings(star.typed_patent_lines(lines)), folder)
 
 
 def roll_up_applications(products: DataFrame, folder: str) -> DataFrame:

@@ -11,12 +11,11 @@ from materia.sources.listings import listing_rows, read_listings
 from materia.streaming.runner import merge_stream
 
 
-def _once_per_file(lines: DataFrame) -> DataFrame:
-    return lines.distinct().select(
-        *PRODUCT_COLUMNS,
-        F.lit(1).cast("long").alias("files"),
-        F.col("release_date").alias("first_release"),
-        F.col("release_date").alias("last_release"),
+def _count_files(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*PRODUCT_COLUMNS).agg(
+        F.count_distinct("file_id").alias("files"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
     )
 
 
@@ -34,4 +33,4 @@ def collect_products(landed: DataFrame, rules: Sequence[HeaderRule], folder: str
     A file is in exactly one batch, so the counts of batches add up and no file id is remembered.
     """
     lines = product_lines(listing_rows(read_listings(landed, rules)), ["file_id", "release_date"])
-    return merge_stream(lines, _once_per_file, _add_up, PRODUCT_COLUMNS, folder)
+    return merge_stream(lines, _count_files, _add_up, PRODUCT_COLUMNS, folder)

@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 from materia.functions.json_text import is_valid_json
 from materia.operators.combine import lookup
 from materia.sources import service
-from materia.streaming.runner import merge_stream, upsert_stream
+from materia.sources.http import HTTP_OK, RETRYABLE_STATUSES
+from materia.streaming.runner import first_sightings, merge_stream
 
 CALL_OUTCOMES = ("ok", "broken", "retryable", "refused")
 
 _CODE_KEY = ["product_rxcui", "ndc11"]
+_HOUR_KEY = ["endpoint", "hour_start"]
 
 
 def _spans(listings: DataFrame) -> DataFrame:
@@ -35,15 +37,14 @@ def track_pack_codes(responses: DataFrame, folder: str) -> DataFrame:
     Every answer also lists the code null. That row remembers a product's latest answer even when
     it listed nothing, so an older answer that arrives afterwards revives no code.
     """
-    body = F.col("body")
     answers = responses.where(
         (F.col("endpoint") == "ndcs")
-        & (F.col("http_status") == service.HTTP_OK)
-        & is_valid_json(body)
+        & (F.col("http_status") == HTTP_OK)
+        & is_valid_json("body")
     )
     listings = answers.select(
         F.col("request").alias("product_rxcui"),
-        F.explode(F.array_append(service.pack_codes(body), None)).alias("ndc11"),
+        F.explode(F.array_append(service.pack_codes("body"), None)).alias("ndc11"),
         F.col("response_id").alias("first_response_id"),
         F.col("response_id").alias("last_response_id"),
     )
@@ -51,13 +52,23 @@ def track_pack_codes(responses: DataFrame, folder: str) -> DataFrame:
     return table.where(F.isnotnull("ndc11"))
 
 
+def _count_calls(calls: DataFrame) -> DataFrame:
+    outcomes = [F.count_if(F.col("outcome") == name).alias(name) for name in CALL_OUTCOMES]
+    return calls.groupBy(*_HOUR_KEY).agg(F.count("*").alias("calls"), *outcomes)
+
+
+def _add_up_calls(hours: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("calls", *CALL_OUTCOMES)]
+    return hours.groupBy(*_HOUR_KEY).agg(*totals)
+
+
 def track_health(responses: DataFrame, folder: str) -> DataFrame:
     """Keep, per endpoint and hour, how many calls ended in each of CALL_OUTCOMES."""
     status = F.col("http_status")
     outcome = (
-        F.when(status.isNull() | status.isin(*service.RETRYABLE_STATUSES), "retryable")
-        .when(status != service.HTTP_OK, "refused")
-        .when(is_valid_json(F.col("body")), "ok")
+        F.when(status.isNull() | status.isin(*RETRYABLE_STATUSES), "retryable")
+        .when(status != HTTP_OK, "refused")
+        .when(is_valid_json("body"), "ok")
         .otherwise("broken")
     )
     # `date_trunc` would pass through the session's time zone and shift hours that it skips.
@@ -65,10 +76,5 @@ def track_health(responses: DataFrame, folder: str) -> DataFrame:
     hour_start = F.timestamp_add("HOUR", F.hour("fetched_at"), midnight)
     calls = responses.select(
         "response_id", "endpoint", hour_start.alias("hour_start"), outcome.alias("outcome")
-    ).dropDuplicates(["response_id"])
-    key = ["endpoint", "hour_start"]
-    hours = calls.groupBy(*key).agg(
-        F.count("*").alias("calls"),
-        *[F.count_if(F.col("outcome") == name).alias(name) for name in CALL_OUTCOMES],
     )
-    return upsert_stream(hours, key, folder)
+    return merge_stream(first_sightings(calls), _count_calls, _add_up_calls, _HOUR_KEY, folder)

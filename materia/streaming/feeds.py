@@ -1,11 +1,11 @@
 """Input tables as streams."""
 
 import math
-import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from materia.sources.tables import SCHEMAS, read_table, table_path
+from materia.storage import count_data_files
 from materia.workspace import run_folder
 
 BACKFILL_BATCHES = 3
@@ -29,11 +29,10 @@ def backfill(
     A stream takes whole files, so a table with too few is first copied into smaller ones. Any
     other is read where it lies.
     """
-    stored = read_table(spark, data_dir, table)
     folder = table_path(data_dir, table)
-    if len(stored.inputFiles()) < batches:
-        folder = posixpath.join(run_folder(spark, "backfill"), table)
+    if count_data_files(spark, folder) < batches:
+        stored = read_table(spark, data_dir, table)
+        folder = f"{run_folder(spark, 'backfill')}/{table}"
         rows_per_file = math.ceil(stored.count() / batches)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        stored = spark.read.schema(stored.schema).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(len(stored.inputFiles()) / batches))
+    return watch_folder(spark, folder, table, math.ceil(count_data_files(spark, folder) / batches))

@@ -2,8 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from materia.sinks.keyed_table import KeyedTable
 
@@ -16,8 +16,26 @@ STATE_STORE_DEFAULTS = {
 }
 
 
-def _catch_up(spark: SparkSession, writer: DataStreamWriter, folder: str) -> None:
-    writer = writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True)
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, however long after it comes again.
+
+    A row is new in the one batch in which its first and last sighting coincide; a repeated batch
+    keeps its timestamp. Unlike `dropDuplicates`, an aggregation folds copies before the shuffle,
+    so a row that repeats without end doesn't pile up on one task.
+    """
+    sightings = rows.withColumn("batch_time", F.current_timestamp()).groupBy(*rows.columns)
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
+
+
+def _catch_up(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str) -> None:
+    spark = rows.sparkSession
+    writer = (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
+        .trigger(availableNow=True)
+    )
     unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -37,15 +55,14 @@ def append_stream(rows: DataFrame, folder: str) -> DataFrame:
     def append(batch: DataFrame, number: int) -> None:
         batch.write.parquet(f"{path}/batch-{number}", mode="overwrite")
 
-    _catch_up(spark, rows.writeStream.outputMode("update").foreachBatch(append), folder)
+    _catch_up(rows, append, folder)
     return spark.read.schema(rows.schema).option("recursiveFileLookup", "true").parquet(path)
 
 
 def upsert_stream(aggregates: DataFrame, key: Sequence[str], folder: str) -> DataFrame:
     """Upsert into `folder/table` the rows of a streaming aggregation that each batch changes."""
-    spark = aggregates.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", aggregates.schema, key)
-    _catch_up(spark, aggregates.writeStream.outputMode("update").foreachBatch(table.upsert), folder)
+    table = KeyedTable(aggregates.sparkSession, f"{folder}/table", aggregates.schema, key)
+    _catch_up(aggregates, table.upsert, folder)
     return table.read()
 
 
@@ -57,12 +74,11 @@ def merge_stream(
     folder: str,
     on: Sequence[str] | None = None,
 ) -> DataFrame:
-    """`prepare` each batch and `KeyedTable.merge` it into `folder/table`, the only state kept."""
-    spark = rows.sparkSession
-    table = KeyedTable(spark, f"{folder}/table", prepare(rows).schema, key)
+    """Reduce each batch to one row per key with `prepare`, and merge it into `folder/table`."""
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", prepare(rows).schema, key)
 
     def merge(batch: DataFrame, number: int) -> None:
         table.merge(prepare(batch), combine, number, on)
 
-    _catch_up(spark, rows.writeStream.foreachBatch(merge), folder)
+    _catch_up(rows, merge, folder)
     return table.read()

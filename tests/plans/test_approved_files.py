@@ -51,7 +51,9 @@ def read_release(content: bytes, aliases: list[dict]) -> tuple:
         return ("bad_products",)
     facts = [
         typed_rows(plain.matched_rows(texts[f"{kind}.txt"], aliases, kind), columns)
-        for kind, columns in (("patent", star.PATENT_COLUMNS), ("exclusivity", star.EXCLUSIVITY_COLUMNS))
+        for kind, columns in (
+            ("patent", star.PATENT_COLUMNS), ("exclusivity", star.EXCLUSIVITY_COLUMNS)
+        )
     ]
     return ("ok", products, *facts)
 

@@ -22,7 +22,9 @@ def staged(spark, awkward):
 
 @pytest.fixture
 def concept_rules(spark, awkward):
-    return [rule for rule in read_table_rules(spark, awkward.path) if rule.source_area == "concepts"]
+    return [
+        rule for rule in read_table_rules(spark, awkward.path) if rule.source_area == "concepts"
+    ]
 
 
 def assert_loaded(target: CatalogSchema, files: list[plain.StagedFile], rules) -> None:
@@ -143,7 +145,8 @@ def typed_pack(row: tuple) -> tuple | None:
     if not {refrigerated, current} <= {"0", "1", None}:
         return None
     if units is not None:
-        if not plain.NUMBER.fullmatch(units) or abs(Decimal(units)) >= Decimal("99999999999999.99995"):
+        too_large = Decimal("99999999999999.99995")
+        if not plain.NUMBER.fullmatch(units) or abs(Decimal(units)) >= too_large:
             return None
         units = Decimal(units).quantize(Decimal("0.0001"), ROUND_HALF_UP)
     return (*texts, units, gtin, *[bit and int(bit) for bit in (refrigerated, current)])
@@ -167,7 +170,9 @@ def test_declared_types_append_on_request(staged, schema):
 
 def test_declared_types_need_all_three_tables(staged, schema):
     with pytest.raises(FileNotFoundError, match="rxnorm_dim_product$"):
-        typed_loading.load_concept_tables(staged.where("table_name <> 'rxnorm_dim_product'"), schema)
+        typed_loading.load_concept_tables(
+            staged.where("table_name <> 'rxnorm_dim_product'"), schema
+        )
 
 
 def test_inferred_types(spark, data):
@@ -191,7 +196,9 @@ def test_load_under_inferred_types(spark, data):
 
     files = [file for file in plain.staged_files(data) if file.table_name == "ob_fact_patent"]
     columns = ["file_date", "drug_product_flag"]
-    rows = [(plain.to_date(day), plain.to_flag(flag)) for f in files for day, flag in f.values(columns)]
+    rows = [
+        (plain.to_date(day), plain.to_flag(flag)) for f in files for day, flag in f.values(columns)
+    ]
     assert_rows(spark.table("typed.ob_fact_patent").select(*columns), rows)
 
 

@@ -16,7 +16,7 @@ from random import Random
 
 from tests.support.data import DataFolder
 
-BLANKS = [None, "", " \t", "  "]
+BLANKS = [None, "", " \t", "\xa0\u2003"]
 DATES = [
     "2020-01-05", "2027-03-01", "3/1/2027", "01/31/2031", "20260101", "Dec 31, 2025",
     "MAY 1, 1999", "february 29, 2024", "Approved Prior to Jan 1, 1982",
@@ -27,7 +27,7 @@ FLAGS = ["Y", "yes", "TRUE", "1", "n", "No", "false", "0", "T", "maybe"]
 APPLICATIONS = ["000777", "777", "010", "021", "a31", "A31", *map(str, range(40, 58))]
 PRODUCT_NOS = ["001", "1", "002"]
 COMPANIES = [
-    "Zénith Labs, Inc.", "ZENITH LABS INC", "Zénith Labs Inc", "Zenith Lab Inc",
+    "Zénith Labs, Inc.", "ZENITH LABS INC", "Ze\u0301nith Labs Inc", "Zenith Lab Inc",
     "Zenyth Lab Inc", 'Orbit "North" Ltd', "Orbit North Ltd", "Ab Co", "Ab Cp", "***",
 ]
 INGREDIENTS = ["alphamab", "ALPHAMAB", "Betanol; alphamab;;BETANOL", "gammaline sodium", "; -"]
@@ -58,7 +58,7 @@ PRODUCT_CHOICES = {
     "appl_type": ["N", "n", "A", "a", "X"],
     "appl_no": APPLICATIONS,
     "product_no": PRODUCT_NOS,
-    "te_code": ["AB", "ab", "AB1, AB2;AB3", "AB2 AB2", "BX", ",;", "BX AB"],
+    "te_code": ["AB", "ab", "AB1, AB2;AB3", "AB2\xa0AB2", "BX", ",;", "BX AB"],
     "approval_date": DATES,
     "rld": FLAGS,
     "rs": FLAGS,
@@ -120,7 +120,7 @@ def as_csv(records: Iterable[Sequence], line_end: str = "\n") -> bytes:
 
 def _cell(random: Random, choices: Sequence[str | None]) -> str | None:
     value = random.choice(BLANKS if random.random() < 0.08 else choices)
-    return f" {value}\t " if value and random.random() < 0.15 else value
+    return f"\u2003{value}\t\xa0" if value and random.random() < 0.15 else value
 
 
 def _cells(random: Random, choices: dict, count: int) -> list[dict]:
@@ -157,7 +157,7 @@ def _service_log(random: Random) -> list[dict]:
     def codes() -> dict:
         return {"ndcGroup": {"ndcList": {"ndc": some(lambda: random.choice(PACK_CODES))}}}
 
-    doses = ["0.8 ML x 50 MG/ML", "5 mcg", "1.5.2%", "10 Gel", "no dose"]
+    doses = ["0.8 ML x 50 MG/ML", "5\xa0mcg", "1.5.2%", "10 Gel", "no dose"]
     spellings = [variant for name in NAMES for variant in (name, name.lower(), name.upper())]
     endpoints = {
         "rxcui": (NAMES, lambda: {"idGroup": {"rxnormId": some(lambda: entry()["rxcui"])}}),
@@ -179,7 +179,9 @@ def _service_log(random: Random) -> list[dict]:
                 {
                     "endpoint": endpoint,
                     "request": request,
-                    "fetched_at": datetime(2025, 3, 9, random.randint(1, 3), random.choice([0, 59])),
+                    "fetched_at": datetime(
+                        2025, 3, 9, random.randint(1, 3), random.choice([0, 59])
+                    ),
                     "http_status": random.choice([200] * 12 + [404, 429, 503, None]),
                     "body": random.choice(damaged) if random.random() < 0.15 else body,
                 }
@@ -202,8 +204,10 @@ def _service_log(random: Random) -> list[dict]:
 
 
 def _delimited(random: Random, header: str, choices: dict, delimiter: str = "~") -> str:
-    lines = [delimiter.join(cell or "" for cell in row.values()) for row in _cells(random, choices, 8)]
-    ragged = ["  ", lines[0] + delimiter + "surplus", lines[1].rsplit(delimiter, 2)[0], "\0x"]
+    lines = [
+        delimiter.join(cell or "" for cell in row.values()) for row in _cells(random, choices, 8)
+    ]
+    ragged = [" \u2003", lines[0] + delimiter + "surplus", lines[1].rsplit(delimiter, 2)[0], "\0x"]
     return random.choice(["\n", "\r\n", "\r"]).join(["", header, *lines, *ragged])
 
 
@@ -254,10 +258,22 @@ def _approved_files(random: Random) -> list[tuple[str, bytes]]:
         ("exclusivity_2.txt", b"%PDF-1.4"),
         ("exclusivity_3.txt", b" \r\n<!DOCTYPE HTML><HTML>"),
         ("exclusivity_4.txt", b"<!-- moved --><html>"),
-        ("application_1.txt", _delimited(random, "Appl.No|Kind of Type|Status", applications, "|").encode()),
-        ("application_2.txt", _delimited(random, "Agenda\tANDA\tFirm", applications, "\t").encode()),
-        ("application_3.txt", _delimited(random, " ApplNo  Type Status", applications, "  ").encode()),
-        ("application_4.txt", _delimited(random, "Appl\\Appl_Type\\Appl_Status", applications, "\\").encode()),
+        (
+            "application_1.txt",
+            _delimited(random, "Appl.No|Kind of Type|Status", applications, "|").encode(),
+        ),
+        (
+            "application_2.txt",
+            _delimited(random, "Agenda\tANDA\tFirm", applications, "\t").encode(),
+        ),
+        (
+            "application_3.txt",
+            _delimited(random, " ApplNo  Type Status", applications, "  ").encode(),
+        ),
+        (
+            "application_4.txt",
+            _delimited(random, "Appl\\Appl_Type\\Appl_Status", applications, "\\").encode(),
+        ),
         ("application_5.txt", b"Status\nActive"),
         ("application_6.txt", b"\xff\xfe"),
         ("picture.txt", b"\x89PNG\r\n\x1a\n"),
@@ -268,10 +284,14 @@ def _biologics_files(random: Random) -> list[tuple[str, bytes]]:
     def listing(header: Sequence[str], *title: Sequence[str]) -> bytes:
         rows = [list(row.values()) for row in _cells(random, LISTING_CHOICES, 8)]
         ragged = [[], header, rows[0][:9], rows[1][:8], [*rows[2], "surplus"], ["* footnote"]]
-        return as_csv([*title, header, *rows[:5], *ragged, *rows[5:]], random.choice(["\n", "\r\n"]))
+        return as_csv(
+            [*title, header, *rows[:5], *ragged, *rows[5:]], random.choice(["\n", "\r\n"])
+        )
 
     full = listing(LISTING_HEADER, ["Changes are marked in N/R/U", "by\nApplicant"], [])
-    no_route = listing([name.replace("Route of Administration", "Proper Name") for name in LISTING_HEADER])
+    no_route = listing(
+        [name.replace("Route of Administration", "Proper Name") for name in LISTING_HEADER]
+    )
     no_marker = listing(["", *LISTING_HEADER[1:]])
     unrelated = listing(["Applicant", *map(str, range(17))])
     return [
@@ -324,7 +344,9 @@ def _staged_files(random: Random, rules: list[dict]) -> list[dict]:
         lambda columns: table([*columns, columns[0], "", "", columns[0], columns[0].upper()]),
         lambda columns: table(columns[1:]),
     ]
-    files = [(9, "Site Notes", table(["note", "Note", "ratio units"]) + b"a,b," + b"1" * 40 + b".5")]
+    files = [
+        (9, "Site Notes", table(["note", "Note", "ratio units"]) + b"a,b," + b"1" * 40 + b".5")
+    ]
     for number, rule in enumerate(rules):
         name, columns = rule["table_name"], rule["column_names"]
         files.append((1, name, b"\xef\xbb\xbf" + table(columns)))
@@ -345,7 +367,7 @@ def write_awkward_tables(folder: Path, sample: DataFolder, seed: int = 1) -> Dat
         for file_name, content in files(random)
     ]
     misspelt = ["alfamab", "Bétanol", "gamaline-sodium", "Bri", "x", "***", "unheard of"]
-    names = [*NAMES, *BLANKS, "Eta", "ETA", *[f" {name} " for name in NAMES], *misspelt]
+    names = [*NAMES, *BLANKS, "Eta", "ETA", *[f" {name}\xa0" for name in NAMES], *misspelt]
     return sample.derive(
         folder,
         drug_products=_released(random, _cells(random, PRODUCT_CHOICES, 300)),

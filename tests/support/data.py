@@ -1,9 +1,10 @@
 """Data folders, and comparing what Spark returns with what is expected."""
 
 import csv
+import io
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime
 from pathlib import Path
 
@@ -111,6 +112,14 @@ def evaluate(spark: SparkSession, function, values: Sequence, kind: str = "strin
     return rows.coalesce(1).select(column.alias("result")).toArrow()["result"].to_pylist()
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """Run `frame` and return the plan that it ended up with."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a `with` block."""

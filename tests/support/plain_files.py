@@ -11,7 +11,9 @@ from collections.abc import Iterator
 
 from tests.support.data import DataFolder
 
-WHITESPACE = "".join(c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f")
+WHITESPACE = "".join(
+    c for c in map(chr, range(0x3001)) if c.isspace() and not "\x1c" <= c <= "\x1f"
+)
 CURATED = re.compile(r"(?i)pb_(dim_product|dim_biosimilar|fact_exclusivity|dim_application)\.csv")
 
 
@@ -46,7 +48,9 @@ def lines(content: bytes) -> list[str]:
 
 
 def text_files(data: DataFolder, *prefixes: str) -> Iterator[tuple[dict, list[str]]]:
-    not_text = re.compile(rb"\xff\xd8\xff|\x89PNG|GIF8|%PDF|PK\x03\x04|\s*(?i:<!doctype html|<html)")
+    not_text = re.compile(
+        rb"\xff\xd8\xff|\x89PNG|GIF8|%PDF|PK\x03\x04|\s*(?i:<!doctype html|<html)"
+    )
     for file in data.rows("landed_files"):
         name = file["file_name"].lower()
         wanted = name.startswith(prefixes or "") and name.endswith(".txt")
@@ -161,13 +165,15 @@ def listing_rows(data: DataFolder) -> list[dict]:
     aliases, rows = data.rows("header_aliases"), []
     for file in sorted(usable_files(data), key=lambda file: file["file_id"]):
         is_archive = file["content"].startswith(b"PK")
-        named = (members(file["content"]) or []) if is_archive else [(file["file_name"], file["content"])]
+        itself = [(file["file_name"], file["content"])]
+        named = (members(file["content"]) or []) if is_archive else itself
         tables = [content for name, content in named if name.lower().endswith(".csv")]
         for member_no, content in enumerate(tables, start=int(is_archive)):
             header, kept, _ = read_listing(content)
             resolved = resolve(header, aliases, "biologics")
             found = {target for target, (_, sources) in resolved.items() if sources}
-            if "bla_number" not in found or not found & {"applicant", "proprietary_name", "proper_name"}:
+            has_name = found & {"applicant", "proprietary_name", "proper_name"}
+            if "bla_number" not in found or not has_name:
                 continue
             for row_no, cells in enumerate(kept, start=1):
                 row = pick(cells, resolved)

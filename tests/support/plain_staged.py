@@ -62,7 +62,9 @@ def staged_files(data: DataFolder) -> list[StagedFile]:
             + [None] * (len(header) - len(record))
             for record in body
         ]
-        files.append(StagedFile(file["file_id"], file["batch_id"], file["table_name"], header, rows))
+        files.append(
+            StagedFile(file["file_id"], file["batch_id"], file["table_name"], header, rows)
+        )
     return files
 
 
