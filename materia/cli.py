@@ -20,7 +20,6 @@ from materia.plans.refresh.run import SOURCE_AREAS, Refresh, RefreshOptions
 from materia.plans.refresh.staged_tables import open_staged
 from materia.plans.staging.loading import GatedAppend, replace_tables
 from materia.session import build_session
-from materia.sinks.files import save
 from materia.sinks.warehouse import DEFAULT_SCHEMA, CatalogSchema, JdbcSchema, Schema
 from materia.sources.folders import read_landing_folder, read_staging_folder
 from materia.sources.http import Fetcher
@@ -84,7 +83,9 @@ def _prepare(args: argparse.Namespace) -> bool:
     spark = build_session()
 
     def store(name: str, table: DataFrame) -> DataFrame:
-        return save(table, args.data_dir, f"{name}.parquet")
+        mode = "overwrite" if args.replace else "errorifexists"
+        table.write.parquet(table_path(args.data_dir, name), mode=mode)
+        return read_table(spark, args.data_dir, name)
 
     write_standard_rules(spark, args.data_dir)
     if args.landing_dir:
@@ -188,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
     prepare.add_argument("--landing-dir", help="holds approved/ and biologics/")
     prepare.add_argument("--staging-dir", help="holds <batch number>/<table>.csv")
     prepare.add_argument("--names", nargs="+", help="drug names to look up")
+    prepare.add_argument("--replace", action="store_true", help="replace tables that exist")
 
     fetch = command("fetch", _fetch, data)
     fetch.add_argument("service_url")

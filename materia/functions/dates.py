@@ -35,7 +35,8 @@ def parse_date(text: Column) -> Column:
 @expression
 def drop_approval_prefix(text: Column) -> Column:
     """Turn 'Approved Prior to Jan 1, 1982' into 'Jan 1, 1982'."""
-    return F.regexp_replace(text, APPROVAL_PREFIX, "")
+    is_short = F.octet_length(text) <= len("approved prior to ")
+    return F.when(is_short, text).otherwise(F.regexp_replace(text, APPROVAL_PREFIX, ""))
 
 
 def months(first: ColumnOrName, last: ColumnOrName) -> Column:

@@ -36,7 +36,8 @@ def is_yes(text: Column) -> Column:
 @expression
 def is_flag(text: Column) -> Column:
     """Whether the cell says yes or no; null for a null cell."""
-    return F.upper(text).isin(*YES_WORDS, *NO_WORDS)
+    words = YES_WORDS + NO_WORDS
+    return (F.octet_length(text) <= max(map(len, words))) & F.upper(text).isin(*words)
 
 
 def yes_if(condition: Column) -> Column:

@@ -12,11 +12,6 @@ WHITESPACE = ASCII_WHITESPACE + "".join(
 )
 SPACE = r"\p{IsWhite_Space}"
 
-# Optionally signed digits; the same with an optional fraction; and with a fraction of zeros only.
-INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
-WHOLE_NUMBER_PATTERN = r"^[+-]?[0-9]+(\.0+)?\z"
-
 
 @expression
 def strip(text: Column) -> Column:

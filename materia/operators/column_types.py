@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from materia.functions import expression
 from materia.functions.dates import parse_date
 from materia.functions.flags import is_flag, to_boolean
-from materia.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, WHOLE_NUMBER_PATTERN
+from materia.functions.numbers import is_decimal, is_integer, is_whole_number
 
 # Widths of concept ids, pack codes and other codes, and the steps in which other text is sized.
 CONCEPT_ID_WIDTH, PACK_CODE_WIDTH, CODE_WIDTH = 20, 11, 50
@@ -15,6 +16,9 @@ TEXT_WIDTHS = (50, 200, 500)
 
 MAX_DECIMAL_DIGITS = 38
 
+# Ways of writing a number; each includes those before it.
+_INTEGER, _WHOLE_NUMBER, _DECIMAL, _NO_NUMBER = range(4)
+
 
 @dataclass(frozen=True)
 class Text:
@@ -42,7 +46,7 @@ class Decimal:
         return f"DECIMAL({self.precision},{self.scale})"
 
     def convert(self, value: Column) -> Column:
-        return F.when(value.rlike(DECIMAL_PATTERN), value.try_cast(self.sql))
+        return F.when(is_decimal(value), value.try_cast(self.sql))
 
 
 class Integer:
@@ -52,7 +56,7 @@ class Integer:
 
     def convert(self, value: Column) -> Column:
         whole_part = F.substring_index(value, ".", 1)
-        return F.when(value.rlike(WHOLE_NUMBER_PATTERN), whole_part.try_cast(self.sql))
+        return F.when(is_whole_number(value), whole_part.try_cast(self.sql))
 
 
 class Bit:
@@ -95,6 +99,16 @@ INFERRED_TYPES: dict[str, ColumnType] = {
 }
 
 
+@expression
+def _narrowest_number(value: Column) -> Column:
+    return (
+        F.when(is_integer(value), _INTEGER)
+        .when(~is_decimal(value), _NO_NUMBER)
+        .when(is_whole_number(value), _WHOLE_NUMBER)
+        .when(value.isNotNull(), _DECIMAL)
+    )
+
+
 def infer_types(cells: DataFrame) -> DataFrame:
     """One row per `table_name` and `column_name` of stacked cells, with its `inferred_type`.
 
@@ -102,20 +116,18 @@ def infer_types(cells: DataFrame) -> DataFrame:
     `whole_digits` and `fraction_digits`.
     """
     value = F.col("cell_value")
-    whole_part = F.substring_index(value, ".", 1)
-    columns = cells.groupBy("table_name", "column_name").agg(
+    numbers = cells.withColumn("number", _narrowest_number("cell_value"))
+    whole_digits = F.when(F.col("number") < _NO_NUMBER, F.length(F.substring_index(value, ".", 1)))
+    columns = numbers.groupBy("table_name", "column_name").agg(
         F.min("column_no").alias("column_no"),
         F.count(value).alias("filled"),
         F.max(F.length(value)).alias("max_length"),
-        F.bool_and(value.rlike(INTEGER_PATTERN)).alias("all_integers"),
-        F.bool_and(value.rlike(WHOLE_NUMBER_PATTERN)).alias("all_whole"),
-        F.bool_and(value.rlike(DECIMAL_PATTERN)).alias("all_decimals"),
-        F.bool_and(is_flag(value)).alias("all_flags"),
-        F.max(F.length(whole_part)).alias("whole_digits"),
-        F.greatest(F.max(F.length(value) - F.length(whole_part)) - 1, F.lit(0)).alias(
-            "fraction_digits"
-        ),
+        F.max("number").alias("widest"),
+        F.bool_and(is_flag("cell_value")).alias("all_flags"),
+        F.max(whole_digits).alias("whole_digits"),
+        F.greatest(F.max(F.length(value) - whole_digits) - 1, F.lit(0)).alias("fraction_digits"),
     )
+    widest = F.col("widest")
     name = F.lower("column_name")
     inferred = (
         F.when(name.contains("cui"), Text(CONCEPT_ID_WIDTH).sql)
@@ -123,17 +135,16 @@ def infer_types(cells: DataFrame) -> DataFrame:
         .when(name.contains("flag"), "BOOLEAN")
         .when(name.contains("date"), "DATE")
         .when(F.col("filled") == 0, "TEXT")
-        .when(F.col("all_integers"), "INTEGER")
+        .when(widest == _INTEGER, "INTEGER")
         .when(name.contains("code"), Text(CODE_WIDTH).sql)
-        .when(F.col("all_whole"), "INTEGER")
-        .when(F.col("all_decimals"), "NUMERIC")
+        .when(widest == _WHOLE_NUMBER, "INTEGER")
+        .when(widest == _DECIMAL, "NUMERIC")
         .when(F.col("all_flags"), "BOOLEAN")
     )
     for width in TEXT_WIDTHS:
         inferred = inferred.when(F.col("max_length") <= width, Text(width).sql)
-    return columns.withColumn("inferred_type", inferred.otherwise("TEXT")).drop(
-        "all_integers", "all_whole", "all_decimals", "all_flags"
-    )
+    typed = columns.withColumn("inferred_type", inferred.otherwise("TEXT"))
+    return typed.drop("widest", "all_flags")
 
 
 def storage_type(inferred_type: str, whole_digits: int | None, fraction_digits: int) -> ColumnType:

@@ -78,6 +78,7 @@ def evidence(
 def run_checks(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """From rows of `evidence`, one row per scope and table: `row_count` and each check's count.
 
+    A table shows its rows by their keys or foreign keys or, if it has neither, as PRESENT.
     Orphans are counted only against a parent that showed rows: a parent that is missing or empty
     has its own error, and calling all of its children orphans would add nothing.
     """
@@ -96,7 +97,7 @@ def run_checks(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     has_null = F.array_size(F.array_compact("key")) < F.array_size("key")
     missing = total(kind.isin(PRESENT, UNREADABLE)) == 0
     unreadable = total(kind == UNREADABLE) > 0
-    row_count = total(kind == PRESENT, rows)
+    row_count = F.greatest(*[total(kind == per_row, rows) for per_row in (PRESENT, KEY, LINK)])
     orphans = total((kind == LINK) & ~has_null & ~F.col("in_parent"))
     of_readable_table = {
         "empty": (row_count == 0).cast("long"),

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions.flags import is_flag
-from materia.functions.text import INTEGER_PATTERN, clean
+from materia.functions.numbers import is_integer
+from materia.functions.text import clean
 from materia.operators.cells import text_columns
 from materia.operators.combine import union_all
 from materia.sources.tables import small_table
@@ -48,8 +49,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         F.count_if(value.isNull()).alias("missing"),
         F.count_if(value != F.col("raw")).alias("padded"),
         F.max(F.length(value)).alias("max_length"),
-        F.count_if(value.rlike(INTEGER_PATTERN)).alias("integers"),
-        F.count_if(is_flag(value)).alias("flags"),
+        F.count_if(is_integer("value")).alias("integers"),
+        F.count_if(is_flag("value")).alias("flags"),
     ).fillna(0, ["row_count", "missing", "padded", "integers", "flags"])
 
 

@@ -2,36 +2,41 @@
 
 Two texts within k edits become equal when at most k characters are deleted from each (Bocek, Hunt
 and Stiller, "Fast similarity search in large dictionaries", 2007), so candidates meet in an
-equi-join on what the deletions leave. The same holds for equally long heads of the two texts,
-which keeps the signatures per text constant. Where so many texts share a head that it no longer
-tells them apart, the head is doubled until it does. Heads only find candidates and lose none; the
-distance is always that of the whole texts.
+equi-join on what the deletions leave: their signatures. The same holds for equally long heads of
+the two texts, which keeps the signatures per text constant. Texts whose signature is too common to
+tell them apart try again with heads twice as long, up to the whole text. Heads only find candidates
+and lose none; the distance is always that of the whole texts.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from materia.operators.combine import lookup, union_all
-from materia.workspace import checkpoint, measured
+from materia.operators.combine import union_all
+from materia.workspace import checkpoint, checkpoint_all, measured, task_count
 
 HEAD_LENGTH = 12
 
-# A head that more texts share is lengthened instead of joined on.
-MAX_TEXTS_PER_HEAD = 32
+# A signature that more texts share is lengthened instead of joined on.
+MAX_TEXTS_PER_SIGNATURE = 64
 
 
-def _head(text: str, length: int) -> Column:
-    return F.rpad(text, length, " ")
+def _signatures(texts: DataFrame, length: int, edits: int) -> DataFrame:
+    """One row per text and way of deleting `edits` characters from its head.
 
-
-def _signatures(texts: DataFrame, text: str, length: int, edits: int) -> DataFrame:
-    """One row per text and way of deleting `edits` characters from its head."""
-    rows = texts.select(text, _head(text, length).alias("rest"), F.lit(1).alias("at"))
+    Of a run of equal characters only the first is deleted, since all would leave the same.
+    """
+    (text,) = texts.columns
+    # Few bytes are about to become many rows, so the partitions must not be sized by those bytes.
+    spread = texts.repartition(task_count(texts.sparkSession), text)
+    one_byte_each = F.regexp_replace(F.rpad(text, length, " "), r"\P{ASCII}", "?").cast("binary")
+    rows = spread.select(text, one_byte_each.alias("rest"), F.lit(1).alias("start"))
     for deleted in range(edits):
-        rows = rows.withColumn("at", F.explode(F.sequence("at", F.lit(length - deleted))))
-        rows = rows.withColumn("rest", F.overlay("rest", F.lit(""), "at", 1))
-    # Spark takes exploded rows to be as few as their input and might broadcast them unchecked.
-    return rows.select(text, F.xxhash64("rest").alias("signature")).hint("merge")
+        rows = (
+            rows.selectExpr("*", f"explode(sequence(start, {length - deleted})) AS at")
+            .where("at = start OR substring(rest, at, 1) <> substring(rest, at - 1, 1)")
+            .selectExpr(text, "overlay(rest, X'', at, 1) AS rest", "at AS start")
+        )
+    return rows.select(text, F.xxhash64("rest").alias("signature"))
 
 
 def close_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -39,25 +44,22 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFra
 
     Each input is one column of distinct, non-null texts.
     """
-    left, right = left.toDF("left"), right.toDF("right")
+    sides = [left.toDF("left"), right.toDF("right")]
     candidates = []
     length = max(HEAD_LENGTH, max_distance)
     while True:
-        headed = right.withColumn("head", _head("right", length))
-        is_crowded = (F.count("*") > MAX_TEXTS_PER_HEAD) & (F.max(F.length("right")) > length)
-        heads = headed.groupBy("head").agg(is_crowded.alias("crowded"))
-        marked, seen = measured(
-            checkpoint, lookup(headed, heads, "head"), crowded=F.count_if("crowded")
-        )
-        probes = _signatures(left, "left", length, max_distance)
-        sparse = _signatures(marked.where(~F.col("crowded")), "right", length, max_distance)
-        candidates.append(probes.join(sparse, "signature").drop("signature"))
-        if not seen["crowded"]:
+        lefts, rights = (_signatures(side, length, max_distance) for side in sides)
+        can_grow = F.max(F.length("right")) > length
+        is_crowded = (F.count("*") > MAX_TEXTS_PER_SIGNATURE) & can_grow
+        crowds = rights.groupBy("signature").agg(is_crowded.alias("crowded")).where("crowded")
+        crowds, seen = measured(checkpoint, crowds, count=F.count("*"))
+        sparse = rights.join(crowds, "signature", "left_anti") if seen["count"] else rights
+        # Spark takes exploded rows to be as few as their input and might broadcast them unchecked.
+        candidates.append(lefts.join(sparse.hint("merge"), "signature").drop("signature"))
+        if not seen["count"]:
             break
-        crowded = marked.where("crowded")
-        crowds = _signatures(crowded.select("head").distinct(), "head", length, max_distance)
-        left = checkpoint(probes.join(crowds, "signature", "left_semi").select("left").distinct())
-        right = crowded.select("right")
+        in_crowds = (side.join(crowds, "signature", "left_semi") for side in (lefts, rights))
+        sides = checkpoint_all(*[side.drop("signature").distinct() for side in in_crowds])
         length *= 2
 
     distance = F.levenshtein("left", "right", max_distance)

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from materia.functions.content import text_lines
 from materia.operators.cells import evaluate_once
-from materia.operators.combine import union_all
 from materia.plans.approved import files, star
-from materia.sinks.files import save, write_csv
+from materia.sinks.files import save
+from materia.sinks.named_files import publish_csv_parts
 from materia.sources import delimited
 from materia.sources.archives import base_name, with_members
 from materia.sources.rules import HeaderRules
-from materia.workspace import checkpoint, run_each, run_folder
+from materia.workspace import run_folder
 
 # A release holds a member `<name>.txt` for each of these.
 MEMBERS = ("products", "patent", "exclusivity")
@@ -75,20 +75,15 @@ def release_tables(releases: DataFrame, rules: HeaderRules) -> dict[str, DataFra
 def ingest_releases(landed: DataFrame, rules: HeaderRules, out_dir: str) -> DataFrame:
     """Write `out_dir/<table>/file_id=<release>` as CSV, and return each release's row counts.
 
-    Only the folders of the releases at hand are replaced. A failed release, and a table in which
-    a release has no rows, get no folder.
+    Only the files of the releases at hand are replaced, and a failed release gets none.
     """
-    spark = landed.sparkSession
-    releases = save(open_releases(landed), run_folder(spark, "releases"), "opened")
-    tables = release_tables(releases, rules)
-
-    def write(name: str) -> DataFrame:
-        rows = checkpoint(tables[name])
-        write_csv(rows.hint("rebalance", "file_id"), out_dir, name, partition_by="file_id")
-        return rows.select("file_id", F.lit(1).alias(COUNT_COLUMNS[name]))
-
-    written = run_each(spark, write, tables).values()
-    status = F.max("status")
-    counts = [F.when(status == "ok", F.count(name)).alias(name) for name in COUNT_COLUMNS.values()]
-    marks = union_all([releases.select("file_id", "status"), *written])
-    return marks.groupBy("file_id").agg(status.alias("status"), *counts)
+    releases = save(open_releases(landed), run_folder(landed.sparkSession, "releases"), "opened")
+    good = releases.where(F.col("status") == "ok").select("file_id")
+    written = publish_csv_parts(release_tables(releases, rules), good, out_dir)
+    counts = written.groupBy("file_id").agg(
+        *[
+            F.sum(F.when(F.col("table_name") == table, F.col("row_count"))).alias(column)
+            for table, column in COUNT_COLUMNS.items()
+        ]
+    )
+    return releases.select("file_id", "status").join(counts, "file_id", "left")

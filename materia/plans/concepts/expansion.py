@@ -149,9 +149,24 @@ def expand_names(names: DataFrame, lists: ProductLists) -> DataFrame:
 
 
 def found_counts(lists: ProductLists) -> DataFrame:
-    """Each resolved spelling with its ingredient and the number of products that it finds."""
-    found = F.array_size(_found("search", "related", "brand")).cast("long")
-    return lists.joined().select(
+    """Each resolved spelling with its ingredient and the number of products that it finds.
+
+    Those are its ingredient's products and whatever its own search adds to them, so a long list
+    is unrolled once and not once per spelling.
+    """
+    product = ["ingredient_rxcui", "product_rxcui"]
+    shared = lists.by_ingredient.withColumn("shared", _in_order("related", "brand"))
+    additions = (
+        lists.by_spelling.withColumn("product_rxcui", F.explode("search"))
+        .join(shared.withColumn("product_rxcui", F.explode("shared")), product, "left_anti")
+        .groupBy("drug_name")
+        .count()
+    )
+    sizes = shared.select("ingredient_rxcui", "first_name_id", F.array_size("shared").alias("size"))
+    direct = F.col("size") + F.coalesce("count", F.lit(0))
+    found = F.when(direct > 0, direct).otherwise(F.array_size(_in_order("lower", "upper")))
+    spellings = lists.by_spelling.join(additions, "drug_name", "left")
+    return lookup(spellings, sizes, "ingredient_rxcui").select(
         "drug_name", "ingredient_rxcui", "first_name_id", found.alias("products_found")
     )
 

@@ -118,6 +118,7 @@ def fetch_answers(
 
     What the log already answers, or the service refused for good, isn't asked again. So a stopped
     run resumes with the wave that it was in, and a longer name list costs only its new names.
+    The log is partitioned by endpoint, so that each reader scans only the answers that it needs.
     """
     spark = names.sparkSession
     for wave in WAVES:
@@ -131,5 +132,5 @@ def fetch_answers(
             "fetched_at",
             "http_status",
             decode_utf8("content").alias("body"),
-        ).write.parquet(log_dir, mode="append")
+        ).write.parquet(log_dir, mode="append", partitionBy="endpoint")
     return _read_log(spark, log_dir)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from materia.functions.content import content_kind
 from materia.functions.dates import months
 from materia.plans.biologics.folder import CALENDAR_MONTHS
-from materia.sinks.files import publish_files
+from materia.sinks.named_files import publish_files
 from materia.sources.http import HTTP_OK, Fetcher
 from materia.sources.tables import small_table
 

@@ -5,23 +5,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from materia.operators.cells import conform
-from materia.operators.combine import lookup
+from materia.operators.combine import lookup, union_all
 from materia.operators.ordering import number_rows
 from materia.plans.approved import files, star
 from materia.plans.approved.releases import member_lines, open_releases
-from materia.plans.biologics.folder import SOURCE_ORDER
 from materia.sinks.files import save
-from materia.sources.listings import listing_rows, read_listings
+from materia.sources.listings import align_listings, listing_rows, read_listings
 from materia.sources.rules import HeaderRules
 from materia.sources.tables import EXCLUSIVITY_CELLS, LISTING_CELLS, PATENT_CELLS, PRODUCT_CELLS
-from materia.workspace import run_folder
+from materia.sources.workbooks import read_sheets, workbook_files
+from materia.workspace import checkpoint, run_folder
 
 _ARRIVAL = ("release_date", "received_at")
+_LISTING_ORDER = ("file_id", "workbook_no", "sheet_no", "member_no", "row_no")
 _RAW_NAMES = {fact: raw for raw, fact in star.FACT_NAMES.items()}
 
 
+def _listing_lines(landed: DataFrame, rules: HeaderRules) -> DataFrame:
+    sheets = read_sheets(workbook_files(landed))
+    from_sheets = align_listings(sheets, rules["biologics"], ["file_id", "workbook_no", "sheet_no"])
+    from_csv = read_listings(landed, rules["biologics"])
+    return checkpoint(listing_rows(union_all([from_csv, from_sheets])))
+
+
 def extract_row_tables(landed: DataFrame, rules: HeaderRules) -> dict[str, DataFrame]:
-    """The lines of all good releases and all listings, appended in the order of their files."""
+    """The lines of all good releases and of all CSV and XLSX listings, in file order."""
     releases = save(open_releases(landed), run_folder(landed.sparkSession, "releases"), "opened")
     arrivals = landed.select("file_id", *_ARRIVAL)
 
@@ -35,10 +43,9 @@ def extract_row_tables(landed: DataFrame, rules: HeaderRules) -> dict[str, DataF
         return files.read_fact_lines(member_lines(releases, kind), rules, kind, ["file_id"])
 
     products = files.read_products(member_lines(releases, "products"))
-    listings = listing_rows(read_listings(landed, rules["biologics"]))
     return {
         "drug_products": table(products, PRODUCT_CELLS, ("file_id", "line_no")),
         "drug_patents": table(fact_lines("patent"), PATENT_CELLS),
         "drug_exclusivities": table(fact_lines("exclusivity"), EXCLUSIVITY_CELLS),
-        "biologic_listings": table(listings, LISTING_CELLS, SOURCE_ORDER),
+        "biologic_listings": table(_listing_lines(landed, rules), LISTING_CELLS, _LISTING_ORDER),
     }

@@ -58,11 +58,10 @@ def check_staged(
         structure.append((name, integrity.PRESENT, [], 0))
         for column in set(rule.required_columns) - columns:
             structure.append((name, integrity.ABSENT_COLUMN, [column], 0))
-        keys = [
-            evidence(probe.table_name, probe.kind, F.array(*probe.columns))
-            for probe in integrity.probes_of(rule, rules)
-            if columns.issuperset(probe.columns)
-        ]
-        scans.append(table.select(F.inline(F.array(evidence(name, integrity.PRESENT), *keys))))
+        probes = [p for p in integrity.probes_of(rule, rules) if columns.issuperset(p.columns)]
+        shown = [evidence(p.table_name, p.kind, F.array(*p.columns)) for p in probes]
+        if all(probe.kind == integrity.PARENT for probe in probes):
+            shown.append(evidence(name, integrity.PRESENT))
+        scans.append(table.select(F.inline(F.array(*shown))))
     known = small_table(spark, structure, integrity.EVIDENCE_SCHEMA)
     return integrity.run_checks(union_all([known, *scans]))

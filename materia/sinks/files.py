@@ -1,22 +1,16 @@
-"""Tables as folders of CSV or Parquet files, and byte-for-byte copies of single files.
+"""Tables as folders of CSV or Parquet files.
 
 Each function takes a parent folder and a table name, and touches only that table's own folder.
 """
 
-import hashlib
 import logging
-import posixpath
-import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from materia.storage import qualified_uri
-from materia.workspace import checkpoint, measured, run_each
+from materia.workspace import measured, run_each
 
 log = logging.getLogger(__name__)
 
@@ -31,12 +25,9 @@ CSV_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> None:
-    """Replace a CSV table or, with `partition_by`, only the partitions that `frame` holds."""
-    writer = frame.write.mode("overwrite").options(**CSV_OPTIONS)
-    if partition_by:
-        writer = writer.partitionBy(partition_by).option("partitionOverwriteMode", "dynamic")
-    writer.csv(f"{folder}/{table}")
+def write_csv(frame: DataFrame, folder: str, table: str) -> None:
+    """Replace a CSV table."""
+    frame.write.options(**CSV_OPTIONS).csv(f"{folder}/{table}", mode="overwrite")
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -67,36 +58,3 @@ def report_problems(problems: DataFrame, folder: str, table: str) -> DataFrame:
     if seen["rows"]:
         log.warning("%s: %d, listed in %s/%s", table, seen["rows"], folder, table)
     return kept
-
-
-def _copy_file(file_system: fs.FileSystem, path: str, content: bytes) -> dict:
-    folder = posixpath.dirname(path)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    file_system.create_dir(folder)
-    with file_system.open_output_stream(unfinished, compression=None) as stream:
-        stream.write(content)
-    file_system.move(unfinished, path)
-    with file_system.open_input_stream(path, compression=None) as stream:
-        copy = stream.read()
-    return {"size_bytes": len(copy), "sha256": hashlib.sha256(copy).hexdigest()}
-
-
-def publish_files(files: DataFrame, folder: str) -> DataFrame:
-    """Write each row's `content` to `folder/<relative_path>` and return the manifest.
-
-    The manifest has the other columns of `files`, and `size_bytes` and `sha256` of each copy as
-    read back. Tasks write under a hidden name and then rename, so a retried task does no harm.
-    """
-    uri = qualified_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
-    receipt = pa.struct([("size_bytes", pa.int64()), ("sha256", pa.string())])
-
-    @F.arrow_udf("size_bytes bigint, sha256 string")
-    def copy(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        for paths, contents in batches:
-            pairs = zip(paths.to_pylist(), contents.to_pylist())
-            copies = [_copy_file(file_system, f"{root}/{path}", data) for path, data in pairs]
-            yield pa.array(copies, receipt)
-
-    copied = files.withColumn("copy", copy.asNondeterministic()("relative_path", "content"))
-    return checkpoint(copied.select("*", "copy.*").drop("content", "copy"))

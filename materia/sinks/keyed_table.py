@@ -19,7 +19,8 @@ class KeyedTable:
     """One row per `key`, stored as numbered versions that hold only the rows that changed.
 
     A version counts once its write has completed, and writing it again replaces it. A job that
-    stops half-way therefore just repeats its last batch under the same number.
+    stops half-way therefore just repeats its last batch under the same number. Versions before
+    the last snapshot are no longer read and may be expired.
     """
 
     spark: SparkSession

@@ -86,12 +86,14 @@ def _mentions(cells: Column, word: str) -> Column:
 
 @expression
 def _header_position(records: Column) -> Column:
-    """The position, from 1, of the first record with all markers; 0 if there is none."""
+    """The position, from 1, of the first record with all markers; not positive if there is none."""
 
-    def is_header(cells: Column) -> Column:
-        return reduce(operator.and_, [_mentions(cells, marker) for marker in HEADER_MARKERS])
+    def search(state: Column, cells: Column) -> Column:
+        is_header = reduce(operator.and_, [_mentions(cells, marker) for marker in HEADER_MARKERS])
+        return F.when(state > 0, state).when(is_header, 1 - state).otherwise(state - 1)
 
-    return F.array_position(F.transform(records, is_header), True).cast("int")
+    # Counting down until the header turns the count around leaves later records unexamined.
+    return F.aggregate(records, F.lit(0), search)
 
 
 def split_at_header(tables: DataFrame) -> DataFrame:

@@ -15,9 +15,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
 
 
 def count_data_files(spark: SparkSession, folder: str) -> int:
-    """The entries of `folder` that Spark doesn't hide; 0 if it is a file or isn't there."""
-    file_system, pattern = _locate(spark, f"{folder}/[^_.]*")
-    return len(file_system.globStatus(pattern) or [])
+    """The files of a table's folder and its sub-folders; 0 if `folder` is a file or isn't there."""
+    file_system, located = _locate(spark, folder)
+    if not file_system.isDirectory(located):
+        return 0
+    return file_system.getContentSummary(located).getFileCount() - is_complete(spark, folder)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

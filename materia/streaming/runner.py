@@ -1,11 +1,14 @@
 """Running a stream into a stored table until it has caught up."""
 
-from collections.abc import Callable, Sequence
+import threading
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.sinks.keyed_table import KeyedTable
+from materia.workspace import SHUFFLE_PARTITIONS, task_count
 
 # Used where the session doesn't say otherwise: state on disk, checkpointed as its changes.
 STATE_STORE_DEFAULTS = {
@@ -15,6 +18,8 @@ STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 def first_sightings(rows: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, however long after it comes again.
@@ -28,23 +33,31 @@ def first_sightings(rows: DataFrame) -> DataFrame:
     return sightings.agg(is_new.alias("is_new")).where("is_new").drop("is_new")
 
 
+@contextmanager
+def _state_store_defaults(spark: SparkSession) -> Iterator[None]:
+    """Hold the defaults just long enough for a starting query to copy the session's settings."""
+    with _SETTINGS_LOCK:
+        # State is never re-partitioned, so it is cut to fit the cluster rather than in 200.
+        defaults = {**STATE_STORE_DEFAULTS, SHUFFLE_PARTITIONS: str(task_count(spark))}
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, defaults[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
 def _catch_up(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], folder: str) -> None:
-    spark = rows.sparkSession
-    writer = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True)
-    )
-    unset = [name for name in STATE_STORE_DEFAULTS if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, STATE_STORE_DEFAULTS[name])
-        # A query copies the session's settings as it starts.
-        query = writer.start()
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    with _state_store_defaults(rows.sparkSession):
+        query = (
+            rows.writeStream.outputMode("update")
+            .foreachBatch(write_batch)
+            .option("checkpointLocation", f"{folder}/checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
     query.awaitTermination()
 
 

@@ -16,6 +16,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
 Key = TypeVar("Key")
@@ -63,6 +64,12 @@ def measured(
     return result, observation.get
 
 
+def task_count(spark: SparkSession) -> int:
+    """Partitions for work whose cost doesn't show in its bytes, which is all that Spark goes by."""
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or 0)
+    return max(configured, spark.sparkContext.defaultParallelism)
+
+
 def run_all(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Run independent jobs at the same time, so small ones fill the cores that big ones leave.
 

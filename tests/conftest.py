@@ -20,8 +20,10 @@ def spark(tmp_path_factory):
     session = build_session(
         "materia-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[4]",
             "spark.driver.memory": "6g",
+            # Tiny jobs are over before the optimising compiler has paid for itself.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
@@ -46,7 +48,7 @@ def awkward(sample, tmp_path_factory) -> DataFolder:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), sample)
 
 
-@pytest.fixture(params=["sample", "awkward"])
+@pytest.fixture(scope="module", params=["sample", "awkward"])
 def data(request) -> DataFolder:
     return request.getfixturevalue(request.param)
 

@@ -1,6 +1,8 @@
 """Workbooks written out by hand, in the ways that spreadsheet programs store cells."""
 
 from materia.plans.biologics.folder import workbook_cells
+from materia.plans.downloads.row_tables import extract_row_tables
+from materia.sources.rules import read_header_rules
 from materia.sources.tables import read_table
 from tests.support.awkward import zipped
 from tests.support.data import assert_rows
@@ -77,3 +79,12 @@ def test_sheets_of_loose_zipped_and_broken_workbooks(spark, sample, tmp_path):
     )
     unreadable = spark.read.parquet(str(tmp_path / "unreadable_workbooks"))
     assert_rows(unreadable.select("file_name"), [("old.xls",)])
+
+
+def test_listing_sheets_feed_the_row_table(spark, sample, tmp_path):
+    landed = [{"folder": "biologics", "file_name": "listing.xlsx", "content": workbook()}]
+    data = sample.derive(tmp_path, landed_files=landed)
+    rules = read_header_rules(spark, data.path)
+    tables = extract_row_tables(read_table(spark, data.path, "landed_files"), rules)
+    rows = tables["biologic_listings"].select("row_id", "bla_number", "approval_date")
+    assert_rows(rows, [(1, "125057", "2020-01-05"), (2, "007", "2020-01-06")])

@@ -14,6 +14,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from random import Random
 
+from materia.sources.standard_rules import TABLE_RULES
 from tests.support.data import DataFolder
 
 BLANKS = [None, "", " \t", "\xa0\u2003"]
@@ -315,7 +316,7 @@ def _biologics_files(random: Random) -> list[tuple[str, bytes]]:
     ]
 
 
-def _staged_files(random: Random, rules: list[dict]) -> list[dict]:
+def _staged_files(random: Random) -> list[dict]:
     def choices(column: str) -> list[str]:
         by_word = {
             "date": DATES,
@@ -347,8 +348,8 @@ def _staged_files(random: Random, rules: list[dict]) -> list[dict]:
     files = [
         (9, "Site Notes", table(["note", "Note", "ratio units"]) + b"a,b," + b"1" * 40 + b".5")
     ]
-    for number, rule in enumerate(rules):
-        name, columns = rule["table_name"], rule["column_names"]
+    for number, rule in enumerate(TABLE_RULES):
+        name, columns = rule.table_name, rule.column_names
         files.append((1, name, b"\xef\xbb\xbf" + table(columns)))
         files.append((2, name, table(["site_code", *reversed(columns)])))
         for batch in range(3, 7):
@@ -377,5 +378,5 @@ def write_awkward_tables(folder: Path, sample: DataFolder, seed: int = 1) -> Dat
         lookup_names=[{"drug_name": name} for name in random.sample(names, len(names))],
         service_responses=_service_log(random),
         landed_files=_released(random, landed),
-        staged_files=_staged_files(random, sample.rows("table_rules")),
+        staged_files=_staged_files(random),
     )

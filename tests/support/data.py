@@ -49,7 +49,7 @@ class DataFolder:
     def query(self, sql: str, **replaced: Iterable[Mapping]) -> pa.Table:
         """Run DuckDB SQL over the tables, some of which may be `replaced` by other rows."""
         with duckdb.connect() as connection:
-            for name in SCHEMAS.keys() - replaced.keys():
+            for name in {name for name in SCHEMAS if name in sql} - replaced.keys():
                 connection.read_parquet(f"{self.path}/{name}.parquet").create_view(name)
             for name, rows in replaced.items():
                 connection.register(name, self.shaped(name, rows))
@@ -65,9 +65,12 @@ class DataFolder:
         return DataFolder(folder)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
-    table = table.toArrow() if isinstance(table, DataFrame) else table
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in _as_arrow(table).columns)))
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
@@ -80,9 +83,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
     )
 
 
-def assert_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, column types and rows."""
-    table = actual.toArrow()
+    table = _as_arrow(actual)
     assert [(field.name, field.type) for field in table.schema] == [
         (field.name, field.type) for field in expected.schema
     ]

@@ -24,7 +24,7 @@ def test_a_new_data_folder_gets_the_standard_rules(spark, sample, tmp_path):
     data = DataFolder(tmp_path)
     assert data.rows("lookup_names") == [{"name_id": 1, "drug_name": "alphamab"}]
     for name in ("table_rules", "header_aliases"):
-        assert data.rows(name) == sample.rows(name)
+        assert sorted(data.rows(name), key=str) == sorted(sample.rows(name), key=str)
 
 
 def test_from_downloads_to_marts(spark, awkward, schema, tmp_path):
