@@ -18,7 +18,8 @@ from materia.plans.downloads.row_tables import extract_row_tables
 from materia.plans.marts.bundle import export_bundle
 from materia.plans.refresh.run import SOURCE_AREAS, Refresh, RefreshOptions
 from materia.plans.refresh.staged_tables import open_staged
-from materia.plans.staging.loading import GatedAppend, replace_tables
+from materia.plans.staging.gated_loading import GatedAppend
+from materia.plans.staging.loading import replace_tables
 from materia.session import build_session
 from materia.sinks.warehouse import DEFAULT_SCHEMA, CatalogSchema, JdbcSchema, Schema
 from materia.sources.folders import read_landing_folder, read_staging_folder

@@ -18,9 +18,9 @@ def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends."""
     # Trimming costs in proportion to the characters to look for, and most cells are ASCII. The
     # characters are given as bytes, or their line breaks would tear up every printed plan.
-    wanted = WHITESPACE.encode()
-    size = F.when(F.length(text) == F.octet_length(text), len(ASCII_WHITESPACE))
-    return F.btrim(text, F.substring(F.lit(wanted), 1, size.otherwise(len(wanted))).cast("string"))
+    choice = F.when(F.length(text) == F.octet_length(text), 1).otherwise(2)
+    wanted = F.elt(choice, F.lit(ASCII_WHITESPACE.encode()), F.lit(WHITESPACE.encode()))
+    return F.btrim(text, wanted.cast("string"))
 
 
 def non_empty(text: ColumnOrName) -> Column:

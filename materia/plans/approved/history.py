@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from materia.functions.drugs import is_marketed
+from materia.functions.names import name_key
 from materia.functions.text import clean
 from materia.operators.cells import clean_cells, evaluate_once
 from materia.operators.ordering import first_rows
@@ -74,6 +76,26 @@ def status_history(products: DataFrame) -> DataFrame:
     )
 
 
+def changes_per_release(history: DataFrame) -> DataFrame:
+    """From `status_history`: what each release added, withdrew, brought back and moved."""
+    before = F.lag(F.struct("marketing_status", "applicant_name")).over(
+        Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from")
+    )
+    on_sale, was_on_sale = is_marketed("marketing_status"), is_marketed("before.marketing_status")
+    is_new = F.col("version_no") == 1
+    moved = name_key("before.applicant_name") != name_key("applicant_name")
+    return (
+        history.withColumn("before", before)
+        .groupBy(F.col("valid_from").alias("release_date"))
+        .agg(
+            F.count_if(is_new).alias("added"),
+            F.count_if(was_on_sale & ~on_sale).alias("withdrawn"),
+            F.count_if(on_sale & ~was_on_sale & ~is_new).alias("returned"),
+            F.count_if(moved).alias("changed_holder"),
+        )
+    )
+
+
 def _newest_per_product(rows: DataFrame) -> DataFrame:
     newest = F.max(F.struct("last_release", "row_id", *CURRENT_CELLS))
     merged = rows.groupBy(*PRODUCT_KEY).agg(

@@ -104,3 +104,8 @@ def product_release_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """From when to when each product had which marketing status and holder."""
     return history.status_history(read_table(spark, data_dir, "drug_products"))
+
+
+def release_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products each release added, took off sale, put back or gave to another holder."""
+    return history.changes_per_release(product_status_history(spark, data_dir))

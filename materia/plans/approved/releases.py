@@ -49,10 +49,10 @@ def open_releases(landed: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     products = opened.withColumn("lines", F.get("texts", MEMBERS.index("products")))
-    judged = evaluate_once(delimited.with_header(products), status=status)
+    assessed = evaluate_once(delimited.with_header(products), status=status)
     texts = F.when(F.col("status") == "ok", F.col("texts"))
     lines = [F.get(texts, index).alias(name) for index, name in enumerate(MEMBERS)]
-    return judged.select("file_id", "status", *lines)
+    return assessed.select("file_id", "status", *lines)
 
 
 def member_lines(releases: DataFrame, member: str) -> DataFrame:

@@ -11,6 +11,7 @@ from materia.plans.sql import (
     clean,
     codes,
     flag,
+    name_key,
 )
 
 APPLICATION_DIMENSION = f"""
@@ -92,3 +93,18 @@ SELECT appl_no, product_no, (row_number() OVER w)::INTEGER AS version_no, market
        applicant_name, release_date AS valid_from, lead(release_date) OVER w AS valid_to
 FROM changes WINDOW w AS (PARTITION BY appl_no, product_no ORDER BY release_date)
 """
+
+RELEASE_CHANGES = f"""
+WITH versions AS (
+    SELECT *, coalesce(marketing_status IN ('RX', 'OTC'), false) AS on_sale,
+           {name_key("applicant_name")} AS holder
+    FROM ({STATUS_HISTORY})
+)
+SELECT now.valid_from AS release_date, count(*) FILTER (now.version_no = 1) AS added,
+       count(*) FILTER (was.on_sale AND NOT now.on_sale) AS withdrawn,
+       count(*) FILTER (now.on_sale AND NOT was.on_sale) AS returned,
+       count(*) FILTER (now.holder <> was.holder) AS changed_holder
+FROM versions AS now LEFT JOIN versions AS was
+  ON was.appl_no = now.appl_no AND was.product_no = now.product_no AND was.valid_to = now.valid_from
+GROUP BY ALL
+"""

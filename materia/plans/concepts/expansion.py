@@ -59,7 +59,8 @@ def searched_brands(entries: str) -> Column:
 
 def _search(frame: DataFrame, terms: Mapping[str, Column], searches: DataFrame) -> DataFrame:
     """Add to distinct rows, for each of `terms`, the products that a search for it found."""
-    asked = frame.select("*", F.posexplode(F.array(*terms.values())).alias("term_no", "term"))
+    listed = frame.select("*", F.posexplode(F.array(*terms.values())).alias("term_no", "term"))
+    asked = listed.where("term IS NOT NULL OR term_no = 0")
 
     def found(term_no: int) -> Column:
         products = F.when(F.col("term_no") == term_no, F.col("products"))

@@ -32,6 +32,17 @@ def scan_downloads(landed: DataFrame) -> DataFrame:
     return kinds.withColumn("is_error", F.col("content_kind") != "text")
 
 
+def repeated_downloads(landed: DataFrame) -> DataFrame:
+    """The contents that landed more than once, with the first file and the releases they span."""
+    contents = landed.groupBy("folder", *_fingerprint(F.col("content"))).agg(
+        F.count("*").alias("copies"),
+        F.min("file_id").alias("first_file_id"),
+        F.min("release_date").alias("first_release"),
+        F.max("release_date").alias("last_release"),
+    )
+    return contents.where(F.col("copies") > 1)
+
+
 def archive_members(landed: DataFrame) -> DataFrame:
     """The members of all archives with their bytes; a broken archive gives one row, numbered 0."""
     archives = with_members(landed.where(looks_zipped("content")))

@@ -14,6 +14,11 @@ def raw_download_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.scan_downloads(read_table(spark, data_dir, "landed_files"))
 
 
+def repeated_download_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that landed twice. Across releases, that means a source served stale data."""
+    return inspection.repeated_downloads(read_table(spark, data_dir, "landed_files"))
+
+
 def archive_member_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpack every landed archive into a table of members; returns the list without the bytes."""
     members = inspection.archive_members(read_table(spark, data_dir, "landed_files"))

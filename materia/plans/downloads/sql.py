@@ -1,4 +1,4 @@
-"""What the download scan returns, as DuckDB SQL."""
+"""What the download reports return, as DuckDB SQL."""
 
 
 def head_text(size: int) -> str:
@@ -19,3 +19,10 @@ SELECT file_id, folder, file_name,
        content_kind <> 'text' AS is_error
 FROM landed_files WHERE file_name ILIKE '%.txt' OR file_name ILIKE '%.csv'
 """
+
+REPEATED_DOWNLOADS = """
+SELECT folder, octet_length(content) AS size_bytes, sha256(content) AS sha256, count(*) AS copies,
+       min(file_id) AS first_file_id, min(release_date) AS first_release,
+       max(release_date) AS last_release
+FROM landed_files GROUP BY folder, content HAVING copies > 1
+"""

@@ -65,6 +65,26 @@ def in_force_by_month(lines: DataFrame) -> DataFrame:
     )
 
 
+def expiry_revisions(lines: DataFrame) -> DataFrame:
+    """The releases in which a patent's latest listed expiry differs from that of its last listing.
+
+    A pediatric extension is a listing of its own here, or each would count as a revision.
+    """
+    cleaned = clean_cells(lines, "patent_no", "release_date", _EXPIRY)
+    listed = (
+        parse_dates(cleaned, _EXPIRY, approval_prefix=True)
+        .dropna()
+        .groupBy(F.upper("patent_no").alias("patent_no"), "release_date")
+        .agg(F.max(_EXPIRY).alias("expiry"))
+    )
+    previous = F.lag("expiry").over(Window.partitionBy("patent_no").orderBy("release_date"))
+    return (
+        listed.withColumn("previous_expiry", previous)
+        .withColumn("days_moved", F.datediff("expiry", "previous_expiry"))
+        .where(F.col("days_moved") != 0)
+    )
+
+
 def families(lines: DataFrame) -> DataFrame:
     """Each application with the family that shared patents tie it into, and that family's size."""
     members = group_by_shared_links(_by_base_patent(lines, "appl_no"), "appl_no", "patent")

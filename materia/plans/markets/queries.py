@@ -45,6 +45,11 @@ def patents_in_force_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return patents.in_force_by_month(read_table(spark, data_dir, "drug_patents"))
 
 
+def patent_expiry_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When a patent's expiry was moved, and how far, which moves the entry of generics with it."""
+    return patents.expiry_revisions(read_table(spark, data_dir, "drug_patents"))
+
+
 def patent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of applications that stand or fall together because they share patents."""
     return patents.families(read_table(spark, data_dir, "drug_patents"))

@@ -113,6 +113,17 @@ SELECT month::DATE AS month_start,
 FROM calendar LEFT JOIN life_months USING (month) GROUP BY month
 """
 
+EXPIRY_REVISIONS = f"""
+WITH listed AS (
+    SELECT upper(patent_no) AS patent_no, release_date, max({_EXPIRY}) AS expiry
+    FROM {PATENTS} GROUP BY ALL HAVING expiry IS NOT NULL
+)
+SELECT now.*, was.expiry AS previous_expiry, (now.expiry - was.expiry)::INTEGER AS days_moved
+FROM listed AS now ASOF JOIN listed AS was
+  ON now.patent_no = was.patent_no AND now.release_date > was.release_date
+WHERE days_moved <> 0
+"""
+
 
 def _smallest_connected(pairs: str) -> str:
     """Each `member` of (`member`, `link`) pairs with the `smallest` that links lead to."""

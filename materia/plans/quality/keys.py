@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions.text import clean
-from materia.operators.cells import clean_cells, evaluate_once
+from materia.operators.cells import clean_cells
 from materia.operators.combine import lookup, union_all
 from materia.operators.ordering import first_rows
-from materia.plans.approved.history import has_product_key
+from materia.plans.approved.history import has_product_key, keyed_rows
 from materia.plans.approved.star import PRODUCT_KEY
 from materia.sinks.files import save
 from materia.sources.tables import PRODUCT_CELLS, small_table
@@ -69,23 +69,29 @@ def orphan_rates(products: DataFrame, facts: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def unknown_keys(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """The distinct product keys of `lines` that match no product, with the `reason`."""
+    used, known = (keyed_rows(rows.select(*PRODUCT_KEY)).distinct() for rows in (lines, products))
+    applications = clean_cells(products, "appl_no").groupBy("appl_no").count()
+    reason = F.when(F.isnull("count"), "unknown_application").otherwise("unknown_product")
+    unknown = lookup(used.join(known, PRODUCT_KEY, "left_anti"), applications, "appl_no")
+    return unknown.select(*PRODUCT_KEY, reason.alias("reason"))
+
+
 def quarantine_orphans(lines: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
     """Write every fact line, unchanged, to `out_dir/lines/outcome=accepted` or `=quarantined`.
 
-    Returns the quarantined lines with their `reason`.
+    Returns the quarantined lines with their `reason`. The unknown keys are stored first: Spark
+    then knows their size, and while they are few the lines are never shuffled.
     """
-    key = ["_appl_no", "_product_no"]
-    known = clean_cells(products, *PRODUCT_KEY).distinct().toDF(*key)
-    known_products = known.withColumn("_has_product", F.lit(True))
-    known_applications = known.select(key[0]).distinct().withColumn("_has_application", F.lit(True))
-    keyed = evaluate_once(lines, _appl_no=clean("appl_no"), _product_no=clean("product_no"))
-    matched = lookup(lookup(keyed, known_products, key), known_applications, key[0])
-    reason = (
-        F.when(F.isnull(key[0]) | F.isnull(key[1]), "null_key")
-        .when(F.isnull("_has_application"), "unknown_application")
-        .when(F.isnull("_has_product"), "unknown_product")
-    )
+    unknown = save(unknown_keys(lines, products), out_dir, "unknown_keys")
+    reasons = unknown.toDF("_appl_no", "_product_no", "reason")
+    keyed = lines.withColumns({"_appl_no": clean("appl_no"), "_product_no": clean("product_no")})
+    has_gap = F.isnull("_appl_no") | F.isnull("_product_no")
+    reason = F.when(has_gap, "null_key").otherwise(F.col("reason"))
     outcome = F.when(reason.isNull(), "accepted").otherwise("quarantined")
-    judged = matched.select(*lines.columns, reason.alias("reason"), outcome.alias("outcome"))
-    stored = save(judged, out_dir, "lines", partition_by="outcome")
+    assessed = lookup(keyed, reasons, ["_appl_no", "_product_no"]).select(
+        *lines.columns, reason.alias("reason"), outcome.alias("outcome")
+    )
+    stored = save(assessed, out_dir, "lines", partition_by="outcome")
     return stored.where(F.col("outcome") == "quarantined").drop("outcome")

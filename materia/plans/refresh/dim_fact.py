@@ -1,6 +1,7 @@
 """Load of the approved-drug CSV tables, all as text, into a dimension and a fact schema."""
 
 import logging
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,22 @@ _SUMMARY = (
 )
 
 
+def _load_text(rows: DataFrame, target: Schema, table: str, append: bool) -> list[tuple]:
+    """Load one table and return the summary line of each of its columns."""
+    columns = rows.columns
+    _, seen = measured(
+        lambda observed: target.write(table, observed, append),
+        clean_cells(rows),
+        rows=F.count("*"),
+        **{f"n_{name}": F.count(name) for name in columns},
+        **{f"width_{name}": F.max(F.length(name)) for name in columns},
+    )
+    return [
+        (target.name, table, name, seen["rows"], seen[f"n_{name}"], seen[f"width_{name}"])
+        for name in columns
+    ]
+
+
 def load_dimensions_and_facts(
     spark: SparkSession, csv_dir: str, dim: Schema, fact: Schema, append: bool = False
 ) -> DataFrame:
@@ -38,32 +55,14 @@ def load_dimensions_and_facts(
     dimensions are in.
     """
 
-    def load_into(target: Schema, names: dict[str, str]) -> list[tuple]:
-        def load(source: str) -> list[tuple]:
-            if not is_complete(spark, f"{csv_dir}/{source}"):
-                log.warning("%s/%s is missing and was skipped", csv_dir, source)
-                return []
-            table, rows = names[source], clean_cells(read_csv(spark, csv_dir, source))
-            _, seen = measured(
-                lambda observed: target.write(table, observed, append),
-                rows,
-                rows=F.count("*"),
-                **{f"filled {name}": F.count(name) for name in rows.columns},
-                **{f"longest {name}": F.max(F.length(name)) for name in rows.columns},
-            )
-            return [
-                (
-                    target.name,
-                    table,
-                    name,
-                    seen["rows"],
-                    seen[f"filled {name}"],
-                    seen[f"longest {name}"],
-                )
-                for name in rows.columns
-            ]
-
-        target.create()
-        return [column for columns in run_each(spark, load, names).values() for column in columns]
+    def load(source: str) -> list[tuple]:
+        if not is_complete(spark, f"{csv_dir}/{source}"):
+            log.warning("%s/%s is missing and was skipped", csv_dir, source)
+            return []
+        target, table = (fact, FACTS[source]) if source in FACTS else (dim, DIMENSIONS[source])
+        return _load_text(read_csv(spark, csv_dir, source), target, table, append)
 
-    return small_table(spark, load_into(dim, DIMENSIONS) + load_into(fact, FACTS), _SUMMARY)
+    dim.create()
+    fact.create()
+    loaded = run_each(spark, load, DIMENSIONS) | run_each(spark, load, FACTS)
+    return small_table(spark, chain.from_iterable(loaded.values()), _SUMMARY)

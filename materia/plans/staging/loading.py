@@ -1,24 +1,18 @@
-"""Loads of staged CSV tables into the warehouse: replacing all, or appending what passes."""
+"""Replacing warehouse tables by the rows of staged CSV files."""
 
-import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from materia.operators import integrity
 from materia.operators.cells import flags_to_booleans
 from materia.operators.integrity import TableRule, rules_for
-from materia.operators.ordering import first_rows
-from materia.plans.staging.validation import BATCH, check_batches, parse_known_files
+from materia.plans.staging.validation import parse_known_files
 from materia.sinks.files import save
-from materia.sinks.warehouse import CatalogSchema, Schema, load_tables, raise_first_error
+from materia.sinks.warehouse import Schema, load_tables, raise_first_error
 from materia.sources.staged import table_rows
 from materia.sources.tables import small_table
-from materia.storage import complete_numbers, is_complete
-from materia.workspace import checkpoint, run_each, run_folder, run_id
-
-log = logging.getLogger(__name__)
+from materia.workspace import run_folder
 
 
 def keep_by_table(files: DataFrame) -> DataFrame:
@@ -26,7 +20,8 @@ def keep_by_table(files: DataFrame) -> DataFrame:
     return save(files, run_folder(files.sparkSession, "staged"), "parsed", "table_name")
 
 
-def _loadable_rows(files: DataFrame, rule: TableRule) -> DataFrame:
+def loadable_rows(files: DataFrame, rule: TableRule) -> DataFrame:
+    """A table's rows under exactly its rule's columns: flags as booleans, the rest as text."""
     columns = {name: name for name in rule.column_names}
     return flags_to_booleans(table_rows(files, rule.table_name, columns))
 
@@ -52,7 +47,7 @@ def replace_tables(
     """
     rules = rules_for(rules, areas)
     files = keep_by_table(parse_known_files(staged, rules))
-    tables = {rule.table_name: _loadable_rows(files, rule) for rule in rules}
+    tables = {rule.table_name: loadable_rows(files, rule) for rule in rules}
     loads = load_tables(target, tables, metrics=_cell_counts)
     raise_first_error(loads)
     loaded = small_table(
@@ -72,81 +67,3 @@ def replace_tables(
         .select("table_name", "files_loaded", "files_failed", *loaded.columns[1:])
         .fillna(0)
     )
-
-
-class GatedAppend:
-    """Appends the staged batches that pass validation, each exactly once.
-
-    Every run first records its report and decisions under a new load number in `ledger_dir`, then
-    appends, then records the load as done. A run that finds decisions without that last mark
-    repeats their append, which overwrites whatever part of it got through.
-    """
-
-    _DECISIONS = (
-        "batch_id bigint, errors bigint, warnings bigint, decision string, rows_loaded bigint, "
-        "load_id string, load int"
-    )
-
-    def __init__(self, target: CatalogSchema, rules: Sequence[TableRule], ledger_dir: str):
-        self.spark: SparkSession = target.spark
-        self.target = target
-        self.rules = rules
-        self.ledger_dir = ledger_dir
-
-    def run(self, staged: DataFrame, force: bool = False) -> DataFrame:
-        """Decide on every batch that isn't loaded yet, and return each batch's latest decision.
-
-        With `force`, errors don't hold a batch back.
-        """
-        self.target.create()
-        numbers = complete_numbers(self.spark, f"{self.ledger_dir}/decisions", "load")
-        for number in numbers:
-            if not is_complete(self.spark, f"{self.ledger_dir}/done/load={number}"):
-                log.warning("finishing interrupted load %d", number)
-                self._append(
-                    self._parse(staged.join(self._loaded([number]), BATCH, "semi")), number
-                )
-
-        pending = staged.join(self._loaded(numbers), BATCH, "anti") if numbers else staged
-        number = max(numbers, default=-1) + 1
-        files = self._parse(pending)
-        self._decide(checkpoint(check_batches(pending, files, self.rules)), number, force)
-        self._append(files, number)
-        latest = first_rows(self._decisions([*numbers, number]), BATCH, [F.desc("load")])
-        return latest.drop("load_id", "load")
-
-    def _parse(self, staged: DataFrame) -> DataFrame:
-        return keep_by_table(parse_known_files(staged, self.rules))
-
-    def _decisions(self, numbers: Sequence[int]) -> DataFrame:
-        folder = f"{self.ledger_dir}/decisions"
-        reader = self.spark.read.schema(self._DECISIONS).option("basePath", folder)
-        return reader.parquet(*[f"{folder}/load={number}" for number in numbers])
-
-    def _loaded(self, numbers: Sequence[int]) -> DataFrame:
-        return self._decisions(numbers).where(F.col("decision") == "loaded")
-
-    def _decide(self, checks: DataFrame, number: int, force: bool) -> None:
-        save(integrity.findings(checks, BATCH), f"{self.ledger_dir}/reports", f"load={number}")
-        admitted = F.col("passed") | force
-        decisions = integrity.verdicts(checks, BATCH).select(
-            *BATCH,
-            "errors",
-            "warnings",
-            F.when(admitted, "loaded").otherwise("skipped").alias("decision"),
-            F.when(admitted, F.col("row_count")).otherwise(0).alias("rows_loaded"),
-            F.lit(run_id()).alias("load_id"),
-        )
-        save(decisions, f"{self.ledger_dir}/decisions", f"load={number}")
-
-    def _append(self, files: DataFrame, number: int) -> None:
-        loaded = self._loaded([number])
-        mark = self._decisions([number]).select("load_id").limit(1)
-        admitted = files.join(loaded, BATCH, "semi")
-        for (load_id,) in mark.collect():
-
-            def append(rule: TableRule) -> None:
-                self.target.append_once(rule.table_name, _loadable_rows(admitted, rule), load_id)
-
-            run_each(self.spark, append, self.rules)
-        save(mark, f"{self.ledger_dir}/done", f"load={number}")

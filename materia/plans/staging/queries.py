@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from materia.operators.column_types import infer_types
 from materia.plans.staging import loading, typed_loading, validation
+from materia.plans.staging.gated_loading import GatedAppend
 from materia.sinks.files import report_problems
 from materia.sinks.warehouse import DEFAULT_SCHEMA, CatalogSchema
 from materia.sources import staged
@@ -57,7 +58,7 @@ def gated_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the batches without errors to a new, empty schema; returns each batch's decision."""
     folder = run_folder(spark, "gated_append_load")
     target = CatalogSchema(spark, f"{DEFAULT_SCHEMA}_{run_id()}", f"{folder}/tables")
-    load = loading.GatedAppend(target, read_table_rules(spark, data_dir), f"{folder}/ledger")
+    load = GatedAppend(target, read_table_rules(spark, data_dir), f"{folder}/ledger")
     return load.run(_staged_files(spark, data_dir))
 
 

@@ -86,7 +86,7 @@ CONCEPT_TABLES = (
 _SOURCE = ("file_id", "row_no")
 
 
-def _judged_rows(files: DataFrame, table: DeclaredTable) -> DataFrame:
+def _assessed_rows(files: DataFrame, table: DeclaredTable) -> DataFrame:
     """A table's text rows with `misfits`, the columns whose value doesn't fit its type."""
     rows = table_rows(files, table.name, {name: name for name in table.columns}, keep=_SOURCE)
     misfits = [
@@ -116,7 +116,7 @@ def load_concept_tables(staged: DataFrame, target: Schema, append: bool = False)
         raise FileNotFoundError(f"no staged file for {', '.join(sorted(absent))}")
 
     files = keep_by_table(parse_files(staged))
-    judged = [(table, _judged_rows(files, table)) for table in CONCEPT_TABLES]
+    assessed = [(table, _assessed_rows(files, table)) for table in CONCEPT_TABLES]
     fits = F.col("misfits") == ""
     rejects = union_all(
         rows.where(~fits).select(
@@ -125,11 +125,11 @@ def load_concept_tables(staged: DataFrame, target: Schema, append: bool = False)
             "misfits",
             F.to_json(F.struct(*table.columns)).alias("record"),
         )
-        for table, rows in judged
+        for table, rows in assessed
     )
 
     def load_in_order() -> None:
-        for table, rows in judged:
+        for table, rows in assessed:
             types = {name: kind.sql for name, kind in table.columns.items()}
             target.write(table.name, _laid_out(rows.where(fits), table), append, types)
 
@@ -190,11 +190,11 @@ def load_inferred_tables(staged: DataFrame, target: Schema) -> DataFrame:
         "table_name string, column_name string, inferred_type string",
     )
     value = F.col("cell_value")
-    judged = evaluate_once(
+    assessed = evaluate_once(
         cells.join(F.broadcast(inferred), ["table_name", "column_name"]),
         rejected=F.when(~converts(value, F.col("inferred_type")), value),
     )
-    return judged.groupBy(*inferred.columns).agg(
+    return assessed.groupBy(*inferred.columns).agg(
         F.count_if(value.isNull()).alias("nulls"),
         (F.count(value) - F.count("rejected")).alias("converted"),
         F.count("rejected").alias("rejected"),

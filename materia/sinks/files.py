@@ -24,10 +24,17 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Whatever the cluster's defaults, a table is replaced as a whole and then marked as complete.
+_REPLACE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+}
+
 
 def write_csv(frame: DataFrame, folder: str, table: str) -> None:
     """Replace a CSV table."""
-    frame.write.options(**CSV_OPTIONS).csv(f"{folder}/{table}", mode="overwrite")
+    writer = frame.write.options(**CSV_OPTIONS, **_REPLACE_OPTIONS)
+    writer.csv(f"{folder}/{table}", mode="overwrite")
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -47,7 +54,7 @@ def read_csv(
 def save(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
     """Replace a Parquet table and continue from it: later readers skip columns and partitions."""
     path = f"{folder}/{table}"
-    writer = frame.write.option("partitionOverwriteMode", "static")
+    writer = frame.write.options(**_REPLACE_OPTIONS)
     writer.parquet(path, mode="overwrite", partitionBy=partition_by)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from materia.operators.ordering import first_rows
+from materia.sinks.files import save
 from materia.storage import complete_numbers
 
 # Every version that is a multiple of this holds the whole table, which bounds what a read merges.
@@ -44,7 +45,7 @@ class KeyedTable:
         if version > 0 and version % SNAPSHOT_INTERVAL == 0:
             newest = rows.withColumn("version", F.lit(version))
             rows = self._latest(self._history(version).unionByName(newest))
-        rows.write.parquet(f"{self.path}/version={version}", mode="overwrite")
+        save(rows, self.path, f"version={version}")
 
     def merge(
         self,

@@ -147,10 +147,10 @@ def kept_records(body: Column) -> Column:
 
 def count_fates(tables: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Account for every record but the header: the preamble, and one count per fate."""
-    judged = evaluate_once(tables, fates=F.transform("body", record_fate))
+    assessed = evaluate_once(tables, fates=F.transform("body", record_fate))
     fates = (*DROPPED_FATES, *KEPT_FATES)
     counts = [occurrences("fates", fate).cast("long").alias(fate) for fate in fates]
-    return judged.select(*keep, "marker_found", F.col("preamble").cast("long"), *counts)
+    return assessed.select(*keep, "marker_found", F.col("preamble").cast("long"), *counts)
 
 
 def table_cells(tables: DataFrame, keep: Sequence[str]) -> DataFrame:

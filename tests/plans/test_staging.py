@@ -6,6 +6,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 
 from materia.plans.staging import loading, queries, typed_loading, validation
+from materia.plans.staging.gated_loading import GatedAppend
 from materia.sinks.warehouse import CatalogSchema
 from materia.sources.rules import read_table_rules
 from materia.sources.staged import parse_files, unreadable_files
@@ -116,7 +117,7 @@ def test_gated_decisions(spark, data):
 def test_gated_load_resumes_after_a_stop_and_can_be_forced(
     staged, awkward, concept_rules, schema, tmp_path, monkeypatch
 ):
-    load = loading.GatedAppend(schema, concept_rules, str(tmp_path / "ledger"))
+    load = GatedAppend(schema, concept_rules, str(tmp_path / "ledger"))
     append_once = CatalogSchema.append_once
 
     def stop_at_one_table(self, table, rows, load_id):

@@ -369,10 +369,12 @@ def write_awkward_tables(folder: Path, sample: DataFolder, seed: int = 1) -> Dat
     ]
     misspelt = ["alfamab", "Bétanol", "gamaline-sodium", "Bri", "x", "***", "unheard of"]
     names = [*NAMES, *BLANKS, "Eta", "ETA", *[f" {name}\xa0" for name in NAMES], *misspelt]
+    relisted = {**PATENT_CHOICES, "appl_no": ["000777"], "patent_no": ["re1", "RE1", "re1*PED"]}
+    patents = _cells(random, PATENT_CHOICES, 60) + _cells(random, relisted, 20)
     return sample.derive(
         folder,
         drug_products=_released(random, _cells(random, PRODUCT_CHOICES, 300)),
-        drug_patents=_released(random, _cells(random, PATENT_CHOICES, 60)),
+        drug_patents=_released(random, patents),
         drug_exclusivities=_released(random, _cells(random, EXCLUSIVITY_CHOICES, 200)),
         biologic_listings=_released(random, _cells(random, LISTING_CHOICES, 80)),
         lookup_names=[{"drug_name": name} for name in random.sample(names, len(names))],
