@@ -50,6 +50,16 @@ PATENT_FLAGS = (
     "pediatric_extension",
 )
 
+# What `roll_up_applications` reads of a product line.
+ROLLUP_INPUTS = (
+    "row_id",
+    "appl_no",
+    "appl_type",
+    "applicant_full_name",
+    "marketing_type",
+    "approval_date",
+)
+
 # Cells of the raw row tables that the facts know under another name.
 FACT_NAMES = {
     "exclusivity_date": "exclusivity_end_date",

@@ -6,8 +6,9 @@ saves its model to `out_dir/model` and its held-out results to `out_dir/quality`
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
@@ -56,12 +57,29 @@ def _form_and_age_features(approval_date: str) -> dict[str, Column]:
 
 
 def _train(
-    estimator: Estimator, training: DataFrame, features: list[str], out_dir: str
-) -> PipelineModel:
-    """Fit and save a model. The saved copy is returned, so what is reported is what ships."""
+    regression: LogisticRegression | LinearRegression,
+    training: DataFrame,
+    features: Sequence[str],
+    out_dir: str,
+) -> PipelineModel | None:
+    """Fit and save a model, or give None without training rows.
+
+    Equal rows become one weighted row, so the iterations run over distinct feature values and not
+    over the data. The saved copy is returned, so what is reported is what ships.
+    """
+    cases = training.groupBy(regression.getLabelCol(), *features).count()
+    cases, seen = measured(checkpoint, cases, rows=F.sum("count"))
+    if not seen["rows"]:
+        return None
+    regression.setParams(
+        weightCol="count",
+        maxIter=MAX_ITERATIONS,
+        regParam=PRIOR_ROWS / seen["rows"],
+        standardization=False,
+    )
     hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=HASHED_FEATURES)
     path = f"{out_dir}/model"
-    Pipeline(stages=[hasher, estimator]).fit(training).write().overwrite().save(path)
+    Pipeline(stages=[hasher, regression]).fit(cases).write().overwrite().save(path)
     return PipelineModel.load(path)
 
 
@@ -95,16 +113,12 @@ def score_discontinuation_risk(products: DataFrame, out_dir: str) -> DataFrame:
     examples, training = measured(
         checkpoint,
         labelled.withColumns(features).select(*PRODUCT_KEY, label.alias("label"), *features),
-        rows=F.count_if(~held_out),
         rate=F.coalesce(F.avg(F.when(~held_out, F.col("label"))), F.lit(0.5)),
     )
     baseline = F.lit(training["rate"])
     scored = examples.where(held_out).withColumn("risk", baseline)
-    if training["rows"]:
-        regression = LogisticRegression(
-            maxIter=MAX_ITERATIONS, regParam=PRIOR_ROWS / training["rows"], standardization=False
-        )
-        model = _train(regression, examples.where(~held_out), list(features), out_dir)
+    model = _train(LogisticRegression(), examples.where(~held_out), list(features), out_dir)
+    if model is not None:
         scored = model.transform(scored).withColumn("risk", vector_to_array("probability")[1])
     scored, losses = measured(
         checkpoint,
@@ -134,19 +148,13 @@ def forecast_generic_entry(markets: DataFrame, out_dir: str) -> DataFrame:
     examples, training = measured(
         checkpoint,
         launched.select(*MARKET, role.alias("role"), "lag_days", *features),
-        rows=F.count_if(is_training),
         median=F.coalesce(F.median(F.when(is_training, F.col("lag_days"))), F.lit(0.0)),
     )
     baseline = F.lit(training["median"])
     scored = examples.where(~is_training).withColumn("predicted_days", baseline)
-    if training["rows"]:
-        regression = LinearRegression(
-            labelCol="lag_days",
-            maxIter=MAX_ITERATIONS,
-            regParam=PRIOR_ROWS / training["rows"],
-            standardization=False,
-        )
-        model = _train(regression, examples.where(is_training), list(features), out_dir)
+    regression = LinearRegression(labelCol="lag_days")
+    model = _train(regression, examples.where(is_training), list(features), out_dir)
+    if model is not None:
         scored = model.transform(scored).withColumn("predicted_days", F.col("prediction"))
     scored, errors = measured(
         checkpoint,

@@ -10,29 +10,31 @@ from materia.workspace import run_folder
 
 BACKFILL_BATCHES = 3
 
+# Bounds the work that a stop can undo, however much is waiting.
+MAX_FILES_PER_BATCH = 10_000
+
 
 def watch_folder(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files that arrive in `folder`, under the declared schema of an input table."""
     reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, table: str, batches: int = BACKFILL_BATCHES
+    spark: SparkSession, data_dir: str, table: str, *columns: str, batches: int = BACKFILL_BATCHES
 ) -> DataFrame:
-    """A stored input table as a stream of about `batches` batches.
+    """A stored input table, or some `columns` of it, as a stream of about `batches` or more.
 
     A stream takes whole files, so a table with too few is first copied into smaller ones. Any
     other is read where it lies.
     """
-    folder = table_path(data_dir, table)
+    folder, columns = table_path(data_dir, table), columns or ("*",)
     if count_data_files(spark, folder) < batches:
-        stored = read_table(spark, data_dir, table)
+        stored = read_table(spark, data_dir, table).select(*columns)
         folder = f"{run_folder(spark, 'backfill')}/{table}"
         rows_per_file = math.ceil(stored.count() / batches)
         stored.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-    return watch_folder(spark, folder, table, math.ceil(count_data_files(spark, folder) / batches))
+    files_per_batch = min(math.ceil(count_data_files(spark, folder) / batches), MAX_FILES_PER_BATCH)
+    return watch_folder(spark, folder, table, files_per_batch).select(*columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from materia.plans.approved.star import PRODUCT_KEY, ROLLUP_INPUTS
 from materia.sources.rules import read_header_rules
 from materia.streaming import approved, biologics, concepts
 from materia.streaming.feeds import backfill
@@ -16,14 +17,14 @@ def stream_patent_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_application_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The application dimension, updated for the applications that each batch touches."""
-    products = backfill(spark, data_dir, "drug_products")
+    products = backfill(spark, data_dir, "drug_products", *ROLLUP_INPUTS, "release_date")
     return approved.roll_up_applications(products, run_folder(spark, "stream_application_rollup"))
 
 
 def stream_orphan_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the product of each patent arrived within a week of it, later, or not at all."""
-    patents = backfill(spark, data_dir, "drug_patents")
-    products = backfill(spark, data_dir, "drug_products")
+    patents = backfill(spark, data_dir, "drug_patents", *PRODUCT_KEY, "received_at")
+    products = backfill(spark, data_dir, "drug_products", *PRODUCT_KEY, "received_at")
     return approved.watch_orphans(patents, products, run_folder(spark, "stream_orphan_watch"))
 
 

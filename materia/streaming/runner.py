@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from materia.sinks.keyed_table import KeyedTable
 from materia.workspace import SHUFFLE_PARTITIONS, task_count
 
-# Used where the session doesn't say otherwise: state on disk, checkpointed as its changes.
+# Used where the session doesn't say otherwise: state on disk, checkpointed as its changes, and
+# without the row count, a metric that costs a read for every write.
 STATE_STORE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _SETTINGS_LOCK = threading.Lock()
