@@ -56,20 +56,17 @@ class KeyedTable:
     ) -> None:
         """Upsert `combine` of a batch and the stored rows that match it in `on`, or in the key.
 
-        The batch is kept while it is in use, so that its input is read and parsed only once.
+        The batch is stored first. Its input is then parsed only once, and Spark knows its size,
+        so a small batch finds its stored rows without shuffling the table.
         """
-        batch = batch.select(*self.schema.names)
-        if version == 0:
-            self.upsert(combine(batch), version)
-            return
-        batch.persist()
-        try:
+        rows = batch.select(*self.schema.names)
+        if version > 0:
+            rows = save(rows, self.path, "incoming")
             touched = F.struct(*(on or self.key)).alias("touched")
             history = self._history(version).select("*", touched)
-            stored = self._latest(history.join(batch.select(touched), "touched", "left_semi"))
-            self.upsert(combine(stored.unionByName(batch)), version)
-        finally:
-            batch.unpersist()
+            stored = self._latest(history.join(rows.select(touched), "touched", "left_semi"))
+            rows = stored.unionByName(rows)
+        self.upsert(combine(rows), version)
 
     def _history(self, before: int) -> DataFrame:
         """All stored rows from the last snapshot up to version `before`, with their `version`."""
