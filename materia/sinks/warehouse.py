@@ -8,6 +8,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from materia.storage import count_data_files, make_folder
 from materia.workspace import measured, run_each
 
 log = logging.getLogger(__name__)
@@ -38,8 +39,9 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _location_clause(path: str) -> str:
-    return "LOCATION '" + path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _column_list(rows: DataFrame, types: ColumnTypes | None) -> str:
+    declared = {**dict(rows.dtypes), **(types or {})}
+    return "(" + ", ".join(f"{quoted(name)} {kind}" for name, kind in declared.items()) + ")"
 
 
 @dataclass(frozen=True)
@@ -51,8 +53,7 @@ class CatalogSchema:
     location: str | None = None
 
     def create(self) -> None:
-        location = _location_clause(self.location) if self.location else ""
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} {location}")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} {self._location_clause()}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -60,11 +61,11 @@ class CatalogSchema:
     def write(
         self, table: str, rows: DataFrame, append: bool = False, types: ColumnTypes | None = None
     ) -> None:
-        if not append:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
-        self._create_table(table, rows, types or {})
         if append:
-            rows = self._in_table_order(table, rows)
+            rows = self._ready_to_append(table, rows, types)
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+            self._create_table(table, _column_list(rows, types))
         rows.write.insertInto(self._qualified(table), overwrite=not append)
 
     def append_once(self, table: str, rows: DataFrame, load_id: str) -> None:
@@ -73,32 +74,45 @@ class CatalogSchema:
         Each load owns a sub-folder of the table, which a repeat overwrites.
         """
         name = self._qualified(table)
-        self._create_table(table, rows, {})
+        rows = self._ready_to_append(table, rows)
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()
         details = {row.col_name: row.data_type for row in described}
         if "recursivefilelookup=true" not in details.get("Storage Properties", "").lower():
             raise ValueError(f"{name} ignores sub-folders; create it with recursiveFileLookup")
         folder = f"{details['Location']}/load-{load_id}"
-        self._in_table_order(table, rows).write.parquet(folder, mode="overwrite")
+        rows.write.parquet(folder, mode="overwrite")
         self.spark.catalog.refreshTable(name)
 
     def _qualified(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def _in_table_order(self, table: str, rows: DataFrame) -> DataFrame:
-        schema = self.read(table).schema
-        if sorted(schema.names) != sorted(rows.columns):
-            raise ValueError(f"can't append {rows.columns} to {table}, which has {schema.names}")
-        return rows.to(schema)
+    def _location_clause(self, table: str = "") -> str:
+        if not self.location:
+            return ""
+        folder = make_folder(self.spark, f"{self.location}/{table}")
+        return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _create_table(self, table: str, rows: DataFrame, types: ColumnTypes) -> None:
-        columns = ", ".join(f"{quoted(name)} {types.get(name, kind)}" for name, kind in rows.dtypes)
-        location = _location_clause(f"{self.location}/{table}") if self.location else ""
+    def _create_table(self, table: str, column_list: str) -> None:
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} ({columns}) "
-            f"USING parquet OPTIONS (recursiveFileLookup 'true') {location}"
+            f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} {column_list} USING parquet "
+            f"OPTIONS (recursiveFileLookup 'true') {self._location_clause(table)}"
         )
 
+    def _ready_to_append(
+        self, table: str, rows: DataFrame, types: ColumnTypes | None = None
+    ) -> DataFrame:
+        """Make sure that the table exists and that `rows` fit it, and put them in its order.
+
+        A catalog may have forgotten a table whose files are still there; they then decide its
+        columns, so that files of two shapes never share a folder.
+        """
+        has_files = self.location and count_data_files(self.spark, f"{self.location}/{table}")
+        self._create_table(table, "" if has_files else _column_list(rows, types))
+        existing = self.read(table)
+        if dict(existing.dtypes) != dict(rows.dtypes):
+            raise ValueError(f"can't append {rows.dtypes} to {table}, which has {existing.dtypes}")
+        return rows.select(*map(quoted, existing.columns))
+
 
 @dataclass(frozen=True)
 class JdbcSchema:

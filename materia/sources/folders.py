@@ -1,35 +1,36 @@
 """Folders of files as the input tables `landed_files` and `staged_files`."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.operators.ordering import number_rows
 from materia.sources.tables import small_table
 
-_PLACE = ["folder", "file_name"]
-
-
-def _place(path: Column) -> list[Column]:
-    parts = F.split(path, "/")
-    return [F.element_at(parts, at).alias(name) for at, name in enumerate(_PLACE, start=-2)]
+_SCHEME = "^[A-Za-z0-9+.-]+:/+"
 
 
 def _numbered_files(spark: SparkSession, root: str) -> DataFrame:
-    """The files at `root/<folder>/<file_name>`, with a `file_id` in order of arrival.
+    """The files under `root` with `folder`, `file_name`, and a `file_id` in order of arrival.
 
     Spark lists empty files but scans no row for them, so the names come from its listing. An
     empty file counts as received now. Only names are sorted; contents are joined on afterwards.
     """
-    scan = spark.read.format("binaryFile").load(f"{root}/*")
-    uris = small_table(spark, zip(scan.inputFiles()), "uri string")
-    listed = uris.select(*_place(F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))))
-    filled = scan.select(*_place(F.col("path")), "modificationTime", "content")
+    scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    filled = scan.withColumn("path", F.regexp_replace("path", _SCHEME, ""))
+    paths = [(unquote(re.sub(_SCHEME, "", uri)),) for uri in scan.inputFiles()]
+    listed = small_table(spark, paths, "path string")
     arrival = F.coalesce("modificationTime", F.current_timestamp()).cast("timestamp_ntz")
-    timed = listed.join(filled, _PLACE, "left").select(*_PLACE, arrival.alias("received_at"))
-    return (
-        number_rows(timed, ["received_at", *_PLACE], "file_id")
-        .join(filled, _PLACE, "left")
-        .withColumn("content", F.coalesce("content", F.lit(b"")))
+    timed = listed.join(filled, "path", "left").select("path", arrival.alias("received_at"))
+    numbered = number_rows(timed, ["received_at", "path"], "file_id")
+    return numbered.join(filled, "path", "left").select(
+        "file_id",
+        F.element_at(F.split("path", "/"), -2).alias("folder"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        "received_at",
+        F.coalesce("content", F.lit(b"")).alias("content"),
     )
 
 
@@ -37,7 +38,7 @@ def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
     """Downloads in `root/approved` and `root/biologics`; each is of the month in which it came."""
     release_date = F.trunc("received_at", "month").alias("release_date")
     files = _numbered_files(spark, root)
-    return files.select("file_id", *_PLACE, release_date, "received_at", "content")
+    return files.select("file_id", "folder", "file_name", release_date, "received_at", "content")
 
 
 def read_staging_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Read-only questions about paths, answered by the same file system that Spark writes to."""
+"""Paths and folders, through the same file system that Spark writes to."""
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,13 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Create `folder` if it is missing, and return its absolute path."""
+    file_system, located = _locate(spark, folder)
+    file_system.mkdirs(located)
+    return file_system.makeQualified(located).toString()
+
+
 def count_data_files(spark: SparkSession, folder: str) -> int:
     """The files of a table's folder and its sub-folders; 0 if `folder` is a file or isn't there."""
     file_system, located = _locate(spark, folder)

@@ -1,3 +1,5 @@
+import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -39,6 +41,22 @@ def test_append_matches_columns_by_name_and_refuses_others(spark, schema):
         schema.write("pairs", spark.range(1), append=True)
 
 
+def test_append_respects_the_files_of_a_table_that_the_catalog_forgot(spark, schema):
+    schema.create()
+    schema.write("ids", spark.range(1))
+    spark.sql(f"DROP TABLE {schema.name}.ids")
+    with pytest.raises(ValueError, match="can't append"):
+        schema.write("ids", spark.range(1).selectExpr("string(id) AS id"), append=True)
+    schema.write("ids", spark.range(1, 2), append=True)
+    assert_rows(schema.read("ids"), [(0,), (1,)])
+
+
+def test_a_relative_location_starts_from_the_working_folder(spark, schema, tmp_path):
+    relative = replace(schema, location=os.path.relpath(tmp_path / "it's here"))
+    load_tables(relative, {"ids": spark.range(1)})
+    assert list((tmp_path / "it's here" / "ids").glob("*.parquet"))
+
+
 def test_append_once_refuses_a_table_that_would_hide_the_rows(spark, schema):
     schema.create()
     spark.range(1).write.saveAsTable(f"{schema.name}.foreign_table")

@@ -29,7 +29,7 @@ def test_a_new_data_folder_gets_the_standard_rules(spark, sample, tmp_path):
 
 def test_from_downloads_to_marts(spark, awkward, schema, tmp_path):
     files = {file["file_name"]: file for file in awkward.rows("landed_files")}
-    for name in ("release_1.zip", "release_7.zip", "listing_1.csv", "bundle.zip"):
+    for name in ("release_1.zip", "release_7.zip", "Listing 2.CSV", "bundle.zip"):
         write_file(tmp_path / "landing" / files[name]["folder"] / name, files[name]["content"])
     data, work = DataFolder(tmp_path / "data"), str(tmp_path / "work")
 
