@@ -108,7 +108,9 @@ class Refresh:
             return _attempt(f"ingest {area}", options.skip_ingest, lambda: self._ingest(area))
 
         ingests = run_each(self.spark, ingest, options.areas)
-        staged = open_staged(self.spark, self.staging_dir, self.rules)
+        # What an earlier run staged for a source that has now failed is stale, so it is left out.
+        fresh = [rule for rule in self.rules if ingests[rule.source_area].status != FAILED]
+        staged = open_staged(self.spark, self.staging_dir, fresh)
         validation = _attempt("validate", options.skip_validation, lambda: self._validate(staged))
         if validation.status == FAILED and not (options.force_load or options.skip_load):
             load = Step("load", BLOCKED)

@@ -5,10 +5,11 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from materia.storage import count_data_files, make_folder
+from materia.storage import make_folder
 from materia.workspace import measured, run_each
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,7 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _column_list(rows: DataFrame, types: ColumnTypes | None) -> str:
+def _column_list(rows: DataFrame, types: ColumnTypes | None = None) -> str:
     declared = {**dict(rows.dtypes), **(types or {})}
     return "(" + ", ".join(f"{quoted(name)} {kind}" for name, kind in declared.items()) + ")"
 
@@ -98,6 +99,17 @@ class CatalogSchema:
             f"OPTIONS (recursiveFileLookup 'true') {self._location_clause(table)}"
         )
 
+    def _stored_columns(self, table: str) -> str | None:
+        if not self.location:
+            return None
+        folder = make_folder(self.spark, f"{self.location}/{table}")
+        try:
+            return _column_list(self.spark.read.parquet(folder, recursiveFileLookup=True))
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return None
+
     def _ready_to_append(
         self, table: str, rows: DataFrame, types: ColumnTypes | None = None
     ) -> DataFrame:
@@ -106,8 +118,7 @@ class CatalogSchema:
         A catalog may have forgotten a table whose files are still there; they then decide its
         columns, so that files of two shapes never share a folder.
         """
-        has_files = self.location and count_data_files(self.spark, f"{self.location}/{table}")
-        self._create_table(table, "" if has_files else _column_list(rows, types))
+        self._create_table(table, self._stored_columns(table) or _column_list(rows, types))
         existing = self.read(table)
         if dict(existing.dtypes) != dict(rows.dtypes):
             raise ValueError(f"can't append {rows.dtypes} to {table}, which has {existing.dtypes}")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.sinks.keyed_table import KeyedTable
+from materia.storage import make_folder
 from materia.workspace import SHUFFLE_PARTITIONS, task_count
 
 # Used where the session doesn't say otherwise: state on disk, checkpointed as its changes, and
@@ -65,7 +66,8 @@ def _catch_up(rows: DataFrame, write_batch: Callable[[DataFrame, int], None], fo
 
 def append_stream(rows: DataFrame, folder: str) -> DataFrame:
     """Append what each batch emits to `folder/table`. A repeated batch replaces its own files."""
-    spark, path = rows.sparkSession, f"{folder}/table"
+    spark = rows.sparkSession
+    path = make_folder(spark, f"{folder}/table")
 
     def append(batch: DataFrame, number: int) -> None:
         batch.write.parquet(f"{path}/batch-{number}", mode="overwrite")

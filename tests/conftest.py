@@ -25,6 +25,7 @@ def spark(tmp_path_factory):
             # Tiny jobs are over before the optimising compiler has paid for itself.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",

@@ -77,6 +77,13 @@ def test_a_failed_source_does_not_stop_the_others(spark, refresh, awkward, tmp_p
     assert_rows(errors(spark, tmp_path), missing + downloads)
 
 
+def test_stale_tables_of_a_failed_source_are_not_loaded(refresh, awkward, tmp_path):
+    data = awkward.derive(tmp_path / "data", biologic_listings=awkward.rows("biologic_listings"))
+    assert refresh(data, skip_validation=True, skip_load=True)["overall"] == "ok"
+    Path(data.path, "biologic_listings.parquet").unlink()
+    assert refresh(data)["load"] == "blocked"
+
+
 def test_dimension_load_skips_missing_files_and_appends(spark, schema, tmp_path):
     codes = small_table(spark, [(" 007 ", " ")], "te_code string, te_description string")
     write_csv(codes, str(tmp_path), "ob_dim_tecode")

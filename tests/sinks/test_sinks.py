@@ -1,6 +1,9 @@
+"""Writers. The cut-off files here are made up, to stand for writes that a crash interrupted."""
+
 import os
 from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -51,6 +54,15 @@ def test_append_respects_the_files_of_a_table_that_the_catalog_forgot(spark, sch
     assert_rows(schema.read("ids"), [(0,), (1,)])
 
 
+def test_append_once_recovers_from_a_crash_in_the_very_first_write(spark, schema):
+    leftover = Path(schema.location, "ids", "load-1", "_temporary")
+    leftover.mkdir(parents=True)
+    (leftover / "part-0.parquet").write_bytes(b"PAR1 cut off")
+    schema.create()
+    schema.append_once("ids", spark.range(2), "1")
+    assert_rows(schema.read("ids"), [(0,), (1,)])
+
+
 def test_a_relative_location_starts_from_the_working_folder(spark, schema, tmp_path):
     relative = replace(schema, location=os.path.relpath(tmp_path / "it's here"))
     load_tables(relative, {"ids": spark.range(1)})
