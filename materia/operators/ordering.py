@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from materia.functions import ColumnOrName
+from materia.functions.json_text import constant
 from materia.workspace import checkpoint
 
 # `monotonically_increasing_id` keeps a row's place within its partition in the low 33 bits.
@@ -44,4 +45,5 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     for earlier in range(max(sizes, default=0)):
         starts.append(starts[-1] + sizes.get(earlier, 0))
     place = F.col("_id").bitwiseAND((1 << _PLACE_BITS) - 1)
-    return placed.withColumn(name, F.get(F.lit(starts), range_no) + place).drop("_id")
+    start = F.get(constant(starts, "array<bigint>"), range_no)
+    return placed.withColumn(name, start + place).drop("_id")

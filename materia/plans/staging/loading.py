@@ -1,5 +1,6 @@
 """Replacing warehouse tables by the rows of staged CSV files."""
 
+import logging
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,12 +13,23 @@ from materia.sinks.files import save
 from materia.sinks.warehouse import Schema, load_tables, raise_first_error
 from materia.sources.staged import table_rows
 from materia.sources.tables import small_table
-from materia.workspace import run_folder
+from materia.workspace import measured, run_folder
+
+log = logging.getLogger(__name__)
 
 
 def keep_by_table(files: DataFrame) -> DataFrame:
-    """Store parsed files so that each is parsed once and each table's load reads only its own."""
-    return save(files, run_folder(files.sparkSession, "staged"), "parsed", "table_name")
+    """Store parsed files so that each is parsed once and each table's load reads only its own.
+
+    Warns if some are unreadable; they are stored too, with their `fault`.
+    """
+    folder = run_folder(files.sparkSession, "staged")
+    kept, seen = measured(
+        lambda rows: save(rows, folder, "parsed", "table_name"), files, faults=F.count("fault")
+    )
+    if seen["faults"]:
+        log.warning("unreadable staged files: %d, listed in %s/parsed", seen["faults"], folder)
+    return kept
 
 
 def loadable_rows(files: DataFrame, rule: TableRule) -> DataFrame:

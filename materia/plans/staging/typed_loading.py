@@ -2,7 +2,7 @@
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
@@ -86,6 +86,14 @@ CONCEPT_TABLES = (
 _SOURCE = ("file_id", "row_no")
 
 
+def _converted(rows: DataFrame, types: Mapping[str, ColumnType]) -> DataFrame:
+    return rows.select(*[kind.convert(F.col(name)).alias(name) for name, kind in types.items()])
+
+
+def _sql_types(types: Mapping[str, ColumnType]) -> dict[str, str]:
+    return {name: kind.sql for name, kind in types.items()}
+
+
 def _assessed_rows(files: DataFrame, table: DeclaredTable) -> DataFrame:
     """A table's text rows with `misfits`, the columns whose value doesn't fit its type."""
     rows = table_rows(files, table.name, {name: name for name in table.columns}, keep=_SOURCE)
@@ -102,9 +110,7 @@ def _laid_out(rows: DataFrame, table: DeclaredTable) -> DataFrame:
     The source position ends the range key, which spreads a hot key over several files.
     """
     ranges = rows.repartitionByRange(*table.layout, *_SOURCE).sortWithinPartitions(*table.layout)
-    return ranges.select(
-        *[kind.convert(F.col(name)).alias(name) for name, kind in table.columns.items()]
-    )
+    return _converted(ranges, table.columns)
 
 
 def load_concept_tables(staged: DataFrame, target: Schema, append: bool = False) -> None:
@@ -130,8 +136,8 @@ def load_concept_tables(staged: DataFrame, target: Schema, append: bool = False)
 
     def load_in_order() -> None:
         for table, rows in assessed:
-            types = {name: kind.sql for name, kind in table.columns.items()}
-            target.write(table.name, _laid_out(rows.where(fits), table), append, types)
+            fitting = _laid_out(rows.where(fits), table)
+            target.write(table.name, fitting, append, _sql_types(table.columns))
 
     target.create()
     run_all(
@@ -156,36 +162,20 @@ def storable_names(names: Iterable[str]) -> dict[str, str]:
     return plain
 
 
-def load_inferred_tables(staged: DataFrame, target: Schema) -> DataFrame:
-    """Replace each staged table by one with inferred types, and count conversions per column.
-
-    A value that doesn't convert loads as null, so no row is lost.
-    """
-    spark = staged.sparkSession
-    files = keep_by_table(parse_files(staged))
-    cells = file_cells(files)
-    columns = collect_configuration(infer_types(cells))
-    by_table: dict[str, list[Row]] = defaultdict(list)
-    for column in sorted(columns, key=lambda c: (c.table_name, c.column_no, c.column_name)):
-        by_table[column.table_name].append(column)
-    table_names = storable_names(by_table)
-
-    def load(table: str) -> None:
-        names = storable_names(column.column_name for column in by_table[table])
-        types = {
-            names[c.column_name]: storage_type(c.inferred_type, c.whole_digits, c.fraction_digits)
-            for c in by_table[table]
-        }
-        typed = table_rows(files, table, names).select(
-            *[kind.convert(F.col(name)).alias(name) for name, kind in types.items()]
-        )
-        target.write(table_names[table], typed, types={name: types[name].sql for name in types})
+def _load_inferred(files: DataFrame, columns: Sequence[Row], target: Schema, table: str) -> None:
+    """Write one table, given its rows of `infer_types` in column order."""
+    names = storable_names(column.column_name for column in columns)
+    types = {
+        name: storage_type(column.inferred_type, column.whole_digits, column.fraction_digits)
+        for name, column in zip(names.values(), columns)
+    }
+    rows = _converted(table_rows(files, columns[0].table_name, names), types)
+    target.write(table, rows, types=_sql_types(types))
 
-    target.create()
-    run_each(spark, load, by_table)
 
+def _count_conversions(cells: DataFrame, columns: Sequence[Row]) -> DataFrame:
     inferred = small_table(
-        spark,
+        cells.sparkSession,
         [(column.table_name, column.column_name, column.inferred_type) for column in columns],
         "table_name string, column_name string, inferred_type string",
     )
@@ -200,3 +190,26 @@ def load_inferred_tables(staged: DataFrame, target: Schema) -> DataFrame:
         F.count("rejected").alias("rejected"),
         F.min("rejected").alias("first_rejected"),
     )
+
+
+def load_inferred_tables(staged: DataFrame, target: Schema) -> DataFrame:
+    """Replace each staged table by one with inferred types, and count conversions per column.
+
+    A value that doesn't convert loads as null, so no row is lost. Where a file repeats a header,
+    all of its cells are counted and the leftmost is stored.
+    """
+    files = keep_by_table(parse_files(staged))
+    cells = file_cells(files)
+    columns = collect_configuration(infer_types(cells))
+    columns.sort(key=lambda column: (column.table_name, column.column_no, column.column_name))
+    table_names = storable_names(column.table_name for column in columns)
+    tables = defaultdict(list)
+    for column in columns:
+        tables[table_names[column.table_name]].append(column)
+
+    def load(table: str) -> None:
+        _load_inferred(files, tables[table], target, table)
+
+    target.create()
+    run_each(staged.sparkSession, load, tables)
+    return _count_conversions(cells, columns)

@@ -17,7 +17,7 @@ SNAPSHOT_INTERVAL = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """One row per `key`, stored as numbered versions that hold only the rows that changed.
+    """One row per `key`, stored as versions 0, 1, 2, ... that hold only the rows that changed.
 
     A version counts once its write has completed, and writing it again replaces it. A job that
     stops half-way therefore just repeats its last batch under the same number. Versions before
@@ -29,11 +29,8 @@ class KeyedTable:
     schema: StructType
     key: Sequence[str]
 
-    def versions(self) -> list[int]:
-        return complete_numbers(self.spark, self.path, "version")
-
     def next_version(self) -> int:
-        return max(self.versions(), default=-1) + 1
+        return max(complete_numbers(self.spark, self.path, "version"), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current row of each key."""
@@ -70,12 +67,11 @@ class KeyedTable:
 
     def _history(self, before: int) -> DataFrame:
         """All stored rows from the last snapshot up to version `before`, with their `version`."""
-        versions = [version for version in self.versions() if version < before]
-        snapshot = max((v for v in versions if v % SNAPSHOT_INTERVAL == 0), default=0)
-        folders = [f"{self.path}/version={v}" for v in versions if v >= snapshot]
         schema = StructType(list(self.schema)).add("version", "long")
-        if not folders:
+        if before == 0:
             return self.spark.createDataFrame([], schema)
+        snapshot = (before - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
+        folders = [f"{self.path}/version={version}" for version in range(snapshot, before)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
     def _latest(self, history: DataFrame) -> DataFrame:

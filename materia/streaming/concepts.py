@@ -38,9 +38,7 @@ def track_pack_codes(responses: DataFrame, folder: str) -> DataFrame:
     it listed nothing, so an older answer that arrives afterwards revives no code.
     """
     answers = responses.where(
-        (F.col("endpoint") == "ndcs")
-        & (F.col("http_status") == HTTP_OK)
-        & is_valid_json("body")
+        (F.col("endpoint") == "ndcs") & (F.col("http_status") == HTTP_OK) & is_valid_json("body")
     )
     listings = answers.select(
         F.col("request").alias("product_rxcui"),

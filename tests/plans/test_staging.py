@@ -162,9 +162,10 @@ def test_declared_types(spark, data):
     assert rejects.count() == typed.count(None)
 
 
-def test_declared_types_append_on_request(staged, schema):
+def test_declared_tables_are_sorted_for_lookups_and_append_on_request(staged, schema):
     typed_loading.load_concept_tables(staged, schema)
     once = schema.read("rxnorm_dim_product").collect()
+    assert once == sorted(once, key=lambda product: product.ingredient_rxcui or "")
     typed_loading.load_concept_tables(staged, schema, append=True)
     assert_rows(schema.read("rxnorm_dim_product"), once * 2)
 
