@@ -10,6 +10,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.ui.explainMode": "simple",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
