@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from materia.storage import make_folder
+from materia.storage import count_data_files, make_folder
 from materia.workspace import measured, run_each
 
 log = logging.getLogger(__name__)
@@ -100,12 +100,13 @@ class CatalogSchema:
         )
 
     def _stored_columns(self, table: str) -> str | None:
-        if not self.location:
+        folder = f"{self.location}/{table}"
+        if not self.location or count_data_files(self.spark, folder) == 0:
             return None
-        folder = make_folder(self.spark, f"{self.location}/{table}")
         try:
             return _column_list(self.spark.read.parquet(folder, recursiveFileLookup=True))
         except AnalysisException as error:
+            # The files may all be hidden leftovers of a write that crashed.
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
             return None
@@ -118,7 +119,8 @@ class CatalogSchema:
         A catalog may have forgotten a table whose files are still there; they then decide its
         columns, so that files of two shapes never share a folder.
         """
-        self._create_table(table, self._stored_columns(table) or _column_list(rows, types))
+        if not self.spark.catalog.tableExists(self._qualified(table)):
+            self._create_table(table, self._stored_columns(table) or _column_list(rows, types))
         existing = self.read(table)
         if dict(existing.dtypes) != dict(rows.dtypes):
             raise ValueError(f"can't append {rows.dtypes} to {table}, which has {existing.dtypes}")
