@@ -1,5 +1,7 @@
 """Small helpers for array columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,3 +16,8 @@ def or_empty(values: ColumnOrName) -> Column:
 def occurrences(values: ColumnOrName, value: object) -> Column:
     """How often an array holds a non-null value."""
     return F.array_size(values) - F.array_size(F.array_remove(values, value))
+
+
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)` with `value` computed once, however often and wherever `body` mentions it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

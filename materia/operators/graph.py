@@ -1,37 +1,12 @@
 """Connected components and shortest distances, with every step cut off in shared storage."""
 
 import itertools
-from collections.abc import Iterator
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from materia.operators.combine import lookup
-from materia.sinks.files import save
-from materia.workspace import checkpoint, measured, run_folder
-
-# Contraction goes on until the remaining edges are measured to fit in this much memory.
-MAX_RESIDUE_BYTES = 16 << 20
-
-# A search frontier is broadcast only while it is measured to be this small.
-MAX_FRONTIER_BYTES = 16 << 20
-
-_ROW_OVERHEAD_BYTES = 24
-
-
-def _label_residue(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find on arrays: hook the larger root of each edge to the smaller, flatten, repeat."""
-    edges = pa.Table.from_batches(batches)
-    ends = pa.concat_arrays([*edges["a"].chunks, *edges["b"].chunks]).dictionary_encode()
-    a, b = np.split(ends.indices.to_numpy(), 2)
-    root = np.arange(len(ends.dictionary))
-    while not np.array_equal(root[a], root[b]):
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-    yield pa.record_batch([ends.dictionary, ends.dictionary.take(root)], ["node", "label"])
+from materia.operators.combine import lookup, union_all
+from materia.workspace import checkpoint, stash, stash_counted
 
 
 def _relabel(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
@@ -45,41 +20,42 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
     return ordered.where(F.col("a") != F.col("b")).distinct()
 
 
-def _elect_labels(edges: DataFrame, seed: int) -> DataFrame:
-    """Label each node with the one, among itself and its neighbours, that hashes lowest."""
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b")
-    rank_a, rank_b = F.xxhash64(F.lit(seed), "a"), F.xxhash64(F.lit(seed), "b")
+def _elect_labels(edges: DataFrame, order: int) -> DataFrame:
+    """Label each node with the first among itself and its neighbours.
+
+    Order 0 is that of the nodes themselves; every other number stands for a random order.
+    """
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), "a", "b").groupBy("node")
+    if order == 0:
+        return ends.agg(F.min("a").alias("label"))
+    rank_a, rank_b = F.xxhash64(F.lit(order), "a"), F.xxhash64(F.lit(order), "b")
     winner = F.when(rank_a <= rank_b, F.col("a")).otherwise(F.col("b"))
-    return ends.groupBy("node").agg(F.min_by(winner, F.least(rank_a, rank_b)).alias("label"))
+    return ends.agg(F.min_by(winner, F.least(rank_a, rank_b)).alias("label"))
 
 
-def connected_components(edges: DataFrame, max_residue_bytes: int = MAX_RESIDUE_BYTES) -> DataFrame:
-    """`node` and `label` for the linked nodes of text edges (`a`, `b`); equal labels are connected.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that `edges` (`a`, `b`) link to another, and as `label` the least it can reach.
 
     Randomised contraction (Bögeholz, Brand and Todor, "In-database connected component analysis",
-    2020): each step merges nodes into a neighbour and shrinks the graph by a constant factor, even
-    on a long chain, so the steps are logarithmic and their total work is linear. The last steps
-    would be all overhead, so a residue of at most `max_residue_bytes` is labelled in one task.
+    2020), until no edge is left. Each step merges nodes into a neighbour. A new random order
+    shrinks the graph by a constant factor, even on a long chain, so the steps are logarithmic and
+    their total work is linear. An order serves two steps, which finishes off any star.
     """
-    folder = run_folder(edges.sparkSession, "components")
-    size = F.sum(F.octet_length("a") + F.octet_length("b") + _ROW_OVERHEAD_BYTES)
     contractions = []
-    for step in itertools.count():
-        edges, seen = measured(
-            lambda rows: save(rows, folder, f"edges_{step}"), _simple_edges(edges), size=size
-        )
-        if (seen["size"] or 0) <= max_residue_bytes:
-            break
-        elected = save(_elect_labels(edges, step), folder, f"labels_{step}")
+    edges, remaining = stash_counted(_simple_edges(edges), "edges")
+    while remaining:
+        elected = stash(_elect_labels(edges, len(contractions) // 2), "labels")
         contractions.append(elected)
-        edges = _relabel(_relabel(edges, "a", elected), "b", elected)
+        contracted = _relabel(_relabel(edges, "a", elected), "b", elected)
+        edges, remaining = stash_counted(_simple_edges(contracted), "edges")
+    if not contractions:
+        return edges.toDF("node", "label")
 
-    labels = edges.toDF("node", "label")
-    if seen["size"]:
-        labels = edges.coalesce(1).mapInArrow(_label_residue, labels.schema)
-    for elected in reversed(contractions):
+    labels = contractions[-1]
+    for elected in reversed(contractions[:-1]):
         labels = _relabel(elected, "label", labels)
-    return labels
+    least = labels.groupBy("label").agg(F.min("node"))
+    return stash(_relabel(labels, "label", least), "components")
 
 
 def group_by_shared_links(pairs: DataFrame, member: str, link: str) -> DataFrame:
@@ -103,24 +79,19 @@ def nearest_origins(starts: DataFrame, links: DataFrame) -> DataFrame:
     """Breadth-first search from all `starts` (`node`, `origin`) over `links` (`node`, `targets`).
 
     Returns every reachable `node`, its fewest `hops` from any start, and the smallest `origin`
-    among the starts at that distance.
+    among the starts at that distance. A hop stores only the nodes that it is the first to reach.
     """
-    links = checkpoint(links)
-    hops = F.col("hops")
-    candidates = starts.select("node", F.lit(0).alias("hops"), "origin")
+    links = stash(links, "links")
+    levels = []
+    arrivals = starts
     for distance in itertools.count():
-        earlier_origin = F.min(F.when(hops < distance, F.col("origin")))
-        nearest = candidates.groupBy("node").agg(
-            F.min(hops).alias("hops"), F.coalesce(earlier_origin, F.min("origin")).alias("origin")
-        )
-        size = F.sum(F.when(hops == distance, F.octet_length("node") + _ROW_OVERHEAD_BYTES))
-        reached, seen = measured(checkpoint, nearest, frontier_size=size)
-        if not seen["frontier_size"]:
-            return reached
-        frontier = reached.where(hops == distance).hint(
-            "broadcast" if seen["frontier_size"] <= MAX_FRONTIER_BYTES else "merge"
-        )
-        steps = links.join(frontier, "node").select(
-            F.explode("targets").alias("node"), (hops + 1).alias("hops"), "origin"
+        nearest = arrivals.groupBy("node").agg(
+            F.lit(distance).alias("hops"), F.min("origin").alias("origin")
         )
-        candidates = reached.unionByName(steps)
+        if levels:
+            nearest = nearest.join(union_all(levels), "node", "left_anti")
+        frontier, found = stash_counted(nearest, "frontier")
+        levels.append(frontier)
+        if not found:
+            return union_all(levels)
+        arrivals = links.join(frontier, "node").select(F.explode("targets").alias("node"), "origin")

@@ -14,6 +14,11 @@ def qualified_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.exists(located)
+
+
 def make_folder(spark: SparkSession, folder: str) -> str:
     """Create `folder` if it is missing, and return its absolute path."""
     file_system, located = _locate(spark, folder)
@@ -31,8 +36,7 @@ def count_data_files(spark: SparkSession, folder: str) -> int:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to `folder` ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/_SUCCESS")
 
 
 def complete_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:

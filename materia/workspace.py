@@ -4,8 +4,6 @@ Everything here goes to the folder named by `spark.checkpoint.dir`, which all ex
 so losing an executor never loses an intermediate result.
 """
 
-import re
-import tempfile
 import uuid
 from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
@@ -14,8 +12,10 @@ from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+WAREHOUSE_DIR = "spark.sql.warehouse.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_JOBS = 8
 
@@ -24,15 +24,9 @@ Result = TypeVar("Result")
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared scratch folder. Only a local session may fall back to a temporary one."""
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="materia-"))
-    return context.getCheckpointDir()
+    """The shared scratch folder; a session that names none gets one inside its warehouse."""
+    root = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    return (root or f"{spark.conf.get(WAREHOUSE_DIR).rstrip('/')}/materia-scratch").rstrip("/")
 
 
 def run_id() -> str:
@@ -54,6 +48,19 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stash(frame: DataFrame, name: str = "rows") -> DataFrame:
+    """Like `checkpoint`, as Parquet: readers skip columns, and joins are planned on its true size."""
+    path = run_folder(frame.sparkSession, name)
+    frame.write.parquet(path, compression="zstd")
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def stash_counted(frame: DataFrame, name: str = "rows") -> tuple[DataFrame, int]:
+    """`stash`, and the number of rows from that same pass."""
+    stashed, seen = measured(partial(stash, name=name), frame, rows=F.count("*"))
+    return stashed, seen["rows"]
+
+
 def measured(
     action: Callable[[DataFrame], Result], frame: DataFrame, **metrics: Column
 ) -> tuple[Result, dict[str, Any]]:
