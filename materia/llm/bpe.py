@@ -1,7 +1,8 @@
 """Byte-level BPE in Spark's higher-order functions, over a literal map of ranks.
 
-Texts are split into words a block at a time, and only a block's distinct words are encoded. A block
-travels as one row that holds its words and its documents, so nothing is joined or shuffled.
+Texts are split into words a block at a time. A block travels as one row that holds its distinct words
+and its documents, so documents are never joined or shuffled. The words that most blocks have are
+folded once for the whole corpus, up to a bound in bytes; every other word is folded in its block.
 
 While a word is being merged it is an array of bytes in which each token takes four: the UTF-8 form
 of one character, the token's *symbol*. Symbols sort as their ranks do, and no match can begin inside
@@ -12,19 +13,24 @@ import base64
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions import ColumnOrName
 from materia.functions.arrays import using
 from materia.functions.json_text import constant
-from materia.llm.words import distinct_words, text_batches, whole_text
+from materia.llm.arrays import Lists, offsets_of
+from materia.llm.words import distinct_chunks, split_chunks, text_batches, whole_text
+from materia.workspace import stash
 
 # The split pattern of byte-level vocabularies in the style of GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -32,10 +38,16 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A larger block has fewer distinct words for its size, and takes more memory.
 BLOCK_BYTES = 8 << 20
 
+# The most that the common words and their ids can take; in practice it is about half of this.
+COMMON_BYTES = 64 << 20
+
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
-_BLOCK = "words array<binary>, doc_ids array<bigint>, word_numbers array<array<int>>"
+_BLOCK = (
+    "words array<binary>, known_ids array<array<int>>, "
+    "doc_ids array<bigint>, word_numbers array<array<int>>"
+)
 
 
 def _symbol(rank: int) -> str:
@@ -148,23 +160,76 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return join_pieces(ids, vocabulary.pieces)
 
 
-def _split_into_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    split = regex.compile(SPLIT_PATTERN).findall
-    for batch in text_batches(batches, BLOCK_BYTES):
-        words, numbers = distinct_words(batch["text"], split)
-        columns = words.cast(pa.binary()), batch["doc_id"], numbers.to_arrow()
-        cells = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns]
-        yield pa.record_batch(cells, ["words", "doc_ids", "word_numbers"])
-
+def _split(chunks: pa.Array) -> tuple[pa.Array, Lists]:
+    """The distinct binary words of `chunks`, and each chunk's numbers.
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    Most chunks are letters after a space, and so are one word without asking the pattern.
+    """
+    is_word = pc.and_(
+        pc.starts_with(chunks, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1))
+    ).to_numpy(zero_copy_only=False)
+    found, table = split_chunks(chunks.filter(~is_word), regex.compile(SPLIT_PATTERN).findall)
+    words = pa.concat_arrays([found, chunks.filter(is_word).cast(pa.string())]).dictionary_encode()
+    of_found, of_whole = np.split(words.indices.to_numpy(), [len(found)])
+    sizes = np.ones(len(chunks), np.int64)
+    sizes[~is_word] = table.sizes
+    is_whole, numbers = np.repeat(is_word, sizes), np.empty(sizes.sum(), np.int32)
+    numbers[is_whole], numbers[~is_whole] = of_whole, of_found[table.values]
+    return words.dictionary.cast(pa.binary()), Lists(numbers, offsets_of(sizes))
+
+
+def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_batches(batches, BLOCK_BYTES):
+        chunks, _ = distinct_chunks(batch["text"])
+        yield pa.record_batch({"word": _split(chunks)[0]})
+
+
+def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
+    """`word` and `ids` of the words that are in the most blocks, as many as fit in `max_bytes`."""
+    blocks = texts.select("text").mapInArrow(_words_of_blocks, "word binary").groupBy("word").count()
+    grade = F.floor(4 * F.log2("count")).alias("grade")
+    recurring = stash(blocks.where(F.col("count") > 1).select("word", grade), "recurring-words")
+    # At worst each byte of a word becomes a token of four bytes, and both cells have an offset.
+    grades = recurring.groupBy("grade").agg(F.sum(5 * F.octet_length("word").cast("long") + 8))
+    chosen, size = [], 0
+    for grade, more in sorted(grades.collect(), reverse=True):
+        if size + more <= max_bytes:
+            chosen, size = [*chosen, grade], size + more
+    common = recurring.where(F.col("grade").isin(chosen)).repartition(size // BLOCK_BYTES + 1, "word")
+    return common.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
+    common_words, common_ids = common.value
+    for batch in text_batches(batches, BLOCK_BYTES):
+        chunks, numbers = distinct_chunks(batch["text"])
+        words, table = _split(chunks)
+        columns = {
+            "words": words,
+            "known_ids": common_ids.take(pc.index_in(words, common_words)),
+            "doc_ids": batch["doc_id"],
+            "word_numbers": numbers.expand(table).to_arrow(),
+        }
+        cells = [pa.ListArray.from_arrays([0, len(column)], column) for column in columns.values()]
+        yield pa.record_batch(cells, list(columns))
+
+
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = COMMON_BYTES
+) -> DataFrame:
     """`doc_id` and the token `ids` of the whole `text`, without special tokens.
 
     There is one row per input row, also for null and repeated ids. A null or empty text has no
-    tokens. Other columns are ignored.
+    tokens. Other columns are ignored. `common_bytes` bounds the broadcast of common words, and has
+    no effect on the result.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    blocks = texts.mapInArrow(_split_into_blocks, _BLOCK)
+    common = _encode_common_words(texts, vocabulary, common_bytes).columns
+    shared = docs.sparkSession.sparkContext.broadcast([cells.combine_chunks() for cells in common])
+    blocks = texts.mapInArrow(partial(_blocks, common=shared), _BLOCK)
+
+    def word_ids(word: Column, known: Column) -> Column:
+        return F.coalesce(known, encode_word(word, vocabulary))
 
     def documents(encoded: Column) -> Column:
         def document(doc_id: Column, numbers: Column) -> Column:
@@ -173,5 +238,4 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return F.zip_with("doc_ids", "word_numbers", document)
 
-    encoded_words = F.transform("words", lambda word: encode_word(word, vocabulary))
-    return blocks.select(F.inline(using(encoded_words, documents)))
+    return blocks.select(F.inline(using(F.zip_with("words", "known_ids", word_ids), documents)))

@@ -142,10 +142,24 @@ def distinct_chunks(texts: pa.Array) -> tuple[pa.Array, Lists]:
     return chunks.dictionary.cast(pa.large_string()), numbers
 
 
-def distinct_words(texts: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Lists]:
-    """The distinct words that `split` finds in the chunks of `texts`, and each text's numbers."""
-    chunks, chunk_numbers = distinct_chunks(texts)
+def join_chunks(chunks: pa.Array, most: int) -> pa.Array:
+    """Join runs of up to `most` chunks, wherever `distinct_chunks` would cut them apart again."""
+    data, offsets = _utf8(chunks)
+    padded, starts = np.append(data, np.uint8(_SPACE)), offsets[:-1]
+    leads_word = (padded[starts] == _SPACE) & ~_MAY_BEGIN_WHITE_SPACE[padded[starts + 1]]
+    follows = leads_word & (np.diff(offsets) > 1) & (np.arange(len(starts)) % most > 0)
+    return binary_array(data, np.append(starts[~follows], len(data))).cast(pa.large_string())
+
+
+def split_chunks(chunks: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Lists]:
+    """The distinct words that `split` finds in `chunks`, and each chunk's numbers."""
     found = pa.array(map(split, chunks.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
     words = found.values.dictionary_encode()
-    table = Lists(words.indices.to_numpy(), found.offsets.to_numpy())
-    return words.dictionary, chunk_numbers.expand(table)
+    return words.dictionary, Lists(words.indices.to_numpy(), found.offsets.to_numpy())
+
+
+def distinct_words(texts: pa.Array, split: Callable[[str], list[str]]) -> tuple[pa.Array, Lists]:
+    """The distinct words that `split` finds in the chunks of `texts`, and each text's numbers."""
+    chunks, numbers = distinct_chunks(texts)
+    words, table = split_chunks(chunks, split)
+    return words, numbers.expand(table)
