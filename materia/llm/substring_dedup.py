@@ -174,10 +174,10 @@ def remove_repeated_passages(
         .agg(F.collect_set(F.struct("version", "start", "end")).alias("matches"))
     )
     own = using(version, lambda own: F.filter("matches", lambda match: match["version"] == own))
+    matched = evaluate_once(attach(matches, "left"), matches=F.when(F.isnotnull("matches"), own))
     cut = F.arrow_udf(_cut_all, from_arrow_schema(_CUT))
     return (
-        evaluate_once(attach(matches, "left"), matches=F.when(F.isnotnull("matches"), own))
-        .select("row", cut(F.col("row.text").cast("binary"), "matches").alias("cut"))
+        evaluate_once(matched, cut=cut(F.col("row.text").cast("binary"), "matches"))
         .select("row", "cut.*")
         .withColumn("kept_text", F.coalesce(F.col("kept_text").cast("string"), "row.text"))
     )

@@ -63,10 +63,11 @@ def test_what_stays_keeps_its_layout(spark):
     assert list(found[2].row.asDict()) == docs.columns
 
 
-def test_the_corpus_is_shuffled_once(spark, sample):
+def test_the_corpus_is_shuffled_and_cut_once(spark, sample):
     docs = spark.read.parquet(f"{sample.path}/documents.parquet")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = executed_plan(remove_repeated_passages(docs))
+        plan = executed_plan(remove_repeated_passages(docs).where("n_removed < n_words"))
+    assert plan.count("ArrowEvalPython") == 1
     assert len(re.findall(r"FileScan parquet \[[^\]]*text#", plan)) == 1
 
 
