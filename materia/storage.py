@@ -1,5 +1,7 @@
 """Paths and folders, through the same file system that Spark writes to."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -9,9 +11,9 @@ def _locate(spark: SparkSession, path: str):
 
 
 def qualified_uri(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme, so that it means the same place on every machine."""
+    """`path` with its scheme as Arrow spells it, so that it means the same place in every task."""
     file_system, located = _locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
+    return re.sub("^s3a:", "s3:", file_system.makeQualified(located).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
