@@ -35,6 +35,7 @@ from materia.llm.words import (
     text_slices,
     whole_text,
 )
+from materia.operators.cells import evaluate_once
 from materia.operators.combine import lookup, union_all
 from materia.workspace import stash
 
@@ -287,9 +288,9 @@ def find_contamination(
         gathered("spans").alias("hit_spans"), gathered("item_ids").alias("item_ids")
     )
     by_text = by_text.withColumn("n_hit", _covered_words(F.col("hit_spans")))
-    n_words = F.arrow_udf(_count_words, "bigint")("text").alias("n_words")
+    counted = evaluate_once(texts, n_words=F.arrow_udf(_count_words, "bigint")("text"))
     n_hit = F.zeroifnull("n_hit")
-    return lookup(texts.select("doc_id", "key", n_words), by_text, "key").select(
+    return lookup(counted.drop("text"), by_text, "key").select(
         "doc_id",
         "key",
         "n_words",

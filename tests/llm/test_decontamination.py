@@ -6,7 +6,7 @@ import pytest
 from materia.llm.decontamination import BLOCK_BYTES, drop_contaminated, find_contamination
 from materia.llm.inputs import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, prose, table
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, executed_plan
 
 
 def words_of(text):
@@ -74,3 +74,8 @@ def test_filtering_keeps_rows_as_they_are(spark):
     kept = drop_contaminated(docs, table(spark, [(1, "a b")], SCHEMAS["benchmark"]))
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id", "text"), [(1, "b a"), (2, None), (2, None)])
+
+
+def test_words_are_counted_once_when_the_result_is_filtered(spark):
+    found = outcome(spark, [(1, "a b")], [(1, "a")]).where("contaminated")
+    assert executed_plan(found).count("ArrowEvalPython") == 1
