@@ -1,40 +1,27 @@
-"""For each row, how many rows of its group have a tag in common with it, without forming pairs."""
+"""For each row, how many rows of its group have a tag in common with it, without pairing rows."""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from materia.operators.combine import lookup, union_all
-from materia.workspace import checkpoint, measured
+from materia.operators.combine import lookup
+from materia.workspace import checkpoint
 
-# Sets up to this size are expanded into their subsets; the rare larger ones are joined by tag.
-MAX_EXPANDED_TAGS = 6
 
+def _shared_tags(sets: DataFrame, group: Sequence[str], tags: str) -> DataFrame:
+    """Add `shared`: the tags that some other set of the group has too, commonest first."""
+    held = sets.withColumn("tag", F.explode(tags))
+    holders = held.groupBy(*group, "tag").agg(F.count("*").alias("holders"))
+    ranked = F.when(F.col("holders") > 1, F.struct("holders", "tag"))
+    shared = F.sort_array(F.collect_list(ranked), asc=False)["tag"]
+    return lookup(held, holders, [*group, "tag"]).groupBy(*sets.columns).agg(shared.alias("shared"))
 
-def _by_subsets(sets: DataFrame, group: Sequence[str], tags: str, counts: list[str]) -> DataFrame:
-    """Inclusion and exclusion: add the rows that hold each odd subset, subtract each even one."""
-    mask = F.explode(F.sequence(F.lit(1), F.pow(2, F.array_size(tags)).cast("int") - 1))
-    subset = F.filter(tags, lambda _, index: F.getbit("mask", index) == 1)
-    subsets = sets.withColumn("mask", mask).withColumn("subset", subset)
-    totals = subsets.groupBy(*group, "subset").agg(*[F.sum(name).alias(name) for name in counts])
-    sign = F.array_size("subset") % 2 * 2 - 1
-    return lookup(subsets.select(*group, tags, "subset"), totals, [*group, "subset"]).select(
-        *group, tags, *[(sign * F.col(name)).alias(name) for name in counts]
-    )
 
-
-def _by_shared_tag(
-    sets: DataFrame, others: DataFrame, group: Sequence[str], tags: str, counts: list[str]
-) -> DataFrame:
-    """Each set with each of `others` that it overlaps, once: at their smallest shared tag."""
-    own = sets.select(*group, tags, F.explode(tags).alias("tag"))
-    theirs = others.select(
-        *group, *counts, F.col(tags).alias("other"), F.explode(tags).alias("tag")
-    )
-    met = own.join(theirs, [*group, "tag"])
-    once = met.where(F.col("tag") == F.array_min(F.array_intersect(tags, "other")))
-    return once.select(*group, tags, *counts)
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """One row per set and shared `tag`, with the tags `before` it."""
+    held = sets.select("*", F.posexplode("shared").alias("place", "tag"))
+    return held.withColumn("before", F.slice("shared", 1, F.col("place"))).drop("shared", "place")
 
 
 def count_overlapping(
@@ -43,17 +30,20 @@ def count_overlapping(
     """Add one column per entry of `counts`: the overlapping rows that meet its condition.
 
     A row overlaps itself. `group` columns are non-null, and `tags` is a sorted, non-empty array
-    without repeats. Rows with equal tags are counted together first, so the work follows the
-    number of distinct sets, not the size of a group.
+    without repeats.
+
+    Two sets are counted at the commonest tag that they share, which is where the tags before it have
+    nothing in common. So all sets with the same tags before it meet as one: however many hold the
+    commonest tags of a group, they are a single row of the join, and tags of one set join nothing.
     """
     names = list(counts)
-    is_large = F.array_size(tags) > MAX_EXPANDED_TAGS
+    sums = [F.sum(name).alias(name) for name in names]
     sets = rows.groupBy(*group, tags).agg(*[F.count_if(counts[name]).alias(name) for name in names])
-    sets, seen = measured(checkpoint, sets, large=F.count_if(is_large))
-    small, large = sets.where(~is_large), sets.where(is_large)
-    terms = [_by_subsets(small, group, tags, names)]
-    if seen["large"]:
-        terms.append(_by_shared_tag(small, large, group, tags, names))
-        terms.append(_by_shared_tag(large, sets, group, tags, names))
-    sums = union_all(terms).groupBy(*group, tags).agg(*[F.sum(name).alias(name) for name in names])
-    return lookup(rows, sums, [*group, tags])
+    sets = checkpoint(_shared_tags(sets, group, tags))
+    prefix = [*group, "tag", "before"]
+    totals = _prefixes(sets).groupBy(*prefix).agg(*sums)
+    met = totals.drop(*names).join(totals.withColumnRenamed("before", "other"), [*group, "tag"])
+    first_met = met.where(~F.arrays_overlap("before", "other")).groupBy(*prefix).agg(*sums)
+    terms = lookup(_prefixes(sets).drop(*names), first_met, prefix).drop("tag", "before")
+    alone = sets.where(F.array_size("shared") == 0).drop("shared")
+    return lookup(rows, terms.unionByName(alone).groupBy(*group, tags).agg(*sums), [*group, tags])

@@ -1,42 +1,65 @@
 """An exact join on edit distance that never compares all pairs.
 
-Two texts within k edits become equal when at most k characters are deleted from each (Bocek, Hunt
-and Stiller, "Fast similarity search in large dictionaries", 2007), so candidates meet in an
-equi-join on what the deletions leave: their signatures. The same holds for equally long heads of
-the two texts, which keeps the signatures per text constant. Texts whose signature is too common to
-tell them apart try again with heads twice as long, up to the whole text. Heads only find candidates
-and lose none; the distance is always that of the whole texts.
+k edits can spoil at most k stretches of a text that don't overlap, so of any k + 1 of them one is
+found unchanged, and nearly in its place, in every text within k edits (Qin and others, "Efficient
+exact edit similarity query processing with the asymmetric signature scheme", 2011). One side is cut
+into stretches, and each text joins on those of its own that the other side has least often. Signatures
+cover the whole text and grow in step with its length.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from materia.operators.combine import union_all
-from materia.workspace import checkpoint, checkpoint_all, measured, task_count
+from materia.operators.cells import evaluate_once
+from materia.operators.ordering import first_rows
+from materia.workspace import task_count
 
-HEAD_LENGTH = 12
+# The length of a stretch; a text too short for enough of them is cut into shorter ones.
+STRETCH_LENGTH = 4
 
-# A signature that more texts share is lengthened instead of joined on.
-MAX_TEXTS_PER_SIGNATURE = 64
 
+def _spread(texts: DataFrame, name: str) -> DataFrame:
+    # Few bytes are about to become many rows, so the partitions must not be sized by those bytes.
+    return texts.toDF(name).repartition(task_count(texts.sparkSession), name)
+
+
+def _stretches(texts: DataFrame, edits: int) -> DataFrame:
+    """One row per stretch (`start` from 0, `size`) of a text that has `length` characters."""
+    count = f"greatest(length div {STRETCH_LENGTH}, {edits + 1})"
+    numbered = texts.selectExpr("*", f"explode(sequence(0L, {count} - 1)) AS number")
+    return numbered.withColumn("start", F.expr(f"int(number * length div {count})")).withColumn(
+        "size", F.expr(f"int((number + 1) * length div {count}) - start")
+    )
+
+
+def _signature(text: str, shift: Column | int = 0) -> Column:
+    stretch = F.substring(text, F.col("start") + shift + 1, F.col("size"))
+    return F.xxhash64("length", "number", stretch).alias("signature")
 
-def _signatures(texts: DataFrame, length: int, edits: int) -> DataFrame:
-    """One row per text and way of deleting `edits` characters from its head.
 
-    Of a run of equal characters only the first is deleted, since all would leave the same.
+def _offered_signatures(texts: DataFrame, edits: int) -> DataFrame:
+    """What a text shows wherever a stretch of a close text can have moved to.
+
+    A shift takes as many edits before the stretch, and the rest of the difference in length takes
+    edits after it.
     """
-    (text,) = texts.columns
-    # Few bytes are about to become many rows, so the partitions must not be sized by those bytes.
-    spread = texts.repartition(task_count(texts.sparkSession), text)
-    one_byte_each = F.regexp_replace(F.rpad(text, length, " "), r"\P{ASCII}", "?").cast("binary")
-    rows = spread.select(text, one_byte_each.alias("rest"), F.lit(1).alias("start"))
-    for deleted in range(edits):
-        rows = (
-            rows.selectExpr("*", f"explode(sequence(start, {length - deleted})) AS at")
-            .where("at = start OR substring(rest, at, 1) <> substring(rest, at - 1, 1)")
-            .selectExpr(text, "overlay(rest, X'', at, 1) AS rest", "at AS start")
-        )
-    return rows.select(text, F.xxhash64("rest").alias("signature"))
+    band = range(-edits, edits + 1)
+    moves = [(gap, shift) for gap in band for shift in band if abs(shift) + abs(gap - shift) <= edits]
+    moved = texts.withColumn("move", F.explode(F.lit(list(map(list, moves)))))
+    moved = moved.withColumn("length", F.length("right") - F.col("move")[0]).where("length >= 0")
+    return _stretches(moved, edits).select("right", _signature("right", F.col("move")[1])).distinct()
+
+
+def candidate_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
+    """Pairs of `left` and `right`, perhaps repeated, among which are all within `max_distance`."""
+    offered = _offered_signatures(_spread(right, "right"), max_distance)
+    cut = _stretches(_spread(left, "left").withColumn("length", F.length("left")), max_distance)
+    counts = evaluate_once(offered.groupBy("signature").count(), signature=F.col("signature"))
+    # Spark takes exploded rows to be as few as their input and might broadcast them unchecked. In a
+    # merge join it also splits a signature that remains hot.
+    rated = cut.select("left", _signature("left")).join(counts.hint("merge"), "signature", "left")
+    rarest = first_rows(rated, ["left"], ["count", "signature"], max_distance + 1)
+    return rarest.join(offered.hint("merge"), "signature").select("left", "right")
 
 
 def close_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFrame:
@@ -44,23 +67,6 @@ def close_pairs(left: DataFrame, right: DataFrame, max_distance: int) -> DataFra
 
     Each input is one column of distinct, non-null texts.
     """
-    sides = [left.toDF("left"), right.toDF("right")]
-    candidates = []
-    length = max(HEAD_LENGTH, max_distance)
-    while True:
-        lefts, rights = (_signatures(side, length, max_distance) for side in sides)
-        can_grow = F.max(F.length("right")) > length
-        is_crowded = (F.count("*") > MAX_TEXTS_PER_SIGNATURE) & can_grow
-        crowds = rights.groupBy("signature").agg(is_crowded.alias("crowded")).where("crowded")
-        crowds, seen = measured(checkpoint, crowds, count=F.count("*"))
-        sparse = rights.join(crowds, "signature", "left_anti") if seen["count"] else rights
-        # Spark takes exploded rows to be as few as their input and might broadcast them unchecked.
-        candidates.append(lefts.join(sparse.hint("merge"), "signature").drop("signature"))
-        if not seen["count"]:
-            break
-        in_crowds = (side.join(crowds, "signature", "left_semi") for side in (lefts, rights))
-        sides = checkpoint_all(*[side.drop("signature").distinct() for side in in_crowds])
-        length *= 2
-
     distance = F.levenshtein("left", "right", max_distance)
-    return union_all(candidates).where(distance >= 0).distinct().withColumn("distance", distance)
+    candidates = candidate_pairs(left, right, max_distance)
+    return candidates.where(distance >= 0).distinct().withColumn("distance", distance)

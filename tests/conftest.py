@@ -39,6 +39,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample(request) -> DataFolder:
     """The sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     scale = request.config.getoption("--data", "sf0.01")
     return DataFolder(Path(os.environ["TEST_DATA_DIR"]) / scale)
 

@@ -1,11 +1,9 @@
-from collections import defaultdict
 from random import Random
 
-import pytest
-
 from materia.operators import graph
+from materia.plans.markets import queries
 from materia.sources.tables import small_table
-from tests.support.data import assert_rows, tuples
+from tests.support.data import assert_rows
 
 
 def plain_components(edges: list[tuple[str, str]]) -> set[frozenset]:
@@ -16,25 +14,22 @@ def plain_components(edges: list[tuple[str, str]]) -> set[frozenset]:
     return {group for group in group_of.values() if len(group) > 1}
 
 
-@pytest.mark.parametrize("residue", [0, 3000, graph.MAX_RESIDUE_BYTES])
-def test_components_of_a_chain_a_star_and_random_edges(spark, residue):
+def test_components_of_a_chain_a_star_and_random_edges(spark):
     random = Random(5)
     edges = [(f"chain {n:03}", f"chain {n + 1:03}") for n in range(150)]
     edges += [(f"leaf {n}", "hub") for n in range(100)] + [("loop", "loop")]
     edges += [(str(random.randrange(120)), str(random.randrange(120))) for _ in range(60)]
-    labelled = graph.connected_components(
-        small_table(spark, edges * 2, "a string, b string"), residue
-    )
+    labelled = graph.connected_components(small_table(spark, edges * 2, "a string, b string"))
+    assert_rows(labelled, [(node, min(group)) for group in plain_components(edges) for node in group])
+
 
-    groups = defaultdict(list)
-    for node, label in tuples(labelled):
-        groups[label].append(node)
-    assert sorted(map(sorted, groups.values())) == sorted(map(sorted, plain_components(edges)))
+def test_a_long_chain_of_shared_patents_is_one_family(spark, sample, tmp_path):
+    lines = [{"appl_no": f"{n:03}", "patent_no": str(n + k)} for n in range(300) for k in (0, 1)]
+    families = queries.patent_families(spark, sample.derive(tmp_path, drug_patents=lines).path)
+    assert_rows(families, [(f"{n:03}", "000", 300, 301) for n in range(300)])
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, graph.MAX_FRONTIER_BYTES])
-def test_the_nearest_start_wins_and_then_the_smallest(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(graph, "MAX_FRONTIER_BYTES", broadcast_bytes)
+def test_the_nearest_start_wins_and_each_node_is_stored_once(spark):
     starts = small_table(
         spark, [("a", 1), ("b", 7), ("b", 9), ("c", 8)], "node string, origin long"
     )
@@ -47,3 +42,4 @@ def test_the_nearest_start_wins_and_then_the_smallest(spark, monkeypatch, broadc
     assert_rows(
         reached, [("a", 0, 1), ("b", 0, 7), ("c", 0, 8), ("x", 1, 1), ("y", 1, 7), ("z", 2, 7)]
     )
+    assert spark.read.parquet(*reached.inputFiles()).count() == 6

@@ -5,8 +5,8 @@ from random import Random
 import duckdb
 from pyspark.sql import functions as F
 
-from materia.operators.overlap import MAX_EXPANDED_TAGS, count_overlapping
-from materia.operators.similarity import close_pairs
+from materia.operators.overlap import count_overlapping
+from materia.operators.similarity import candidate_pairs, close_pairs
 from materia.sources.tables import small_table
 from tests.support.data import assert_rows
 
@@ -31,7 +31,7 @@ def test_close_pairs_also_among_texts_that_share_a_long_beginning(spark):
 
 def test_overlap_counts_with_small_and_large_tag_sets(spark):
     random = Random(9)
-    sizes = [1, 1, 2, 3, MAX_EXPANDED_TAGS, MAX_EXPANDED_TAGS + 1, 40]
+    sizes = [1, 1, 2, 3, 6, 7, 40]
     rows = [
         (number, random.choice("ab"), sorted(random.sample(range(60), random.choice(sizes))))
         for number in range(200)
@@ -48,3 +48,15 @@ def test_overlap_counts_with_small_and_large_tag_sets(spark):
         others = [row[0] for row in rows if row[1] == market and set(tags) & set(row[2])]
         expected.append((number, len(others), sum(other < 50 for other in others)))
     assert_rows(counted.select("number", "everyone", "early"), expected)
+
+
+def test_long_names_that_differ_only_at_the_end_bring_few_candidates(spark):
+    names = spark.range(1000).select(F.concat(F.lit("international" * 10), F.md5(F.hex("id"))))
+    assert candidate_pairs(names, names, 2).count() < 5000
+
+
+def test_a_crowd_that_shares_six_tags_and_has_one_each_is_counted_without_pairs(spark):
+    # Pairing these sets would take 15 thousand million rows.
+    rows = spark.range(50_000).selectExpr("1 AS market", "array(-6, -5, -4, -3, -2, -1, id) AS tags")
+    counted = count_overlapping(rows, ["market"], "tags", {"everyone": F.lit(True)})
+    assert_rows(counted.groupBy("everyone").count(), [(50_000, 50_000)])

@@ -10,10 +10,10 @@ def test_run_folders_lie_in_the_configured_shared_folder(spark):
     assert first != second and first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_root(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:/dw/"}, sparkContext=context)
+    assert shared_root(session) == "hdfs:/dw/materia-scratch"
 
 
 def test_all_jobs_finish_before_a_failure_is_raised(spark):
