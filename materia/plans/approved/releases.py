@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from materia.functions.content import text_lines
 from materia.operators.cells import evaluate_once
+from materia.operators.combine import union_all
 from materia.plans.approved import files, star
-from materia.sinks.files import save
-from materia.sinks.named_files import publish_csv_parts
+from materia.sinks.files import replace_csv_parts, save
 from materia.sources import delimited
 from materia.sources.archives import base_name, with_members
 from materia.sources.rules import HeaderRules
-from materia.workspace import run_folder
+from materia.workspace import run_each, run_folder
 
 # A release holds a member `<name>.txt` for each of these.
 MEMBERS = ("products", "patent", "exclusivity")
@@ -37,7 +37,7 @@ def open_releases(landed: DataFrame) -> DataFrame:
     archives = landed.where((F.col("folder") == "approved") & F.col("file_name").ilike("%.zip"))
     contents = F.array(*[_last_member(name) for name in MEMBERS])
     opened = evaluate_once(
-        with_members(archives),
+        with_members(archives, rf"(^|/)({'|'.join(MEMBERS)})\.txt\Z"),
         unreadable=F.isnull("members"),
         texts=F.transform(contents, text_lines),
     )
@@ -79,7 +79,13 @@ def ingest_releases(landed: DataFrame, rules: HeaderRules, out_dir: str) -> Data
     """
     releases = save(open_releases(landed), run_folder(landed.sparkSession, "releases"), "opened")
     good = releases.where(F.col("status") == "ok").select("file_id")
-    written = publish_csv_parts(release_tables(releases, rules), good, out_dir)
+    tables = release_tables(releases, rules)
+
+    def write(name: str) -> DataFrame:
+        counts = replace_csv_parts(tables[name], good, out_dir, name)
+        return counts.withColumn("table_name", F.lit(name))
+
+    written = union_all(run_each(landed.sparkSession, write, tables).values())
     counts = written.groupBy("file_id").agg(
         *[
             F.sum(F.when(F.col("table_name") == table, F.col("row_count"))).alias(column)

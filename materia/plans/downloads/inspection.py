@@ -12,7 +12,7 @@ from materia.functions.content import (
     starts_with,
 )
 from materia.operators.cells import evaluate_once
-from materia.sources.archives import base_name, members_like, with_members
+from materia.sources.archives import base_name, unpack, with_members
 
 PREVIEW_LINES = 3
 
@@ -45,17 +45,13 @@ def repeated_downloads(landed: DataFrame) -> DataFrame:
 
 def archive_members(landed: DataFrame) -> DataFrame:
     """The members of all archives with their bytes; a broken archive gives one row, numbered 0."""
-    archives = with_members(landed.where(looks_zipped("content")))
-    members = archives.where(F.isnull("members") | (F.array_size("members") > 0)).select(
-        "file_id", F.posexplode_outer("members").alias("index", "member")
-    )
-    return members.select(
+    return unpack(landed.where(looks_zipped("content"))).select(
         "file_id",
-        F.coalesce(F.col("index") + 1, F.lit(0)).alias("member_no"),
-        F.col("member.name").alias("member_name"),
-        base_name(F.col("member.name")).alias("base_name"),
-        *_fingerprint(F.col("member.content")),
-        "member.content",
+        "member_no",
+        "member_name",
+        base_name(F.col("member_name")).alias("base_name"),
+        *_fingerprint(F.col("content")),
+        "content",
     )
 
 
@@ -68,10 +64,11 @@ def unwrap_text_downloads(landed: DataFrame) -> DataFrame:
     zipped = looks_zipped("content")
     files = landed.where((F.col("folder") == "approved") & F.col("file_name").ilike("%.txt"))
     stem = F.regexp_replace(F.lower("file_name"), r"\.txt\z", "")
-    texts = members_like("%.txt")
+    texts = F.col("members")
     namesakes = F.filter(texts, lambda member: F.lower(member["name"]).contains(stem))
     opened = evaluate_once(
-        with_members(files, only=zipped), member=F.coalesce(F.get(namesakes, 0), F.get(texts, 0))
+        with_members(files, r"\.txt\Z", only=zipped),
+        member=F.coalesce(F.get(namesakes, 0), F.get(texts, 0)),
     )
     outcome = (
         F.when(F.isnotnull("member"), "extracted")

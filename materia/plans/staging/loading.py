@@ -10,7 +10,7 @@ from materia.operators.cells import flags_to_booleans
 from materia.operators.integrity import TableRule, rules_for
 from materia.plans.staging.validation import parse_known_files
 from materia.sinks.files import save
-from materia.sinks.warehouse import Schema, load_tables, raise_first_error
+from materia.sinks.warehouse import Schema, load_tables
 from materia.sources.staged import table_rows
 from materia.sources.tables import small_table
 from materia.workspace import measured, run_folder
@@ -55,13 +55,13 @@ def replace_tables(
 ) -> DataFrame:
     """Replace each table of the chosen source `areas` by the rows of all its staged files.
 
-    Unreadable files are counted and passed over. Returns what each table received.
+    Unreadable files are counted and passed over. Returns what each table received; one whose load
+    failed keeps its old rows and has `rows_loaded` -1.
     """
     rules = rules_for(rules, areas)
     files = keep_by_table(parse_known_files(staged, rules))
     tables = {rule.table_name: loadable_rows(files, rule) for rule in rules}
     loads = load_tables(target, tables, metrics=_cell_counts)
-    raise_first_error(loads)
     loaded = small_table(
         staged.sparkSession,
         [

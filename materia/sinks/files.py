@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from materia.workspace import measured, run_each
+from materia.workspace import measured, run_each, stash
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +31,10 @@ _REPLACE_OPTIONS = {
 }
 
 
-def write_csv(frame: DataFrame, folder: str, table: str) -> None:
+def write_csv(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> None:
     """Replace a CSV table."""
     writer = frame.write.options(**CSV_OPTIONS, **_REPLACE_OPTIONS)
-    writer.csv(f"{folder}/{table}", mode="overwrite")
+    writer.save(f"{folder}/{table}", "csv", mode="overwrite", partitionBy=partition_by)
 
 
 def write_csv_tables(tables: Mapping[str, DataFrame], folder: str) -> None:
@@ -51,7 +51,30 @@ def read_csv(
     return reader.csv(f"{folder}/{table}", schema=schema)
 
 
-def save(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> DataFrame:
+def replace_csv_parts(frame: DataFrame, parts: DataFrame, folder: str, table: str) -> DataFrame:
+    """Replace `folder/table/<column>=<value>` for each value of `parts`, and no other part.
+
+    `parts` is one column of distinct values, which include those of `frame`. A large part is written
+    by several tasks, and one without rows becomes a header alone. Returns each part's `row_count`.
+    """
+    (part,) = parts.columns
+    frame = stash(frame, table)
+    counts = parts.join(frame.groupBy(part).agg(F.count("*").alias("row_count")), part, "left")
+    options = {**CSV_OPTIONS, "partitionOverwriteMode": "dynamic"}
+
+    def write(rows: DataFrame, header: bool) -> None:
+        writer = rows.write.options(**options).partitionBy(part)
+        writer.csv(f"{folder}/{table}", mode="overwrite", header=header)
+
+    write(frame.hint("rebalance", part), header=True)
+    names = [F.lit(name).alias(name) for name in frame.drop(part).columns]
+    write(counts.where(F.isnull("row_count")).select(part, *names), header=False)
+    return counts.fillna(0, "row_count")
+
+
+def save(
+    frame: DataFrame, folder: str, table: str, partition_by: str | list[str] | None = None
+) -> DataFrame:
     """Replace a Parquet table and continue from it: later readers skip columns and partitions."""
     path = f"{folder}/{table}"
     writer = frame.write.options(**_REPLACE_OPTIONS)

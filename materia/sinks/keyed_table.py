@@ -1,78 +1,104 @@
 """A Parquet table that is updated by key, batch after batch."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from materia.operators.ordering import first_rows
 from materia.sinks.files import save
-from materia.storage import complete_numbers
+from materia.storage import complete_numbers, partition_values
+from materia.workspace import measured
 
-# Every version that is a multiple of this holds the whole table, which bounds what a read merges.
-SNAPSHOT_INTERVAL = 16
+# A bucket is compacted rather than given more layers than this, which bounds what a read merges.
+MAX_LAYERS = 16
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """One row per `key`, stored as versions 0, 1, 2, ... that hold only the rows that changed.
 
+    Rows lie in `buckets` by a hash of the columns `on`, a part of the key that is by default all of
+    it. A batch reads, writes and compacts only the buckets that it touches. The number of buckets is
+    fixed for the life of a table, so choose it for the size that the table will reach.
+
     A version counts once its write has completed, and writing it again replaces it. A job that
-    stops half-way therefore just repeats its last batch under the same number. Versions before
-    the last snapshot are no longer read and may be expired.
+    stops half-way therefore just repeats its last batch under the same number. A bucket's layers
+    before its last whole one are no longer read and may be expired.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str]
+    on: Sequence[str] | None = None
+    buckets: int = 16
 
     def next_version(self) -> int:
         return max(complete_numbers(self.spark, self.path, "version"), default=-1) + 1
 
     def read(self) -> DataFrame:
         """The current row of each key."""
-        return self._latest(self._history(self.next_version()))
+        layers = self._layers(self.next_version())
+        return self._latest(self._history(layers, layers))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert or replace the rows `changes`, which has one row per key."""
         rows = changes.select(*self.schema.names)
-        if version > 0 and version % SNAPSHOT_INTERVAL == 0:
+        layers = self._layers(version)
+        full = [bucket for bucket, folders in layers.items() if len(folders) >= MAX_LAYERS]
+        if full:
             newest = rows.withColumn("version", F.lit(version))
-            rows = self._latest(self._history(version).unionByName(newest))
-        save(rows, self.path, f"version={version}")
+            rows = self._latest(self._history(layers, full).unionByName(newest))
+        placed = rows.withColumns({"bucket": self._bucket(), "whole": self._bucket().isin(full)})
+        save(placed.hint("rebalance", "bucket"), self.path, f"version={version}", ["bucket", "whole"])
 
     def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        version: int,
-        on: Sequence[str] | None = None,
+        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int
     ) -> None:
-        """Upsert `combine` of a batch and the stored rows that match it in `on`, or in the key.
+        """Upsert `combine` of a batch and the stored rows that match it in `on`.
 
         The batch is stored first. Its input is then parsed only once, and Spark knows its size,
-        so a small batch finds its stored rows without shuffling the table.
+        so a small batch finds its stored rows without shuffling their buckets.
         """
         rows = batch.select(*self.schema.names)
         if version > 0:
-            rows = save(rows, self.path, "incoming")
-            touched = F.struct(*(on or self.key)).alias("touched")
-            history = self._history(version).select("*", touched)
-            stored = self._latest(history.join(rows.select(touched), "touched", "left_semi"))
-            rows = stored.unionByName(rows)
+            rows, seen = measured(
+                lambda observed: save(observed, self.path, "incoming"),
+                rows,
+                buckets=F.to_json(F.collect_set(self._bucket())),
+            )
+            touched = F.struct(*(self.on or self.key)).alias("touched")
+            history = self._history(self._layers(version), json.loads(seen["buckets"]))
+            matching = history.select("*", touched).join(rows.select(touched), "touched", "left_semi")
+            rows = self._latest(matching).unionByName(rows)
         self.upsert(combine(rows), version)
 
-    def _history(self, before: int) -> DataFrame:
-        """All stored rows from the last snapshot up to version `before`, with their `version`."""
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*(self.on or self.key)), self.buckets)
+
+    def _layers(self, before: int) -> dict[int, list[str]]:
+        """Per bucket, its folders from its last whole layer up to version `before`."""
+        found = partition_values(self.spark, self.path, "version", "bucket", "whole")
+        layers = {}
+        for version, bucket, whole in sorted(found, key=lambda values: int(values[0])):
+            if int(version) < before:
+                earlier = [] if whole == "true" else layers.get(int(bucket), [])
+                folder = f"{self.path}/version={version}/bucket={bucket}/whole={whole}"
+                layers[int(bucket)] = [*earlier, folder]
+        return layers
+
+    def _history(self, layers: dict[int, list[str]], buckets: Collection[int]) -> DataFrame:
+        """All stored rows of some buckets, with their `version`."""
         schema = StructType(list(self.schema)).add("version", "long")
-        if before == 0:
+        folders = [folder for bucket in buckets for folder in layers.get(bucket, [])]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        snapshot = (before - 1) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        folders = [f"{self.path}/version={version}" for version in range(snapshot, before)]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*schema.names)
 
     def _latest(self, history: DataFrame) -> DataFrame:
         return first_rows(history, self.key, [F.desc("version")]).select(*self.schema.names)

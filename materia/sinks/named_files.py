@@ -1,102 +1,46 @@
-"""Files with names that the data decides, written by the tasks themselves.
+"""Byte-for-byte copies under names that the data decides, written by the tasks themselves.
 
-Spark's writers choose their own file names, and move every partition into place from one process
-at the end, which takes longer than the job once there are very many. Here a task writes under a
-hidden name and renames, so a file is whole or absent and a retried task does no harm.
+Spark's writers choose their own file names and formats. Here a task writes under a hidden name and
+renames, so a file is whole or absent and a retried task does no harm.
 """
 
-import hashlib
-import itertools
 import posixpath
 import uuid
-from collections.abc import Iterable, Iterator, Mapping
-from operator import itemgetter
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from materia.functions.json_text import constant
-from materia.operators.combine import union_all
-from materia.sinks.files import CSV_OPTIONS
 from materia.storage import qualified_uri
-from materia.workspace import checkpoint, task_count
+from materia.workspace import checkpoint
 
-_RECEIPT = "pieces bigint, size_bytes bigint, sha256 string"
-_RECEIPTS_PER_BATCH = 1000
-_BUFFER_BYTES = 1 << 16
 
-
-def _write_file(file_system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> dict:
+def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
-    count, digest = 0, hashlib.sha256()
     file_system.create_dir(folder)
-    stream = file_system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES)
-    with stream:
-        for piece in pieces:
-            stream.write(piece)
-            digest.update(piece)
-            count += 1
-        size = stream.tell()
+    with file_system.open_output_stream(unfinished, compression=None) as stream:
+        stream.write(content)
     file_system.move(unfinished, path)
-    return {"pieces": count, "size_bytes": size, "sha256": digest.hexdigest()}
 
 
-def publish_files(pieces: DataFrame, folder: str) -> DataFrame:
-    """Write the bytes `content` to `folder/<relative_path>`; adjacent rows of a path make one file.
+def publish_files(files: DataFrame, folder: str) -> DataFrame:
+    """Write each row's bytes `content` to `folder/<relative_path>`.
 
-    Returns a row per file: the other columns, which must be the same for all of its pieces, and
-    its number of `pieces`, `size_bytes` and `sha256`.
+    Returns the other columns, with each file's `size_bytes` and `sha256`.
     """
-    uri = qualified_uri(pieces.sparkSession, folder).replace("s3a://", "s3://", 1)
-    described = pieces.drop("content").schema
-    manifest = StructType([*described, *StructType.fromDDL(_RECEIPT)])
-    arrow_manifest = to_arrow_schema(manifest)
+    uri = qualified_uri(files.sparkSession, folder)
+    files = files.withColumns(
+        {"size_bytes": F.length("content").cast("long"), "sha256": F.sha2("content", 256)}
+    )
 
     def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for path, content in zip(batch["relative_path"].to_pylist(), batch["content"]):
+                _write_file(file_system, f"{root}/{path}", content.as_buffer())
+            yield batch.drop_columns("content")
 
-        def write(description: tuple, rows: Iterator[tuple]) -> dict:
-            file = dict(zip(described.names, description))
-            path = f"{root}/{file['relative_path']}"
-            return file | _write_file(file_system, path, map(itemgetter(-1), rows))
-
-        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-        receipts = itertools.starmap(write, itertools.groupby(rows, lambda row: row[:-1]))
-        while written := list(itertools.islice(receipts, _RECEIPTS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(written, arrow_manifest)
-
-    return checkpoint(pieces.select(*described.names, "content").mapInArrow(write_all, manifest))
-
-
-def publish_csv_parts(tables: Mapping[str, DataFrame], parts: DataFrame, folder: str) -> DataFrame:
-    """Write `folder/<table>/<column>=<value>/data.csv` for each table and each value of `parts`.
-
-    `parts` is one column of distinct ids that every table has too. A part without rows gets its
-    header all the same. Lines stream into the files, but each file is one task's work, so a part
-    should be of a size that suits a single file. Returns the id, `table_name` and `row_count`.
-    """
-    (part,) = parts.columns
-    columns = {name: table.drop(part).columns for name, table in tables.items()}
-    headers = constant({name: ",".join(columns[name]) for name in tables}, "map<string, string>")
-    lines = [parts.select(part, F.explode(headers).alias("table_name", "header"))]
-    for name, table in tables.items():
-        record = F.to_csv(F.struct(*columns[name]), CSV_OPTIONS)
-        lines.append(table.select(part, F.lit(name).alias("table_name"), record.alias("record")))
-
-    file = ["table_name", part]
-    in_order = (
-        union_all(lines)
-        .repartition(task_count(parts.sparkSession), *file)
-        .sortWithinPartitions(*file, F.isnull("header"))
-    )
-    pieces = in_order.select(
-        *file,
-        F.format_string(f"%s/{part}=%d/data.csv", *file).alias("relative_path"),
-        F.concat(F.coalesce("header", "record"), F.lit("\n")).cast("binary").alias("content"),
-    )
-    return publish_files(pieces, folder).select(*file, (F.col("pieces") - 1).alias("row_count"))
+    return checkpoint(files.mapInArrow(write_all, files.drop("content").schema))

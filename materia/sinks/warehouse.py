@@ -9,7 +9,13 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from materia.storage import count_data_files, make_folder
+from materia.storage import (
+    complete_numbers,
+    count_data_files,
+    make_folder,
+    mark_complete,
+    partition_values,
+)
 from materia.workspace import measured, run_each
 
 log = logging.getLogger(__name__)
@@ -19,6 +25,9 @@ DEFAULT_SCHEMA = "raw"
 # Rows per insert statement sent to a database.
 JDBC_BATCH_ROWS = 1000
 
+# What a summary gives as the rows of a table that failed, to tell it from one left alone.
+FAILED_ROWS = -1
+
 ColumnTypes = Mapping[str, str]
 
 
@@ -47,14 +56,19 @@ def _column_list(rows: DataFrame, types: ColumnTypes | None = None) -> str:
 
 @dataclass(frozen=True)
 class CatalogSchema:
-    """Parquet tables in Spark's catalog, stored under `location` or where the catalog chooses."""
+    """Parquet tables in Spark's catalog, stored under `location` or where the catalog chooses.
+
+    A replacement is written to `<table>/version=<n>`, and the table turns to it only once it is
+    complete, so a failed load leaves the old rows readable. Earlier versions may be expired.
+    """
 
     spark: SparkSession
     name: str = DEFAULT_SCHEMA
     location: str | None = None
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} {self._location_clause()}")
+        location = self._location_clause(self.location) if self.location else ""
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} {location}")
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))
@@ -63,11 +77,32 @@ class CatalogSchema:
         self, table: str, rows: DataFrame, append: bool = False, types: ColumnTypes | None = None
     ) -> None:
         if append:
-            rows = self._ready_to_append(table, rows, types)
-        else:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
-            self._create_table(table, _column_list(rows, types))
-        rows.write.insertInto(self._qualified(table), overwrite=not append)
+            self._ready_to_append(table, rows, types).write.insertInto(self._qualified(table))
+            return
+        self._refuse_managed(table)
+        home, columns = self._home(table), _column_list(rows, types)
+        taken = [int(number) for (number,) in partition_values(self.spark, home, "version")]
+        folder = f"{home}/version={max(taken, default=0) + 1}"
+        rows.write.parquet(folder)
+        mark_complete(self.spark, folder)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(table)}")
+        self._create_table(table, columns, folder)
+
+    def replace_parts(self, table: str, rows: DataFrame, part: str) -> None:
+        """In a table that is partitioned by `part`, replace just the partitions that `rows` have.
+
+        They are swapped in when all tasks have succeeded.
+        """
+        self._refuse_managed(table)
+        name, folder = self._qualified(table), f"{self._home(table)}/by_{part}"
+        writer = rows.hint("rebalance", part).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(folder, mode="overwrite", partitionBy=part)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.spark.sql(
+            f"CREATE TABLE {name} {_column_list(rows)} USING parquet "
+            f"PARTITIONED BY ({quoted(part)}) {self._location_clause(folder)}"
+        )
+        self.spark.catalog.recoverPartitions(name)
 
     def append_once(self, table: str, rows: DataFrame, load_id: str) -> None:
         """Append rows so that repeating the call, even after a crash, leaves them there once.
@@ -87,21 +122,29 @@ class CatalogSchema:
     def _qualified(self, table: str) -> str:
         return f"{quoted(self.name)}.{quoted(table)}"
 
-    def _location_clause(self, table: str = "") -> str:
-        if not self.location:
-            return ""
-        folder = make_folder(self.spark, f"{self.location}/{table}")
+    def _home(self, table: str) -> str:
+        """The folder of all versions of a table."""
+        root = self.location or self.spark.catalog.getDatabase(quoted(self.name)).locationUri
+        return f"{root}/{table}"
+
+    def _location_clause(self, folder: str) -> str:
+        folder = make_folder(self.spark, folder)
         return "LOCATION '" + folder.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
-    def _create_table(self, table: str, column_list: str) -> None:
+    def _create_table(self, table: str, column_list: str, folder: str) -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._qualified(table)} {column_list} USING parquet "
-            f"OPTIONS (recursiveFileLookup 'true') {self._location_clause(table)}"
+            f"OPTIONS (recursiveFileLookup 'true') {self._location_clause(folder)}"
         )
 
-    def _stored_columns(self, table: str) -> str | None:
-        folder = f"{self.location}/{table}"
-        if not self.location or count_data_files(self.spark, folder) == 0:
+    def _refuse_managed(self, table: str) -> None:
+        """Dropping a table that the catalog manages would delete its folder, new version and all."""
+        catalog, name = self.spark.catalog, self._qualified(table)
+        if catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"{name} is managed by the catalog; drop it before loading into it")
+
+    def _stored_columns(self, folder: str) -> str | None:
+        if count_data_files(self.spark, folder) == 0:
             return None
         try:
             return _column_list(self.spark.read.parquet(folder, recursiveFileLookup=True))
@@ -120,7 +163,10 @@ class CatalogSchema:
         columns, so that files of two shapes never share a folder.
         """
         if not self.spark.catalog.tableExists(self._qualified(table)):
-            self._create_table(table, self._stored_columns(table) or _column_list(rows, types))
+            home = self._home(table)
+            folder = f"{home}/version={max(complete_numbers(self.spark, home, 'version'), default=0)}"
+            columns = self._stored_columns(folder) or _column_list(rows, types)
+            self._create_table(table, columns, folder)
         existing = self.read(table)
         if dict(existing.dtypes) != dict(rows.dtypes):
             raise ValueError(f"can't append {rows.dtypes} to {table}, which has {existing.dtypes}")
@@ -164,7 +210,7 @@ class JdbcSchema:
 
 @dataclass(frozen=True)
 class TableLoad:
-    """What one table received, with any further `metrics`, or the `error` that stopped it."""
+    """What one table received, with any further `metrics`; or FAILED_ROWS and the `error`."""
 
     rows: int = 0
     metrics: Mapping[str, object] = field(default_factory=dict)
@@ -197,7 +243,7 @@ def load_tables(
             )
         except Exception as error:
             log.exception("%s.%s failed to load", target.name, name)
-            return TableLoad(error=error)
+            return TableLoad(FAILED_ROWS, error=error)
         return TableLoad(seen.pop("rows"), seen)
 
     target.create()
@@ -206,7 +252,12 @@ def load_tables(
     return run_each(next(iter(tables.values())).sparkSession, load, tables)
 
 
+class LoadFailed(RuntimeError):
+    """Some tables could not be loaded, and keep what they held."""
+
+
 def raise_first_error(loads: Mapping[str, TableLoad]) -> None:
-    for load in loads.values():
-        if load.error is not None:
-            raise load.error
+    """Name all tables that failed, with the first one's error as the cause."""
+    failed = [name for name, load in loads.items() if load.error is not None]
+    if failed:
+        raise LoadFailed(f"failed to load {', '.join(failed)}") from loads[failed[0]].error

@@ -1,6 +1,7 @@
 """Paths and folders, through the same file system that Spark writes to."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -46,3 +47,32 @@ def complete_numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
     file_system, pattern = _locate(spark, f"{folder}/{name}=*/_SUCCESS")
     markers = file_system.globStatus(pattern) or []
     return sorted(int(marker.getPath().getParent().getName().split("=")[1]) for marker in markers)
+
+
+def matching_names(spark: SparkSession, pattern: str) -> list[str]:
+    """The names of the files and folders whose path matches a glob pattern."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().getName() for status in file_system.globStatus(located) or []]
+
+
+def partition_values(spark: SparkSession, folder: str, *names: str) -> list[list[str]]:
+    """The values of each sub-folder `name=value/name=value/...` that `folder` has for `names`."""
+    file_system, pattern = _locate(spark, "/".join([folder, *[f"{name}=*" for name in names]]))
+    paths = [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+    return [[part.split("=")[1] for part in path.split("/")[-len(names) :]] for path in paths]
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Leave the mark of a finished write, which some clusters' settings omit."""
+    file_system, marker = _locate(spark, f"{folder}/_SUCCESS")
+    file_system.createNewFile(marker)
+
+
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The path and modification time, in milliseconds, of each file under `folder` without bytes."""
+    file_system, located = _locate(spark, folder)
+    listing = file_system.listFiles(located, True)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() == 0 and not status.getPath().getName().startswith((".", "_")):
+            yield status.getPath().toString(), status.getModificationTime()

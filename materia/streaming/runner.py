@@ -92,10 +92,10 @@ def merge_stream(
     on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Reduce each batch to one row per key with `prepare`, and merge it into `folder/table`."""
-    table = KeyedTable(rows.sparkSession, f"{folder}/table", prepare(rows).schema, key)
+    table = KeyedTable(rows.sparkSession, f"{folder}/table", prepare(rows).schema, key, on)
 
     def merge(batch: DataFrame, number: int) -> None:
-        table.merge(prepare(batch), combine, number, on)
+        table.merge(prepare(batch), combine, number)
 
     _catch_up(rows, merge, folder)
     return table.read()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from materia.sinks import keyed_table
 from materia.sinks.files import read_csv, write_csv
-from materia.sinks.warehouse import JdbcSchema, load_tables
+from materia.sinks.warehouse import JdbcSchema, LoadFailed, load_tables, raise_first_error
 from materia.sources.tables import small_table
 from tests.support.data import assert_rows
 
@@ -66,7 +66,7 @@ def test_append_once_recovers_from_a_crash_in_the_very_first_write(spark, schema
 def test_a_relative_location_starts_from_the_working_folder(spark, schema, tmp_path):
     relative = replace(schema, location=os.path.relpath(tmp_path / "it's here"))
     load_tables(relative, {"ids": spark.range(1)})
-    assert list((tmp_path / "it's here" / "ids").glob("*.parquet"))
+    assert list((tmp_path / "it's here" / "ids").glob("version=1/*.parquet"))
 
 
 def test_append_once_refuses_a_table_that_would_hide_the_rows(spark, schema):
@@ -91,7 +91,7 @@ def test_jdbc_writes_are_batched_and_bounded(spark, monkeypatch):
 
 
 def test_keyed_table_across_snapshots_repeats_and_an_unfinished_write(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_table, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
 
     def batch(*keys):
         return small_table(spark, [(key, 1) for key in keys], "key string, seen bigint")
@@ -99,15 +99,41 @@ def test_keyed_table_across_snapshots_repeats_and_an_unfinished_write(spark, tmp
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("seen").alias("seen"))
 
-    table = keyed_table.KeyedTable(spark, str(tmp_path), batch().schema, ["key"])
+    table = keyed_table.KeyedTable(spark, str(tmp_path), batch().schema, ["key"], buckets=1)
     assert table.read().isEmpty()
     for version, keys in [
         (0, ["a", "b", None]), (1, ["a"]), (2, [None]), (2, [None]), (3, ["a", "c"])
     ]:
         table.merge(batch(*keys), add_up, version)
-    (tmp_path / "version=4").mkdir()
-    (tmp_path / "version=4" / "part-0.parquet").write_bytes(b"PAR1 cut off")
+    (tmp_path / "version=4/bucket=0/whole=true").mkdir(parents=True)
+    (tmp_path / "version=4/bucket=0/whole=true/part-0.parquet").write_bytes(b"PAR1 cut off")
 
     assert table.next_version() == 4
     assert_rows(table.read(), [("a", 3), ("b", 1), (None, 2), ("c", 1)])
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"version=2", "version=3"}
+    assert {path.split("/")[-4] for path in table.read().inputFiles()} == {"version=2", "version=3"}
+
+
+def test_a_batch_of_one_key_reads_and_writes_one_bucket(spark, tmp_path):
+    table = keyed_table.KeyedTable(spark, str(tmp_path), spark.range(0).schema, ["id"])
+    table.upsert(spark.range(200), 0)
+    read = set()
+
+    def combine(rows):
+        read.update(path.split("/")[-3] for path in rows.inputFiles() if "version=0" in path)
+        return rows.distinct()
+
+    table.merge(spark.range(1), combine, 1)
+    assert read == {path.name for path in tmp_path.glob("version=1/bucket=*")} and len(read) == 1
+    assert table.read().count() == 200
+
+
+def test_a_failed_replacement_is_named_and_leaves_the_old_rows(spark, schema):
+    load_tables(schema, {"ids": spark.range(3)})
+    broken = spark.range(0, 9, 1, 3).selectExpr("if(id < 8, id, raise_error('made up')) AS id")
+    loads = load_tables(schema, {"ids": broken})
+    assert loads["ids"].rows == -1
+    with pytest.raises(LoadFailed, match="ids"):
+        raise_first_error(loads)
+    assert_rows(schema.read("ids"), [(0,), (1,), (2,)])
+    load_tables(schema, {"ids": spark.range(1)})
+    assert_rows(schema.read("ids"), [(0,)])

@@ -11,8 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from materia.plans.approved.history import ProductStore, arrival_batches
 from materia.plans.approved.sql import CURRENT_PRODUCT_TABLE, PATENT_FACT
 from materia.plans.biologics.sql import PRODUCT_DIMENSION
+from materia.sources.rules import read_header_rules
 from materia.sources.tables import read_table
-from materia.streaming import approved, concepts, queries, sql
+from materia.streaming import approved, biologics, concepts, queries, sql
 from materia.streaming.feeds import watch_folder
 from tests.support import plain_files as plain
 from tests.support.data import assert_rows, assert_table, tuples
@@ -88,3 +89,21 @@ def test_releases_merge_in_any_order_and_twice(spark, awkward, tmp_path):
         if not (plain.clean(row["appl_no"]) and plain.clean(row["product_no"]))
     ]
     assert_rows(store.rejects.read().select("row_id"), keyless)
+
+
+def test_file_counts_are_not_doubled_by_a_stop(spark, awkward, tmp_path, monkeypatch):
+    listing = next(row for row in awkward.rows("landed_files") if row["file_name"] == "Listing 2.CSV")
+    (tmp_path / "in").mkdir()
+    for number in range(3):
+        copy = awkward.shaped("landed_files", [{**listing, "file_id": number}])
+        pq.write_table(copy, tmp_path / "in" / f"{number}.parquet")
+
+    def run():
+        feed = watch_folder(spark, str(tmp_path / "in"), "landed_files", 1)
+        rules = read_header_rules(spark, awkward.path)["biologics"]
+        return biologics.collect_products(feed, rules, str(tmp_path / "job"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        stop_after_writing(1, patch)
+        run()
+    assert_rows(run().select("files").distinct(), [(3,)])
