@@ -14,8 +14,6 @@ from materia.functions.numbers import is_decimal, is_integer, is_whole_number
 CONCEPT_ID_WIDTH, PACK_CODE_WIDTH, CODE_WIDTH = 20, 11, 50
 TEXT_WIDTHS = (50, 200, 500)
 
-MAX_DECIMAL_DIGITS = 38
-
 # Ways of writing a number; each includes those before it.
 _INTEGER, _WHOLE_NUMBER, _DECIMAL, _NO_NUMBER = range(4)
 
@@ -59,6 +57,15 @@ class Integer:
         return F.when(is_whole_number(value), whole_part.try_cast(self.sql))
 
 
+class Number:
+    """A decimal of any length, as the nearest double. A load keeps the exact text beside it."""
+
+    sql = "DOUBLE"
+
+    def convert(self, value: Column) -> Column:
+        return value.try_cast(self.sql)
+
+
 class Bit:
     """Exactly '0' or '1'."""
 
@@ -83,14 +90,14 @@ class Date:
 
 
 # Each has its Spark type as `sql`, and a `convert` that gives null for a value that doesn't fit.
-ColumnType = Text | Decimal | Integer | Bit | Boolean | Date
+ColumnType = Text | Decimal | Integer | Number | Bit | Boolean | Date
 
-# What each inferred type accepts. NUMERIC accepts all; `storage_type` sizes it per column.
+# What each inferred type accepts.
 INFERRED_TYPES: dict[str, ColumnType] = {
     "BOOLEAN": Boolean(),
     "DATE": Date(),
     "INTEGER": Integer(),
-    "NUMERIC": Text(),
+    "NUMERIC": Number(),
     "TEXT": Text(),
     **{
         Text(width).sql: Text(width)
@@ -112,20 +119,16 @@ def _narrowest_number(value: Column) -> Column:
 def infer_types(cells: DataFrame) -> DataFrame:
     """One row per `table_name` and `column_name` of stacked cells, with its `inferred_type`.
 
-    Also returned are `filled`, `max_length`, the leftmost `column_no`, and for numbers the most
-    `whole_digits` and `fraction_digits`.
+    Also returned are `filled`, `max_length` and the leftmost `column_no`.
     """
     value = F.col("cell_value")
     numbers = cells.withColumn("number", _narrowest_number("cell_value"))
-    whole_digits = F.when(F.col("number") < _NO_NUMBER, F.length(F.substring_index(value, ".", 1)))
     columns = numbers.groupBy("table_name", "column_name").agg(
         F.min("column_no").alias("column_no"),
         F.count(value).alias("filled"),
         F.max(F.length(value)).alias("max_length"),
         F.max("number").alias("widest"),
         F.bool_and(is_flag("cell_value")).alias("all_flags"),
-        F.max(whole_digits).alias("whole_digits"),
-        F.greatest(F.max(F.length(value) - whole_digits) - 1, F.lit(0)).alias("fraction_digits"),
     )
     widest = F.col("widest")
     name = F.lower("column_name")
@@ -147,13 +150,6 @@ def infer_types(cells: DataFrame) -> DataFrame:
     return typed.drop("widest", "all_flags")
 
 
-def storage_type(inferred_type: str, whole_digits: int | None, fraction_digits: int) -> ColumnType:
-    """How to store an inferred type. Numbers too long for a decimal stay text, so none is cut."""
-    if inferred_type == "NUMERIC" and whole_digits + fraction_digits <= MAX_DECIMAL_DIGITS:
-        return Decimal(MAX_DECIMAL_DIGITS, fraction_digits)
-    return INFERRED_TYPES[inferred_type]
-
-
 def converts(value: Column, inferred_type: Column) -> Column:
     """Whether `value` is non-null and fits the inferred type named in the same row."""
     return F.coalesce(

@@ -20,6 +20,9 @@ EXPECTED, PRESENT, UNREADABLE = "expected", "present", "unreadable"
 REPEATED_COLUMN, ABSENT_COLUMN = "repeated", "absent"
 KEY, LINK, PARENT = "key", "link", "parent"
 
+# Evidence that a file could not show the kind named in its key, which rules out that kind's checks.
+UNSHOWN = "unshown"
+
 EVIDENCE_SCHEMA = "table_name string, kind string, key array<string>, rows bigint"
 
 
@@ -79,8 +82,10 @@ def run_checks(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """From rows of `evidence`, one row per scope and table: `row_count` and each check's count.
 
     A table shows its rows by their keys or foreign keys or, if it has neither, as PRESENT.
-    Orphans are counted only against a parent that showed rows: a parent that is missing or empty
-    has its own error, and calling all of its children orphans would add nothing.
+    Keys are checked only if every file involved showed them, and orphans only against a parent that
+    showed rows: a parent that is missing, unreadable or empty has its own error, and calling its
+    children orphans would add nothing. `linked_keys` counts the distinct foreign keys, and
+    `orphan_examples` has up to three of the orphans.
     """
     kind, rows = F.col("kind"), F.col("rows")
     from_parent = kind == PARENT
@@ -98,17 +103,29 @@ def run_checks(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     missing = total(kind.isin(PRESENT, UNREADABLE)) == 0
     unreadable = total(kind == UNREADABLE) > 0
     row_count = F.greatest(*[total(kind == per_row, rows) for per_row in (PRESENT, KEY, LINK)])
-    orphans = total((kind == LINK) & ~has_null & ~F.col("in_parent"))
+    is_linked = (kind == LINK) & ~has_null & (rows > 0)
+    is_orphan = is_linked & ~F.col("in_parent")
+
+    def all_showed(*kinds: str) -> Column:
+        return total((kind == UNSHOWN) & F.get("key", 0).isin(*kinds)) == 0
+
+    has_parent = F.bool_or("in_parent") & all_showed(LINK, PARENT)
     of_readable_table = {
         "empty": (row_count == 0).cast("long"),
         "duplicate_columns": total(kind == REPEATED_COLUMN),
         "missing_columns": total(kind == ABSENT_COLUMN),
-        "duplicate_key": total(kind == KEY, rows - 1),
-        "null_key": total((kind == KEY) & has_null, rows),
-        "orphans": F.when(F.bool_or("in_parent"), orphans).otherwise(0),
+        "duplicate_key": F.when(all_showed(KEY), total(kind == KEY, rows - 1)).otherwise(0),
+        "null_key": F.when(all_showed(KEY), total((kind == KEY) & has_null, rows)).otherwise(0),
+        "orphans": F.when(has_parent, total(is_orphan)).otherwise(0),
     }
+    # The first, one picked by its hash, and the last: examples that need no list of all orphans.
+    orphan = F.when(is_orphan, F.array_join("key", "/"))
+    picked = F.min_by(orphan, F.when(is_orphan, F.xxhash64("key")))
+    examples = F.array_distinct(F.array(F.min(orphan), picked, F.max(orphan)))
     return keys.groupBy(*scope, "table_name").agg(
         row_count.alias("row_count"),
+        total(is_linked).alias("linked_keys"),
+        examples.alias("orphan_examples"),
         missing.cast("long").alias("missing"),
         unreadable.cast("long").alias("unreadable"),
         *[
@@ -118,17 +135,28 @@ def run_checks(facts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def findings(checks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The report: one row for each check of `run_checks` that found something."""
-    counts = checks.unpivot(
-        [*scope, "table_name"], [*ERROR_CHECKS, *WARNING_CHECKS], "check_name", "n"
-    )
+def report(checks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """One row for each check of `run_checks` that found something, with details about orphans."""
+    kept = [*scope, "table_name", "linked_keys", "orphan_examples"]
+    counts = checks.unpivot(kept, [*ERROR_CHECKS, *WARNING_CHECKS], "check_name", "n")
     severity = F.when(F.col("check_name").isin(*ERROR_CHECKS), "error").otherwise("warning")
+    is_orphans = F.col("check_name") == "orphans"
     return counts.where(F.col("n") > 0).select(
-        *scope, "table_name", "check_name", severity.alias("severity"), "n"
+        *scope,
+        "table_name",
+        "check_name",
+        severity.alias("severity"),
+        "n",
+        F.when(is_orphans, F.try_divide(100 * F.col("n"), "linked_keys")).alias("percent_of_keys"),
+        F.when(is_orphans, F.col("orphan_examples")).alias("examples"),
     )
 
 
+def findings(checks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The `report` without its details."""
+    return report(checks, scope).drop("percent_of_keys", "examples")
+
+
 def verdicts(checks: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The gate: per scope its `errors`, `warnings` and `row_count`. Only errors fail it."""
 

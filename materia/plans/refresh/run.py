@@ -17,7 +17,7 @@ from materia.plans.concepts import ingest as concepts
 from materia.plans.downloads.inspection import scan_downloads
 from materia.plans.refresh.staged_tables import StagedTables, check_staged, open_staged
 from materia.sinks.files import save
-from materia.sinks.warehouse import Schema, TableLoad, load_tables, raise_first_error
+from materia.sinks.warehouse import LoadFailed, Schema, TableLoad, load_tables, raise_first_error
 from materia.sources.rules import read_table_rules
 from materia.sources.tables import read_table, read_tables, small_table
 from materia.workspace import checkpoint, measured, run_each
@@ -126,8 +126,14 @@ class Refresh:
         save(small_table(self.spark, map(astuple, self.steps), schema), self.work_dir, "steps")
         return self.succeeded
 
+    def raise_if_load_failed(self) -> None:
+        """Raise if the load was tried and broke. One that validation held back is no error."""
+        for step in self.steps:
+            if (step.name, step.status) == ("load", FAILED):
+                raise LoadFailed(step.detail)
+
     def summary(self) -> DataFrame:
-        """Per table: the rows loaded and, if validation ran, the rows staged and their warnings."""
+        """Per table: the rows loaded, -1 on failure, and any validation's counts and warnings."""
         loaded = small_table(
             self.spark,
             [
@@ -154,7 +160,7 @@ class Refresh:
 
     def _validate(self, staged: StagedTables) -> None:
         self.checks = checkpoint(check_staged(self.spark, staged, self.rules))
-        report = integrity.findings(self.checks)
+        report = integrity.report(self.checks)
         if self.options.scan_downloads:
             report = union_all([report, self._failed_downloads()])
         _, found = measured(

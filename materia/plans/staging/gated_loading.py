@@ -1,4 +1,4 @@
-"""Appending the staged batches that pass validation, each exactly once."""
+"""Appending the staged batches that pass validation, each of their files exactly once."""
 
 import logging
 from collections.abc import Sequence
@@ -27,9 +27,10 @@ _DECISIONS = (
 class GatedAppend:
     """A load into `target` that remembers in `ledger_dir` what it has done.
 
-    Every run first records its `reports` and `decisions` under a new load number, then appends,
-    then records the load as `done`. A run that finds decisions without that last mark repeats
-    their append, which overwrites whatever part of it got through. Run one at a time per ledger.
+    Every run first records its `reports`, the admitted `files` and its `decisions` under a new load
+    number, then appends, then records the load as `done`. A run that finds decisions without that
+    last mark repeats their append, which overwrites whatever part of it got through. Run one at a
+    time per ledger.
     """
 
     def __init__(self, target: CatalogSchema, rules: Sequence[TableRule], ledger_dir: str):
@@ -39,21 +40,26 @@ class GatedAppend:
         self.ledger_dir = ledger_dir
 
     def run(self, staged: DataFrame, force: bool = False) -> DataFrame:
-        """Decide on every batch that isn't loaded yet, and return each batch's latest decision.
+        """Decide on every batch with a file that isn't loaded; return each batch's latest decision.
 
-        With `force`, errors don't hold a batch back.
+        A file that comes late has its whole batch checked again. If that passes, the file alone is
+        appended; if not, the batch is reported as skipped and its earlier rows stay. With `force`,
+        errors don't hold a batch back.
         """
         self.target.create()
         earlier = self._recorded("decisions")
         for number in sorted(set(earlier) - set(self._recorded("done"))):
             log.warning("finishing interrupted load %d", number)
-            admitted = staged.join(self._admitted([number]), BATCH, "left_semi")
+            admitted = staged.join(self._admitted([number]), "file_id", "left_semi")
             self._append(self._parse(admitted), number)
 
-        pending = staged.join(self._admitted(earlier), BATCH, "left_anti") if earlier else staged
+        new = pending = staged
+        if earlier:
+            new = staged.join(self._admitted(earlier), "file_id", "left_anti")
+            pending = staged.join(new.select(*BATCH), BATCH, "left_semi")
         number = max(earlier, default=-1) + 1
         files = self._parse(pending)
-        self._decide(checkpoint(check_batches(pending, files, self.rules)), number, force)
+        self._decide(checkpoint(check_batches(pending, files, self.rules)), new, number, force)
         self._append(files, number)
         latest = first_rows(self._decisions([*earlier, number]), BATCH, [F.desc("load")])
         return latest.drop("load_id", "load")
@@ -61,7 +67,7 @@ class GatedAppend:
     def _parse(self, staged: DataFrame) -> DataFrame:
         return keep_by_table(parse_known_files(staged, self.rules))
 
-    def _decide(self, checks: DataFrame, number: int, force: bool) -> None:
+    def _decide(self, checks: DataFrame, new: DataFrame, number: int, force: bool) -> None:
         admitted = F.col("passed") | force
         decisions = integrity.verdicts(checks, BATCH).select(
             *BATCH,
@@ -71,11 +77,13 @@ class GatedAppend:
             F.when(admitted, F.col("row_count")).otherwise(0).alias("rows_loaded"),
             F.lit(run_id()).alias("load_id"),
         )
-        self._record(integrity.findings(checks, BATCH), "reports", number)
+        passing = decisions.where(F.col("decision") == "loaded")
+        self._record(integrity.report(checks, BATCH), "reports", number)
+        self._record(new.join(passing, BATCH, "left_semi").select("file_id"), "files", number)
         self._record(decisions, "decisions", number)
 
     def _append(self, files: DataFrame, number: int) -> None:
-        admitted = files.join(self._admitted([number]), BATCH, "left_semi")
+        admitted = files.join(self._admitted([number]), "file_id", "left_semi")
         mark = self._decisions([number]).select("load_id").limit(1)
         decision = mark.first()
 
@@ -99,4 +107,5 @@ class GatedAppend:
         return reader.parquet(*[f"{folder}/load={number}" for number in numbers])
 
     def _admitted(self, numbers: Sequence[int]) -> DataFrame:
-        return self._decisions(numbers).where(F.col("decision") == "loaded")
+        folders = [f"{self.ledger_dir}/files/load={number}" for number in numbers]
+        return self.spark.read.schema("file_id bigint").parquet(*folders)

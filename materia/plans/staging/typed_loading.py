@@ -1,30 +1,28 @@
 """Loads of staged CSV tables under real column types, declared or inferred."""
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from materia.operators.cells import evaluate_once
 from materia.operators.column_types import (
+    INFERRED_TYPES,
     Bit,
     ColumnType,
     Decimal,
+    Number,
     Text,
     converts,
     infer_types,
-    storage_type,
 )
-from materia.operators.combine import union_all
+from materia.operators.combine import lookup, union_all
 from materia.plans.staging.loading import keep_by_table
 from materia.sinks.warehouse import Schema
-from materia.sources.rules import collect_configuration
 from materia.sources.staged import file_cells, parse_files, table_rows
-from materia.sources.tables import small_table
-from materia.workspace import run_all, run_each
+from materia.workspace import run_all, run_each, stash
 
 REJECTS_TABLE = "rxnorm_rejects"
 
@@ -162,26 +160,31 @@ def storable_names(names: Iterable[str]) -> dict[str, str]:
     return plain
 
 
-def _load_inferred(files: DataFrame, columns: Sequence[Row], target: Schema, table: str) -> None:
-    """Write one table, given its rows of `infer_types` in column order."""
+def _load_inferred(
+    files: DataFrame, inferred: DataFrame, source: str, target: Schema, table: str
+) -> None:
+    """Write one table under its own rows of `infer_types`."""
+    own = inferred.where(F.col("table_name") == source)
+    columns = sorted(own.select("column_no", "column_name", "inferred_type").collect())
     names = storable_names(column.column_name for column in columns)
-    types = {
-        name: storage_type(column.inferred_type, column.whole_digits, column.fraction_digits)
-        for name, column in zip(names.values(), columns)
-    }
-    rows = _converted(table_rows(files, columns[0].table_name, names), types)
+    types = {names[column.column_name]: INFERRED_TYPES[column.inferred_type] for column in columns}
+    stored = {}
+    for name, kind in types.items():
+        stored[name] = kind.convert(F.col(name))
+        if isinstance(kind, Number):
+            exact = f"{name}_exact"
+            while exact in types or exact in stored:
+                exact += "_"
+            stored[exact] = F.col(name)
+    rows = table_rows(files, source, names).withColumns(stored).select(*stored)
     target.write(table, rows, types=_sql_types(types))
 
 
-def _count_conversions(cells: DataFrame, columns: Sequence[Row]) -> DataFrame:
-    inferred = small_table(
-        cells.sparkSession,
-        [(column.table_name, column.column_name, column.inferred_type) for column in columns],
-        "table_name string, column_name string, inferred_type string",
-    )
+def _count_conversions(cells: DataFrame, inferred: DataFrame) -> DataFrame:
+    inferred = inferred.select("table_name", "column_name", "inferred_type")
     value = F.col("cell_value")
     assessed = evaluate_once(
-        cells.join(F.broadcast(inferred), ["table_name", "column_name"]),
+        lookup(cells, inferred, ["table_name", "column_name"], "inner"),
         rejected=F.when(~converts(value, F.col("inferred_type")), value),
     )
     return assessed.groupBy(*inferred.columns).agg(
@@ -196,20 +199,17 @@ def load_inferred_tables(staged: DataFrame, target: Schema) -> DataFrame:
     """Replace each staged table by one with inferred types, and count conversions per column.
 
     A value that doesn't convert loads as null, so no row is lost. Where a file repeats a header,
-    all of its cells are counted and the leftmost is stored.
+    all of its cells are counted and the leftmost is stored. A NUMERIC column has no bound on its
+    digits, so it is stored as a double with its text beside it in `<name>_exact`.
     """
     files = keep_by_table(parse_files(staged))
     cells = file_cells(files)
-    columns = collect_configuration(infer_types(cells))
-    columns.sort(key=lambda column: (column.table_name, column.column_no, column.column_name))
-    table_names = storable_names(column.table_name for column in columns)
-    tables = defaultdict(list)
-    for column in columns:
-        tables[table_names[column.table_name]].append(column)
+    inferred = stash(infer_types(cells), "inferred-types")
+    tables = storable_names(sorted(inferred.agg(F.collect_set("table_name")).first()[0]))
 
-    def load(table: str) -> None:
-        _load_inferred(files, tables[table], target, table)
+    def load(source: str) -> None:
+        _load_inferred(files, inferred, source, target, tables[source])
 
     target.create()
     run_each(staged.sparkSession, load, tables)
-    return _count_conversions(cells, columns)
+    return _count_conversions(cells, inferred)

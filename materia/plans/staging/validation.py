@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from materia.functions.json_text import constant
 from materia.operators import integrity
+from materia.operators.cells import evaluate_once
 from materia.operators.headers import literal_indexes, repeated_names
 from materia.operators.integrity import TableRule, evidence
 from materia.sinks.files import save
@@ -42,26 +43,34 @@ def _file_evidence(files: DataFrame, rules: Sequence[TableRule]) -> DataFrame:
     def located(probe: Column) -> Column:
         return probe.withField("indexes", literal_indexes(header, probe["columns"]))
 
-    def about_rows(probe: Column) -> Column:
-        return F.transform(
-            "rows",
-            lambda cells: evidence(
-                probe["table_name"], probe["kind"], values_at(cells, probe["indexes"])
-            ),
-        )
+    def can_show(probe: Column) -> Column:
+        return F.isnull("fault") & (F.array_min(probe["indexes"]) >= 0)
+
+    def unshown(probe: Column) -> Column:
+        return evidence(probe["table_name"], integrity.UNSHOWN, F.array(probe["kind"]))
+
+    def shown(probe: Column) -> Column:
+        return evidence(probe["table_name"], probe["kind"], values_at(cells, probe["indexes"]))
 
-    answerable = F.filter(
-        F.transform(rule["probes"], located), lambda probe: F.array_min(probe["indexes"]) >= 0
-    )
     of_readable_file = F.concat(
         F.array(evidence(table, integrity.PRESENT, rows=F.col("row_count"))),
         about_columns(integrity.REPEATED_COLUMN, repeated_names(header)),
         about_columns(integrity.ABSENT_COLUMN, F.array_except(rule["required"], header)),
-        F.flatten(F.transform(answerable, about_rows)),
     )
     of_unreadable_file = F.array(evidence(table, integrity.UNREADABLE))
-    shown = F.when(F.isnull("fault"), of_readable_file).otherwise(of_unreadable_file)
-    return files.select(*BATCH, F.inline(shown))
+    probes, cells = F.transform(rule["probes"], located), F.col("cells")
+    assessed = evaluate_once(
+        files,
+        probes=F.filter(probes, can_show),
+        of_file=F.concat(
+            F.when(F.isnull("fault"), of_readable_file).otherwise(of_unreadable_file),
+            F.transform(F.filter(probes, lambda probe: ~can_show(probe)), unshown),
+        ),
+    )
+    rows = assessed.select(*BATCH, "probes", "of_file", F.posexplode_outer("rows").alias("at", "cells"))
+    with_first_row = F.when(F.col("at") > 0, F.array()).otherwise(F.col("of_file"))
+    of_row = F.when(F.isnull("at"), F.array()).otherwise(F.transform("probes", shown))
+    return rows.select(*BATCH, F.inline(F.concat(with_first_row, of_row)))
 
 
 def check_batches(staged: DataFrame, files: DataFrame, rules: Sequence[TableRule]) -> DataFrame:
@@ -73,7 +82,8 @@ def check_batches(staged: DataFrame, files: DataFrame, rules: Sequence[TableRule
 
 
 def validate_batches(staged: DataFrame, rules: Sequence[TableRule], out_dir: str) -> DataFrame:
-    """Write the `checks` of every table and the `verdicts` of every batch; return the findings."""
+    """Write all `checks`, the `report` and the `verdicts` of the batches; return the findings."""
     checks = save(check_batches(staged, parse_known_files(staged, rules), rules), out_dir, "checks")
+    save(integrity.report(checks, BATCH), out_dir, "report")
     save(integrity.verdicts(checks, BATCH), out_dir, "verdicts")
     return integrity.findings(checks, BATCH)

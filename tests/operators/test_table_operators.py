@@ -60,6 +60,7 @@ def test_decimals_round_halves_away_from_zero(spark):
     assert converted == [Decimal("-0.0001"), Decimal("0.4444"), 1, None, None, None]
 
 
-def test_numbers_too_long_for_a_decimal_stay_text():
-    assert column_types.storage_type("NUMERIC", 30, 8).sql == "DECIMAL(38,8)"
-    assert column_types.storage_type("NUMERIC", 31, 8).sql == "STRING"
+def test_numbers_of_any_length_convert(spark):
+    convert = column_types.INFERRED_TYPES["NUMERIC"].convert
+    texts = ["+007.50", "1" * 60 + ".5", "9" * 400]
+    assert evaluate(spark, convert, texts) == list(map(float, texts))
