@@ -1,5 +1,8 @@
 """Products across monthly releases: their current state, and how it came about."""
 
+from datetime import timedelta
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -12,7 +15,7 @@ from materia.operators.ordering import first_rows
 from materia.plans.approved.star import PRODUCT_KEY
 from materia.sinks.keyed_table import KeyedTable
 from materia.sources.tables import SCHEMAS
-from materia.workspace import run_all
+from materia.workspace import checkpoint, run_all
 
 # The columns of the current-product table that come from a product's newest row, by source.
 CURRENT_CELLS = {
@@ -76,24 +79,32 @@ def status_history(products: DataFrame) -> DataFrame:
     )
 
 
-def changes_per_release(history: DataFrame) -> DataFrame:
-    """From `status_history`: what each release added, withdrew, brought back and moved."""
-    before = F.lag(F.struct("marketing_status", "applicant_name")).over(
-        Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from")
+def changes_per_release(products: DataFrame) -> DataFrame:
+    """What each release added, withdrew, brought back and moved; zeros if it changed nothing.
+
+    A blank status or holder is unknown, so a product is compared with the last one that it had.
+    """
+    earlier = Window.partitionBy(*PRODUCT_KEY).orderBy("valid_from")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    known = status_history(products).withColumns(
+        {
+            "on_sale": F.when(F.isnotnull("marketing_status"), is_marketed("marketing_status")),
+            "holder": name_key("applicant_name"),
+        }
     )
-    on_sale, was_on_sale = is_marketed("marketing_status"), is_marketed("before.marketing_status")
-    is_new = F.col("version_no") == 1
-    moved = name_key("before.applicant_name") != name_key("applicant_name")
-    return (
-        history.withColumn("before", before)
+    before = {f"was_{name}": F.last(name, True).over(earlier) for name in ("on_sale", "holder")}
+    on_sale, was_on_sale = F.col("on_sale"), F.col("was_on_sale")
+    changes = (
+        known.withColumns(before)
         .groupBy(F.col("valid_from").alias("release_date"))
         .agg(
-            F.count_if(is_new).alias("added"),
+            F.count_if(F.col("version_no") == 1).alias("added"),
             F.count_if(was_on_sale & ~on_sale).alias("withdrawn"),
-            F.count_if(on_sale & ~was_on_sale & ~is_new).alias("returned"),
-            F.count_if(moved).alias("changed_holder"),
+            F.count_if(on_sale & ~was_on_sale).alias("returned"),
+            F.count_if(F.col("holder") != F.col("was_holder")).alias("changed_holder"),
         )
     )
+    return products.select("release_date").distinct().join(changes, "release_date", "left").fillna(0)
 
 
 def _newest_per_product(rows: DataFrame) -> DataFrame:
@@ -120,7 +131,7 @@ class ProductStore:
 
     def apply(self, batch: DataFrame) -> None:
         """Merge a batch of raw product rows."""
-        rows = clean_cells(batch)
+        rows = checkpoint(clean_cells(batch))
         updates = rows.where(has_product_key()).select(
             *PRODUCT_KEY,
             *[F.col(source).alias(name) for name, source in CURRENT_CELLS.items()],
@@ -137,10 +148,14 @@ class ProductStore:
 
 
 def arrival_batches(rows: DataFrame, count: int) -> list[DataFrame]:
-    """Cut a table into `count` equally long spans of `received_at`, earliest first."""
-    arrival = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), "received_at")
+    """Cut a table into `count` equally long spans of `received_at`, earliest first.
+
+    They are plain ranges, so a scan skips the files and row groups of the other spans.
+    """
+    arrival = F.col("received_at")
     first, last = rows.agg(F.min(arrival), F.max(arrival)).first()
     if first is None:
         return []
-    span_no = F.floor((arrival - first) * count / (last - first + 1))
-    return [rows.where(span_no == number) for number in range(count)]
+    span = last - first + timedelta(seconds=1)
+    edges = [F.lit(str(first + span * n / count)).cast("timestamp_ntz") for n in range(count + 1)]
+    return [rows.where((arrival >= start) & (arrival < end)) for start, end in pairwise(edges)]

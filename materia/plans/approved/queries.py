@@ -108,4 +108,4 @@ def product_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many products each release added, took off sale, put back or gave to another holder."""
-    return history.changes_per_release(product_status_history(spark, data_dir))
+    return history.changes_per_release(read_table(spark, data_dir, "drug_products"))

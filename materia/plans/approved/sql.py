@@ -96,15 +96,17 @@ FROM changes WINDOW w AS (PARTITION BY appl_no, product_no ORDER BY release_date
 
 RELEASE_CHANGES = f"""
 WITH versions AS (
-    SELECT *, coalesce(marketing_status IN ('RX', 'OTC'), false) AS on_sale,
-           {name_key("applicant_name")} AS holder
+    SELECT *, marketing_status IN ('RX', 'OTC') AS on_sale, {name_key("applicant_name")} AS holder
     FROM ({STATUS_HISTORY})
+), compared AS (
+    SELECT *, lag(on_sale IGNORE NULLS) OVER w AS was_on_sale,
+           lag(holder IGNORE NULLS) OVER w AS was_holder
+    FROM versions WINDOW w AS (PARTITION BY appl_no, product_no ORDER BY valid_from)
 )
-SELECT now.valid_from AS release_date, count(*) FILTER (now.version_no = 1) AS added,
-       count(*) FILTER (was.on_sale AND NOT now.on_sale) AS withdrawn,
-       count(*) FILTER (now.on_sale AND NOT was.on_sale) AS returned,
-       count(*) FILTER (now.holder <> was.holder) AS changed_holder
-FROM versions AS now LEFT JOIN versions AS was
-  ON was.appl_no = now.appl_no AND was.product_no = now.product_no AND was.valid_to = now.valid_from
+SELECT release_date, count(*) FILTER (version_no = 1) AS added,
+       count(*) FILTER (was_on_sale AND NOT on_sale) AS withdrawn,
+       count(*) FILTER (on_sale AND NOT was_on_sale) AS returned,
+       count(*) FILTER (holder <> was_holder) AS changed_holder
+FROM (SELECT DISTINCT release_date FROM drug_products) LEFT JOIN compared ON valid_from = release_date
 GROUP BY ALL
 """

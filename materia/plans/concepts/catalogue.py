@@ -14,7 +14,7 @@ from materia.plans.approved.history import current_products
 from materia.plans.approved.star import PRODUCT_KEY
 from materia.plans.concepts.star import pack_code_rows
 from materia.sources import service
-from materia.workspace import checkpoint_all
+from materia.workspace import checkpoint, checkpoint_all
 
 # A well-formed pack code, once its dashes are gone.
 PACK_CODE_PATTERN = r"^[0-9]{11}\z"
@@ -47,14 +47,20 @@ def pack_codes(responses: DataFrame) -> DataFrame:
 
 
 def conflicting_pack_codes(codes: DataFrame) -> DataFrame:
-    """The rows of `pack_codes` that are malformed or shared, gathered per code."""
+    """The rows of `pack_codes` that are malformed or shared, gathered per code.
+
+    Codes are counted first, so products are gathered only for those in conflict.
+    """
+    codes = checkpoint(codes)
     claims = codes.groupBy("ndc11").agg(
         (~F.col("ndc11").rlike(PACK_CODE_PATTERN)).alias("malformed"),
         F.count("*").alias("products"),
         F.sum("is_current").alias("current_products"),
-        F.array_join(F.sort_array(F.collect_list("product_rxcui")), "; ").alias("product_rxcuis"),
     )
-    return claims.where(F.col("malformed") | (F.col("products") > 1))
+    conflicts = claims.where(F.col("malformed") | (F.col("products") > 1))
+    claimants = F.array_join(F.sort_array(F.collect_list("product_rxcui")), "; ")
+    in_conflict = lookup(codes, conflicts, "ndc11", "inner")
+    return in_conflict.groupBy(*conflicts.columns).agg(claimants.alias("product_rxcuis"))
 
 
 def reachable_concepts(resolved_spellings: DataFrame, responses: DataFrame) -> DataFrame:

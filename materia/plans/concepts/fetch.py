@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from materia.functions import ColumnOrName
 from materia.functions.content import decode_utf8
+from materia.functions.json_text import is_valid_json
+from materia.operators.cells import evaluate_once
 from materia.operators.combine import union_all
 from materia.plans.concepts import expansion
 from materia.sources import service
@@ -71,29 +73,39 @@ def _call_history(responses: DataFrame) -> DataFrame:
     return responses.groupBy(*_CALL).agg(
         F.count_distinct("response_id").alias("calls"),
         F.max_by("http_status", "response_id").alias("last_status"),
-        F.bool_or(F.col("http_status") == HTTP_OK).alias("answered"),
+        F.bool_or(F.col("http_status") == HTTP_OK).alias("succeeded"),
+        service.latest_body("body").alias("body"),
     )
 
 
 def _without_answer(needed: DataFrame, responses: DataFrame) -> DataFrame:
     status = F.col("last_status")
+    reason = (
+        F.when(F.isnull("calls"), "never_asked")
+        .when(is_valid_json("body"), None)
+        .when(~status.isin(HTTP_OK, *RETRYABLE_STATUSES), "refused")
+        .when(F.col("succeeded"), "broken_answer")
+        .otherwise("failed")
+    )
+    history = needed.distinct().join(_call_history(responses), _CALL, "left")
     return (
-        needed.distinct()
-        .join(_call_history(responses), _CALL, "left")
-        .where(~F.col("answered").eqNullSafe(True))
+        evaluate_once(history, reason=reason)
+        .where(F.isnotnull("reason"))
         .select(
             *_CALL,
             F.coalesce("calls", F.lit(0)).alias("calls"),
             status,
-            (status.isNull() | status.isin(*RETRYABLE_STATUSES)).alias("worth_asking"),
+            "reason",
+            (F.col("reason") != "refused").alias("worth_asking"),
         )
     )
 
 
 def unanswered_requests(names: DataFrame, responses: DataFrame) -> DataFrame:
-    """The requests that the ingest relies on and that the service has never answered.
+    """The requests that the ingest relies on and whose last status-200 body, if any, isn't JSON.
 
-    Each has its number of `calls`, the `last_status`, and whether it is `worth_asking` (again).
+    Each has its number of `calls`, the `last_status` and a `reason`: 'never_asked', 'failed' for now,
+    'broken_answer', or 'refused' for good. All but the last are `worth_asking` (again).
     """
     return _without_answer(union_all(wave(names, responses) for wave in WAVES), responses)
 
@@ -118,13 +130,17 @@ def fetch_answers(
 
     What the log already answers, or the service refused for good, isn't asked again. So a stopped
     run resumes with the wave that it was in, and a longer name list costs only its new names.
+    A broken answer is asked for again, once per run.
     The log is partitioned by endpoint, so that each reader scans only the answers that it needs.
     """
     spark = names.sparkSession
+    last_before = _read_log(spark, log_dir).agg(F.max("response_id")).first()[0] or 0
     for wave in WAVES:
         responses = _read_log(spark, log_dir)
+        asked_now = responses.where(F.col("response_id") > last_before)
         next_id = F.coalesce(responses.agg(F.max("response_id")).scalar(), F.lit(0)) + 1
         wanted = _without_answer(wave(names, responses), responses).where("worth_asking")
+        wanted = wanted.join(asked_now.select(*_CALL), _CALL, "left_anti")
         calls = fetcher.fetch(wanted.select(*_CALL, request_url(base_url).alias("url")))
         calls.select(
             (next_id + F.monotonically_increasing_id()).alias("response_id"),

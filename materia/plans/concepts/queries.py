@@ -27,7 +27,7 @@ def name_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_properties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, term type and strength of every concept that was asked about."""
     responses = read_table(spark, data_dir, "service_responses")
-    return star.with_description(service.answers(responses, "rxcui", properties="properties"))
+    return star.with_description(service.all_requests(responses, "rxcui", properties="properties"))
 
 
 def related_concepts(spark: SparkSession, data_dir: str) -> DataFrame:

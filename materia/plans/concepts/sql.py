@@ -206,9 +206,13 @@ needed (endpoint, request) AS (
 )
 SELECT endpoint, request, count(DISTINCT response_id) AS calls,
        last(http_status ORDER BY response_id) AS last_status,
-       coalesce(last_status IN (429, 500, 502, 503, 504), true) AS worth_asking
+       CASE WHEN calls = 0 THEN 'never_asked'
+            WHEN last_status NOT IN (200, 429, 500, 502, 503, 504) THEN 'refused'
+            WHEN bool_or(http_status = 200) THEN 'broken_answer' ELSE 'failed' END AS reason,
+       reason <> 'refused' AS worth_asking
 FROM needed LEFT JOIN service_responses USING (endpoint, request)
-WHERE request IS NOT NULL GROUP BY endpoint, request HAVING count(*) FILTER (http_status = 200) = 0
+WHERE request IS NOT NULL GROUP BY endpoint, request
+HAVING json_valid(last(body ORDER BY response_id) FILTER (http_status = 200)) IS NOT true
 """
 
 REACHABLE_CONCEPTS = f"""

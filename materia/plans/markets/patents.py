@@ -66,23 +66,33 @@ def in_force_by_month(lines: DataFrame) -> DataFrame:
 
 
 def expiry_revisions(lines: DataFrame) -> DataFrame:
-    """The releases in which a patent's latest listed expiry differs from that of its last listing.
+    """Per patent and release, where its expiry `moved` or where its `products_disagree`.
 
+    It moved if a product's latest listed expiry differs from that of the same product's previous
+    listing; `products` counts those with the same move. Where the products of one release disagree,
+    `other_expiry` and `expiry` are the earliest and the latest, and `products` counts them all.
     A pediatric extension is a listing of its own here, or each would count as a revision.
     """
-    cleaned = clean_cells(lines, "patent_no", "release_date", _EXPIRY)
+    product = ["appl_no", "product_no"]
+    cleaned = clean_cells(lines, "patent_no", *product, "release_date", _EXPIRY)
     listed = (
         parse_dates(cleaned, _EXPIRY, approval_prefix=True)
         .dropna()
-        .groupBy(F.upper("patent_no").alias("patent_no"), "release_date")
+        .groupBy(F.upper("patent_no").alias("patent_no"), *product, "release_date")
         .agg(F.max(_EXPIRY).alias("expiry"))
     )
-    previous = F.lag("expiry").over(Window.partitionBy("patent_no").orderBy("release_date"))
-    return (
-        listed.withColumn("previous_expiry", previous)
-        .withColumn("days_moved", F.datediff("expiry", "previous_expiry"))
-        .where(F.col("days_moved") != 0)
+    release, products = ["patent_no", "release_date"], F.count("*").alias("products")
+    previous = F.lag("expiry").over(Window.partitionBy("patent_no", *product).orderBy("release_date"))
+    moves = (
+        listed.withColumn("other_expiry", previous)
+        .groupBy(*release, F.lit("moved").alias("kind"), "expiry", "other_expiry")
+        .agg(products)
     )
+    spreads = listed.groupBy(*release, F.lit("products_disagree").alias("kind")).agg(
+        F.max("expiry").alias("expiry"), F.min("expiry").alias("other_expiry"), products
+    )
+    both = moves.unionByName(spreads).withColumn("days", F.datediff("expiry", "other_expiry"))
+    return both.where(F.col("days") != 0)
 
 
 def families(lines: DataFrame) -> DataFrame:

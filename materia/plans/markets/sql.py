@@ -115,13 +115,21 @@ FROM calendar LEFT JOIN life_months USING (month) GROUP BY month
 
 EXPIRY_REVISIONS = f"""
 WITH listed AS (
-    SELECT upper(patent_no) AS patent_no, release_date, max({_EXPIRY}) AS expiry
-    FROM {PATENTS} GROUP BY ALL HAVING expiry IS NOT NULL
+    SELECT upper(patent_no) AS patent_no, appl_no, product_no, release_date, max({_EXPIRY}) AS expiry
+    FROM {PATENTS} WHERE patent_no || appl_no || product_no IS NOT NULL
+    GROUP BY ALL HAVING expiry IS NOT NULL
+), differences AS (
+    SELECT now.patent_no, now.release_date, 'moved' AS kind, now.expiry, was.expiry AS other_expiry,
+           count(*) AS products
+    FROM listed AS now ASOF JOIN listed AS was
+      ON now.patent_no = was.patent_no AND now.appl_no = was.appl_no
+     AND now.product_no = was.product_no AND now.release_date > was.release_date
+    GROUP BY ALL
+    UNION ALL
+    SELECT patent_no, release_date, 'products_disagree', max(expiry), min(expiry), count(*)
+    FROM listed GROUP BY ALL
 )
-SELECT now.*, was.expiry AS previous_expiry, (now.expiry - was.expiry)::INTEGER AS days_moved
-FROM listed AS now ASOF JOIN listed AS was
-  ON now.patent_no = was.patent_no AND now.release_date > was.release_date
-WHERE days_moved <> 0
+SELECT *, (expiry - other_expiry)::INTEGER AS days FROM differences WHERE expiry <> other_expiry
 """
 
 

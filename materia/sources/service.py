@@ -5,6 +5,8 @@ that body is broken the answer is empty: an older one never stands in, since it
 Bodies are chosen first and parsed afterwards, so superseded ones are never parsed.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -88,17 +90,27 @@ PARSERS = {
 }
 
 
+def _calls(responses: DataFrame, key: str, endpoints: Iterable[str]) -> DataFrame:
+    calls = responses.where(F.col("endpoint").isin(*endpoints) & F.isnotnull("request"))
+    return calls.withColumnRenamed("request", key)
+
+
 @expression
-def _latest(body: Column, endpoint: str) -> Column:
-    counts = (F.col("endpoint") == endpoint) & (F.col("http_status") == HTTP_OK)
+def latest_body(body: Column, endpoint: str | None = None) -> Column:
+    """Aggregate: the body of the last status-200 call, to `endpoint` if one is given."""
+    counts = F.col("http_status") == HTTP_OK
+    if endpoint:
+        counts &= F.col("endpoint") == endpoint
     return F.max_by(body, F.when(counts, F.col("response_id")))
 
 
 def _latest_bodies(responses: DataFrame, key: str, endpoints: dict[str, str]) -> DataFrame:
-    calls = responses.where(F.col("endpoint").isin(*endpoints.values()) & F.isnotnull("request"))
-    return calls.groupBy(F.col("request").alias(key)).agg(
-        *[_latest("body", endpoint).alias(name) for name, endpoint in endpoints.items()]
-    )
+    bodies = [latest_body("body", endpoint).alias(name) for name, endpoint in endpoints.items()]
+    return _calls(responses, key, endpoints.values()).groupBy(key).agg(*bodies)
+
+
+def _succeeded(responses: DataFrame) -> DataFrame:
+    return responses.where(F.col("http_status") == HTTP_OK)
 
 
 def _parse(bodies: DataFrame, endpoints: dict[str, str]) -> DataFrame:
@@ -106,14 +118,20 @@ def _parse(bodies: DataFrame, endpoints: dict[str, str]) -> DataFrame:
     return evaluate_once(bodies, **parsed)
 
 
+def all_requests(responses: DataFrame, key: str, **endpoints: str) -> DataFrame:
+    """Like `answers`, with a row also for a request whose calls all failed."""
+    return _parse(_latest_bodies(responses, key, endpoints), endpoints)
+
+
 def answers(responses: DataFrame, key: str, **endpoints: str) -> DataFrame:
-    """One row per request, as column `key`, with a column for each endpoint's parsed answer.
+    """One row per answered request, as column `key`, with each endpoint's parsed answer.
 
     For example, `answers(log, "product", current="ndcs", ever="allndcs")`.
     """
-    return _parse(_latest_bodies(responses, key, endpoints), endpoints)
+    return all_requests(_succeeded(responses), key, **endpoints)
 
 
 def with_answers(frame: DataFrame, responses: DataFrame, key: str, **endpoints: str) -> DataFrame:
     """Add the answers for the distinct requests in column `key`, parsing only those."""
-    return _parse(frame.join(_latest_bodies(responses, key, endpoints), key, "left"), endpoints)
+    bodies = _latest_bodies(_succeeded(responses), key, endpoints)
+    return _parse(frame.join(bodies, key, "left"), endpoints)

@@ -53,6 +53,7 @@ def test_only_the_needed_columns_are_read(plan_of):
 
 def test_endpoint_and_folder_filters_reach_the_scan(plan_of):
     assert "EqualTo(endpoint,allrelated)" in plan_of(concepts.related_concepts)
+    assert "EqualTo(http_status,200)" in plan_of(concepts.rxnorm_dim_product)
     assert "EqualTo(folder,biologics)" in plan_of(biologics.ragged_record_audit)
 
 
