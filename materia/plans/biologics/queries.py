@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from materia.plans.biologics import biosimilars, folder, star
+from materia.plans.biologics import biosimilars, folder, star, workbooks
 from materia.sources import listings
 from materia.sources.rules import read_header_rules
 from materia.sources.tables import LISTING_CELLS, read_table
@@ -66,6 +66,21 @@ def biologics_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return folder.ingest_listings(_landed_listings(spark, data_dir), out_dir)
 
 
+def workbook_sheet_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cell of the landed workbooks as text, with its file and sheet."""
+    out_dir = run_folder(spark, "workbook_sheet_read")
+    return workbooks.workbook_cells(read_table(spark, data_dir, "landed_workbooks"), out_dir)
+
+
+def workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the four biologics tables from the landed workbooks; returns what each sheet added."""
+    return workbooks.ingest_workbooks(
+        read_table(spark, data_dir, "landed_workbooks"),
+        read_header_rules(spark, data_dir)["biologics"],
+        run_folder(spark, "workbook_ingest"),
+    )
+
+
 def curated_pass_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the hand-kept tables of the raw folder as they are; returns a line for each copy."""
     out_dir = run_folder(spark, "curated_pass_through")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from materia.functions.flags import yes_if
 from materia.functions.text import applicable
 from materia.operators.cells import clean_cells, null_column, parse_dates
+from materia.operators.combine import lookup
 from materia.operators.ordering import first_rows
 
 PRODUCT_COLUMNS = (
@@ -46,11 +47,11 @@ def product_lines(listings: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return parse_dates(products.select(*keep, *PRODUCT_COLUMNS), "bla_approval_date")
 
 
-def product_dimension(listings: DataFrame) -> DataFrame:
-    return product_lines(listings).distinct()
+def product_dimension(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return product_lines(listings, scope).distinct()
 
 
-def biosimilar_dimension(listings: DataFrame) -> DataFrame:
+def biosimilar_dimension(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The distinct products that name a reference product, by brand or else by proper name."""
     reference = F.coalesce(
         applicable("ref_product_proprietary_name"),
@@ -58,6 +59,7 @@ def biosimilar_dimension(listings: DataFrame) -> DataFrame:
     )
     interchangeable = F.isnotnull("first_interchangeable_exclusivity_exp_date")
     rows = clean_cells(listings).select(
+        *scope,
         "bla_number",
         F.col("proprietary_name").alias("biosimilar_proprietary_name"),
         F.col("proper_name").alias("biosimilar_proper_name"),
@@ -70,9 +72,10 @@ def biosimilar_dimension(listings: DataFrame) -> DataFrame:
     return parse_dates(biosimilars, "licensure_date").distinct()
 
 
-def exclusivity_fact(listings: DataFrame) -> DataFrame:
+def exclusivity_fact(listings: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """One row per filled exclusivity cell. A remark in place of a date keeps its row, undated."""
     wide = clean_cells(listings).select(
+        *scope,
         "bla_number",
         applicable("ref_product_proprietary_name").alias("reference_product_name"),
         F.create_map(
@@ -84,22 +87,28 @@ def exclusivity_fact(listings: DataFrame) -> DataFrame:
     return parse_dates(filled, "exclusivity_end_date").distinct().select("*", null_column("notes"))
 
 
-def application_dimension(listings: DataFrame, order: Sequence[str] = ("row_id",)) -> DataFrame:
+def application_dimension(
+    listings: DataFrame, order: Sequence[str] = ("row_id",), scope: Sequence[str] = ()
+) -> DataFrame:
     """Each licence as its first row by `order` describes it.
 
     The approval date stands in for the date of first licensure only when the listing has no such
     date at all, as older layouts don't. A gap in a listing that has the column stays a gap.
     """
     rows = clean_cells(listings)
-    licensed = parse_dates(rows.select(F.col("date_of_first_licensure").alias("day")), "day")
-    has_licensure_dates = licensed.where(F.isnotnull("day")).exists()
+    days = parse_dates(rows.select(*scope, F.col("date_of_first_licensure").alias("day")), "day")
+    licensed = days.where(F.isnotnull("day"))
     firsts = parse_dates(
-        first_rows(rows, ["bla_number"], order), "date_of_first_licensure", "approval_date"
+        first_rows(rows, [*scope, "bla_number"], order), "date_of_first_licensure", "approval_date"
     )
+    if scope:
+        firsts = lookup(firsts, licensed.groupBy(*scope).agg(F.min("day").alias("day")), scope)
+    has_licensure_dates = F.isnotnull("day") if scope else licensed.exists()
     original_date = F.when(has_licensure_dates, F.col("date_of_first_licensure")).otherwise(
         F.col("approval_date")
     )
     return firsts.select(
+        *scope,
         "bla_number",
         "applicant",
         F.coalesce("licensure", "marketing_status").alias("status"),
@@ -108,10 +117,13 @@ def application_dimension(listings: DataFrame, order: Sequence[str] = ("row_id",
     )
 
 
-def star_tables(listings: DataFrame, order: Sequence[str] = ("row_id",)) -> dict[str, DataFrame]:
+def star_tables(
+    listings: DataFrame, order: Sequence[str] = ("row_id",), scope: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The four tables, built apart for each value of the columns `scope`, which lead them."""
     return {
-        "pb_dim_product": product_dimension(listings),
-        "pb_dim_biosimilar": biosimilar_dimension(listings),
-        "pb_fact_exclusivity": exclusivity_fact(listings),
-        "pb_dim_application": application_dimension(listings, order),
+        "pb_dim_product": product_dimension(listings, scope),
+        "pb_dim_biosimilar": biosimilar_dimension(listings, scope),
+        "pb_fact_exclusivity": exclusivity_fact(listings, scope),
+        "pb_dim_application": application_dimension(listings, order, scope),
     }

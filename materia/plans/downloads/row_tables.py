@@ -10,20 +10,20 @@ from materia.operators.ordering import number_rows
 from materia.plans.approved import files, star
 from materia.plans.approved.releases import member_lines, open_releases
 from materia.sinks.files import save
-from materia.sources.listings import align_listings, listing_rows, read_listings
+from materia.sources.listings import listing_rows, read_listings
 from materia.sources.rules import HeaderRules
 from materia.sources.tables import EXCLUSIVITY_CELLS, LISTING_CELLS, PATENT_CELLS, PRODUCT_CELLS
-from materia.sources.workbooks import read_sheets, workbook_files
+from materia.sources.workbooks import read_sheets, sheet_listings, workbook_files
 from materia.workspace import checkpoint, run_folder
 
 _ARRIVAL = ("release_date", "received_at")
-_LISTING_ORDER = ("file_id", "workbook_no", "sheet_no", "member_no", "row_no")
+_LISTING_ORDER = ("file_id", "member_no", "sheet_no", "row_no")
 _RAW_NAMES = {fact: raw for raw, fact in star.FACT_NAMES.items()}
 
 
 def _listing_lines(landed: DataFrame, rules: HeaderRules) -> DataFrame:
     sheets = read_sheets(workbook_files(landed))
-    from_sheets = align_listings(sheets, rules["biologics"], ["file_id", "workbook_no", "sheet_no"])
+    from_sheets = sheet_listings(sheets, rules["biologics"])
     from_csv = read_listings(landed, rules["biologics"])
     return checkpoint(listing_rows(union_all([from_csv, from_sheets])))
 

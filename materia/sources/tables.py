@@ -63,6 +63,11 @@ def _released(cells: Sequence[str]) -> str:
     return f"{text}, release_date date, received_at timestamp_ntz"
 
 
+_DOWNLOADS = (
+    "file_id bigint, folder string, file_name string, release_date date, "
+    "received_at timestamp_ntz, content binary"
+)
+
 SCHEMAS = {
     "drug_products": f"row_id bigint, {_released(PRODUCT_CELLS)}",
     "drug_patents": _released(PATENT_CELLS),
@@ -73,10 +78,8 @@ SCHEMAS = {
         "response_id bigint, endpoint string, request string, fetched_at timestamp_ntz, "
         "http_status int, body string"
     ),
-    "landed_files": (
-        "file_id bigint, folder string, file_name string, release_date date, "
-        "received_at timestamp_ntz, content binary"
-    ),
+    "landed_files": _DOWNLOADS,
+    "landed_workbooks": _DOWNLOADS,
     "staged_files": (
         "file_id bigint, batch_id bigint, table_name string, received_at timestamp_ntz, "
         "content binary"

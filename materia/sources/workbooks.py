@@ -4,19 +4,34 @@ A workbook is a ZIP archive of XML parts, so it is unpacked like any other archi
 are read by Spark's XML parser. The older binary XLS format is not read.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions import expression
-from materia.functions.arrays import or_empty
+from materia.functions.arrays import or_empty, using
 from materia.functions.content import decode_utf8, looks_zipped
 from materia.functions.text import clean_each
 from materia.operators.cells import evaluate_once
+from materia.operators.headers import HeaderRule
 from materia.sources.archives import with_members
-from materia.sources.listings import split_at_header, usable_files
-
-_XML_OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
-_WORKBOOK_NAME = r"(?i)\.xlsx?\z"
+from materia.sources.listings import align_listings, split_at_header, usable_files
+from materia.sources.tables import LISTING_CELLS
+
+# What names a sheet. A loose workbook is member 0, and a fault of a whole workbook is sheet 0.
+SHEET = ("file_id", "member_no", "sheet_no")
+
+_XML_OPTIONS = {
+    "ignoreNamespace": "true",
+    "ignoreSurroundingSpaces": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
+_WORKBOOK_NAME = r"(?i)\.xlsx?$"
+_NEEDED_PARTS = r"^xl/(?!(theme|drawings|charts|pivot\w+)/).*\.(xml|rels)$"
+_ESCAPE = "_x([0-9A-Fa-f]{4})_"
+_TIME_OF_DAY = r"(?<=^\d{4}-\d\d-\d\d) \d\d:\d\d:\d\d\z"
+_SECONDS_PER_DAY = 24 * 60 * 60
 
 _RICH_TEXT = "struct<t: struct<_VALUE: string>, r: array<struct<t: struct<_VALUE: string>>>>"
 _WORKBOOK = (
@@ -40,11 +55,28 @@ _DATE_FORMAT_IDS = [14, 15, 16, 17, 22]
 
 def _part(name: Column | str, schema: str) -> Column:
     named = F.filter("members", lambda member: member["name"] == F.lit(name))
-    return F.from_xml(decode_utf8(F.get(named, 0)["content"]), schema, _XML_OPTIONS)
+    text = decode_utf8(F.get(named, 0)["content"])
+    return F.from_xml(text, f"{schema}, malformed string", _XML_OPTIONS)
+
+
+def _unescape(text: Column) -> Column:
+    """Decode each `_xHHHH_`, by which a workbook writes characters that XML can't hold."""
+
+    def character(code: Column) -> Column:
+        return F.get(F.from_json(F.concat(F.lit('["\\u'), code, F.lit('"]')), "array<string>"), 0)
+
+    def decoded(text: Column) -> Column:
+        codes = F.regexp_extract_all(text, F.lit(_ESCAPE))
+        pieces = F.zip_with(
+            F.split(text, _ESCAPE), codes, lambda plain, code: F.concat_ws("", plain, character(code))
+        )
+        return F.when(text.contains("_x"), F.array_join(pieces, "")).otherwise(text)
+
+    return using(text, decoded)
 
 
 def _plain_text(rich: Column) -> Column:
-    return F.concat_ws("", rich["t"]["_VALUE"], rich["r"]["t"]["_VALUE"])
+    return _unescape(F.concat_ws("", rich["t"]["_VALUE"], rich["r"]["t"]["_VALUE"]))
 
 
 @expression
@@ -59,17 +91,42 @@ def _date_styles(styles: Column) -> Column:
     return F.transform(styles["cellXfs"]["xf"], lambda xf: F.array_contains(ids, xf["_numFmtId"]))
 
 
+def _serial_text(serial: Column) -> Column:
+    """A count of days from `day_zero` as ISO text; null beyond the format's last day, 9999-12-31."""
+
+    def text(seconds: Column) -> Column:
+        days, clock = F.floor(seconds / _SECONDS_PER_DAY).cast("int"), seconds % _SECONDS_PER_DAY
+        # The 1900 system counts a 29 February 1900 that never was.
+        before_leap_day = (F.year("day_zero") < 1900) & (days < 60)
+        day = F.date_add("day_zero", days + before_leap_day.cast("int")).cast("string")
+        parts = F.floor(clock / 3600), F.floor(clock / 60) % 60, clock % 60
+        return F.concat_ws(" ", day, F.when(clock > 0, F.format_string("%02d:%02d:%02d", *parts)))
+
+    days_in_range = F.datediff(F.lit("9999-12-31"), "day_zero") + 1
+    seconds = F.rint(serial * _SECONDS_PER_DAY)
+    in_range = (seconds >= 0) & (seconds / _SECONDS_PER_DAY < days_in_range)
+    return F.when(in_range, using(seconds.cast("long"), text))
+
+
+def _number_text(number: Column) -> Column:
+    """A number as a spreadsheet shows it: without exponent or needless digits."""
+    digits = number.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(digits, r"\.?0+\z", "")
+    return F.when(plain.try_cast("double") == number, plain)
+
+
 def _cell_text(cell: Column) -> Column:
     kind, value = cell["_t"], cell["v"]
-    number = value.try_cast("double").try_cast("int")
-    is_date = F.get("date_styles", cell["_s"]) & number.between(0, 2_000_000)
+    number = value.try_cast("double")
+    as_date = F.when(F.get("date_styles", cell["_s"]), _serial_text(number))
+    iso_moment = F.translate(F.substring(value, 1, 19), "T", " ")
     return (
-        F.when(kind == "s", F.get("strings", number))
+        F.when(kind == "s", F.get("strings", number.try_cast("int")))
         .when(kind == "inlineStr", _plain_text(cell["is"]))
         .when(kind == "b", F.upper((value == "1").cast("string")))
-        .when(kind != "n", value)
-        .when(is_date, F.date_add("day_zero", number).cast("string"))
-        .otherwise(value)
+        .when(kind == "d", F.replace(iso_moment, F.lit(" 00:00:00")))
+        .when(kind != "n", _unescape(value))
+        .otherwise(F.coalesce(as_date, _number_text(number), value))
     )
 
 
@@ -105,54 +162,93 @@ def _dense_records(rows: Column) -> Column:
 
 
 def workbook_files(landed: DataFrame) -> DataFrame:
-    """The usable workbooks of the biologics folder; `member_name` is null for a loose one."""
+    """The usable workbooks of the biologics folder, loose or numbered from 1 in their archive.
+
+    An archive that can't be read gives one row with null `content`.
+    """
     is_loose = F.col("file_name").rlike(_WORKBOOK_NAME)
-    files = usable_files(landed).where(is_loose | looks_zipped("content"))
-    itself = F.array(F.struct(F.lit(None).cast("string").alias("name"), "content"))
-    zipped = F.filter("members", lambda member: member["name"].rlike(_WORKBOOK_NAME))
-    books = F.posexplode(F.when(is_loose, itself).otherwise(zipped)).alias("index", "book")
-    return (
-        with_members(files, only=~is_loose)
-        .select("*", books)
-        .select(
-            "file_id",
-            "file_name",
-            "release_date",
-            (F.col("index") + 1).alias("workbook_no"),
-            F.col("book.name").alias("member_name"),
-            "book.content",
-        )
+    is_archive = F.col("file_name").ilike("%.zip") | looks_zipped("content")
+    files = with_members(usable_files(landed).where(is_loose | is_archive), _WORKBOOK_NAME, ~is_loose)
+    books = files.where(F.isnull("members") | (F.array_size("members") > 0))
+    return books.select("*", F.posexplode_outer("members").alias("index", "book")).select(
+        "file_id",
+        "file_name",
+        "release_date",
+        F.zeroifnull(F.col("index") + 1).alias("member_no"),
+        F.col("book.name").alias("member_name"),
+        F.when(is_loose, F.col("content")).otherwise(F.col("book.content")).alias("content"),
     )
 
 
-def read_sheets(workbooks: DataFrame) -> DataFrame:
-    """One row per sheet, with `sheet_no`, `sheet_name` and the columns of `split_at_header`.
-
-    Dates become ISO text. A workbook that can't be read gives one row with a null `sheet_no`.
-    """
+def _open_workbooks(workbooks: DataFrame) -> DataFrame:
+    """Add the parts that all sheets depend on, and `broken_part` if one of them can't be used."""
     parts = evaluate_once(
-        with_members(workbooks),
+        with_members(workbooks, _NEEDED_PARTS),
         book=_part("xl/workbook.xml", _WORKBOOK),
-        links=_part("xl/_rels/workbook.xml.rels", _RELATIONSHIPS)["Relationship"],
-        strings=F.transform(_part("xl/sharedStrings.xml", _SHARED_STRINGS)["si"], _plain_text),
+        links=_part("xl/_rels/workbook.xml.rels", _RELATIONSHIPS),
+        shared=_part("xl/sharedStrings.xml", _SHARED_STRINGS),
         styles=_part("xl/styles.xml", _STYLES),
     )
+    broken_part = (
+        F.when(F.isnull("members"), "container")
+        .when(F.isnull("book.sheets.sheet") | F.isnotnull("book.malformed"), "sheet list")
+        .when(F.isnull("links") | F.isnotnull("links.malformed"), "relationships")
+        .when(F.isnotnull("shared.malformed"), "shared strings")
+        .when(F.isnotnull("styles.malformed"), "styles")
+    )
     from_1904 = F.col("book.workbookPr._date1904").isin("1", "true")
-    link = F.get(F.filter("links", lambda found: found["_Id"] == F.col("sheet._id")), 0)
-    sheets = evaluate_once(
-        parts.select("*", F.posexplode_outer("book.sheets.sheet").alias("index", "sheet")),
-        path=F.regexp_replace(link["_Target"], "^(/xl/)?", "xl/"),
+    return evaluate_once(
+        parts,
+        broken_part=broken_part,
+        strings=F.transform("shared.si", _plain_text),
         date_styles=_date_styles("styles"),
         day_zero=F.when(from_1904, "1904-01-01").otherwise("1899-12-30").cast("date"),
     )
-    parsed = sheets.withColumn("rows", _part(F.col("path"), _SHEET)["sheetData"]["row"])
-    sparse = parsed.withColumn("rows", _sparse_rows("rows"))
+
+
+def _lacks_shared_text(row: Column) -> Column:
+    def is_lacking(cell: Column) -> Column:
+        number = cell["v"].try_cast("int")
+        return (cell["_t"] == "s") & number.isNotNull() & F.get("strings", number).isNull()
+
+    return F.exists(row["c"], is_lacking)
+
+
+def read_sheets(workbooks: DataFrame) -> DataFrame:
+    """One row per sheet, with `sheet_no`, `sheet_name` and the columns of `split_at_header`.
+
+    Dates become ISO text, with the time of day if they have one. What is broken gives a row without
+    records, whose `fault` is 'bad_archive', 'bad_workbook' or 'bad_sheet', and names the `broken_part`.
+    """
+    listed = F.when(F.isnull("broken_part"), F.col("book.sheets.sheet"))
+    sheets = _open_workbooks(workbooks).select("*", F.posexplode_outer(listed).alias("index", "sheet"))
+    link = F.get(F.filter("links.Relationship", lambda found: found["_Id"] == F.col("sheet._id")), 0)
+    sheets = evaluate_once(sheets, path=F.regexp_replace(link["_Target"], "^(/xl/)?", "xl/"))
+    sheets = evaluate_once(sheets, part=_part(F.col("path"), _SHEET))
+    rows = F.col("part.sheetData.row")
+    is_broken = F.isnull("part") | F.isnotnull("part.malformed") | F.exists(rows, _lacks_shared_text)
+    fault = (
+        F.when(F.isnull("content"), "bad_archive")
+        .when(F.isnotnull("broken_part"), "bad_workbook")
+        .when(is_broken, "bad_sheet")
+    )
+    sheets = evaluate_once(sheets, fault=fault)
+    sparse = evaluate_once(sheets, rows=_sparse_rows(F.when(F.isnull("fault"), rows)))
     sized = evaluate_once(sparse, width=F.array_max(F.transform("rows.columns", F.array_max)))
     return split_at_header(
         sized.select(
             *[name for name in workbooks.columns if name != "content"],
-            (F.col("index") + 1).alias("sheet_no"),
+            F.zeroifnull(F.col("index") + 1).alias("sheet_no"),
             F.col("sheet._name").alias("sheet_name"),
+            "fault",
+            F.when(F.isnotnull("fault"), F.coalesce("broken_part", "path")).alias("broken_part"),
             _dense_records("rows").alias("records"),
         )
     )
+
+
+def sheet_listings(sheets: DataFrame, rules: Sequence[HeaderRule]) -> DataFrame:
+    """`align_listings` for sheets, with their `fault`. Date cells lose their time of day."""
+    dates = [name for name in LISTING_CELLS if "date" in name]
+    listings = align_listings(sheets, rules, [*SHEET, "fault"])
+    return listings.withColumns({name: F.regexp_replace(name, _TIME_OF_DAY, "") for name in dates})

@@ -1,7 +1,13 @@
 """Workbooks written out by hand, in the ways that spreadsheet programs store cells."""
 
-from materia.plans.biologics.folder import workbook_cells
+import io
+import re
+import zipfile
+from xml.etree import ElementTree
+
+from materia.plans.biologics.workbooks import ingest_workbooks, workbook_cells
 from materia.plans.downloads.row_tables import extract_row_tables
+from materia.sinks.files import read_csv
 from materia.sources.rules import read_header_rules
 from materia.sources.tables import read_table
 from tests.support.awkward import zipped
@@ -11,7 +17,7 @@ MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINKS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
 
 
-def workbook(properties: str = "") -> bytes:
+def workbook(properties: str = "", change=lambda name, xml: xml) -> bytes:
     parts = {
         "xl/workbook.xml": f"""<workbook {MAIN} {LINKS}>{properties}<sheets>
             <sheet name="Listing &amp; more" sheetId="1" r:id="rId2"/>
@@ -44,7 +50,7 @@ def workbook(properties: str = "") -> bytes:
         "xl/worksheets/sheet3.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
     }
     declaration = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-    return zipped((name, (declaration + xml).encode()) for name, xml in parts.items())
+    return zipped((name, (declaration + change(name, xml)).encode()) for name, xml in parts.items())
 
 
 def cells(source: tuple, first_day: str, second_day: str) -> list[tuple]:
@@ -74,8 +80,8 @@ def test_sheets_of_loose_zipped_and_broken_workbooks(spark, sample, tmp_path):
         found.select(
             "file_name", "member_name", "sheet_name", "row_no", "column_name", "cell_value"
         ),
-        cells(("listing.XLSX", None), "2020-01-05", "2020-01-06")
-        + cells(("bundle.zip", "in/b.xlsx"), "2024-01-06", "2024-01-07"),
+        cells(("listing.XLSX", None), "2020-01-05", "2020-01-06 12:00:00")
+        + cells(("bundle.zip", "in/b.xlsx"), "2024-01-06", "2024-01-07 12:00:00"),
     )
     unreadable = spark.read.parquet(str(tmp_path / "unreadable_workbooks"))
     assert_rows(unreadable.select("file_name"), [("old.xls",)])
@@ -88,3 +94,72 @@ def test_listing_sheets_feed_the_row_table(spark, sample, tmp_path):
     tables = extract_row_tables(read_table(spark, data.path, "landed_files"), rules)
     rows = tables["biologic_listings"].select("row_id", "bla_number", "approval_date")
     assert_rows(rows, [(1, "125057", "2020-01-05"), (2, "007", "2020-01-06")])
+
+
+def test_the_last_day_escapes_and_parts_that_are_deliberately_cut_off(spark, sample, tmp_path):
+    def cut(part):
+        return workbook(change=lambda name, xml: xml[:-30] if part in name else xml)
+
+    def unusual(_, xml):
+        xml = xml.replace("43835", "2958465").replace("125057", "1.25E3")
+        return xml.replace("Zénith &lt;Labs&gt;", "A_x000D_B_x005F_x000D_")
+
+    books = [workbook(change=unusual), cut("sheet2"), cut("sharedStrings"), cut("styles")]
+    landed = [{"folder": "biologics", "file_name": "a.xlsx", "content": book} for book in books]
+    data = sample.derive(tmp_path / "data", landed_files=landed)
+    found = workbook_cells(read_table(spark, data.path, "landed_files"), str(tmp_path))
+    first = ["1250", "9999-12-31", "007", "A\rB_x000D_", "2020-01-06 12:00:00", "TRUE"]
+    assert_rows(
+        found.select("file_id", "cell_value").dropna(), [*[(1, cell) for cell in first], (2, "TRUE")]
+    )
+    faults = spark.read.parquet(str(tmp_path / "unreadable_workbooks"))
+    assert_rows(
+        faults.select("file_id", "sheet_no", "broken_part"),
+        [(2, 1, "xl/worksheets/sheet2.xml"), (3, 0, "shared strings"), (4, 0, "styles")],
+    )
+
+
+def sheet_faults(content: bytes) -> list[tuple]:
+    """(`sheet_no`, fault or None) for each sheet, by the standard library's XML parser."""
+    try:
+        book = zipfile.ZipFile(io.BytesIO(content))
+        names = {"xl/workbook.xml", *filter(re.compile("xl/(?!worksheets)").match, book.namelist())}
+        parts = {name: ElementTree.fromstring(book.read(name)) for name in names}
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError):
+        return [(0, "bad_workbook")]
+    targets = {link.get("Id"): link.get("Target") for link in parts["xl/_rels/workbook.xml.rels"]}
+    found = []
+    for number, sheet in enumerate(parts["xl/workbook.xml"].findall(".//{*}sheet"), start=1):
+        link = next(value for name, value in sheet.items() if name.endswith("}id"))
+        try:
+            ElementTree.fromstring(book.read("xl/" + targets[link].removeprefix("/xl/")))
+            found.append((number, None))
+        except (KeyError, ElementTree.ParseError):
+            found.append((number, "bad_sheet"))
+    return found
+
+
+def test_the_ingest_accounts_for_every_sheet_and_every_written_row(spark, sample, tmp_path):
+    rules = read_header_rules(spark, sample.path)["biologics"]
+    sheets = ingest_workbooks(read_table(spark, sample.path, "landed_workbooks"), rules, str(tmp_path))
+    sheets = sheets.collect()
+    loose = {
+        file["file_id"]: file["content"]
+        for file in sample.rows("landed_workbooks")
+        if ".xls" in file["file_name"].lower() and re.match(b"(?s)[^<].{1023}", file["content"])
+    }
+    assert_rows(
+        [
+            (sheet.file_id, sheet.sheet_no, sheet.status if "bad" in sheet.status else None)
+            for sheet in sheets
+            if sheet.file_id in loose
+        ],
+        [(file_id, *sheet) for file_id in loose for sheet in sheet_faults(loose[file_id])],
+    )
+    for table, count in {
+        "pb_dim_product": "products_added",
+        "pb_dim_biosimilar": "biosimilars_added",
+        "pb_fact_exclusivity": "exclusivities_added",
+        "pb_dim_application": "licences_added",
+    }.items():
+        assert read_csv(spark, str(tmp_path), table).count() == sum(s[count] for s in sheets) > 0
