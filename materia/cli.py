@@ -12,10 +12,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from materia import plans
+from materia.plans.biologics.folder import CALENDAR_MONTHS
 from materia.plans.concepts.fetch import fetch_answers
 from materia.plans.downloads.fetch import candidate_urls, download_newest
 from materia.plans.downloads.row_tables import extract_row_tables
 from materia.plans.marts.bundle import export_bundle
+from materia.plans.refresh.backfill import Backfill
 from materia.plans.refresh.run import SOURCE_AREAS, Refresh, RefreshOptions
 from materia.plans.refresh.staged_tables import open_staged
 from materia.plans.staging.gated_loading import GatedAppend
@@ -73,10 +75,10 @@ def _query(args: argparse.Namespace) -> bool:
 
 def _download(args: argparse.Namespace) -> bool:
     """Download the newest release of a source into the landing folder."""
-    candidates = candidate_urls(build_session(), args.templates, date.today())
-    manifest = download_newest(candidates, args.landing_dir, args.folder)
-    manifest.show(truncate=False)
-    return not manifest.isEmpty()
+    candidates = candidate_urls(build_session(), args.templates, date.today(), args.months_back)
+    landed = download_newest(candidates, args.landing_dir, args.folder)
+    print(landed or "no address gave real data")
+    return landed is not None
 
 
 def _prepare(args: argparse.Namespace) -> bool:
@@ -127,6 +129,17 @@ def _refresh(args: argparse.Namespace) -> bool:
     return succeeded
 
 
+def _backfill(args: argparse.Namespace) -> bool:
+    """Load each landed release on its own, with hand-kept tables in place of its listings."""
+    spark = build_session()
+    landed = read_table(spark, args.data_dir, "landed_files")
+    backfill = Backfill(landed, read_header_rules(spark, args.data_dir), args.ignore_curated)
+    target = CatalogSchema(spark, args.schema, args.location)
+    summary = backfill.run(read_table_rules(spark, args.data_dir), args.work_dir, target)
+    summary.groupBy("table_name", "origin", "status").count().orderBy("table_name").show(100, False)
+    return summary.where("status = 'failed'").isEmpty()
+
+
 def _export_marts(args: argparse.Namespace) -> bool:
     """Write the marts of the tables that a refresh staged."""
     spark = build_session()
@@ -140,8 +153,9 @@ def _replace_staged(args: argparse.Namespace) -> bool:
     spark = build_session()
     staged = read_table(spark, args.data_dir, "staged_files")
     rules = read_table_rules(spark, args.data_dir)
-    replace_tables(staged, rules, _target(spark, args), args.only).show(truncate=False)
-    return True
+    summary = replace_tables(staged, rules, _target(spark, args), args.only)
+    summary.show(truncate=False)
+    return summary.where("rows_loaded < 0").isEmpty()
 
 
 def _append_staged(args: argparse.Namespace) -> bool:
@@ -185,6 +199,7 @@ def _parser() -> argparse.ArgumentParser:
     download.add_argument("landing_dir")
     download.add_argument("folder", choices=("approved", "biologics"))
     download.add_argument("templates", nargs="+", help="URLs with {year}, {month} or {month_name}")
+    download.add_argument("--months-back", type=int, default=CALENDAR_MONTHS, help="months to try")
 
     prepare = command("prepare", _prepare, data)
     prepare.add_argument("--landing-dir", help="holds approved/ and biologics/")
@@ -208,6 +223,10 @@ def _parser() -> argparse.ArgumentParser:
     }.items():
         refresh.add_argument(flag, action="store_true", help=effect)
 
+    backfill = command("backfill", _backfill, data, catalog)
+    backfill.add_argument("work_dir", help="folder for the staged tables")
+    backfill.add_argument("--ignore-curated", action="store_true", help="always use the listings")
+
     export = command("export-marts", _export_marts, data)
     export.add_argument("work_dir", help="that of the refresh")
     export.add_argument("out_dir")

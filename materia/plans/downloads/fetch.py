@@ -1,6 +1,7 @@
 """Downloading the newest release of a source whose address changes from month to month."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from materia.plans.biologics.folder import CALENDAR_MONTHS
 from materia.sinks.named_files import publish_files
 from materia.sources.http import HTTP_OK, Fetcher
 from materia.sources.tables import small_table
+from materia.storage import exists
 
 # A smaller answer is an error message, whatever its status.
 MIN_DOWNLOAD_BYTES = 512
@@ -35,18 +37,25 @@ def candidate_urls(
 
 def download_newest(
     candidates: DataFrame, landing_dir: str, folder: str, fetcher: Fetcher = Fetcher()
-) -> DataFrame:
-    """Put the newest candidate that holds real data in `landing_dir/folder`; return its manifest.
+) -> str | None:
+    """Put the newest candidate that holds real data in `landing_dir/folder`, and return its path.
 
-    Error pages often come with status 200, so the content decides. The manifest is empty if no
-    candidate was good.
+    The few candidates are tried one by one, and none is fetched after a good one or once its file is
+    already there. Error pages often come with status 200, so the content decides.
     """
-    good = fetcher.fetch(candidates).where(
+    file_name = F.substring_index(F.parse_url("url", F.lit("PATH")), "/", -1)
+    path = F.format_string(f"{folder}/%s_%s", F.date_format("month", "yyyy-MM"), file_name)
+    is_good = (
         (F.col("http_status") == HTTP_OK)
         & (F.length("content") >= MIN_DOWNLOAD_BYTES)
         & content_kind("content").isin("text", "zip")
     )
-    file_name = F.substring_index(F.parse_url("url", F.lit("PATH")), "/", -1)
-    path = F.format_string(f"{folder}/%s_%s", F.date_format("month", "yyyy-MM"), file_name)
-    newest = good.orderBy(F.desc("month"), "choice").limit(1)
-    return publish_files(newest.select("url", path.alias("relative_path"), "content"), landing_dir)
+    spark, fetcher = candidates.sparkSession, replace(fetcher, connections=1)
+    for url, relative in candidates.orderBy(F.desc("month"), "choice").select("url", path).collect():
+        landed = f"{landing_dir}/{relative}"
+        if not exists(spark, landed):
+            request = small_table(spark, [(url, relative)], "url string, relative_path string")
+            publish_files(fetcher.fetch(request).where(is_good), landing_dir)
+        if exists(spark, landed):
+            return landed
+    return None

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from materia.plans.downloads import inspection
+from materia.plans.downloads import fallback, inspection
 from materia.sinks.files import save
 from materia.sources.delimited import text_downloads
 from materia.sources.tables import read_table
@@ -39,3 +39,9 @@ def text_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_line_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first three lines of each text download, to see at a glance what landed."""
     return inspection.preview(text_downloads(read_table(spark, data_dir, "landed_files")))
+
+
+def download_fallback_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep one good biologics download per month, from an earlier month if need be."""
+    out_dir = run_folder(spark, "download_fallback_choice")
+    return fallback.keep_chosen_downloads(read_table(spark, data_dir, "landed_files"), out_dir)

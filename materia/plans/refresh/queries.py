@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from materia.plans.approved.star import star_tables
+from materia.plans.refresh.backfill import Backfill
 from materia.plans.refresh.dim_fact import load_dimensions_and_facts
 from materia.plans.refresh.run import Refresh
 from materia.sinks.files import write_csv_tables
 from materia.sinks.warehouse import CatalogSchema
-from materia.sources.tables import read_tables
+from materia.sources.rules import read_header_rules, read_table_rules
+from materia.sources.tables import read_table, read_tables
 from materia.workspace import run_folder
 
 
@@ -16,6 +18,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "full_refresh_run")
     refresh = Refresh(spark, data_dir, folder, CatalogSchema(spark, location=f"{folder}/raw"))
     refresh.run()
+    refresh.raise_if_load_failed()
     return refresh.summary()
 
 
@@ -26,3 +29,11 @@ def dim_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     write_csv_tables(star_tables(*inputs), f"{folder}/csv")
     dim, fact = (CatalogSchema(spark, name, f"{folder}/{name}") for name in ("dim", "fact"))
     return load_dimensions_and_facts(spark, f"{folder}/csv", dim, fact)
+
+
+def release_backfill_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every release from its downloads into schema `raw`; returns each table's outcome."""
+    folder = run_folder(spark, "release_backfill_load")
+    backfill = Backfill(read_table(spark, data_dir, "landed_files"), read_header_rules(spark, data_dir))
+    target = CatalogSchema(spark, location=f"{folder}/raw")
+    return backfill.run(read_table_rules(spark, data_dir), f"{folder}/staged", target)

@@ -1,31 +1,27 @@
 """Folders of files as the input tables `landed_files` and `staged_files`."""
 
-import re
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.operators.ordering import number_rows
 from materia.sources.tables import small_table
-
-_SCHEME = "^[A-Za-z0-9+.-]+:/+"
+from materia.storage import empty_files
 
 
 def _numbered_files(spark: SparkSession, root: str) -> DataFrame:
     """The files under `root` with `folder`, `file_name`, and a `file_id` in order of arrival.
 
-    Spark lists empty files but scans no row for them, so the names come from its listing. An
-    empty file counts as received now. Only names are sorted; contents are joined on afterwards.
+    Spark scans no row for an empty file, so those alone are looked up. Only names are sorted;
+    contents are joined on afterwards.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    filled = scan.withColumn("path", F.regexp_replace("path", _SCHEME, ""))
-    paths = [(unquote(re.sub(_SCHEME, "", uri)),) for uri in scan.inputFiles()]
-    listed = small_table(spark, paths, "path string")
-    arrival = F.coalesce("modificationTime", F.current_timestamp()).cast("timestamp_ntz")
-    timed = listed.join(filled, "path", "left").select("path", arrival.alias("received_at"))
+    empty = small_table(spark, empty_files(spark, root), "path string, millis bigint")
+    listed = scan.select("path", "modificationTime").union(
+        empty.select("path", F.timestamp_millis("millis"))
+    )
+    timed = listed.withColumn("received_at", F.col("modificationTime").cast("timestamp_ntz"))
     numbered = number_rows(timed, ["received_at", "path"], "file_id")
-    return numbered.join(filled, "path", "left").select(
+    return numbered.join(scan.select("path", "content"), "path", "left").select(
         "file_id",
         F.element_at(F.split("path", "/"), -2).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -35,16 +31,31 @@ def _numbered_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Downloads in `root/approved` and `root/biologics`; each is of the month in which it came."""
-    release_date = F.trunc("received_at", "month").alias("release_date")
-    files = _numbered_files(spark, root)
-    return files.select("file_id", "folder", "file_name", release_date, "received_at", "content")
+    """Downloads in `root/approved` and `root/biologics`.
+
+    A file is of the month that begins its name, as in `2025-03_data.zip`, or else of the month in
+    which it came. That prefix is the downloader's, and no part of the `file_name`.
+    """
+    prefix = F.regexp_substr("file_name", F.lit(r"^\d{4}-\d\d(?=_)"))
+    month = F.try_to_date(prefix, "yyyy-MM")
+    name = F.when(month.isNull(), F.col("file_name")).otherwise(F.split("file_name", "_", 2)[1])
+    return _numbered_files(spark, root).select(
+        "file_id",
+        "folder",
+        name.alias("file_name"),
+        F.coalesce(month, F.trunc("received_at", "month")).alias("release_date"),
+        "received_at",
+        "content",
+    )
 
 
 def read_staging_folder(spark: SparkSession, root: str) -> DataFrame:
-    """Tables that were handed in as `root/<batch number>/<table name>.csv`."""
+    """Tables that were handed in as `root/<batch number>/<table name>.csv`.
+
+    A file's id follows from its batch and name, so it is the same whenever the folder is read.
+    """
     files = _numbered_files(spark, root).select(
-        "file_id",
+        F.xxhash64("folder", "file_name").alias("file_id"),
         F.col("folder").try_cast("long").alias("batch_id"),
         F.regexp_substr("file_name", F.lit(r".+(?=\.csv\z)")).alias("table_name"),
         "received_at",

@@ -9,8 +9,10 @@ from materia.plans.concepts import sql as concepts_sql
 from materia.plans.concepts.ingest import ingest_concepts
 from materia.plans.quality.keys import quarantine_orphans
 from materia.plans.refresh.dim_fact import load_dimensions_and_facts
+from materia.plans.refresh.queries import full_refresh_run
 from materia.plans.refresh.run import Refresh, RefreshOptions
 from materia.sinks.files import write_csv
+from materia.sinks.warehouse import CatalogSchema, LoadFailed
 from materia.sources.tables import read_tables, small_table
 from tests.support.data import assert_rows, csv_text, read_written_csv, tuples
 
@@ -117,3 +119,9 @@ def test_every_patent_line_is_accepted_or_quarantined_whole(spark, awkward, tmp_
     assert_rows(stored.select(*lines.columns), tuples(awkward.table("drug_patents")))
     outcomes = stored.selectExpr("outcome", "reason IS NULL").distinct()
     assert_rows(outcomes, [("accepted", True), ("quarantined", False)])
+
+
+def test_a_broken_load_fails_the_refresh_query(spark, sample, monkeypatch):
+    monkeypatch.setattr(CatalogSchema, "write", lambda *arguments: 1 / 0)
+    with pytest.raises(LoadFailed, match="ob_fact_patent"):
+        full_refresh_run(spark, sample.path)

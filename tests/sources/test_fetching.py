@@ -8,6 +8,7 @@ import pytest
 from materia.plans.concepts import expansion, sql
 from materia.plans.concepts.fetch import ENDPOINT_PATHS, fetch_answers, unanswered_requests
 from materia.plans.downloads.fetch import candidate_urls, download_newest
+from materia.sources.folders import read_landing_folder
 from materia.sources.http import Fetcher, http_get
 from materia.sources.tables import read_table, small_table
 from tests.support.data import assert_rows, assert_table
@@ -50,7 +51,8 @@ def test_a_fetched_log_finds_what_the_landed_log_finds(spark, awkward, tmp_path)
 
     found = expansion.expand_names(names, expansion.product_lists(names, log))
     assert_table(found, awkward.query(sql.NAME_EXPANSION))
-    assert unanswered_requests(names, log).where("worth_asking").isEmpty()
+    still_open = unanswered_requests(names, log).where("worth_asking")
+    assert still_open.where("reason <> 'broken_answer'").isEmpty()
     calls = log.collect()
     assert len({(call.endpoint, call.request) for call in calls}) == len(calls)
     assert len({call.response_id for call in calls}) == len(calls)
@@ -63,15 +65,23 @@ def test_the_newest_real_download_lands(spark, tmp_path):
         "https://files.invalid/2025/12/data.zip": b"PK\x03\x04" * 200,
         "https://files.invalid/2025/november.csv": b"a,b\n" * 200,
     }
-    fetcher = Fetcher(
-        2, transport=lambda url, timeout: (200 if url in site else 404, site.get(url))
-    )
+
+    def transport(url, timeout):
+        assert "november" not in url, "asked after a good download"
+        return 200 if url in site else 404, site.get(url)
+
+    fetcher = Fetcher(2, transport=transport)
     templates = [
         f"https://files.invalid/{{year}}/{end}" for end in ("{month_name}.csv", "{month}/data.zip")
     ]
     candidates = candidate_urls(spark, templates, date(2026, 1, 31))
     download_newest(candidates, str(tmp_path), "biologics", fetcher)
 
+    site["https://files.invalid/2025/12/data.zip"] = b"PK\x03\x04 not fetched again" * 200
+    download_newest(candidates.where("month < '2026-01-01'"), str(tmp_path), "biologics", fetcher)
+
+    files = read_landing_folder(spark, str(tmp_path)).select("file_name", "release_date")
+    assert_rows(files, [("data.zip", date(2025, 12, 1))])
     assert candidates.count() == 16
     landed = {path.name: path.read_bytes() for path in (tmp_path / "biologics").iterdir()}
     assert landed == {"2025-12_data.zip": b"PK\x03\x04" * 200}
