@@ -29,7 +29,7 @@ _WORD = 0
 _BACKOFF = (_WORD, 4, 3, 2, 1)
 
 _WORD_PATTERN = r"\p{L}[\p{L}\p{M}]*"
-_BATCH_BYTES = 6 << 20
+_BATCH_BYTES = 3 << 20
 
 # A feature that a language lacks counts as this many times rarer than the rarest one of the model.
 _UNSEEN_PENALTY = 10.0
