@@ -20,8 +20,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import regex
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,13 +30,15 @@ from materia.functions.arrays import using
 from materia.functions.json_text import constant
 from materia.llm.arrays import Lists, offsets_of
 from materia.llm.words import distinct_chunks, split_chunks, text_batches, whole_text
-from materia.workspace import stash
+from materia.storage import qualified_uri
+from materia.workspace import run_folder, stash
 
 # The split pattern of byte-level vocabularies in the style of GPT-2.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # A larger block has fewer distinct words for its size, and takes more memory.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+_COUNTED_BLOCK_BYTES = 8 << 20
 
 # The most that the common words and their ids can take; in practice it is about half of this.
 COMMON_BYTES = 64 << 20
@@ -44,6 +46,7 @@ COMMON_BYTES = 64 << 20
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
 
+_COMMON = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 _BLOCK = (
     "words array<binary>, known_ids array<array<int>>, "
     "doc_ids array<bigint>, word_numbers array<array<int>>"
@@ -179,13 +182,16 @@ def _split(chunks: pa.Array) -> tuple[pa.Array, Lists]:
 
 
 def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, BLOCK_BYTES):
+    for batch in text_batches(batches, _COUNTED_BLOCK_BYTES):
         chunks, _ = distinct_chunks(batch["text"])
         yield pa.record_batch({"word": _split(chunks)[0]})
 
 
-def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> pa.Table:
-    """`word` and `ids` of the words that are in the most blocks, as many as fit in `max_bytes`."""
+def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> str | None:
+    """Store `word` and `ids` of the words in the most blocks, as many as fit in `max_bytes`.
+
+    Returns where, unless there are none. Tasks read them from there, so they bypass the driver.
+    """
     blocks = texts.select("text").mapInArrow(_words_of_blocks, "word binary").groupBy("word").count()
     grade = F.floor(4 * F.log2("count")).alias("grade")
     recurring = stash(blocks.where(F.col("count") > 1).select("word", grade), "recurring-words")
@@ -195,18 +201,33 @@ def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: in
     for grade, more in sorted(grades.collect(), reverse=True):
         if size + more <= max_bytes:
             chosen, size = [*chosen, grade], size + more
-    common = recurring.where(F.col("grade").isin(chosen)).repartition(size // BLOCK_BYTES + 1, "word")
-    return common.select("word", encode_word(F.col("word"), vocabulary).alias("ids")).toArrow()
+    if not chosen:
+        return None
+    spark, path = texts.sparkSession, run_folder(texts.sparkSession, "common-words")
+    ids = encode_word(F.col("word"), vocabulary).alias("ids")
+    recurring.where(F.col("grade").isin(chosen)).select("word", ids).write.parquet(path)
+    return qualified_uri(spark, path)
+
+
+def _read_common(uri: str | None, column: pa.Field) -> pa.Array:
+    if uri is None:
+        return pa.array([], column.type)
+    cells = pq.read_table(uri, columns=[column.name], use_threads=False)[column.name]
+    return cells.cast(column.type).combine_chunks()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterator[pa.RecordBatch]:
-    common_words, common_ids = common.value
+def _blocks(batches: Iterator[pa.RecordBatch], common_uri: str | None) -> Iterator[pa.RecordBatch]:
+    common_words, common_ids = [_read_common(common_uri, column) for column in _COMMON]
     for batch in text_batches(batches, BLOCK_BYTES):
         chunks, numbers = distinct_chunks(batch["text"])
         words, table = _split(chunks)
+        # The block's words are the fewer, so they are the ones to be hashed.
+        in_block = pc.index_in(common_words, words).fill_null(-1).to_numpy()
+        rows = np.full(len(words), -1)
+        rows[in_block[in_block >= 0]] = np.flatnonzero(in_block >= 0)
         columns = {
             "words": words,
-            "known_ids": common_ids.take(pc.index_in(words, common_words)),
+            "known_ids": common_ids.take(pa.array(rows, mask=rows < 0)),
             "doc_ids": batch["doc_id"],
             "word_numbers": numbers.expand(table).to_arrow(),
         }
@@ -220,13 +241,12 @@ def encode_documents(
     """`doc_id` and the token `ids` of the whole `text`, without special tokens.
 
     There is one row per input row, also for null and repeated ids. A null or empty text has no
-    tokens. Other columns are ignored. `common_bytes` bounds the broadcast of common words, and has
-    no effect on the result.
+    tokens. Other columns are ignored. `common_bytes` bounds the table of common words that each task
+    holds, and has no effect on the result; set it to 0 if Arrow can't read the shared folder.
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    common = _encode_common_words(texts, vocabulary, common_bytes).columns
-    shared = docs.sparkSession.sparkContext.broadcast([cells.combine_chunks() for cells in common])
-    blocks = texts.mapInArrow(partial(_blocks, common=shared), _BLOCK)
+    common_uri = _encode_common_words(texts, vocabulary, common_bytes) if common_bytes else None
+    blocks = texts.mapInArrow(partial(_blocks, common_uri=common_uri), _BLOCK)
 
     def word_ids(word: Column, known: Column) -> Column:
         return F.coalesce(known, encode_word(word, vocabulary))

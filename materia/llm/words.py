@@ -60,6 +60,8 @@ def text_batches(
     """The same rows, in batches with about `max_bytes` in their column `text`."""
     for batch in batches:
         for rows in text_slices(batch["text"], max_bytes):
+            # Arrow keeps freed memory for itself, where NumPy can't use it.
+            pa.default_memory_pool().release_unused()
             yield batch[rows]
 
 

@@ -34,12 +34,13 @@ def test_documents_are_encoded_as_by_tiktoken_and_decoded_to_themselves(spark, s
     assert_rows(bpe_round_trip(spark, sample.path), expected)
 
 
-def test_odd_rows_long_words_and_a_jumble_of_tokens(spark, vocabulary, encode):
+@pytest.mark.parametrize("common_bytes", [0, bpe.COMMON_BYTES])
+def test_odd_rows_long_words_and_a_jumble_of_tokens(spark, vocabulary, encode, common_bytes):
     rng = random.Random(0)
     jumble = b"".join(rng.choices(vocabulary.pieces, k=30_000)).decode(errors="ignore")
     texts = [*ODD_TEXTS, jumble, "a" * 50_001, "hello" * 5000, " " * 9999, "long text " * 100_000]
-    rows = [*enumerate(texts), (None, "x"), (3, "x")]
-    encoded = bpe.encode_documents(table(spark, rows), vocabulary)
+    rows = [*enumerate(texts), (None, "x"), *[(3, "words in every block")] * 20]
+    encoded = bpe.encode_documents(table(spark, rows), vocabulary, common_bytes)
     found = encoded.withColumn("decoded", bpe.decode("ids", vocabulary)).collect()
     assert_rows(
         [(doc.doc_id, tuple(doc.ids), bytes(doc.decoded)) for doc in found],
