@@ -30,6 +30,7 @@ from materia.functions.arrays import using
 from materia.functions.json_text import constant
 from materia.llm.arrays import Lists, offsets_of
 from materia.llm.words import distinct_chunks, split_chunks, text_batches, whole_text
+from materia.sources.tables import small_table
 from materia.storage import qualified_uri
 from materia.workspace import run_folder, stash
 
@@ -42,6 +43,7 @@ _COUNTED_BLOCK_BYTES = 8 << 20
 
 # The most that the common words and their ids can take; in practice it is about half of this.
 COMMON_BYTES = 64 << 20
+_COMMON_BLOCKS = 64
 
 _FIRST_SYMBOL = 0x10000
 _SYMBOL_BYTES = 4
@@ -98,27 +100,32 @@ def read_vocabulary(path: str) -> Vocabulary:
     return Vocabulary.from_ranks({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def _rank_map(vocabulary: Vocabulary) -> tuple[Column, int]:
-    """Pair of symbols -> merged symbol followed by the pair, and the number of its buckets.
+def _bucket_count(vocabulary: Vocabulary) -> int:
+    return 1 << (len(vocabulary.merges) // 2).bit_length()
 
-    Spark searches a map from its first entry on, so the literal is an array of small maps, chosen
-    by the checksum of the key.
+
+def _with_rank_map(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Add the constant `rank_map`: pair of symbols -> merged symbol followed by the pair.
+
+    Spark searches a map from its first entry on, so this is an array of small maps, chosen by the
+    checksum of the key. It is the one cell of a literal table: written into the expression, its
+    megabytes would be printed into every plan description that the session keeps.
     """
-    buckets = [{} for _ in range(1 << (len(vocabulary.merges) // 2).bit_length())]
+    buckets = [{} for _ in range(_bucket_count(vocabulary))]
     for (left, right), rank in vocabulary.merges.items():
         pair = _symbol(left) + _symbol(right)
-        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair] = _symbol(rank) + pair
-    literal = constant(buckets, "array<map<string,string>>")
-    return literal.cast("array<map<binary,string>>"), len(buckets)
+        buckets[zlib.crc32(pair.encode()) % len(buckets)][pair.encode()] = _symbol(rank) + pair
+    literal = small_table(blocks.sparkSession, [(buckets,)], "ranks array<map<binary,string>>")
+    return blocks.withColumn("rank_map", literal.scalar())
 
 
-def encode_word(word: Column, vocabulary: Vocabulary) -> Column:
-    """The token ids of one non-empty binary word.
+def _encode_word(word: Column, vocabulary: Vocabulary) -> Column:
+    """The token ids of one non-empty binary word, by the column `rank_map`.
 
     Each step of the fold applies the lowest-ranked merge wherever it occurs, so a long run of one
     character takes few steps.
     """
-    rank_map, buckets = _rank_map(vocabulary)
+    rank_map, buckets = F.col("rank_map"), _bucket_count(vocabulary)
     byte_symbols = constant([_symbol(rank) for rank in vocabulary.byte_ranks], "array<string>")
 
     def stretches(symbols: Column, width: int) -> Column:
@@ -204,8 +211,11 @@ def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: in
     if not chosen:
         return None
     spark, path = texts.sparkSession, run_folder(texts.sparkSession, "common-words")
-    ids = encode_word(F.col("word"), vocabulary).alias("ids")
-    recurring.where(F.col("grade").isin(chosen)).select("word", ids).write.parquet(path)
+    common = recurring.where(F.col("grade").isin(chosen))
+    common = common.groupBy(F.pmod(F.xxhash64("word"), _COMMON_BLOCKS))
+    common = _with_rank_map(common.agg(F.collect_list("word").alias("word")), vocabulary)
+    ids = F.transform("word", lambda word: _encode_word(word, vocabulary))
+    common.select(F.inline(F.arrays_zip("word", ids))).toDF(*_COMMON.names).write.parquet(path)
     return qualified_uri(spark, path)
 
 
@@ -247,9 +257,10 @@ def encode_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     common_uri = _encode_common_words(texts, vocabulary, common_bytes) if common_bytes else None
     blocks = texts.mapInArrow(partial(_blocks, common_uri=common_uri), _BLOCK)
+    blocks = _with_rank_map(blocks, vocabulary)
 
     def word_ids(word: Column, known: Column) -> Column:
-        return F.coalesce(known, encode_word(word, vocabulary))
+        return F.coalesce(known, _encode_word(word, vocabulary))
 
     def documents(encoded: Column) -> Column:
         def document(doc_id: Column, numbers: Column) -> Column:
