@@ -31,7 +31,14 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from materia.llm.arrays import Lists, offsets_of, stretches
-from materia.llm.words import binary_array, distinct_chunks, text_batches, whole_text
+from materia.llm.words import (
+    binary_array,
+    distinct_chunks,
+    join_chunks,
+    text_batches,
+    text_slices,
+    whole_text,
+)
 from materia.sources.tables import small_table
 from materia.storage import exists, make_folder, qualified_uri
 from materia.workspace import task_count
@@ -41,8 +48,9 @@ _SHARDS = "number bigint, shard string, id_bytes bigint, n_docs bigint, n_tokens
 _MANIFEST = f"{_SHARDS}, base bigint"
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
-_BATCH_BYTES = 6 << 20
-_CHUNKS_PER_CALL = 512
+# The larger a batch, the fewer of its chunks are distinct.
+_BATCH_BYTES = 20 << 20
+_CHUNKS_PER_CALL = 128
 _TOKENS_PER_READ = 2 << 20
 
 
@@ -66,22 +74,20 @@ def _encodes_chunks_alone(config: dict) -> bool:
 
 
 def _encode_whole(texts: pa.Array, tokenizer: Tokenizer) -> Lists:
-    encode = partial(tokenizer.encode, add_special_tokens=False)
-    ids = pa.array((encode(text).ids for text in texts.to_pylist()), pa.list_(pa.uint32()))
+    encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
+    ids = pa.array((encode([text.as_py()])[0].ids for text in texts), pa.list_(pa.uint32()))
     return Lists(ids.values.to_numpy(), ids.offsets.to_numpy())
 
 
 def _encode_chunks(texts: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray) -> Lists:
     """Encode each distinct chunk once. A chunk's tokens end where their bytes add up to its own."""
     chunks, numbers = distinct_chunks(texts)
-    ids = [np.zeros(0, np.uint32)]
-    for at in range(0, len(chunks), _CHUNKS_PER_CALL):
-        some = chunks[at : at + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        found = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(found[0].ids, np.uint32))
-    ids = np.concatenate(ids)
+    ids = _encode_whole(join_chunks(chunks, _CHUNKS_PER_CALL), tokenizer).values
     chunk_ends = offsets_of(pc.binary_length(chunks).to_numpy())
-    return numbers.expand(Lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_ends)))
+    table = Lists(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_ends))
+    parts = [numbers.take(rows).expand(table) for rows in text_slices(texts)]
+    sizes = np.concatenate([part.sizes for part in parts])
+    return Lists(np.concatenate([part.values for part in parts]), offsets_of(sizes))
 
 
 def _load_encoder(definition: str, plain_specials: bool) -> tuple[Callable[[pa.Array], Lists], int]:
