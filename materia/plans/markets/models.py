@@ -52,7 +52,8 @@ def _form_and_age_features(approval_date: str) -> dict[str, Column]:
         "form_and_route": F.concat_ws(";", form, route),
         "form": form,
         "route": route,
-        "decades": F.when(F.abs(decades) < 10, decades).otherwise(0.0),
+        "decades": F.coalesce(decades, F.lit(0.0)),
+        "date_missing": decades.isNull().cast("double"),
     }
 
 
