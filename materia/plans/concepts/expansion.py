@@ -46,8 +46,8 @@ def resolve_names(names: DataFrame, responses: DataFrame) -> DataFrame:
 
 def resolved_spellings(names: DataFrame, responses: DataFrame) -> DataFrame:
     """The distinct names that resolve, with their `ingredient_rxcui` and smallest `name_id`."""
-    spellings = listed_names(names).groupBy("drug_name").agg(F.min("name_id").alias("name_id"))
-    matched = service.with_answers(spellings, responses, "drug_name", matches="rxcui")
+    listed = listed_names(names)
+    matched = service.first_asked(listed, responses, "drug_name", "name_id", matches="rxcui")
     resolved = matched.select("drug_name", "name_id", _best_match().alias("ingredient_rxcui"))
     return resolved.where(F.isnotnull("ingredient_rxcui"))
 
@@ -57,17 +57,26 @@ def searched_brands(entries: str) -> Column:
     return F.slice(service.of_type(entries, service.BRAND_TYPE)["name"], 1, SEARCHED_BRANDS)
 
 
-def _search(frame: DataFrame, terms: Mapping[str, Column], searches: DataFrame) -> DataFrame:
-    """Add to distinct rows, for each of `terms`, the products that a search for it found."""
+def _search(
+    frame: DataFrame, key: str, terms: Mapping[str, Column], searches: DataFrame
+) -> DataFrame:
+    """Add to rows of distinct `key`, for each of `terms`, the products that a search for it found.
+
+    The other cells of a row can be long lists, so they travel with its first term only.
+    """
+    others, is_first = [name for name in frame.columns if name != key], F.col("term_no") == 0
     listed = frame.select("*", F.posexplode(F.array(*terms.values())).alias("term_no", "term"))
-    asked = listed.where("term IS NOT NULL OR term_no = 0")
+    asked = listed.where(F.isnotnull("term") | is_first).withColumns(
+        {name: F.when(is_first, F.col(name)) for name in others}
+    )
 
     def found(term_no: int) -> Column:
         products = F.when(F.col("term_no") == term_no, F.col("products"))
         return or_empty(F.first(products, ignorenulls=True))
 
-    answered = lookup(asked, searches, "term").groupBy(*frame.columns)
-    return answered.agg(*[found(term_no).alias(name) for term_no, name in enumerate(terms)])
+    carried = [F.first(name, ignorenulls=True).alias(name) for name in others]
+    results = [found(term_no).alias(name) for term_no, name in enumerate(terms)]
+    return lookup(asked, searches, "term").groupBy(key).agg(*carried, *results)
 
 
 @dataclass(frozen=True)
@@ -91,20 +100,20 @@ def product_lists(names: DataFrame, responses: DataFrame) -> ProductLists:
     name = F.col("drug_name")
     own_terms = {"search": name, "lower": F.lower(name), "upper": F.upper(name)}
 
-    ingredients = spellings.groupBy("ingredient_rxcui").agg(F.min("name_id").alias("first_name_id"))
     prescribable = service.of_type("entries", *service.PRESCRIBABLE_TYPES)
-    neighbours = service.with_answers(
-        ingredients, responses, "ingredient_rxcui", entries="allrelated"
+    neighbours = service.first_asked(
+        spellings, responses, "ingredient_rxcui", "name_id", entries="allrelated"
     ).select(
-        *ingredients.columns,
+        "ingredient_rxcui",
+        F.col("name_id").alias("first_name_id"),
         service.distinct_ids(prescribable).alias("related"),
         searched_brands("entries").alias("brands"),
     )
     brand_terms = {f"brand_{index}": F.get("brands", index) for index in range(SEARCHED_BRANDS)}
-    by_ingredient = _search(neighbours, brand_terms, searches).select(
-        *ingredients.columns, "related", _in_order(*brand_terms).alias("brand")
+    by_ingredient = _search(neighbours, "ingredient_rxcui", brand_terms, searches).select(
+        "ingredient_rxcui", "first_name_id", "related", _in_order(*brand_terms).alias("brand")
     )
-    return ProductLists(_search(spellings, own_terms, searches), by_ingredient)
+    return ProductLists(_search(spellings, "drug_name", own_terms, searches), by_ingredient)
 
 
 def _in_order(*lists: Column | str) -> Column:

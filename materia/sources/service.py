@@ -15,6 +15,7 @@ from materia.functions.arrays import or_empty
 from materia.functions.drugs import compact_pack_code
 from materia.functions.json_text import parse_json
 from materia.operators.cells import evaluate_once
+from materia.operators.combine import union_all
 from materia.sources.http import HTTP_OK
 
 # Term types: ingredients and their salts; clinical and branded drugs; brand; dose form.
@@ -104,9 +105,12 @@ def latest_body(body: Column, endpoint: str | None = None) -> Column:
     return F.max_by(body, F.when(counts, F.col("response_id")))
 
 
+def _bodies(endpoints: dict[str, str]) -> list[Column]:
+    return [latest_body("body", endpoint).alias(name) for name, endpoint in endpoints.items()]
+
+
 def _latest_bodies(responses: DataFrame, key: str, endpoints: dict[str, str]) -> DataFrame:
-    bodies = [latest_body("body", endpoint).alias(name) for name, endpoint in endpoints.items()]
-    return _calls(responses, key, endpoints.values()).groupBy(key).agg(*bodies)
+    return _calls(responses, key, endpoints.values()).groupBy(key).agg(*_bodies(endpoints))
 
 
 def _succeeded(responses: DataFrame) -> DataFrame:
@@ -135,3 +139,18 @@ def with_answers(frame: DataFrame, responses: DataFrame, key: str, **endpoints:
     """Add the answers for the distinct requests in column `key`, parsing only those."""
     bodies = _latest_bodies(_succeeded(responses), key, endpoints)
     return _parse(frame.join(bodies, key, "left"), endpoints)
+
+
+def first_asked(
+    asked: DataFrame, responses: DataFrame, key: str, order: str, **endpoints: str
+) -> DataFrame:
+    """One row per distinct `key` of `asked`, with its least `order` and its answers.
+
+    Requests and calls are reduced side by side and meet in one shuffle, so there is no join. Only
+    the answers that were asked for are parsed.
+    """
+    requests = asked.select(key, order, F.lit(True).alias("is_asked"))
+    calls = _calls(_succeeded(responses), key, endpoints.values())
+    own = F.min(order).alias(order), F.bool_or("is_asked").alias("is_asked")
+    met = union_all([requests, calls]).groupBy(key).agg(*own, *_bodies(endpoints))
+    return _parse(met.where("is_asked").drop("is_asked"), endpoints)

@@ -29,6 +29,8 @@ SCANS_AND_SHUFFLES = {
     downloads.text_file_lines: (1, 0),
     staging.column_type_inference: (1, 1),
     concepts.pack_code_status: (1, 1),
+    concepts.rxnorm_dim_product: (5, 12),
+    concepts.rxnorm_dim_productpack: (5, 12),
     quality.orphan_key_report: (3, 4),
     markets.loss_of_exclusivity: (3, 4),
 }
