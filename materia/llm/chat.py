@@ -91,10 +91,12 @@ def _render(pieces: Column) -> Column:
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """`conv_id`, `part`, the `formatted` text, and the `loss_spans` of the trained role's texts.
+    """`conv_id`, `part`, `section`, the `formatted` text, and the trained role's `loss_spans`.
 
     Spans are half-open and count code points from 0. A part covers `turns_per_part` turn numbers, so
-    an endless conversation is spread over many rows and tasks; its parts, in order, are all of it.
+    an endless conversation is spread over many rows and tasks. Where repeated or missing numbers put
+    more turns than that in a part, it is formatted in sections of that many, which keeps the work
+    linear. A conversation's rows, in order of `part` and `section`, are all of it.
 
     Every row is a turn, also a repeated one. Turns are ordered by `turn`, null first, then by `role`
     and `text`. A null role or text is empty, and the rows without a `conv_id` are one conversation.
@@ -104,9 +106,15 @@ def format_conversations(
     turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
     rows = turns.select("conv_id", part, turn.alias("turn"))
     parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    last_section = F.floor((F.array_size("turns") - 1) / turns_per_part).cast("int")
+    runs = F.transform(
+        F.sequence(F.lit(0), last_section),
+        lambda section: F.slice("turns", section * turns_per_part + 1, turns_per_part),
+    )
+    sections = parts.select("conv_id", "part", F.posexplode(runs).alias("section", "turns"))
     messages = _merge_adjacent(F.col("turns"))
     pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
-    return parts.select("conv_id", "part", F.inline(F.array(using(pieces, _render))))
+    return sections.select("conv_id", "part", "section", F.inline(F.array(using(pieces, _render))))
 
 
 def read_turns(formatted: ColumnOrName) -> Column:
@@ -143,6 +151,7 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
     read = F.struct(
         "part",
+        "section",
         F.array_join(lines, "").alias("turns"),
         text_under_loss("formatted", "loss_spans").alias("loss"),
     )

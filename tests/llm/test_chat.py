@@ -2,6 +2,7 @@
 
 import random
 import re
+from hashlib import sha256
 
 from pyspark.sql import functions as F
 
@@ -54,6 +55,18 @@ def test_ties_repeats_and_null_keys(spark):
     assert (conv_id, texts) == (None, ["z", "y", "a", "a", "b"])
 
 
+def test_a_flood_of_turns_without_numbers_is_formatted_in_sections(spark):
+    turns = spark.range(60_000).selectExpr(
+        "1L AS conv_id", "int(NULL) AS turn", "'assistant' AS role", "lpad(id, 5, '0') AS text"
+    )
+    sections = chat.format_conversations(turns, turns_per_part=500)
+    sizes = sections.select(F.array_size("loss_spans").alias("turns")).collect()
+    assert [size.turns for size in sizes] == [500] * 120
+    answers = "".join(f"{number:05d}" for number in range(60_000))
+    (digests,) = chat.digest_conversations(sections).collect()
+    assert digests.loss_sha256 == sha256(answers.encode()).hexdigest()
+
+
 def test_formatting_is_one_shuffle_without_python(spark, sample):
     turns = spark.read.parquet(f"{sample.path}/conversations.parquet")
     plan = executed_plan(chat.format_conversations(turns.withColumn("turns", F.lit(1))))
