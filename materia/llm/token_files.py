@@ -52,6 +52,7 @@ _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 _BATCH_BYTES = 20 << 20
 _CHUNKS_PER_CALL = 128
 _TOKENS_PER_READ = 2 << 20
+_DOCS_PER_READ = 1 << 16
 
 
 def _encodes_chunks_alone(config: dict) -> bool:
@@ -188,23 +189,29 @@ def _open(uri: str) -> pa.NativeFile:
     return pa.memory_map(path) if is_mounted else store.open_input_file(path)
 
 
+def _read_index(uri: str) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """A shard's documents in runs of bounded size: their ids, and the offsets around them."""
+    with _open(f"{uri}.offsets") as offsets, _open(f"{uri}.doc_ids") as doc_ids:
+        bounds = np.frombuffer(offsets.read(8), "<i8")
+        while ends := offsets.read(8 * _DOCS_PER_READ):
+            bounds = np.append(bounds[-1], np.frombuffer(ends, "<i8"))
+            known = pa.array(np.frombuffer(doc_ids.read(len(ends)), "<i8"))
+            ids = pa.concat_arrays([known, pa.nulls(len(bounds) - 1 - len(known), pa.int64())])
+            for rows in stretches(np.diff(bounds), _TOKENS_PER_READ):
+                yield ids[rows], bounds[rows.start : rows.stop + 1]
+
+
 def _read_shard(uri: str, id_bytes: int, base: int) -> Iterator[pa.RecordBatch]:
-    with ExitStack() as files:
-        tokens, offsets, doc_ids = [files.enter_context(_open(f"{uri}.{kind}")) for kind in _KINDS]
-        offsets = np.frombuffer(offsets.read_buffer(), "<u8").astype(np.int64)
-        sizes = np.diff(offsets)
-        known = pa.array(np.frombuffer(doc_ids.read(), "<i8"))
-        doc_ids = pa.concat_arrays([known, pa.nulls(len(sizes) - len(known), pa.int64())])
-        for rows in stretches(sizes, _TOKENS_PER_READ):
-            tokens.seek(offsets[rows.start] * id_bytes)
-            ids = np.frombuffer(tokens.read_buffer(sizes[rows].sum() * id_bytes), f"<u{id_bytes}")
-            packed = binary_array(ids.astype("<u4"), 4 * offsets_of(sizes[rows]))
+    with _open(f"{uri}.tokens") as tokens:
+        for doc_ids, bounds in _read_index(uri):
+            stored = tokens.read_buffer((bounds[-1] - bounds[0]) * id_bytes)
+            ids = np.frombuffer(stored, f"<u{id_bytes}").astype("<u4")
             yield pa.record_batch(
                 {
-                    "doc_id": doc_ids[rows],
-                    "start": base + offsets[:-1][rows],
-                    "n_tokens": sizes[rows],
-                    "ids": packed.cast(pa.binary()),
+                    "doc_id": doc_ids,
+                    "start": base + bounds[:-1],
+                    "n_tokens": np.diff(bounds),
+                    "ids": binary_array(ids, 4 * (bounds - bounds[0])).cast(pa.binary()),
                 }
             )
 
@@ -218,7 +225,8 @@ def _read_shards(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each stored document: `doc_id`, `start` (the tokens before it), `n_tokens` and `ids`.
 
-    `ids` are packed as little-endian unsigned 32-bit integers, whatever their width on disk.
+    `ids` are packed as little-endian unsigned 32-bit integers, whatever their width on disk. A task
+    holds a bounded run of documents at a time, however large its shard is.
     """
     manifest = spark.read.schema(_MANIFEST).parquet(f"{folder}/manifest")
     read = partial(_read_shards, uri=qualified_uri(spark, folder))

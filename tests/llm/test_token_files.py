@@ -51,6 +51,16 @@ def test_odd_rows_in_files_that_numpy_can_map(spark, tmp_path, name, end_id, pla
     assert [np.frombuffer(doc.ids, "<u4").tolist() for doc in stored] == expected
 
 
+def test_shards_with_more_documents_than_one_read(spark, tmp_path):
+    docs = spark.range(600_000).selectExpr("if(id < 500000, id, NULL) AS doc_id", "'a' AS text")
+    manifest = write_token_files(docs, str(tmp_path), tokenizer_file(TOKENIZER), 0)
+    assert manifest.where("n_docs > 100000").count() > 0
+    in_place = "if(start < 1000000, start = 2 * doc_id, doc_id IS NULL) AS in_place"
+    stored = read_token_files(spark, str(tmp_path)).selectExpr(in_place, "n_tokens", "ids")
+    ids = np.array([*encoder()("a"), 0], "<u4").tobytes()
+    assert_rows(stored.groupBy(stored.columns).count(), [(True, 2, ids, 600_000)])
+
+
 def test_an_empty_table_is_stored_and_never_overwritten(spark, tmp_path):
     write_token_files(table(spark, []), str(tmp_path), tokenizer_file(TOKENIZER), 0)
     assert read_token_files(spark, str(tmp_path)).collect() == []
