@@ -1,5 +1,6 @@
 """The inspection of downloads agrees with opening each file in plain Python."""
 
+from datetime import date
 from hashlib import sha256
 
 from materia.plans.downloads import inspection, queries
@@ -72,3 +73,36 @@ def test_preview(spark, data):
         for file, lines in plain.text_files(data)
     ]
     assert_rows(queries.file_line_preview(spark, data.path), expected)
+
+
+def is_good_download(name: str, content: bytes) -> bool:
+    head = content[:500].lower()
+    first_line = head[:200].split(b"\n")[0]
+    is_page = any(mark in head for mark in (b"<html", b"<!doctype", b"<script"))
+    if name.lower().endswith(".csv"):
+        is_page |= first_line.lstrip().startswith(b"<!") or b"html" in first_line[:50]
+    return len(content) > 1024 and not is_page
+
+
+def test_each_month_keeps_its_first_good_download(spark, data):
+    def month(file: dict) -> int:
+        return 12 * file["release_date"].year + file["release_date"].month - 1
+
+    files, expected = data.rows("landed_files"), []
+    offered = [
+        file
+        for extension in (".csv", ".xlsx")
+        for file in sorted(files, key=lambda file: file["file_id"])
+        if file["folder"] == "biologics"
+        and file["file_name"].lower().endswith(extension)
+        and not plain.CURATED.fullmatch(file["file_name"])
+    ]
+    for now in range(min(map(month, files)), max(map(month, files)) + 1):
+        choice, rejected = (None, None, None), 0
+        for file in (file for back in range(8) for file in offered if month(file) == now - back):
+            if is_good_download(file["file_name"], file["content"]):
+                choice = file["file_id"], file["file_name"], now - month(file)
+                break
+            rejected += 1
+        expected.append((date(now // 12, now % 12 + 1, 1), *choice, rejected))
+    assert_rows(queries.download_fallback_choice(spark, data.path), expected)
