@@ -8,54 +8,10 @@ import pytest
 from materia.plans.approved import files, queries, releases, sql, star
 from materia.sources.delimited import text_downloads
 from materia.sources.rules import read_header_rules
-from materia.sources.tables import PRODUCT_CELLS, read_table
+from materia.sources.tables import read_table
 from tests.support import plain_files as plain
-from tests.support.awkward import PRODUCT_HEADER
 from tests.support.data import assert_rows, csv_text, read_written_csv, tuples
-from tests.support.plain_staged import to_date, to_flag
-
-
-def product_rows(lines: list[str]) -> list[dict] | None:
-    header, rows = plain.split_table(lines, "~")
-    wanted = PRODUCT_HEADER.split("~")
-    if not set(wanted) <= set(header):
-        return None
-    indexes = [header.index(name) for name in wanted]
-    return [
-        {"row_id": line_no, **{name: cells[i] for name, i in zip(PRODUCT_CELLS, indexes)}}
-        for line_no, cells in rows.items()
-    ]
-
-
-def typed_rows(rows: list[dict], columns: tuple[str, ...]) -> set[tuple]:
-    def typed(name: str, cell: str | None):
-        if name.endswith(("_date", "_expiration")):
-            return to_date(re.sub("(?i)^approved prior to ", "", cell or ""))
-        if name in star.PATENT_FLAGS:
-            return {True: "Y", False: "N", None: None}[to_flag(cell)]
-        return cell
-
-    return {tuple(typed(name, row[name]) for name in columns) for row in rows}
-
-
-def read_release(content: bytes, aliases: list[dict]) -> tuple:
-    """A release's status and, if it is good, its product lines, patents and exclusivities."""
-    members = plain.members(content)
-    if members is None:
-        return ("bad_archive",)
-    texts = {name.rsplit("/")[-1].lower(): plain.lines(data) for name, data in members}
-    if not {"products.txt", "patent.txt", "exclusivity.txt"} <= texts.keys():
-        return ("missing_member",)
-    products = product_rows(texts["products.txt"])
-    if products is None:
-        return ("bad_products",)
-    facts = [
-        typed_rows(plain.matched_rows(texts[f"{kind}.txt"], aliases, kind), columns)
-        for kind, columns in (
-            ("patent", star.PATENT_COLUMNS), ("exclusivity", star.EXCLUSIVITY_COLUMNS)
-        )
-    ]
-    return ("ok", products, *facts)
+from tests.support.plain_releases import product_rows, read_release, typed_rows
 
 
 def release_counts(products: list[dict], patents: set, exclusivities: set) -> list[int]:

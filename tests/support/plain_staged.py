@@ -51,21 +51,22 @@ class StagedFile:
         ]
 
 
+def staged_cell(text: str) -> str | None:
+    return None if clean(text) in NULL_MARKERS else clean(text)
+
+
+def read_staged(content: bytes) -> tuple[list[str] | None, list[list]]:
+    header, *body = sound_records(content) or [None]
+    if any(len(record) > len(header) for record in body):
+        return None, []
+    return header, [[*map(staged_cell, row), *[None] * (len(header) - len(row))] for row in body]
+
+
 def staged_files(data: DataFolder) -> list[StagedFile]:
-    files = []
-    for file in data.rows("staged_files"):
-        header, *body = sound_records(file["content"]) or [None]
-        if any(len(record) > len(header) for record in body):
-            header, body = None, []
-        rows = [
-            [None if clean(cell) in NULL_MARKERS else clean(cell) for cell in record]
-            + [None] * (len(header) - len(record))
-            for record in body
-        ]
-        files.append(
-            StagedFile(file["file_id"], file["batch_id"], file["table_name"], header, rows)
-        )
-    return files
+    return [
+        StagedFile(file["file_id"], file["batch_id"], file["table_name"], *read_staged(file["content"]))
+        for file in data.rows("staged_files")
+    ]
 
 
 def _table_findings(file: StagedFile | None, parent: StagedFile | None, rule: dict) -> dict:
