@@ -185,5 +185,7 @@ class Refresh:
             name: flags_to_booleans(conform(table, columns[name]))
             for name, table in staged.tables.items()
         }
-        self.loads = load_tables(self.target, tables, self.options.append)
+        counted = [] if self.checks is None else self.checks.select("table_name", "row_count").collect()
+        filled = [name for name, rows in counted if rows]
+        self.loads = load_tables(self.target, tables, self.options.append, filled=filled)
         raise_first_error(self.loads)

@@ -24,6 +24,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# A CSV file with quoted line breaks is read by one task, so no file gets more records than this.
+CSV_FILE_RECORDS = 1_000_000
+
 # Whatever the cluster's defaults, a table is replaced as a whole and then marked as complete.
 _REPLACE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -33,7 +36,7 @@ _REPLACE_OPTIONS = {
 
 def write_csv(frame: DataFrame, folder: str, table: str, partition_by: str | None = None) -> None:
     """Replace a CSV table."""
-    writer = frame.write.options(**CSV_OPTIONS, **_REPLACE_OPTIONS)
+    writer = frame.write.options(**CSV_OPTIONS, **_REPLACE_OPTIONS, maxRecordsPerFile=CSV_FILE_RECORDS)
     writer.save(f"{folder}/{table}", "csv", mode="overwrite", partitionBy=partition_by)
 
 
@@ -63,7 +66,7 @@ def replace_csv_parts(frame: DataFrame, parts: DataFrame, folder: str, table: st
     options = {**CSV_OPTIONS, "partitionOverwriteMode": "dynamic"}
 
     def write(rows: DataFrame, header: bool) -> None:
-        writer = rows.write.options(**options).partitionBy(part)
+        writer = rows.write.options(**options, maxRecordsPerFile=CSV_FILE_RECORDS).partitionBy(part)
         writer.csv(f"{folder}/{table}", mode="overwrite", header=header)
 
     write(frame.hint("rebalance", part), header=True)

@@ -1,7 +1,7 @@
 """Warehouse schemas to load tables into: in Spark's catalog, or in a database behind JDBC."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -177,7 +177,9 @@ class CatalogSchema:
 class JdbcSchema:
     """A schema in a relational database, written over at most `connections` at a time per table.
 
-    `options` are Spark's JDBC options, such as `user` and `password`.
+    `options` are Spark's JDBC options, such as `user` and `password`. A replacement is written to
+    `<table>_incoming` and takes the table's name only once it is complete, so a failed write leaves
+    the old rows. Spell names in the case in which the database stores them.
     """
 
     spark: SparkSession
@@ -187,15 +189,7 @@ class JdbcSchema:
     connections: int = 8
 
     def create(self) -> None:
-        # A session of its own keeps the credentials out of the caller's settings.
-        session = self.spark.newSession()
-        catalog = "spark.sql.catalog.target"
-        session.conf.set(
-            catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
-        )
-        for option, value in {**self.options, "url": self.url}.items():
-            session.conf.set(f"{catalog}.{option}", value)
-        session.sql(f"CREATE SCHEMA IF NOT EXISTS target.{quoted(self.name)}")
+        self._execute(f"CREATE SCHEMA IF NOT EXISTS target.{quoted(self.name)}")
 
     def write(
         self, table: str, rows: DataFrame, append: bool = False, types: ColumnTypes | None = None
@@ -204,8 +198,29 @@ class JdbcSchema:
         declared = [f"{quoted(name)} {kind}" for name, kind in (types or {}).items()]
         if declared:
             options["createTableColumnTypes"] = ", ".join(declared)
-        mode = "append" if append else "overwrite"
-        rows.write.jdbc(self.url, f"{self.name}.{table}", mode, {**options, **self.options})
+        options |= self.options
+        if append:
+            rows.write.jdbc(self.url, f"{self.name}.{table}", "append", options)
+            return
+        schema, incoming = quoted(self.name), f"{table}_incoming"
+        rows.write.jdbc(self.url, f"{self.name}.{incoming}", "overwrite", options)
+        self._execute(
+            f"DROP TABLE IF EXISTS target.{schema}.{quoted(table)}",
+            f"ALTER TABLE target.{schema}.{quoted(incoming)} RENAME TO {schema}.{quoted(table)}",
+        )
+
+    def _execute(self, *statements: str) -> None:
+        """Run statements in which the database is the catalog `target`."""
+        # A session of its own keeps the credentials out of the caller's settings.
+        session = self.spark.newSession()
+        catalog = "spark.sql.catalog.target"
+        session.conf.set(
+            catalog, "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+        )
+        for option, value in {**self.options, "url": self.url}.items():
+            session.conf.set(f"{catalog}.{option}", value)
+        for statement in statements:
+            session.sql(statement)
 
 
 @dataclass(frozen=True)
@@ -222,17 +237,19 @@ def load_tables(
     tables: Mapping[str, DataFrame],
     append: bool = False,
     metrics: Callable[[DataFrame], Mapping[str, Column]] = lambda rows: {},
+    filled: Collection[str] = (),
 ) -> dict[str, TableLoad]:
     """Load independent tables at the same time, counting rows and `metrics` as they are written.
 
-    A table without rows leaves its target alone, so a failed export can't wipe good data. A
-    table that fails doesn't stop the others; see `raise_first_error`.
+    A table without rows leaves its target alone, so a failed export can't wipe good data; those in
+    `filled` are known to have rows and aren't probed. A table that fails doesn't stop the others; see
+    `raise_first_error`.
     """
 
     def load(name: str) -> TableLoad:
         rows = tables[name]
         try:
-            if rows.isEmpty():
+            if name not in filled and rows.isEmpty():
                 log.warning("%s.%s left alone: nothing to load", target.name, name)
                 return TableLoad()
             _, seen = measured(

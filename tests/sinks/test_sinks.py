@@ -4,6 +4,7 @@ import os
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -90,6 +91,38 @@ def test_jdbc_writes_are_batched_and_bounded(spark, monkeypatch):
     assert "made-up" not in repr(target)
 
 
+def test_a_database_table_is_replaced_only_after_its_replacement_is_written(spark, monkeypatch):
+    def write(writer, url, table, mode, options):
+        steps.append(f"{mode} {table}")
+        if "broken" in table:
+            raise OSError("connection lost")
+
+    # The session is a stand-in that records its statements, and the address is made up.
+    steps = []
+    session = SimpleNamespace(conf=SimpleNamespace(set=lambda *_: None), sql=steps.append)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    target = JdbcSchema(SimpleNamespace(newSession=lambda: session), "jdbc:postgresql://db.invalid/x")
+    target.create()
+    with pytest.raises(OSError):
+        target.write("broken", spark.range(1))
+    target.write("ids", spark.range(1))
+    assert steps == [
+        "CREATE SCHEMA IF NOT EXISTS target.`raw`",
+        "overwrite raw.broken_incoming",
+        "overwrite raw.ids_incoming",
+        "DROP TABLE IF EXISTS target.`raw`.`ids`",
+        "ALTER TABLE target.`raw`.`ids_incoming` RENAME TO `raw`.`ids`",
+    ]
+
+
+def test_csv_files_have_a_bounded_number_of_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("materia.sinks.files.CSV_FILE_RECORDS", 4)
+    write_csv(spark.range(10, numPartitions=1), str(tmp_path), "ids")
+    lines = sorted(len(path.read_text().splitlines()) for path in tmp_path.glob("ids/*.csv"))
+    assert lines == [3, 5, 5]
+    assert_rows(read_csv(spark, str(tmp_path), "ids"), [(str(number),) for number in range(10)])
+
+
 def test_keyed_table_across_snapshots_repeats_and_an_unfinished_write(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(keyed_table, "MAX_LAYERS", 2)
 
