@@ -88,6 +88,21 @@ def _render(pieces: Column) -> Column:
     return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 
 
+def _sorted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Per `conv_id` and `part`, its sorted `turns`, and whether it `is_alone` in its conversation."""
+    part = F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0))
+    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    # A turn of a later part also sends a null to part 0, which so learns that it is continued.
+    targets = F.explode(F.array_distinct(F.array(part, F.lit(0))))
+    rows = turns.select("conv_id", "turn", "role", "text", targets.alias("part"))
+    rows = rows.select("conv_id", "part", F.when(F.col("part") == part, turn).alias("turn"))
+    parts = rows.groupBy("conv_id", "part").agg(
+        F.sort_array(F.collect_list("turn")).alias("turns"),
+        ((F.col("part") == 0) & F.every(F.isnotnull("turn"))).alias("is_alone"),
+    )
+    return parts.where(F.array_size("turns") > 0)
+
+
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
@@ -96,25 +111,28 @@ def format_conversations(
     Spans are half-open and count code points from 0. A part covers `turns_per_part` turn numbers, so
     an endless conversation is spread over many rows and tasks. Where repeated or missing numbers put
     more turns than that in a part, it is formatted in sections of that many, which keeps the work
-    linear. A conversation's rows, in order of `part` and `section`, are all of it.
+    linear. A conversation's rows, in order of `part` and `section`, are all of it; `is_whole` marks
+    one that fits in the first section of part 0, as most do.
 
     Every row is a turn, also a repeated one. Turns are ordered by `turn`, null first, then by `role`
     and `text`. A null role or text is empty, and the rows without a `conv_id` are one conversation.
     Other columns are ignored.
     """
-    part = F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0)).alias("part")
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    rows = turns.select("conv_id", part, turn.alias("turn"))
-    parts = rows.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     last_section = F.floor((F.array_size("turns") - 1) / turns_per_part).cast("int")
     runs = F.transform(
         F.sequence(F.lit(0), last_section),
         lambda section: F.slice("turns", section * turns_per_part + 1, turns_per_part),
     )
-    sections = parts.select("conv_id", "part", F.posexplode(runs).alias("section", "turns"))
-    messages = _merge_adjacent(F.col("turns"))
+    sections = _sorted_parts(turns, turns_per_part).select(
+        "conv_id",
+        "part",
+        (F.col("is_alone") & (last_section == 0)).alias("is_whole"),
+        F.posexplode(runs).alias("section", "run"),
+    )
+    messages = _merge_adjacent(F.col("run"))
     pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
-    return sections.select("conv_id", "part", "section", F.inline(F.array(using(pieces, _render))))
+    rendered = F.inline(F.array(using(pieces, _render)))
+    return sections.select("conv_id", "part", "section", "is_whole", rendered)
 
 
 def read_turns(formatted: ColumnOrName) -> Column:
@@ -144,28 +162,26 @@ def digest_conversations(parts: DataFrame) -> DataFrame:
     """Read formatted parts back, to audit them against their source.
 
     Returns per `conv_id`: `n_turns`, `turns_sha256` (of role, newline, text and newline per turn),
-    `loss_chars` and `loss_sha256` (of the text under the loss mask), and `formatted_chars`. Parts are
-    read side by side, but SHA-256 can't be combined from pieces, so one task hashes a conversation.
+    `loss_chars` and `loss_sha256` (of the text under the loss mask), and `formatted_chars`.
+
+    A whole conversation is hashed where it lies, and only its digests are shuffled. The parts of a
+    longer one are read side by side, but SHA-256 can't be combined from pieces, so one task hashes it.
     """
-    turns = evaluate_once(parts, turns=read_turns("formatted"))
     lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    read = F.struct(
-        "part",
-        "section",
-        F.array_join(lines, "").alias("turns"),
-        text_under_loss("formatted", "loss_spans").alias("loss"),
+    read = evaluate_once(
+        parts, turns=read_turns("formatted"), loss=text_under_loss("formatted", "loss_spans")
     )
-    conversations = turns.groupBy("conv_id").agg(
+
+    def digest(text: Column) -> Column:
+        of_whole = F.first(F.when(F.col("is_whole"), F.sha2(text, 256)), ignorenulls=True)
+        piece = F.when(~F.col("is_whole"), F.struct("part", "section", text.alias("text")))
+        joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
+        return F.coalesce(of_whole, F.sha2(joined, 256))
+
+    return read.groupBy("conv_id").agg(
         F.sum(F.array_size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        digest(F.col("loss")).alias("loss_sha256"),
         F.sum(F.length("formatted")).alias("formatted_chars"),
-        F.sort_array(F.collect_list(read)).alias("read"),
-    )
-    loss = F.array_join("read.loss", "")
-    return conversations.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("read.turns", ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("bigint").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from materia.llm import chat
 from materia.llm.inputs import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, table
-from tests.support.data import evaluate, executed_plan
+from tests.support.data import assert_rows, evaluate, executed_plan
 
 
 def formatted(spark, rows, **options):
@@ -67,6 +67,16 @@ def test_a_flood_of_turns_without_numbers_is_formatted_in_sections(spark):
     assert digests.loss_sha256 == sha256(answers.encode()).hexdigest()
 
 
+def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark):
+    numbers = {1: (0, 1, 2), 2: (0, 1, 9), 3: (8, 9, 10), 4: (None, -7, 3), None: (4, 40, 400)}
+    rows = [(conv, n, "assistant", text) for conv in numbers for n, text in zip(numbers[conv], "abc")]
+    parts = formatted(spark, rows, turns_per_part=4)
+    assert sorted(part.conv_id for part in parts.where("is_whole").collect()) == [1, 4]
+    turns = sha256(b"assistant\na\nassistant\nb\nassistant\nc\n").hexdigest()
+    expected = [(conv, 3, turns, 3, sha256(b"abc").hexdigest()) for conv in numbers]
+    assert_rows(chat.digest_conversations(parts).drop("formatted_chars"), expected)
+
+
 def test_formatting_is_one_shuffle_without_python(spark, sample):
     turns = spark.read.parquet(f"{sample.path}/conversations.parquet")
     plan = executed_plan(chat.format_conversations(turns.withColumn("turns", F.lit(1))))
