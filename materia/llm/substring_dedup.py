@@ -13,7 +13,7 @@ many readers gets many tasks.
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -35,6 +35,8 @@ from materia.workspace import stash, task_count
 SHARD_SEGMENTS = 512
 _READERS_PER_SEGMENT = 8
 
+_PASSAGES_AT_ONCE = 2048
+
 _PASSAGES = pa.schema(
     {
         "shard": pa.int64(),
@@ -83,16 +85,23 @@ def _deliveries(routes: DataFrame, shard_segments: int) -> DataFrame:
     return everything.groupBy("doc_id").agg(F.collect_list(delivery).alias("deliveries"))
 
 
+def _passages_of(doc: pa.StructScalar, min_words: int) -> Iterator[dict]:
+    words = doc["text"].as_py().split()
+    owner = {name: doc[name].as_py() for name in ("doc_id", "version")}
+    deliveries = doc["deliveries"].values
+    for first in range(0, len(deliveries), _PASSAGES_AT_ONCE):
+        for delivery in deliveries.slice(first, _PASSAGES_AT_ONCE).to_pylist():
+            start = delivery["segment"] * SEGMENT_WINDOWS
+            text = b" ".join(words[start : start + SEGMENT_WINDOWS + min_words - 1])
+            yield {**owner, **delivery, "text": text}
+
+
 def _passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        passages = []
-        for doc in batch.to_pylist():
-            words = doc.pop("text").split()
-            for delivery in doc.pop("deliveries"):
-                start = delivery["segment"] * SEGMENT_WINDOWS
-                text = b" ".join(words[start : start + SEGMENT_WINDOWS + min_words - 1])
-                passages.append({**doc, **delivery, "text": text})
-        yield pa.RecordBatch.from_pylist(passages, _PASSAGES)
+    """A reference goes to every replica of its shard, so passages leave in runs of bounded size."""
+    docs = (doc for batch in text_batches(batches) for doc in batch.to_struct_array())
+    passages = (passage for doc in docs for passage in _passages_of(doc, min_words))
+    while run := list(islice(passages, _PASSAGES_AT_ONCE)):
+        yield pa.RecordBatch.from_pylist(run, _PASSAGES)
 
 
 def _match(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:

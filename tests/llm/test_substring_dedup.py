@@ -55,6 +55,13 @@ def test_odd_rows(spark):
     assert_rows(outcome(remove_repeated_passages(table(spark, rows), 3)), brute_force(rows, 3))
 
 
+def test_a_text_with_thousands_of_segments_is_matched_to_its_end(spark):
+    words = prose(random.Random(1), 300_000)
+    docs = table(spark, [(1, " ".join(words)), (2, " ".join(["own", *words[5:], "end"]))])
+    found = remove_repeated_passages(docs).where("row.doc_id = 2")
+    assert_rows(outcome(found), [(2, 299_997, 299_995, b"own end")])
+
+
 def test_what_stays_keeps_its_layout(spark):
     docs = table(spark, [(1, "a b c"), (2, " One\n\ttwo a  b c\nthree  four a b c\n"), (3, "a b c")])
     found = {doc.row.doc_id: doc for doc in remove_repeated_passages(docs, 3).collect()}
