@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from materia.functions import ColumnOrName
 from materia.functions.arrays import using
 from materia.llm.words import whole_text
-from materia.operators.cells import evaluate_once
+from materia.operators.combine import lookup
+from materia.operators.ordering import number_rows
+from materia.workspace import stash
 
 _ROLE_OPEN, _ROLE_CLOSE = "<|", "|>\n"
 _NEXT_TURN = "<|same:role|>"
@@ -88,51 +90,46 @@ def _render(pieces: Column) -> Column:
     return F.struct(F.array_join(texts, "").alias("formatted"), spans.alias("loss_spans"))
 
 
-def _sorted_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    """Per `conv_id` and `part`, its sorted `turns`, and whether it `is_alone` in its conversation."""
-    part = F.greatest(F.expr(f"turn div {turns_per_part}"), F.lit(0))
-    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
-    # A turn of a later part also sends a null to part 0, which so learns that it is continued.
-    targets = F.explode(F.array_distinct(F.array(part, F.lit(0))))
-    rows = turns.select("conv_id", "turn", "role", "text", targets.alias("part"))
-    rows = rows.select("conv_id", "part", F.when(F.col("part") == part, turn).alias("turn"))
-    parts = rows.groupBy("conv_id", "part").agg(
-        F.sort_array(F.collect_list("turn")).alias("turns"),
-        ((F.col("part") == 0) & F.every(F.isnotnull("turn"))).alias("is_alone"),
-    )
-    return parts.where(F.array_size("turns") > 0)
+def _cut_into_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add the `part` of each turn, from its place in a sort that many tasks share."""
+    # Repeated rows are interchangeable, and the input partition lets a flood of them spread out.
+    rows = rows.withColumn("origin", F.spark_partition_id())
+    placed = number_rows(rows, ["conversation", "turn", "origin"], "place")
+    firsts = placed.groupBy("conversation").agg(F.min("place").alias("first"))
+    part = F.expr(f"(place - first) div {turns_per_part}")
+    return lookup(placed, firsts, "conversation", "inner").withColumn("part", part)
+
+
+def _format_parts(rows: DataFrame, trained_role: str, is_whole: bool) -> DataFrame:
+    turns = F.sort_array(F.collect_list("turn")).alias("turns")
+    parts = rows.groupBy("conversation.conv_id", "part").agg(turns)
+    messages = _merge_adjacent(F.col("turns"))
+    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
+    rendered = F.inline(F.array(using(pieces, _render)))
+    return parts.select("conv_id", "part", F.lit(is_whole).alias("is_whole"), rendered)
 
 
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """`conv_id`, `part`, `section`, the `formatted` text, and the trained role's `loss_spans`.
+    """`conv_id`, `part`, `is_whole`, the `formatted` text, and the trained role's `loss_spans`.
 
-    Spans are half-open and count code points from 0. A part covers `turns_per_part` turn numbers, so
-    an endless conversation is spread over many rows and tasks. Where repeated or missing numbers put
-    more turns than that in a part, it is formatted in sections of that many, which keeps the work
-    linear. A conversation's rows, in order of `part` and `section`, are all of it; `is_whole` marks
-    one that fits in the first section of part 0, as most do.
+    Spans are half-open and count code points from 0. A conversation of up to `turns_per_part` turns
+    is one row, marked `is_whole`. A longer one is cut into parts of that many turns, numbered from 0,
+    before anything is collected. So no group is larger than that, whatever the turn numbers are.
 
     Every row is a turn, also a repeated one. Turns are ordered by `turn`, null first, then by `role`
     and `text`. A null role or text is empty, and the rows without a `conv_id` are one conversation.
     Other columns are ignored.
     """
-    last_section = F.floor((F.array_size("turns") - 1) / turns_per_part).cast("int")
-    runs = F.transform(
-        F.sequence(F.lit(0), last_section),
-        lambda section: F.slice("turns", section * turns_per_part + 1, turns_per_part),
-    )
-    sections = _sorted_parts(turns, turns_per_part).select(
-        "conv_id",
-        "part",
-        (F.col("is_alone") & (last_section == 0)).alias("is_whole"),
-        F.posexplode(runs).alias("section", "run"),
-    )
-    messages = _merge_adjacent(F.col("run"))
-    pieces = F.flatten(F.transform(messages, lambda message: _pieces(message, trained_role)))
-    rendered = F.inline(F.array(using(pieces, _render)))
-    return sections.select("conv_id", "part", "section", "is_whole", rendered)
+    turn = F.struct("turn", whole_text("role").alias("role"), whole_text().alias("text"))
+    # Inside a struct, a null id joins with itself.
+    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
+    sizes = rows.groupBy("conversation").count()
+    long = stash(sizes.where(F.col("count") > turns_per_part).drop("count"), "long-conversations")
+    whole = rows.join(long, "conversation", "left_anti").withColumn("part", F.lit(0).cast("bigint"))
+    cut = _cut_into_parts(rows.join(long, "conversation", "left_semi"), turns_per_part)
+    return _format_parts(whole, trained_role, True).union(_format_parts(cut, trained_role, False))
 
 
 def read_turns(formatted: ColumnOrName) -> Column:
@@ -156,32 +153,3 @@ def text_under_loss(formatted: ColumnOrName, loss_spans: ColumnOrName) -> Column
         return unescape(F.substring(formatted, span.start + 1, span.end - span.start))
 
     return F.array_join(F.transform(loss_spans, covered), "")
-
-
-def digest_conversations(parts: DataFrame) -> DataFrame:
-    """Read formatted parts back, to audit them against their source.
-
-    Returns per `conv_id`: `n_turns`, `turns_sha256` (of role, newline, text and newline per turn),
-    `loss_chars` and `loss_sha256` (of the text under the loss mask), and `formatted_chars`.
-
-    A whole conversation is hashed where it lies, and only its digests are shuffled. The parts of a
-    longer one are read side by side, but SHA-256 can't be combined from pieces, so one task hashes it.
-    """
-    lines = F.transform("turns", lambda turn: F.format_string("%s\n%s\n", turn.role, turn.text))
-    read = evaluate_once(
-        parts, turns=read_turns("formatted"), loss=text_under_loss("formatted", "loss_spans")
-    )
-
-    def digest(text: Column) -> Column:
-        of_whole = F.first(F.when(F.col("is_whole"), F.sha2(text, 256)), ignorenulls=True)
-        piece = F.when(~F.col("is_whole"), F.struct("part", "section", text.alias("text")))
-        joined = F.array_join(F.sort_array(F.collect_list(piece))["text"], "")
-        return F.coalesce(of_whole, F.sha2(joined, 256))
-
-    return read.groupBy("conv_id").agg(
-        F.sum(F.array_size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, "")).alias("turns_sha256"),
-        F.sum(F.length("loss")).alias("loss_chars"),
-        digest(F.col("loss")).alias("loss_sha256"),
-        F.sum(F.length("formatted")).alias("formatted_chars"),
-    )

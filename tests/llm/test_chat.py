@@ -4,12 +4,14 @@ import random
 import re
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from materia.llm import chat
+from materia.llm.chat_audit import digest_conversations
 from materia.llm.inputs import SCHEMAS
 from tests.llm.corpus import ODD_TEXTS, table
-from tests.support.data import assert_rows, evaluate, executed_plan
+from tests.support.data import assert_rows, evaluate, executed_plan, settings
 
 
 def formatted(spark, rows, **options):
@@ -55,26 +57,49 @@ def test_ties_repeats_and_null_keys(spark):
     assert (conv_id, texts) == (None, ["z", "y", "a", "a", "b"])
 
 
-def test_a_flood_of_turns_without_numbers_is_formatted_in_sections(spark):
+def test_a_flood_of_turns_without_numbers_is_formatted_in_parts(spark):
     turns = spark.range(60_000).selectExpr(
         "1L AS conv_id", "int(NULL) AS turn", "'assistant' AS role", "lpad(id, 5, '0') AS text"
     )
-    sections = chat.format_conversations(turns, turns_per_part=500)
-    sizes = sections.select(F.array_size("loss_spans").alias("turns")).collect()
+    parts = chat.format_conversations(turns, turns_per_part=500)
+    sizes = parts.select(F.array_size("loss_spans").alias("turns")).collect()
     assert [size.turns for size in sizes] == [500] * 120
     answers = "".join(f"{number:05d}" for number in range(60_000))
-    (digests,) = chat.digest_conversations(sections).collect()
+    (digests,) = digest_conversations(parts).collect()
     assert digests.loss_sha256 == sha256(answers.encode()).hexdigest()
 
 
-def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark):
+def test_a_flood_of_equal_rows_is_formatted_by_several_tasks(spark):
+    turns = spark.range(0, 9000, 1, 4).selectExpr(
+        "bigint(NULL) AS conv_id", "7 AS turn", "'assistant' AS role", "'é' AS text"
+    )
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = chat.format_conversations(turns, turns_per_part=100)
+        placed = parts.select("part", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row.part for row in placed) == list(range(90))
+    assert len({row.task for row in placed}) > 1
+    (digests,) = digest_conversations(parts).collect()
+    assert (digests.conv_id, digests.n_turns, digests.loss_chars) == (None, 9000, 9000)
+    assert digests.turns_sha256 == sha256("assistant\né\n".encode() * 9000).hexdigest()
+
+
+def test_gaps_in_the_turn_numbers_do_not_cut_a_conversation(spark):
+    (part,) = formatted(spark, [(1, 5, "user", "a"), (1, 10**12, "user", "b")]).collect()
+    assert part.is_whole and part.formatted == "<|user|>\na<|same:role|>b</s>\n"
+
+
+@pytest.mark.parametrize("turns_per_part, n_parts", [(1, 3), (2, 2), (3, 1), (4, 1)])
+def test_digests_do_not_depend_on_how_a_conversation_is_cut(spark, turns_per_part, n_parts):
     numbers = {1: (0, 1, 2), 2: (0, 1, 9), 3: (8, 9, 10), 4: (None, -7, 3), None: (4, 40, 400)}
     rows = [(conv, n, "assistant", text) for conv in numbers for n, text in zip(numbers[conv], "abc")]
-    parts = formatted(spark, rows, turns_per_part=4)
-    assert sorted(part.conv_id for part in parts.where("is_whole").collect()) == [1, 4]
+    parts = formatted(spark, rows, turns_per_part=turns_per_part)
+    assert_rows(
+        parts.select("conv_id", "part", "is_whole"),
+        [(conv, part, n_parts == 1) for conv in numbers for part in range(n_parts)],
+    )
     turns = sha256(b"assistant\na\nassistant\nb\nassistant\nc\n").hexdigest()
     expected = [(conv, 3, turns, 3, sha256(b"abc").hexdigest()) for conv in numbers]
-    assert_rows(chat.digest_conversations(parts).drop("formatted_chars"), expected)
+    assert_rows(digest_conversations(parts).drop("formatted_chars"), expected)
 
 
 def test_formatting_is_one_shuffle_without_python(spark, sample):
@@ -84,4 +109,4 @@ def test_formatting_is_one_shuffle_without_python(spark, sample):
 
 
 def test_empty_table(spark):
-    assert chat.digest_conversations(formatted(spark, [])).collect() == []
+    assert digest_conversations(formatted(spark, [])).collect() == []

@@ -1,7 +1,8 @@
 import pytest
 
 from materia.llm import queries, sql
-from materia.llm.chat import digest_conversations, format_conversations
+from materia.llm.chat import format_conversations
+from materia.llm.chat_audit import digest_conversations
 from materia.llm.inputs import read_corpus_table
 from tests.llm.corpus import run_sql
 from tests.support.data import assert_table
