@@ -21,22 +21,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions import ColumnOrName
 from materia.functions.arrays import using
 from materia.functions.json_text import constant
-from materia.llm.arrays import Lists, offsets_of
-from materia.llm.words import distinct_chunks, split_chunks, text_batches, whole_text
+from materia.llm.bpe_words import WordSplitter
+from materia.llm.words import distinct_chunks, text_batches, whole_text
 from materia.sources.tables import small_table
 from materia.storage import qualified_uri
 from materia.workspace import run_folder, stash
 
-# The split pattern of byte-level vocabularies in the style of GPT-2.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # A larger block has fewer distinct words for its size, and takes more memory.
 BLOCK_BYTES = 4 << 20
 _COUNTED_BLOCK_BYTES = 8 << 20
@@ -170,28 +166,12 @@ def decode(ids: ColumnOrName, vocabulary: Vocabulary) -> Column:
     return join_pieces(ids, vocabulary.pieces)
 
 
-def _split(chunks: pa.Array) -> tuple[pa.Array, Lists]:
-    """The distinct binary words of `chunks`, and each chunk's numbers.
-
-    Most chunks are letters after a space, and so are one word without asking the pattern.
-    """
-    is_word = pc.and_(
-        pc.starts_with(chunks, " "), pc.utf8_is_alpha(pc.utf8_slice_codeunits(chunks, 1))
-    ).to_numpy(zero_copy_only=False)
-    found, table = split_chunks(chunks.filter(~is_word), regex.compile(SPLIT_PATTERN).findall)
-    words = pa.concat_arrays([found, chunks.filter(is_word).cast(pa.string())]).dictionary_encode()
-    of_found, of_whole = np.split(words.indices.to_numpy(), [len(found)])
-    sizes = np.ones(len(chunks), np.int64)
-    sizes[~is_word] = table.sizes
-    is_whole, numbers = np.repeat(is_word, sizes), np.empty(sizes.sum(), np.int32)
-    numbers[is_whole], numbers[~is_whole] = of_whole, of_found[table.values]
-    return words.dictionary.cast(pa.binary()), Lists(numbers, offsets_of(sizes))
-
-
-def _words_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _words_of_blocks(
+    batches: Iterator[pa.RecordBatch], splitter: WordSplitter
+) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, _COUNTED_BLOCK_BYTES):
         chunks, _ = distinct_chunks(batch["text"])
-        yield pa.record_batch({"word": _split(chunks)[0]})
+        yield pa.record_batch({"word": splitter.split(chunks)[0]})
 
 
 def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: int) -> str | None:
@@ -199,7 +179,8 @@ def _encode_common_words(texts: DataFrame, vocabulary: Vocabulary, max_bytes: in
 
     Returns where, unless there are none. Tasks read them from there, so they bypass the driver.
     """
-    blocks = texts.select("text").mapInArrow(_words_of_blocks, "word binary").groupBy("word").count()
+    split = partial(_words_of_blocks, splitter=WordSplitter(vocabulary.pieces))
+    blocks = texts.select("text").mapInArrow(split, "word binary").groupBy("word").count()
     grade = F.floor(4 * F.log2("count")).alias("grade")
     recurring = stash(blocks.where(F.col("count") > 1).select("word", grade), "recurring-words")
     # At worst each byte of a word becomes a token of four bytes, and both cells have an offset.
@@ -226,11 +207,13 @@ def _read_common(uri: str | None, column: pa.Field) -> pa.Array:
     return cells.cast(column.type).combine_chunks()
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], common_uri: str | None) -> Iterator[pa.RecordBatch]:
+def _blocks(
+    batches: Iterator[pa.RecordBatch], splitter: WordSplitter, common_uri: str | None
+) -> Iterator[pa.RecordBatch]:
     common_words, common_ids = [_read_common(common_uri, column) for column in _COMMON]
     for batch in text_batches(batches, BLOCK_BYTES):
         chunks, numbers = distinct_chunks(batch["text"])
-        words, table = _split(chunks)
+        words, table = splitter.split(chunks)
         # The block's words are the fewer, so they are the ones to be hashed.
         in_block = pc.index_in(common_words, words).fill_null(-1).to_numpy()
         rows = np.full(len(words), -1)
@@ -256,8 +239,8 @@ def encode_documents(
     """
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     common_uri = _encode_common_words(texts, vocabulary, common_bytes) if common_bytes else None
-    blocks = texts.mapInArrow(partial(_blocks, common_uri=common_uri), _BLOCK)
-    blocks = _with_rank_map(blocks, vocabulary)
+    split = partial(_blocks, splitter=WordSplitter(vocabulary.pieces), common_uri=common_uri)
+    blocks = _with_rank_map(texts.mapInArrow(split, _BLOCK), vocabulary)
 
     def word_ids(word: Column, known: Column) -> Column:
         return F.coalesce(known, _encode_word(word, vocabulary))

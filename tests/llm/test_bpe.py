@@ -1,4 +1,5 @@
 import random
+import string
 from hashlib import sha256
 
 import numpy as np
@@ -6,6 +7,7 @@ import pytest
 import tiktoken
 
 from materia.llm import bpe
+from materia.llm.bpe_words import SPLIT_PATTERN, WordSplitter
 from materia.llm.inputs import tokenizer_file
 from materia.llm.queries import RANKS, bpe_round_trip
 from tests.llm.corpus import ODD_TEXTS, table
@@ -20,7 +22,7 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def encode(vocabulary):
     ranks = {piece: rank for rank, piece in enumerate(vocabulary.pieces)}
-    options = dict(pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    options = dict(pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     return tiktoken.Encoding("test", **options).encode_ordinary
 
 
@@ -48,6 +50,23 @@ def test_odd_rows_long_words_and_a_jumble_of_tokens(spark, vocabulary, encode, c
     )
 
 
+def test_a_word_gives_the_same_ids_when_cut_at_its_seams(vocabulary, encode):
+    rng, splitter = random.Random(1), WordSplitter(vocabulary.pieces)
+    stems = [piece.decode(errors="ignore").strip() for piece in vocabulary.pieces]
+    alphabets = [list(filter(str.isalpha, stems)), string.ascii_lowercase, "ACGT", "的一是漢鬱é", "019"]
+    for alphabet in alphabets * 200:
+        word = " " * rng.randrange(2) + "".join(rng.choices(alphabet, k=rng.randrange(1, 200)))
+        pieces = list(splitter.cut_at_seams(word))
+        assert all(pieces) and [token for piece in pieces for token in encode(piece)] == encode(word)
+
+
+def test_a_text_without_spaces_is_merged_in_short_pieces(spark, vocabulary, encode):
+    text = "".join(random.Random(2).choices(string.ascii_lowercase, k=200_000))
+    assert max(map(len, WordSplitter(vocabulary.pieces).cut_at_seams(text))) < 100
+    (doc,) = bpe.encode_documents(table(spark, [(1, text)]), vocabulary).collect()
+    assert doc.ids == encode(text)
+
+
 def test_decoding_keeps_incomplete_characters(spark, vocabulary):
     ids = [[vocabulary.byte_ranks[0xC3], None, 10**6, -1], [], None]
     decoded = evaluate(spark, lambda column: bpe.decode(column, vocabulary), ids, "array<int>")

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from materia.llm import sketches
 from materia.llm.alignment import common_subsequence
 from materia.llm.arrays import Lists, least_linked, merge_spans, mix
-from materia.llm.bpe import SPLIT_PATTERN
+from materia.llm.bpe_words import SPLIT_PATTERN
 from materia.llm.cover_tree import CoverTree, chord, find_links
 from materia.llm.suffix_automaton import SuffixAutomaton
 from materia.llm.words import BETWEEN_SPACES, LOWERED_BETWEEN_SYMBOLS, distinct_words, find_words
