@@ -20,6 +20,8 @@ from materia.llm.substring_dedup import remove_repeated_passages
 from materia.session import build_session
 from materia.workspace import stash
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or no language that is more likely than not.
@@ -62,8 +64,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row `doc_id`, its token `ids`, `n_tokens`, and a digest of what the ids decode to.
 
-    A null text has no tokens.
+    A null text has no tokens. Merging fills the executors' heaps, so this stage shrinks the
+    session's Arrow batches, which lie outside them; `run` sets them back.
     """
+    spark.conf.set(ARROW_BATCH_BYTES, 2 * bpe.BLOCK_BYTES)
     vocabulary = bpe.read_vocabulary(tokenizer_file(RANKS))
     return bpe.encode_documents(docs, vocabulary).withColumns(
         {
@@ -85,8 +89,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stash(stage(spark, docs, sf_dir), name)
+    batch_bytes = spark.conf.get(ARROW_BATCH_BYTES)
+    try:
+        for name, stage in STAGES:
+            docs = stash(stage(spark, docs, sf_dir), name)
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, batch_bytes)
     return docs
 
 
