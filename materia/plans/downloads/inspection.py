@@ -45,7 +45,7 @@ def repeated_downloads(landed: DataFrame) -> DataFrame:
 
 def archive_members(landed: DataFrame) -> DataFrame:
     """The members of all archives with their bytes; a broken archive gives one row, numbered 0."""
-    return unpack(landed.where(looks_zipped("content"))).select(
+    return unpack(landed.select("file_id", "content").where(looks_zipped("content"))).select(
         "file_id",
         "member_no",
         "member_name",

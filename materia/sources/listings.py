@@ -17,7 +17,7 @@ from materia.functions.csv_text import all_records, record_cells
 from materia.functions.text import clean_each, split_once
 from materia.operators.cells import evaluate_once
 from materia.operators.headers import HeaderRule, pick_columns, with_sources
-from materia.sources.archives import with_members
+from materia.sources.archives import unpack
 from materia.sources.tables import LISTING_CELLS
 
 # Finished tables that people keep by hand in the raw folder.
@@ -69,16 +69,9 @@ def csv_tables(landed: DataFrame) -> DataFrame:
     """
     zipped = looks_zipped("content")
     files = usable_files(landed).where(zipped | F.col("file_name").ilike("%.csv"))
-    unreadable = F.array(F.lit(None).cast("binary"))
-    contents = F.when(zipped, F.coalesce("members.content", unreadable)).otherwise(
-        F.array("content")
-    )
+    tables = unpack(files.withColumn("first_no", zipped.cast("int")), r"\.csv\Z", only=zipped)
     others = [name for name in landed.columns if name != "content"]
-    opened = with_members(files, r"\.csv\Z", only=zipped)
-    opened = evaluate_once(opened, first_no=zipped.cast("int"))
-    tables = opened.select(*others, "first_no", F.posexplode(contents).alias("index", "content"))
-    member_no = (F.col("first_no") + F.col("index")).alias("member_no")
-    return tables.select(*others, member_no, "content")
+    return tables.select(*others, F.greatest("member_no", "first_no").alias("member_no"), "content")
 
 
 def _mentions(cells: Column, word: str) -> Column:

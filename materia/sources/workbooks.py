@@ -15,7 +15,7 @@ from materia.functions.content import decode_utf8, looks_zipped
 from materia.functions.text import clean_each
 from materia.operators.cells import evaluate_once
 from materia.operators.headers import HeaderRule
-from materia.sources.archives import with_members
+from materia.sources.archives import unpack, with_members
 from materia.sources.listings import align_listings, split_at_header, usable_files
 from materia.sources.tables import LISTING_CELLS
 
@@ -168,16 +168,8 @@ def workbook_files(landed: DataFrame) -> DataFrame:
     """
     is_loose = F.col("file_name").rlike(_WORKBOOK_NAME)
     is_archive = F.col("file_name").ilike("%.zip") | looks_zipped("content")
-    files = with_members(usable_files(landed).where(is_loose | is_archive), _WORKBOOK_NAME, ~is_loose)
-    books = files.where(F.isnull("members") | (F.array_size("members") > 0))
-    return books.select("*", F.posexplode_outer("members").alias("index", "book")).select(
-        "file_id",
-        "file_name",
-        "release_date",
-        F.zeroifnull(F.col("index") + 1).alias("member_no"),
-        F.col("book.name").alias("member_name"),
-        F.when(is_loose, F.col("content")).otherwise(F.col("book.content")).alias("content"),
-    )
+    files = usable_files(landed).select("file_id", "file_name", "release_date", "content")
+    return unpack(files.where(is_loose | is_archive), _WORKBOOK_NAME, only=~is_loose)
 
 
 def _open_workbooks(workbooks: DataFrame) -> DataFrame:

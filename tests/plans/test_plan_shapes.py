@@ -60,4 +60,5 @@ def test_endpoint_and_folder_filters_reach_the_scan(plan_of):
 
 
 def test_an_archive_is_unpacked_once(plan_of):
-    assert plan_of(biologics.biologics_source_union).count("ArrowEvalPython") == 1
+    plan = plan_of(biologics.biologics_source_union)
+    assert plan.count("MapInArrow") == 1 and "EvalPython" not in plan
