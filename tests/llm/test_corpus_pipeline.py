@@ -7,7 +7,7 @@ import corpus_pipeline
 from materia.llm.inputs import SCHEMAS
 from materia.workspace import stash
 from tests.llm.corpus import prose, table
-from tests.support.data import assert_rows
+from tests.support.data import assert_rows, settings
 
 RNG = random.Random(0)
 CLEAN, OTHER, OWN, UNLABELLED, NAMELESS, ITEM = (" ".join(prose(RNG, 80)) for _ in range(6))
@@ -53,3 +53,12 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, data_dir):
 def test_an_empty_corpus_runs_through(spark, data_dir):
     table(spark, [], SCHEMAS["documents"]).write.parquet(f"{data_dir}/documents.parquet")
     assert corpus_pipeline.run(spark, data_dir).collect() == []
+
+
+def test_a_run_leaves_the_batch_size_of_the_session_as_it_was(spark, data_dir, monkeypatch):
+    docs = table(spark, [(1, CLEAN, "aa", None, -1)], SCHEMAS["documents"])
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    with settings(spark, {corpus_pipeline.ARROW_BATCH_BYTES: "33m"}):
+        assert corpus_pipeline.run(spark, data_dir).count() == 1
+        assert spark.conf.get(corpus_pipeline.ARROW_BATCH_BYTES) == "33m"
