@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.llm import bpe, language
+from materia.llm.bpe import ARROW_BATCH_BYTES
 from materia.llm.decontamination import drop_contaminated
 from materia.llm.inputs import read_corpus_table, tokenizer_file
 from materia.llm.minhash_dedup import drop_near_duplicates
@@ -20,8 +21,6 @@ from materia.llm.substring_dedup import remove_repeated_passages
 from materia.session import build_session
 from materia.workspace import stash
 
-ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters, or no language that is more likely than not.

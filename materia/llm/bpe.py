@@ -12,6 +12,7 @@ one, so `array_min` picks the next merge and `replace` applies it from left to r
 import base64
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import pairwise
@@ -21,7 +22,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from materia.functions import ColumnOrName
@@ -33,6 +34,8 @@ from materia.sources.tables import small_table
 from materia.storage import qualified_uri
 from materia.workspace import run_folder, stash
 
+ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A larger block has fewer distinct words for its size, and takes more memory.
 BLOCK_BYTES = 4 << 20
 _COUNTED_BLOCK_BYTES = 8 << 20
@@ -228,6 +231,17 @@ def _blocks(
         yield pa.record_batch(cells, list(columns))
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Shrink Arrow batches for the jobs of a `with` block; they lie outside the heap that merging fills."""
+    before = spark.conf.get(ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_BYTES, 2 * BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_BYTES, before)
+
+
 def encode_documents(
     docs: DataFrame, vocabulary: Vocabulary, common_bytes: int = COMMON_BYTES
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from materia.llm.licences import scan_licences
 from materia.llm.minhash_dedup import Similarity, near_duplicate_documents
 from materia.llm.substring_dedup import remove_repeated_passages
 from materia.llm.token_files import read_token_files, write_token_files
-from materia.workspace import run_folder
+from materia.workspace import run_folder, stash
 
 TOKENIZER = "byte_bpe_50k.json"
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -90,9 +90,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     vocabulary = bpe.read_vocabulary(tokenizer_file(RANKS))
     packed = [rank.to_bytes(4, "little") for rank in range(len(vocabulary.pieces))]
-    return bpe.encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary).select(
-        "doc_id",
-        F.array_size("ids").cast("bigint").alias("n_tokens"),
-        _sha256(bpe.join_pieces("ids", packed)).alias("ids_sha256"),
-        _sha256(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
-    )
+    docs = read_corpus_table(spark, data_dir, "documents")
+    with bpe.small_batches(spark):
+        digests = bpe.encode_documents(docs, vocabulary).select(
+            "doc_id",
+            F.array_size("ids").cast("bigint").alias("n_tokens"),
+            _sha256(bpe.join_pieces("ids", packed)).alias("ids_sha256"),
+            _sha256(bpe.decode("ids", vocabulary)).alias("decoded_sha256"),
+        )
+        return stash(digests, "bpe-digests")
