@@ -6,11 +6,14 @@ Each function takes a parent folder and a table name, and touches only that tabl
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from materia.workspace import measured, run_each, stash
+from materia.operators.combine import lookup
+from materia.sinks.named_files import publish_sole_files
+from materia.storage import make_folder
+from materia.workspace import measured, run_each, stash, task_count
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +30,9 @@ CSV_OPTIONS = {
 # A CSV file with quoted line breaks is read by one task, so no file gets more records than this.
 CSV_FILE_RECORDS = 1_000_000
 
+# Up to this size before quoting, a part of a table is one file whose text a task may hold whole.
+SMALL_PART_BYTES = 1 << 20
+
 # Whatever the cluster's defaults, a table is replaced as a whole and then marked as complete.
 _REPLACE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -54,25 +60,81 @@ def read_csv(
     return reader.csv(f"{folder}/{table}", schema=schema)
 
 
-def replace_csv_parts(frame: DataFrame, parts: DataFrame, folder: str, table: str) -> DataFrame:
-    """Replace `folder/table/<column>=<value>` for each value of `parts`, and no other part.
+def _csv_line(*cells: Column | str) -> Column:
+    return F.concat(F.to_csv(F.struct(*cells), CSV_OPTIONS), F.lit(CSV_OPTIONS["lineSep"]))
 
-    `parts` is one column of distinct values, which include those of `frame`. A large part is written
-    by several tasks, and one without rows becomes a header alone. Returns each part's `row_count`.
+
+def _publish_parts(frame: DataFrame, parts: DataFrame, path: str) -> DataFrame:
+    """Write each of the small `parts` as one file, and return those that are thereby replaced.
+
+    Rows keep their order. A part is left out if its folder holds other files, or if its value might
+    need escaping in a path.
     """
     (part,) = parts.columns
-    frame = stash(frame, table)
-    counts = parts.join(frame.groupBy(part).agg(F.count("*").alias("row_count")), part, "left")
+    columns = frame.drop(part).columns
+    value = F.col(part).cast("string")
+    parts = parts.where(value.rlike(r"^[\w-]+\z"))
+    numbered = frame.withColumn("_position", F.monotonically_increasing_id())
+    line = F.struct("_position", _csv_line(*[f"`{name}`" for name in columns]).alias("text"))
+    lines = lookup(numbered, parts, part, "left_semi").select(part, line.alias("line"))
+    body = F.sort_array(F.collect_list("line"))["text"]
+    text = F.concat_ws("", _csv_line(*map(F.lit, columns)), body)
+    files = (
+        lines.unionByName(parts, allowMissingColumns=True)
+        .repartition(task_count(frame.sparkSession), part)
+        .groupBy(part)
+        .agg(text.cast("binary").alias("content"))
+        .withColumn("relative_path", F.concat(F.lit(f"{part}="), value, F.lit("/part-00000.csv")))
+    )
+    return publish_sole_files(files, path).select(part)
+
+
+def _overwrite_parts(frame: DataFrame, sizes: DataFrame, part: str, path: str) -> None:
+    """Have Spark's writer replace the whole folder of each part that `sizes` lists."""
     options = {**CSV_OPTIONS, "partitionOverwriteMode": "dynamic"}
+    tasks = task_count(frame.sparkSession)
+
+    def rows_of(chosen: Column) -> DataFrame:
+        return lookup(frame, sizes.where(chosen).select(part), part, "left_semi")
 
     def write(rows: DataFrame, header: bool) -> None:
         writer = rows.write.options(**options, maxRecordsPerFile=CSV_FILE_RECORDS).partitionBy(part)
-        writer.csv(f"{folder}/{table}", mode="overwrite", header=header)
+        writer.csv(path, mode="overwrite", header=header)
 
-    write(frame.hint("rebalance", part), header=True)
+    write(rows_of(~F.col("is_small")).hint("rebalance", part), header=True)
+    write(rows_of(F.col("is_small")).repartition(tasks, part), header=True)
     names = [F.lit(name).alias(name) for name in frame.drop(part).columns]
-    write(counts.where(F.isnull("row_count")).select(part, *names), header=False)
-    return counts.fillna(0, "row_count")
+    headers = sizes.where(F.col("row_count") == 0).select(part, *names)
+    write(headers.repartition(tasks, part), header=False)
+
+
+def replace_csv_parts(frame: DataFrame, parts: DataFrame, folder: str, table: str) -> DataFrame:
+    """Replace `folder/table/<column>=<value>` for each value of `parts`, and no other part.
+
+    `parts` is one column of distinct values, which include those of `frame`. A large part is written
+    by several tasks, and one without rows becomes a header alone. Returns each part's `row_count`.
+
+    Small parts cost by their number, not their bytes, so they are spread over all tasks. On a
+    mounted file system the tasks write them directly: without its native library, Hadoop starts a
+    process there for each folder, file and checksum that Spark's writer makes.
+    """
+    (part,) = parts.columns
+    spark, path = frame.sparkSession, f"{folder}/{table}"
+    frame = stash(frame, table)
+    cells = [F.col(f"`{name}`").cast("string") for name in frame.drop(part).columns]
+    line_bytes = F.octet_length(F.concat_ws("", *cells)) + len(cells)
+    filled = frame.groupBy(part).agg(
+        F.count("*").alias("row_count"), (F.sum(line_bytes) <= SMALL_PART_BYTES).alias("is_small")
+    )
+    sizes = stash(parts.join(filled, part, "left").fillna({"row_count": 0, "is_small": True}))
+
+    pending = sizes
+    if make_folder(spark, path).startswith("file:"):
+        published = _publish_parts(frame, sizes.where("is_small").select(part), path)
+        pending = sizes.join(published, part, "left_anti")
+    if not pending.isEmpty():
+        _overwrite_parts(frame, pending, part, path)
+    return sizes.drop("is_small")
 
 
 def save(

@@ -7,6 +7,7 @@ renames, so a file is whole or absent and a retried task does no harm.
 import posixpath
 import uuid
 from collections.abc import Iterator
+from itertools import compress
 
 import pyarrow as pa
 from pyarrow import fs
@@ -14,12 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from materia.storage import qualified_uri
-from materia.workspace import checkpoint
+from materia.workspace import checkpoint, stash
+
+_UNFINISHED = ".tmp"
 
 
 def _write_file(file_system: fs.FileSystem, path: str, content: pa.Buffer) -> None:
     folder = posixpath.dirname(path)
-    unfinished = f"{folder}/.{uuid.uuid4().hex}.tmp"
+    unfinished = f"{folder}/.{uuid.uuid4().hex}{_UNFINISHED}"
     file_system.create_dir(folder)
     with file_system.open_output_stream(unfinished, compression=None) as stream:
         stream.write(content)
@@ -44,3 +47,29 @@ def publish_files(files: DataFrame, folder: str) -> DataFrame:
             yield batch.drop_columns("content")
 
     return checkpoint(files.mapInArrow(write_all, files.drop("content").schema))
+
+
+def _has_neighbours(file_system: fs.FileSystem, path: str) -> bool:
+    folder, name = posixpath.split(path)
+    found = file_system.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+    return any(file.base_name != name and not file.path.endswith(_UNFINISHED) for file in found)
+
+
+def publish_sole_files(files: DataFrame, folder: str) -> DataFrame:
+    """Like `publish_files`, for files that must each be alone in their sub-folder.
+
+    A sub-folder that holds other files is left as it is. Returns the other columns of the rows that
+    were written.
+    """
+    uri = qualified_uri(files.sparkSession, folder)
+
+    def write_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            paths = [f"{root}/{path}" for path in batch["relative_path"].to_pylist()]
+            alone = [not _has_neighbours(file_system, path) for path in paths]
+            for path, content in compress(zip(paths, batch["content"]), alone):
+                _write_file(file_system, path, content.as_buffer())
+            yield batch.drop_columns("content").filter(pa.array(alone, pa.bool_()))
+
+    return stash(files.mapInArrow(write_all, files.drop("content").schema))
