Halve the shuffle of duplicate_key_report

Symptom: duplicate_key_report shuffled 86.9 MB for 12 MB of product rows.
Evidence: Two distinct counts made Spark expand every row into three, one of them a struct of fourteen padded cells; the first shuffle alone had 1,058,443 rows and 71 MB.
Fix: Send one variant and one release per row, the variant as a single escaped text that compares exactly. Releases come from a second scan of four columns.
Effect: at 1 GB of input CPU 270 -> 238 s, shuffle 0.90 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 218 MB; at 6 GB of input CPU 847 -> 704 s, shuffle 5.48 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.83 GB, longest task 33 -> 21 s, peak JVM execution memory of a task 839 -> 503 MB; with hot keys, at 1 GB of input CPU 258 -> 239 s, shuffle 0.91 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.14 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 369 -> 218 MB.

@@ -1,4 +1,4 @@
-"""Trimming, null markers and splitting of text cells."""
+"""Trimming, null markers, splitting and joining of text cells."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,3 +51,12 @@ def split_once(text: Column, separator: str) -> tuple[Column, Column]:
     """The cleaned parts before and after the first `separator`; the second is null without one."""
     parts = F.split(text, separator, 2)
     return clean(F.get(parts, 0)), clean(F.get(parts, 1))
+
+
+def join_cells(*cells: ColumnOrName) -> Column:
+    """Cleaned cells as one text, never null, that two rows share only if all their cells are equal.
+
+    A '~' within a cell gets a space after it. A separator never has one, since cells are trimmed.
+    """
+    escaped = [F.replace(cell, F.lit("~"), F.lit("~ ")) for cell in cells]
+    return F.array_join(F.array(*escaped), "~", null_replacement="")

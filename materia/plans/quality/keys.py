@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from materia.functions.text import clean
+from materia.functions.text import clean, join_cells
 from materia.operators.cells import clean_cells
 from materia.operators.combine import lookup, union_all
 from materia.operators.ordering import first_rows
@@ -18,15 +18,25 @@ ORPHAN_EXAMPLES = 3
 
 
 def repeated_product_keys(products: DataFrame) -> DataFrame:
-    """Keys with several rows or a null. One variant means plain repeats; more mean a conflict."""
+    """Keys with several rows or a null. One variant means plain repeats; more mean a conflict.
+
+    Variants and releases are made distinct before they are counted, which spreads a hot key over
+    all tasks. A variant is shuffled as one text, much smaller than its many short cells apart.
+    """
+    rows = clean_cells(products)
+    other_cells = [cell for cell in PRODUCT_CELLS if cell not in PRODUCT_KEY]
+    variants = rows.select(*PRODUCT_KEY, join_cells(*other_cells).alias("variant"))
+    releases = rows.select(*PRODUCT_KEY, "release_date", "row_id", F.lit(1).alias("rows"))
     groups = (
-        clean_cells(products)
+        union_all([variants, releases])
+        .groupBy(*PRODUCT_KEY, "variant", "release_date")
+        .agg(F.sum("rows").alias("rows"), F.min("row_id").alias("row_id"))
         .groupBy(*PRODUCT_KEY)
         .agg(
-            (F.count("*") - 1).alias("extra_rows"),
+            (F.sum("rows") - 1).alias("extra_rows"),
             (~has_product_key()).alias("null_key"),
-            F.count_distinct(F.struct(*PRODUCT_CELLS)).alias("variants"),
-            F.count_distinct("release_date").alias("releases"),
+            F.count("variant").alias("variants"),
+            F.count("release_date").alias("releases"),
             F.min("row_id").alias("first_row_id"),
         )
     )

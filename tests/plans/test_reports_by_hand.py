@@ -1,11 +1,13 @@
 """Reports on made-up rows, against results worked out by hand."""
 
+import itertools
 from datetime import date
 
 from materia.plans.approved.queries import release_change_report
 from materia.plans.concepts.queries import unanswered_concept_requests
 from materia.plans.downloads.fallback import keep_chosen_downloads
 from materia.plans.markets.queries import patent_expiry_revisions
+from materia.plans.quality.queries import duplicate_key_report
 from materia.sources.tables import read_table
 from tests.support.data import assert_rows
 
@@ -80,3 +82,39 @@ def test_downloads_fall_back_by_format_and_month_and_are_stored_once(spark, samp
     )
     kept = {path.name: path.read_bytes() for path in (tmp_path / "kept").iterdir()}
     assert kept == {"2025-01_earlier.csv": b"earlier", "2025-02_3.csv": good}
+
+
+def test_repeated_keys_with_nulls_blanks_and_repeated_row_ids(spark, sample, tmp_path):
+    names = ("row_id", "appl_no", "product_no", "trade_name", "release_date")
+    lines = [
+        (1, "1", "1", "A", JAN),
+        (2, " 1", "1\u2003", " A ", FEB),
+        (3, "1", "1", "a", FEB),
+        (4, "2", "1", None, None),
+        (4, "2", "1", " ", None),
+        (5, None, "1", "A", JAN),
+        (None, "", "1", "A", None),
+        (7, None, None, None, JAN),
+        (8, "3", "1", "A", JAN),
+    ]
+    data = sample.derive(tmp_path, drug_products=[dict(zip(names, line)) for line in lines])
+    assert_rows(
+        duplicate_key_report(spark, data.path),
+        [
+            ("1", "1", 2, False, 2, 2, 1),
+            ("2", "1", 1, False, 1, 0, 4),
+            (None, "1", 1, True, 1, 1, 5),
+            (None, None, 0, True, 1, 1, 7),
+        ],
+    )
+    assert_rows(duplicate_key_report(spark, sample.derive(tmp_path / "empty").path), [])
+
+
+def test_text_that_moves_to_the_next_cell_makes_another_variant(spark, sample, tmp_path):
+    texts = [None, "a", "~", "~~", "a~", "~a", "a~a", "~ a", "~ ~"]
+    rows = [
+        dict(appl_no="1", product_no="1", ingredient=first, df_route=second, trade_name=third)
+        for first, second, third in itertools.product(texts, repeat=3)
+    ]
+    report = duplicate_key_report(spark, sample.derive(tmp_path, drug_products=rows * 2).path)
+    assert_rows(report.select("variants"), [(len(rows),)])
