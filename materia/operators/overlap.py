Count single-code products directly in therapeutic_substitutes

Symptom: therapeutic_substitutes shuffled 65.0 MB for 12 MB of product rows.
Evidence: 41 MB went into counting overlaps, which ranked, regrouped and summed every set of codes, although a product with one code cannot meet another product twice.
Fix: Settle products with one code from totals per code, and compare only sets of several codes with each other. Joins still go through the lookup that splits hot keys.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 366 -> 371 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 839 -> 744 s, shuffle 4.15 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 403 -> 367 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 103 -> 135 MB.

@@ -9,13 +9,43 @@ from materia.operators.combine import lookup
 from materia.workspace import checkpoint
 
 
-def _shared_tags(sets: DataFrame, group: Sequence[str], tags: str) -> DataFrame:
-    """Add `shared`: the tags that some other set of the group has too, commonest first."""
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _tag_totals(
+    rows: DataFrame, group: Sequence[str], tags: str, names: Sequence[str]
+) -> DataFrame:
+    """Per `tag`: how many rows hold it alone (`singles`) and beside other tags (`holders`).
+
+    Each flag in `names` is counted over all of them, and as `single_<name>` over the singles.
+    """
+    held = rows.withColumn("is_single", F.array_size(tags) == 1).withColumn("tag", F.explode(tags))
+    is_single = F.col("is_single")
+    return held.groupBy(*group, "tag").agg(
+        F.count_if(is_single).alias("singles"),
+        F.count_if(~is_single).alias("holders"),
+        *[F.count_if(name).alias(name) for name in names],
+        *[F.count_if(is_single & F.col(name)).alias(f"single_{name}") for name in names],
+    )
+
+
+def _shared_tags(
+    sets: DataFrame, by_tag: DataFrame, group: Sequence[str], tags: str, names: Sequence[str]
+) -> DataFrame:
+    """Add `shared`: the tags that some other set of the group has too, commonest first.
+
+    Also adds `single_<name>`, summed over all tags of the set.
+    """
     held = sets.withColumn("tag", F.explode(tags))
-    holders = held.groupBy(*group, "tag").agg(F.count("*").alias("holders"))
-    ranked = F.when(F.col("holders") > 1, F.struct("holders", "tag"))
+    holders = by_tag.where(F.col("holders") > 0).drop(*names)
+    ranked = F.when(F.col("holders") > F.col("copies"), F.struct("holders", "tag"))
     shared = F.sort_array(F.collect_list(ranked), asc=False)["tag"]
-    return lookup(held, holders, [*group, "tag"]).groupBy(*sets.columns).agg(shared.alias("shared"))
+    return (
+        lookup(held, holders, [*group, "tag"])
+        .groupBy(*sets.columns)
+        .agg(shared.alias("shared"), *_sums([f"single_{name}" for name in names]))
+    )
 
 
 def _prefixes(sets: DataFrame) -> DataFrame:
@@ -24,26 +54,48 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return held.withColumn("before", F.slice("shared", 1, F.col("place"))).drop("shared", "place")
 
 
-def count_overlapping(
-    rows: DataFrame, group: Sequence[str], tags: str, counts: Mapping[str, Column]
+def _overlap_terms(
+    sets: DataFrame, group: Sequence[str], tags: str, names: Sequence[str]
 ) -> DataFrame:
-    """Add one column per entry of `counts`: the overlapping rows that meet its condition.
-
-    A row overlaps itself. `group` columns are non-null, and `tags` is a sorted, non-empty array
-    without repeats.
+    """For each set, terms that add up to the counts of all `sets` that overlap it.
 
     Two sets are counted at the commonest tag that they share, which is where the tags before it have
     nothing in common. So all sets with the same tags before it meet as one: however many hold the
     commonest tags of a group, they are a single row of the join, and tags of one set join nothing.
     """
-    names = list(counts)
-    sums = [F.sum(name).alias(name) for name in names]
-    sets = rows.groupBy(*group, tags).agg(*[F.count_if(counts[name]).alias(name) for name in names])
-    sets = checkpoint(_shared_tags(sets, group, tags))
+    sets, sums = sets.select(*group, tags, *names, "shared"), _sums(names)
     prefix = [*group, "tag", "before"]
     totals = _prefixes(sets).groupBy(*prefix).agg(*sums)
     met = totals.drop(*names).join(totals.withColumnRenamed("before", "other"), [*group, "tag"])
     first_met = met.where(~F.arrays_overlap("before", "other")).groupBy(*prefix).agg(*sums)
     terms = lookup(_prefixes(sets).drop(*names), first_met, prefix).drop("tag", "before")
     alone = sets.where(F.array_size("shared") == 0).drop("shared")
-    return lookup(rows, terms.unionByName(alone).groupBy(*group, tags).agg(*sums), [*group, tags])
+    return terms.unionByName(alone)
+
+
+def count_overlapping(
+    rows: DataFrame, group: Sequence[str], tags: str, counts: Mapping[str, Column]
+) -> DataFrame:
+    """Add one column per entry of `counts`: the overlapping rows that meet its condition.
+
+    A row overlaps itself. `group` columns are non-null, and `tags` is a sorted, non-empty array
+    without repeats.
+
+    A row with a single tag can't meet another row twice, so totals per tag settle all its overlaps.
+    Only sets of several tags are compared with each other.
+    """
+    names = list(counts)
+    flagged = rows.select(*group, tags, *[counts[name].alias(name) for name in names])
+    by_tag = checkpoint(_tag_totals(flagged, group, tags, names))
+    singles = by_tag.where(F.col("singles") > 0).select(*group, F.array("tag").alias(tags), *names)
+
+    sets = (
+        flagged.where(F.array_size(tags) > 1)
+        .groupBy(*group, tags)
+        .agg(F.count("*").alias("copies"), *[F.count_if(name).alias(name) for name in names])
+    )
+    sets = checkpoint(_shared_tags(sets, by_tag, group, tags, names))
+    met_singles = sets.select(*group, tags, *[F.col(f"single_{n}").alias(n) for n in names])
+    terms = _overlap_terms(sets, group, tags, names).unionByName(met_singles)
+    several = terms.groupBy(*group, tags).agg(*_sums(names))
+    return lookup(rows, singles.unionByName(several), [*group, tags])

@@ -6,13 +6,22 @@ from datetime import date
 from materia.plans.approved.queries import release_change_report
 from materia.plans.concepts.queries import unanswered_concept_requests
 from materia.plans.downloads.fallback import keep_chosen_downloads
-from materia.plans.markets.queries import patent_expiry_revisions
+from materia.plans.markets.queries import patent_expiry_revisions, therapeutic_substitutes
 from materia.plans.quality.queries import duplicate_key_report
 from materia.sources.tables import read_table
 from tests.support.data import assert_rows
 
 JAN, FEB, MAR, APR, MAY = (date(2025, month, 1) for month in range(1, 6))
 
+GENERIC = {
+    "product_no": "1",
+    "ingredient": "X",
+    "df_route": "GEL",
+    "strength": "1%",
+    "appl_type": "A",
+    "marketing_type": "RX",
+}
+
 
 def test_an_expiry_moves_only_within_one_product(spark, sample, tmp_path):
     listings = [(JAN, "1", 10), (FEB, "2", 20), (MAR, "1", 15), (MAR, "2", 20)]
@@ -118,3 +127,37 @@ def test_text_that_moves_to_the_next_cell_makes_another_variant(spark, sample, t
     ]
     report = duplicate_key_report(spark, sample.derive(tmp_path, drug_products=rows * 2).path)
     assert_rows(report.select("variants"), [(len(rows),)])
+
+
+def test_substitutes_count_once_across_single_and_several_codes(spark, sample, tmp_path):
+    changes = [
+        dict(appl_no="1", te_code="AB", appl_type="N"),
+        dict(appl_no="2", te_code="ab,,AB BX"),
+        dict(appl_no="3", te_code="AB;AB1", row_id=99),
+        dict(appl_no="3", te_code="AB;AB1", row_id=99),
+        dict(appl_no="4", te_code="AB1 AB", appl_type=None),
+        dict(appl_no="5", te_code="AB,AB1,AB2"),
+        dict(appl_no="6", te_code="AB2"),
+        dict(appl_no="7", te_code="AP1,AP2"),
+        dict(appl_no="8", te_code="AP1,AP2"),
+        dict(appl_no="9", te_code="AB", strength="2%"),
+        dict(appl_no="10", te_code="AB", strength=" "),
+        dict(appl_no="11", te_code=None),
+        dict(appl_no=None, te_code="AB"),
+    ]
+    data = sample.derive(tmp_path, drug_products=[GENERIC | change for change in changes])
+    assert_rows(
+        therapeutic_substitutes(spark, data.path).drop("product_no"),
+        [
+            ("1", "AB", 4, 3),
+            ("2", "AB", 4, 2),
+            ("3", "AB,AB1", 4, 2),
+            ("4", "AB,AB1", 4, 3),
+            ("5", "AB,AB1,AB2", 5, 3),
+            ("6", "AB2", 1, 1),
+            ("7", "AP1,AP2", 1, 1),
+            ("8", "AP1,AP2", 1, 1),
+            ("9", "AB", 0, 0),
+        ],
+    )
+    assert_rows(therapeutic_substitutes(spark, sample.derive(tmp_path / "empty").path), [])

@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pytest
 
+from materia.plans.markets.queries import therapeutic_substitutes
 from materia.plans.quality.queries import duplicate_key_report
 from materia.sources.tables import PRODUCT_CELLS
 from tests.support.data import settings
@@ -58,3 +59,8 @@ def test_repeated_keys_shuffle_one_variant_text_and_one_release_per_row(shuffled
     rows, size = shuffled(duplicate_key_report, _products())
     assert 0 < rows <= 4
     assert size < 400
+
+
+def test_products_with_one_code_skip_the_comparison_of_code_sets(shuffled):
+    rows, _ = shuffled(therapeutic_substitutes, _products(te_code="AB"))
+    assert 0 < rows <= 4
