Keep ineligible rows' text out of the therapeutic_substitutes shuffle

Symptom: therapeutic_substitutes still shuffled 46.0 MB for 12 MB of product rows.
Evidence: Picking each product's newest row took 24 MB and carried the full formulation of rows that are not on sale or have no A-code, only to drop them afterwards.
Fix: Blank the cells of such rows before that shuffle. Their key and order still travel, so a newer ineligible row supersedes an older eligible one as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 366 -> 371 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 839 -> 744 s, shuffle 4.15 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.40 GB, longest task 16 -> 26 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 403 -> 367 s, shuffle 0.69 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 103 -> 135 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from materia.functions.drugs import is_generic, is_innovator, is_marketed, split_codes
+from materia.functions.text import clean
 from materia.operators.cells import evaluate_once, parse_dates
 from materia.operators.overlap import count_overlapping
 from materia.plans.approved.history import current_products
@@ -48,13 +49,16 @@ def substitutes(products: DataFrame) -> DataFrame:
 
     Those are the marketed products of the same formulation that share one of its A-codes.
     """
-    current = _upper_cased_products(
-        products, *FORMULATION, "appl_type", "marketing_type", "te_code"
+    # A row that can't count still supersedes older ones, so it is shuffled, but without its cells.
+    may_count = F.upper("te_code").contains("A") & is_marketed(clean("marketing_type"))
+    cells = [*FORMULATION, "appl_type", "te_code"]
+    rows = products.withColumn("may_count", may_count).withColumns(
+        {cell: F.when(F.col("may_count"), F.col(cell)) for cell in cells}
     )
+    current = _upper_cased_products(rows, *cells)
     a_codes = F.filter(split_codes("te_code"), lambda code: code.startswith("A"))
     rated = evaluate_once(
-        current.where(is_marketed("marketing_type")).dropna(subset=FORMULATION),
-        codes=F.sort_array(F.array_distinct(a_codes)),
+        current.dropna(subset=FORMULATION), codes=F.sort_array(F.array_distinct(a_codes))
     )
     eligible = rated.where(F.array_size("codes") > 0).select(
         *PRODUCT_KEY, *FORMULATION, "codes", is_generic("appl_type").alias("is_generic")

@@ -161,3 +161,23 @@ def test_substitutes_count_once_across_single_and_several_codes(spark, sample, t
         ],
     )
     assert_rows(therapeutic_substitutes(spark, sample.derive(tmp_path / "empty").path), [])
+
+
+def test_the_newest_row_decides_whether_a_product_is_a_substitute(spark, sample, tmp_path):
+    older = [dict(appl_no=number) for number in "12345"]
+    older += [dict(appl_no="6", marketing_type="DISCN"), dict(appl_no="7", release_date=FEB)]
+    newer = [
+        dict(appl_no="1", marketing_type="DISCN"),
+        dict(appl_no="2", marketing_type=None),
+        dict(appl_no="3", te_code=None),
+        dict(appl_no="4", te_code="BA"),
+        dict(appl_no="5", te_code="bx; ab"),
+        dict(appl_no="6", marketing_type="\u2003otc "),
+        dict(appl_no="7", te_code="BX"),
+    ]
+    changes = older + [change | dict(release_date=FEB) for change in newer]
+    rows = [GENERIC | dict(te_code="AB") | change for change in changes]
+    assert_rows(
+        therapeutic_substitutes(spark, sample.derive(tmp_path, drug_products=rows).path),
+        [("5", "1", "AB", 1, 1), ("6", "1", "AB", 1, 1)],
+    )

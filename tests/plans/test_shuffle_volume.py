@@ -10,6 +10,7 @@ from materia.sources.tables import PRODUCT_CELLS
 from tests.support.data import settings
 
 COUNT = 500
+LONG_TEXT = "x" * 1000
 
 
 def _exchanges(node) -> Iterator:
@@ -64,3 +65,10 @@ def test_repeated_keys_shuffle_one_variant_text_and_one_release_per_row(shuffled
 def test_products_with_one_code_skip_the_comparison_of_code_sets(shuffled):
     rows, _ = shuffled(therapeutic_substitutes, _products(te_code="AB"))
     assert 0 < rows <= 4
+
+
+@pytest.mark.parametrize("marketing_type, te_code", [("DISCN", "AB"), ("RX", "BX")])
+def test_cells_of_products_that_are_no_substitute_stay_behind(shuffled, marketing_type, te_code):
+    products = _products(marketing_type=marketing_type, te_code=te_code, strength=LONG_TEXT)
+    _, size = shuffled(therapeutic_substitutes, products)
+    assert 0 < size < len(LONG_TEXT)
