Shuffle each product only in the roles it has in generic_competition

Symptom: generic_competition shuffled 61.5 MB for 12 MB of product rows.
Evidence: Three distinct counts made Spark expand every product into four rows, each with the market's text; that shuffle had 823,272 rows and 31 MB.
Fix: Emit one row for a product's application and a second only for an active generic holder, make these distinct, and count them per market. A crowded market is still spread over all tasks.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 365 -> 264 s, shuffle 0.71 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 210 -> 117 MB; at 6 GB of input CPU 885 -> 626 s, shuffle 4.61 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 341 -> 261 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 210 -> 117 MB.

@@ -14,31 +14,54 @@ from materia.workspace import checkpoint
 
 MARKET = ["ingredient", "df_route"]
 
+# The roles in which an application or a company is counted in a market.
+_INNOVATOR, _GENERIC, _HOLDER = range(3)
+
 
 def _upper_cased_products(products: DataFrame, *cells: str) -> DataFrame:
     return current_products(products, *cells).withColumns({cell: F.upper(cell) for cell in cells})
 
 
+def _competitors(products: DataFrame) -> DataFrame:
+    """Each market's distinct applications and active generic holders, by `role` and `name`.
+
+    An application of another type has no role, but keeps its market in the result. Grouping by
+    name spreads a crowded market over all tasks.
+    """
+    generic = is_generic("appl_type")
+    role = F.when(is_innovator("appl_type"), _INNOVATOR).when(generic, _GENERIC)
+    on_sale = generic & is_marketed("marketing_type")
+    application = (role, "appl_no", "approval_date")
+    holder = (F.lit(_HOLDER), F.when(on_sale, F.col("applicant")), F.lit(None))
+    both = F.stack(F.lit(2), *application, *holder).alias("role", "name", "approval_date")
+    return (
+        products.select(*MARKET, both)
+        .where(F.isnotnull("name"))
+        .groupBy(*MARKET, "role", "name")
+        .agg(F.min("approval_date").alias("first_approval"))
+    )
+
+
 def markets(products: DataFrame) -> DataFrame:
     """Per ingredient and dosage form: who competes, and the days until the first generic came."""
     current = _upper_cased_products(
         products, *MARKET, "appl_type", "marketing_type", "applicant", "approval_date"
     )
     dated = parse_dates(current.dropna(subset=MARKET), "approval_date", approval_prefix=True)
-    innovator, generic = is_innovator("appl_type"), is_generic("appl_type")
-    on_sale = generic & is_marketed("marketing_type")
+    innovator, generic = F.col("role") == _INNOVATOR, F.col("role") == _GENERIC
 
     def of(chosen: Column, column: str) -> Column:
         return F.when(chosen, F.col(column))
 
     return (
-        dated.groupBy(*MARKET)
+        _competitors(dated)
+        .groupBy(*MARKET)
         .agg(
-            F.count_distinct(of(innovator, "appl_no")).alias("innovator_applications"),
-            F.count_distinct(of(generic, "appl_no")).alias("generic_applications"),
-            F.count_distinct(of(on_sale, "applicant")).alias("active_generic_holders"),
-            F.min(of(innovator, "approval_date")).alias("first_innovator_approval"),
-            F.min(of(generic, "approval_date")).alias("first_generic_approval"),
+            F.count_if(innovator).alias("innovator_applications"),
+            F.count_if(generic).alias("generic_applications"),
+            F.count_if(F.col("role") == _HOLDER).alias("active_generic_holders"),
+            F.min(of(innovator, "first_approval")).alias("first_innovator_approval"),
+            F.min(of(generic, "first_approval")).alias("first_generic_approval"),
         )
         .withColumn("lag_days", F.datediff("first_generic_approval", "first_innovator_approval"))
     )

@@ -6,7 +6,11 @@ from datetime import date
 from materia.plans.approved.queries import release_change_report
 from materia.plans.concepts.queries import unanswered_concept_requests
 from materia.plans.downloads.fallback import keep_chosen_downloads
-from materia.plans.markets.queries import patent_expiry_revisions, therapeutic_substitutes
+from materia.plans.markets.queries import (
+    generic_competition,
+    patent_expiry_revisions,
+    therapeutic_substitutes,
+)
 from materia.plans.quality.queries import duplicate_key_report
 from materia.sources.tables import read_table
 from tests.support.data import assert_rows
@@ -181,3 +185,29 @@ def test_the_newest_row_decides_whether_a_product_is_a_substitute(spark, sample,
         therapeutic_substitutes(spark, sample.derive(tmp_path, drug_products=rows).path),
         [("5", "1", "AB", 1, 1), ("6", "1", "AB", 1, 1)],
     )
+
+
+def test_competitors_count_once_per_role_and_a_market_may_have_none(spark, sample, tmp_path):
+    changes = [
+        dict(appl_no="1", appl_type="n", applicant="Maker", approval_date="2001-01-11"),
+        dict(appl_no="1", product_no="2", applicant="1", approval_date="2001-02-30"),
+        dict(appl_no="2", applicant="Copier", approval_date="1/5/2001", row_id=99),
+        dict(appl_no="2", applicant="Copier", approval_date="1/5/2001", row_id=99),
+        dict(appl_no="2", product_no="2", applicant=" COPIER", approval_date="20010101"),
+        dict(appl_no="3", applicant=" "),
+        dict(appl_no="4", applicant="Leaver", approval_date="1990-01-01"),
+        dict(appl_no="4", applicant="Leaver", marketing_type=None, release_date=FEB),
+        dict(appl_no="5", applicant="Padded", appl_type=" a\u2003", marketing_type="\totc"),
+        dict(appl_no="2", product_no="3", ingredient="Y", appl_type=None, applicant="Copier"),
+        dict(appl_no="6", ingredient=" ", applicant="Nowhere"),
+        dict(appl_no=None, applicant="Keyless"),
+    ]
+    data = sample.derive(tmp_path, drug_products=[GENERIC | change for change in changes])
+    assert_rows(
+        generic_competition(spark, data.path),
+        [
+            ("X", "GEL", 1, 5, 3, date(2001, 1, 11), date(2001, 1, 1), -10),
+            ("Y", "GEL", 0, 0, 0, None, None, None),
+        ],
+    )
+    assert_rows(generic_competition(spark, sample.derive(tmp_path / "empty").path), [])

@@ -4,7 +4,7 @@ from collections.abc import Iterator
 
 import pytest
 
-from materia.plans.markets.queries import therapeutic_substitutes
+from materia.plans.markets.queries import generic_competition, therapeutic_substitutes
 from materia.plans.quality.queries import duplicate_key_report
 from materia.sources.tables import PRODUCT_CELLS
 from tests.support.data import settings
@@ -72,3 +72,9 @@ def test_cells_of_products_that_are_no_substitute_stay_behind(shuffled, marketin
     products = _products(marketing_type=marketing_type, te_code=te_code, strength=LONG_TEXT)
     _, size = shuffled(therapeutic_substitutes, products)
     assert 0 < size < len(LONG_TEXT)
+
+
+@pytest.mark.parametrize("marketing_type, most_rows", [("RX", 4), ("DISCN", 3)])
+def test_a_product_is_shuffled_only_in_the_roles_that_it_has(shuffled, marketing_type, most_rows):
+    rows, _ = shuffled(generic_competition, _products(marketing_type=marketing_type))
+    assert 0 < rows <= most_rows
