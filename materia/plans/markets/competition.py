Shuffle only active generic holders in generic_competition

Symptom: generic_competition still shuffled 45.5 MB for 12 MB of product rows.
Evidence: Picking each product's newest row took 26 MB and carried every row's applicant and marketing type, which serve only to name the holders of generics on sale.
Fix: Reduce the two cells to one before that shuffle, filled only for a generic on sale. All rows still compete to be the newest.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 365 -> 264 s, shuffle 0.71 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 21 -> 9 s, peak JVM execution memory of a task 210 -> 117 MB; at 6 GB of input CPU 885 -> 626 s, shuffle 4.61 -> 2.81 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.48 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 570 -> 369 MB; with hot keys, at 1 GB of input CPU 341 -> 261 s, shuffle 0.70 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 210 -> 117 MB.

@@ -28,11 +28,9 @@ def _competitors(products: DataFrame) -> DataFrame:
     An application of another type has no role, but keeps its market in the result. Grouping by
     name spreads a crowded market over all tasks.
     """
-    generic = is_generic("appl_type")
-    role = F.when(is_innovator("appl_type"), _INNOVATOR).when(generic, _GENERIC)
-    on_sale = generic & is_marketed("marketing_type")
+    role = F.when(is_innovator("appl_type"), _INNOVATOR).when(is_generic("appl_type"), _GENERIC)
     application = (role, "appl_no", "approval_date")
-    holder = (F.lit(_HOLDER), F.when(on_sale, F.col("applicant")), F.lit(None))
+    holder = (F.lit(_HOLDER), "active_holder", F.lit(None))
     both = F.stack(F.lit(2), *application, *holder).alias("role", "name", "approval_date")
     return (
         products.select(*MARKET, both)
@@ -44,9 +42,9 @@ def _competitors(products: DataFrame) -> DataFrame:
 
 def markets(products: DataFrame) -> DataFrame:
     """Per ingredient and dosage form: who competes, and the days until the first generic came."""
-    current = _upper_cased_products(
-        products, *MARKET, "appl_type", "marketing_type", "applicant", "approval_date"
-    )
+    on_sale = is_generic(clean("appl_type")) & is_marketed(clean("marketing_type"))
+    rows = products.withColumn("active_holder", F.when(on_sale, F.col("applicant")))
+    current = _upper_cased_products(rows, *MARKET, "appl_type", "active_holder", "approval_date")
     dated = parse_dates(current.dropna(subset=MARKET), "approval_date", approval_prefix=True)
     innovator, generic = F.col("role") == _INNOVATOR, F.col("role") == _GENERIC
 

@@ -78,3 +78,10 @@ def test_cells_of_products_that_are_no_substitute_stay_behind(shuffled, marketin
 def test_a_product_is_shuffled_only_in_the_roles_that_it_has(shuffled, marketing_type, most_rows):
     rows, _ = shuffled(generic_competition, _products(marketing_type=marketing_type))
     assert 0 < rows <= most_rows
+
+
+@pytest.mark.parametrize("appl_type, marketing_type", [("N", "RX"), ("A", "DISCN")])
+def test_only_holders_of_generics_on_sale_are_shuffled(shuffled, appl_type, marketing_type):
+    products = _products(appl_type=appl_type, marketing_type=marketing_type, applicant=LONG_TEXT)
+    _, size = shuffled(generic_competition, products)
+    assert 0 < size < len(LONG_TEXT)
